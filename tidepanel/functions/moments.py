@@ -4,9 +4,10 @@ Floating-point updates lose the cents of large amounts, and their last digits de
 in which rows arrive. Integer sums have neither problem and still combine map-side, so a batch
 run, a refresh and a stream all give the same bits, and equal values give exactly 0.
 
-Both functions pick an integer `centre` next to the mean, and use
+Where values lie close together, the sums are moved to an integer `centre` next to the mean before
+they are rounded to doubles:
 
-    sum((x - centre)^2) = sum(x^2) - centre * (sum(x) + excess),  excess = sum(x) - n * centre.
+    sum((x - centre)^2) = sum(x^2) - centre * (sum(x) + excess),  excess = sum(x) - n * centre
 """
 
 from __future__ import annotations
@@ -24,52 +25,43 @@ _SPLIT = _SPLIT_UNITS * _TICKS_PER_UNIT
 
 def count_std(count: str) -> Column:
     """Aggregate: sample standard deviation of a bigint column; null below two values."""
-    rows, total = f"count({count})", f"sum({count})"
-    centre, excess = _wide(f"{total} DIV {rows}"), f"({total} % {rows})"
-    around_centre = f"double(sum({_square(count)}) - {centre} * ({total} + {excess}))"
-    return F.expr(_std(around_centre, excess, rows))
+    rows, total, squares = f"count({count})", f"sum({count})", f"sum({_square(count)})"
+    centre = f"CAST({total} DIV {rows} AS decimal(19,0))"
+    around_centre = f"{squares} - {centre} * ({total} + {total} % {rows})"
+    return _std(rows, total, f"double({squares})", around_centre)
 
 
 def money_std(money: str) -> Column:
     """Aggregate: sample standard deviation of a four-place decimal; null below two values."""
     high = f"bigint(double({money}) / {_SPLIT_UNITS})"
-    low_units = f"({money} - {high} * {_SPLIT_UNITS})"
-    low = _ticks(f"IF({high} = 0, double({money}), double({low_units}))")
-    low_squares = f"sum({_square(low)})"
-    high_terms = f"coalesce(sum(IF({high} = 0, NULL, {high} * ({money} + {low_units}))), 0)"
-
-    rows, total = f"count({money})", f"sum({money})"
-    centre_high = f"bigint(double({total}) / {rows} / {_SPLIT_UNITS})"
-    low_total = f"({total} - CAST({rows} AS decimal(13,0)) * ({centre_high} * {_SPLIT_UNITS}))"
-    centre_low = _ticks(f"double({low_total}) / {rows}")
-    excess = f"({_wide_ticks(low_total)} - {_wide(rows)} * {centre_low})"
-    reach = f"({_wide_ticks(total)} + {excess})"
-
-    high_part = f"({_wide_ticks(high_terms)} - {centre_high} * {reach})"
-    low_part = f"({low_squares} - {centre_low} * {reach})"
-    exact = f"try_add(try_multiply({high_part}, {_SPLIT}), {low_part})"
-    # A result that overflows 38 digits is far too large for cancellation to matter.
-    huge = f"double({high_part}) * {_SPLIT} + double({low_part})"
-    return F.expr(_std(f"coalesce(double({exact}), {huge})", excess, rows)) / _TICKS_PER_UNIT
-
-
-def _std(around_centre: str, excess: str, rows: str) -> str:
-    around_mean = f"{around_centre} - pow({excess}, 2) / {rows}"
-    return f"IF({rows} > 1, sqrt(greatest({around_mean}, 0D) / ({rows} - 1)), NULL)"
+    low = f"({money} - {high} * {_SPLIT_UNITS})"
+    # A double resolves the ticks of the low part exactly, and is far cheaper than a decimal.
+    low_ticks = f"bigint(rint(IF({high} = 0, double({money}), double({low})) * {_TICKS_PER_UNIT}))"
+    low_squares = f"sum({_square(low_ticks)})"
+    high_terms = _ticks(f"coalesce(sum(IF({high} = 0, NULL, {high} * ({money} + {low}))), 0)")
+
+    rows, total = f"count({money})", _ticks(f"sum({money})")
+    centre = f"CAST(({total} - {total} % {rows}) / {rows} AS decimal(20,0))"
+    reach = f"({total} + {total} % {rows})"
+    around_centre = (
+        f"try_add(try_multiply({high_terms} - ({centre} DIV {_SPLIT}) * {reach}, {_SPLIT}),"
+        f" try_subtract({low_squares}, try_multiply({centre} % {_SPLIT}, {reach})))"
+    )
+    squares = f"(double({high_terms}) * {_SPLIT} + double({low_squares}))"
+    return _std(rows, total, squares, around_centre) / _TICKS_PER_UNIT
+
+
+def _std(rows: str, total: str, squares: str, around_centre: str) -> Column:
+    """Subtract in doubles where that costs under three digits, or where the exact way overflows."""
+    rough = f"({squares} - pow({total}, 2) / {rows})"
+    exact = f"double({around_centre}) - pow({total} % {rows}, 2) / {rows}"
+    around_mean = f"coalesce(IF({rough} * 1000 < {squares}, {exact}, NULL), {rough})"
+    return F.expr(f"IF({rows} > 1, sqrt(greatest({around_mean}, 0D) / ({rows} - 1)), NULL)")
 
 
 def _square(integer: str) -> str:
     return f"CAST({integer} AS decimal(18,0)) * CAST({integer} AS decimal(18,0))"
 
 
-def _ticks(units: str) -> str:
-    """A double below `_SPLIT_UNITS` as whole ticks, which it resolves exactly."""
-    return f"bigint(rint({units} * {_TICKS_PER_UNIT}))"
-
-
-def _wide(integer: str) -> str:
-    return f"CAST({integer} AS decimal(38,0))"
-
-
-def _wide_ticks(money: str) -> str:
-    return _wide(f"{money} * {_TICKS_PER_UNIT}")
+def _ticks(money: str) -> str:
+    return f"CAST({money} * {_TICKS_PER_UNIT} AS decimal(38,0))"

@@ -13,8 +13,9 @@ from tidepanel.operators import as_coded, liquidity
 from tidepanel.operators.characteristics import CORE, stock_characteristics
 from tidepanel.operators.cleaning import identified
 from tidepanel.operators.panel import pinned_panel
+from tidepanel.scaling.workspace import pin
 from tidepanel.sinks.factor_csv import read_factor_csv, write_factor_csv
-from tidepanel.sinks.table import save
+from tidepanel.sinks.table import Table, save
 from tidepanel.sources.folders import read_folder
 from tidepanel.sources.workbooks import TRADE_PREFIX
 
@@ -75,13 +76,19 @@ def export_folder(
     return export_workbooks(read_folder(spark, folder), output, prefix, **options)
 
 
+def exported_folder(spark: SparkSession, output: str) -> str:
+    """The folder with the part files of the current export."""
+    (folder,) = Table(spark, posixpath.join(output, FACTOR_CSV)).folders()
+    return folder
+
+
 def publish_characteristics(
     trades: DataFrame, changes: DataFrame, periods: DataFrame, output: str
 ) -> DataFrame:
     """Replace the table of core characteristics, which is partitioned by month, and return it."""
     table = stock_characteristics(trades, changes, periods)
     core = table.select(*STOCK_MONTH, *CORE, "industry_code")
-    return save(core, output, CHARACTERISTICS, partition_by="yearmon")
+    return save(pin(core), output, CHARACTERISTICS, partition_by="yearmon")
 
 
 def _export(table: DataFrame, output: str, missing_as_zero: bool) -> DataFrame:

@@ -39,7 +39,7 @@ class TradeStore:
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Upsert delivered trades. Returns the whole table, with each row's `origin` in this merge."""
-        delivery = with_trade_month(delivery)
+        delivery = pin(with_trade_month(delivery))
         months = self.table.partitions_of(delivery)
         merged = merge_trades(self.table.read(months), delivery)
         self.table.replace(with_trade_month(merged), months)
@@ -63,7 +63,7 @@ class FactorStore:
         concurrently(
             trades.sparkSession,
             lambda: self.totals.overwrite(totals),
-            lambda: self.factors.overwrite(_factors(totals, changes)),
+            lambda: self.factors.overwrite(pin(_factors(totals, changes))),
         )
 
     def refresh(self, trades: DataFrame, delivery: DataFrame, changes: DataFrame) -> DataFrame:
@@ -72,10 +72,11 @@ class FactorStore:
         `trades` are the stored trades, with or without the `delivery` merged in; of them only the
         delivered months are used. `changes` are all capital changes, old and new.
         """
-        months = self.totals.partitions_of(with_trade_month(delivery))
+        delivery = pin(with_trade_month(delivery))
+        months = self.totals.partitions_of(delivery)
         dated = trades if "yearmon" in trades.columns else with_trade_month(trades)
-        merged = merge_trades(dated.where(F.col("yearmon").isin(months)), delivery)
-        self.totals.replace(monthly_totals(merged), months)
+        merged = merge_trades(pin(dated.where(F.col("yearmon").isin(months))), delivery)
+        self.totals.replace(pin(monthly_totals(merged)), months)
 
         compared = pin(compare_factors(self.factors.read(), _factors(self.totals.read(), changes)))
         apply_differences(self.factors, compared)

@@ -14,6 +14,7 @@ table has one writer at a time.
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -21,8 +22,10 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidepanel.scaling.limits import rows_per_task
 from tidepanel.sources.filesystem import Folder, literal_path
 
 _UNPARTITIONED = ""
@@ -40,7 +43,7 @@ class Table:
     """Rows stored at `path`, optionally partitioned by an integer column with few values.
 
     Each write may carry `notes`, such as the last batch of a stream, that are published together
-    with its rows.
+    with its rows. Rows for a partitioned table are counted first, so pin those that are costly.
     """
 
     def __init__(
@@ -69,12 +72,12 @@ class Table:
 
     def folders(self, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers outside this library."""
-        return self._paths(self._current(), partitions)
+        return self._paths(self._existing(), partitions)
 
     def superseded(self) -> list[str]:
         """Folders left by replaced versions and by stopped writes."""
-        version = self._current()
-        pattern = f"write=*/{self.partition_by}=*" if self.partition_by else "write=*"
+        version = self._existing()
+        pattern = "write=*" if _UNPARTITIONED in version.folders else "write=*/*=*"
         in_progress = f"write={version.number + 1:06d}-"
         written = [name for name in self._folder.find(pattern) if not name.startswith(in_progress)]
         paths = {posixpath.join(self.path, name) for name in written}
@@ -82,9 +85,7 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not alter the result."""
-        version = self._current()
-        if version.number == 0:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
+        version = self._existing()
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
         paths = [literal_path(path) for path in self._paths(version, partitions)]
@@ -129,6 +130,12 @@ class Table:
         latest = max(names, key=lambda name: (len(name), name))
         return _Version(**json.loads(self._folder.read_text(latest)))
 
+    def _existing(self) -> _Version:
+        version = self._current()
+        if version.number == 0:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return version
+
     def _paths(self, version: _Version, partitions: Collection[int] | None) -> list[str]:
         return [
             posixpath.join(self.path, name)
@@ -153,11 +160,11 @@ class Table:
         if not self.partition_by:
             rows.write.save(target, self._format, **self._options)
             return {_UNPARTITIONED: name}
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(target, self._format, partitionBy=self.partition_by, **self._options)
-        written = self._folder.find(f"{name}/{self.partition_by}=*")
-        return {folder.rpartition("=")[2]: folder for folder in written}
+        sizes = dict(rows.groupBy(self.partition_by).count().collect())
+        if sizes:
+            writer = _by_file(rows, self.partition_by, sizes).write.partitionBy(self.partition_by)
+            writer.save(target, self._format, **self._options)
+        return {str(value): f"{name}/{self.partition_by}={value}" for value in sizes}
 
 
 def save(rows: DataFrame, output: str, name: str, partition_by: str | None = None) -> DataFrame:
@@ -165,3 +172,14 @@ def save(rows: DataFrame, output: str, name: str, partition_by: str | None = Non
     table = Table(rows.sparkSession, posixpath.join(output, name), partition_by)
     table.overwrite(rows)
     return table.read()
+
+
+def _by_file(rows: DataFrame, column: str, sizes: Mapping[int, int]) -> DataFrame:
+    """Shuffle so that a small partition becomes one file, and a large one is split over tasks."""
+    spark = rows.sparkSession
+    limit = rows_per_task(spark)
+    files = {value: math.ceil(size / limit) for value, size in sizes.items()}
+    lookup = F.expr(f"map({', '.join(f'{value}, {count}' for value, count in files.items())})")
+    file = F.pmod(F.xxhash64(*rows.columns), lookup[F.col(column)])
+    busy_cores = min(len(sizes), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(busy_cores, math.ceil(sum(sizes.values()) / limit)), column, file)

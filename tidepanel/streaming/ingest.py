@@ -54,10 +54,10 @@ class DistinctTrades(StreamJob):
         self.result = self.table("distinct_trades", "yearmon")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
+        unseen = pin(batch.distinct())
         if self.result.exists():
-            stored = self.result.read(self.result.partitions_of(batch))
-            unseen = pin(unseen).join(stored, batch.columns, "left_anti")
+            stored = self.result.read(self.result.partitions_of(unseen))
+            unseen = pin(unseen.join(stored, unseen.columns, "left_anti"))
         append_once(self.result, unseen, batch_id)
 
 

@@ -63,7 +63,7 @@ class LiquidityFactors(StreamJob):
             return liquidity_factors(panel.fill_months(facts, F.lit(last_month)))
 
         if not self.result.exists():
-            self.result.overwrite(factors_of(self.facts.read()), last_month=last_month)
+            self.result.overwrite(pin(factors_of(updated)), last_month=last_month)
             return
         facts, stored = self.facts.read(), self.result.read()
         if self.result.notes()["last_month"] == last_month:
