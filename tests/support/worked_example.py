@@ -58,6 +58,6 @@ _AS_CODED = [
     ("000002", 202006, 0, 0.04, 0, 0, 0),
 ]
 FACTORS_BY_MODE = {
-    "corrected": [pytest.approx(row, rel=1e-6) for row in _CORRECTED],
-    "as_coded": [pytest.approx(row, rel=1e-6) for row in _AS_CODED],
+    mode: [(*row[:2], *map(pytest.approx, row[2:])) for row in table]
+    for mode, table in {"corrected": _CORRECTED, "as_coded": _AS_CODED}.items()
 }

@@ -1,4 +1,4 @@
-"""Streams get their rows in parts, newest first, are stopped halfway, and must end up right."""
+"""Streams get their rows in parts and out of order, are stopped halfway, and must end up right."""
 
 from pathlib import Path
 
@@ -86,6 +86,25 @@ def test_late_rows_revise_extend_and_remove_factor_rows(spark, arrivals):
     assert turnover() == [("1", 202002, 0.5), ("1", 202003, 0.5)]
 
 
+def test_an_older_row_that_arrives_later_is_not_the_latest(spark, arrivals):
+    def latest(**tables):
+        arrivals.add(**tables)
+        table = streams.stream_latest_market_value(spark, arrivals.path, arrivals.output)
+        return tuples(table, "stock_id", "price", "shares", "market_value")
+
+    def trade(day, price):
+        return rows.trade_sheet([("1", day, price, 1, 1)], f"LT_{price}.xlsx")
+
+    def change(day, shares):
+        return rows.capital_sheet([("1", day, shares)], f"{shares}.xlsx")
+
+    first = latest(trade_rows=trade("2020-03-02", 5), capital_rows=change("2020-03-01", 100))
+    assert first == [("1", 5.0, 100, 500.0)]
+    assert latest(trade_rows=trade("2020-03-02", 4)) == first
+    assert latest(capital_rows=change("2020-02-01", 200)) == first
+    assert latest(capital_rows=change("2020-04-01", -1)) == [("1", 5.0, -1, None)]
+
+
 def test_each_workbook_is_loaded_once_across_a_stop(spark, sample_dir, arrivals):
     def run():
         return streams.stream_workbook_ingest(spark, arrivals.path, arrivals.output)

@@ -59,7 +59,8 @@ def to_price(cell: str) -> Column:
 
 def to_money(cell: str) -> Column:
     """The number rounded half away from zero to four places."""
-    return F.expr(f"IF({_is_number(cell)}, try_cast({cell} AS {MONEY}), NULL)")
+    # The one accepted number that the cast refuses is a zero with a large exponent.
+    return F.expr(f"IF({_is_number(cell)}, coalesce(try_cast({cell} AS {MONEY}), 0), NULL)")
 
 
 def _is_number(cell: str) -> str:

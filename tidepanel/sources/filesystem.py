@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,9 @@ class Folder:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path_type(self._root))
+
     def qualified(self) -> str:
         """The folder's full path, as Spark reports the files in it."""
         return self._system.makeQualified(self._path_type(self._root)).toString()
@@ -32,10 +36,15 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
-        absolute = self._path_type(posixpath.join(literal_path(self._root), pattern))
-        depth = pattern.count("/") + 1
-        matches = self._system.globStatus(absolute) or []
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        return [_name(match, pattern) for match in self._matches(pattern)]
+
+    def subfolders(self, name_pattern: str) -> Iterator[str]:
+        """The folders at any depth whose own name matches a glob pattern."""
+        parents = ""
+        while self._matches(parents + "*"):
+            pattern = parents + name_pattern
+            yield from (_name(m, pattern) for m in self._matches(pattern) if m.isDirectory())
+            parents += "*/"
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._locate(name))) as stream:
@@ -51,3 +60,12 @@ class Folder:
 
     def _locate(self, name: str):
         return self._path_type(posixpath.join(self._root, name))
+
+    def _matches(self, pattern: str):
+        absolute = self._path_type(posixpath.join(literal_path(self._root), pattern))
+        return self._system.globStatus(absolute) or []
+
+
+def _name(match, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(match.getPath().toString().split("/")[-depth:])

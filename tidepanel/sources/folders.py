@@ -1,10 +1,8 @@
-"""A folder of workbooks as a delivery: `file_path`, `modified_at` and `file_bytes`.
-
-Spark's file listing leaves out names that start with `_` or `.`.
-"""
+"""A folder of workbooks as a delivery: `file_path`, `modified_at` and `file_bytes`."""
 
 from __future__ import annotations
 
+import posixpath
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +17,12 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks at any depth of `folder`, with paths relative to it."""
-    scan = spark.read.format("binaryFile").options(**_OPTIONS).load(literal_path(folder))
     root = Folder(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"There is no folder {folder}")
+    # Spark enters a folder whose name starts with "_" or "." only if it is given by name.
+    starts = [folder, *(posixpath.join(folder, name) for name in root.subfolders("[_.]*"))]
+    scan = spark.read.load(list(map(literal_path, starts)), "binaryFile", **_OPTIONS)
     files = _as_delivery(scan, root)
     # Spark lists files of zero bytes but does not scan them. They must show up as unreadable.
     depth = len(urlsplit(root.uri()).path.rstrip("/").split("/"))
@@ -30,7 +32,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The non-empty workbooks of `folder` as they arrive. Move files in only once complete."""
+    """The non-empty workbooks of `folder` as they arrive.
+
+    Subfolders whose name starts with `_` or `.` are not watched, so uploads can be staged there and
+    moved out once they are complete.
+    """
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     scan = reader.options(maxFilesPerTrigger=files_per_batch, **_OPTIONS).load(literal_path(folder))
     return _as_delivery(scan, Folder(spark, folder))

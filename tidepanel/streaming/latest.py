@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidepanel.columns import POSITION
 from tidepanel.functions.stats import positive
-from tidepanel.operators.cleaning import clean_capital, clean_trades, identified
 from tidepanel.scaling.workspace import pin
+from tidepanel.streaming.events import market_events
 from tidepanel.streaming.job import StreamJob
 
 # Stocks are stored in this many groups, so that a small batch rewrites only some of them.
@@ -24,12 +24,11 @@ class LatestMarketValue(StreamJob):
     output_mode = "update"
 
     def __init__(self, trade_rows: DataFrame, capital_rows: DataFrame, output: str) -> None:
-        trades = identified(clean_trades(trade_rows))
-        events = trades.unionByName(clean_capital(capital_rows), allowMissingColumns=True)
         priced = F.when(F.col("price") > 0, F.struct("trade_date", *POSITION, "price"))
         counted = F.when(F.col("shares").isNotNull(), F.struct("change_date", *POSITION, "shares"))
         latest = (
-            events.groupBy("stock_id")
+            market_events(trade_rows, capital_rows)
+            .groupBy("stock_id")
             .agg(F.max(priced).alias("trade"), F.max(counted).alias("change"))
             .select(
                 "stock_id",

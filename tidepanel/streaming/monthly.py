@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tidepanel.columns import STOCK_MONTH
 from tidepanel.jobs.refresh import apply_differences
 from tidepanel.operators import panel
-from tidepanel.operators.cleaning import clean_capital, clean_trades, identified
+from tidepanel.operators.cleaning import clean_trades, identified
 from tidepanel.operators.liquidity import liquidity_factors
 from tidepanel.operators.revisions import compare_factors
 from tidepanel.scaling.workspace import pin
+from tidepanel.streaming.events import market_events
 from tidepanel.streaming.job import StreamJob
 
 
@@ -43,8 +44,7 @@ class LiquidityFactors(StreamJob):
     output_mode = "update"
 
     def __init__(self, trade_rows: DataFrame, capital_rows: DataFrame, output: str) -> None:
-        trades = panel.with_trade_month(identified(clean_trades(trade_rows)))
-        events = trades.unionByName(clean_capital(capital_rows), allowMissingColumns=True)
+        events = market_events(trade_rows, capital_rows)
         facts = events.groupBy(*STOCK_MONTH).agg(
             *panel.trade_measures(),
             panel.last_price().alias("close_price"),
