@@ -31,8 +31,8 @@ VERDICTS = {
 }
 
 
-def sheets_of(spark, files):
-    return workbooks.read_sheets(spark.createDataFrame(rows.delivery(files)))
+def delivered(spark, files):
+    return spark.createDataFrame(rows.delivery(files))
 
 
 def test_files_are_judged_by_path(spark):
@@ -120,7 +120,7 @@ def test_sheets_are_appended_by_header(spark, tmp_path):
 
 def test_all_cells_below_a_header_are_kept_unconverted(spark):
     sheet = [("Trddt", None, "Note", "Note"), (43832, "lost", " a ", "second"), ("证券代码",)]
-    cells = workbooks.sheet_cells(sheets_of(spark, {"LT.xlsx": workbook(sheet)}))
+    cells = workbooks.read_cells(delivered(spark, {"LT.xlsx": workbook(sheet)}))
     assert tuples(cells.drop("src_file")) == [
         (0, "Note", " a ", False),
         (0, "Trddt", "43832", True),
@@ -138,7 +138,7 @@ def test_the_report_tells_each_kind_of_trouble(spark):
         "LT_5.xlsx": ends_badly,
         "x/TRD_Capchg.xlsx": workbook([(), workbooks.CAPITAL_LAYOUT.headers]),
     }
-    sheets = sheets_of(spark, files)
+    sheets = workbooks.read_sheets(delivered(spark, files))
     assert tuples(workbooks.sheet_report(sheets)) == [
         ("LT_1.xlsx", "trades", "ok", [], [], 3),
         ("LT_2.xlsx", "trades", "empty", [], ["B", "b"], 0),
@@ -147,7 +147,7 @@ def test_the_report_tells_each_kind_of_trouble(spark):
         ("LT_5.xlsx", "trades", "unreadable", None, None, None),
         ("x/TRD_Capchg.xlsx", "capital", "incomplete", ["Nshra", "Shrchgdt", "Stkcd"], [], 1),
     ]
-    assert workbooks.sheet_cells(sheets).where("src_file = 'LT_5.xlsx'").isEmpty()
+    assert workbooks.read_cells(delivered(spark, files)).where("src_file = 'LT_5.xlsx'").isEmpty()
 
 
 def test_the_last_listed_capital_change_of_a_month_wins(spark, tmp_path):
@@ -156,7 +156,7 @@ def test_the_last_listed_capital_change_of_a_month_wins(spark, tmp_path):
         "old/TRD_Capchg.xlsx": capital_workbook([("1", "2020-04-25", 50), ("1", "2020-4-5", None)]),
         "old/TRD_Capchg2.xlsx": capital_workbook([("3", "2020-04-25", 60)]),
     }
-    loaded = ingest.load_capital_workbooks(spark.createDataFrame(rows.delivery(files)), str(tmp_path))
+    loaded = ingest.load_capital_workbooks(delivered(spark, files), str(tmp_path))
     assert tuples(last_change_per_month(loaded)) == [
         ("1", 202004, date(2020, 4, 5), None, "old/TRD_Capchg.xlsx", 3),
         ("2", 202001, date(2020, 1, 2), 7, "New/TRD_Capchg.xlsx", 3),

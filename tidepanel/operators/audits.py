@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepanel.columns import STOCK_DAY, STOCK_MONTH, TRADE_VALUES
+from tidepanel.columns import POSITION, STOCK_DAY, STOCK_MONTH, TRADE_VALUES
 from tidepanel.functions.stats import is_close, is_infinite, or_zero, quotient
 from tidepanel.operators import as_coded, liquidity
 from tidepanel.operators.panel import (
@@ -15,6 +15,7 @@ from tidepanel.operators.panel import (
     monthly_totals,
     with_trade_month,
 )
+from tidepanel.scaling.joins import attach
 from tidepanel.scaling.workspace import pin
 
 # A month's figures are published at midnight UTC on this day of the next month.
@@ -25,21 +26,19 @@ _MICROS_PER_DAY = 86_400 * 10**6
 
 def repeated_stock_days(trades: DataFrame) -> DataFrame:
     """Stock-days with several trades: how many files and versions, and the volume in the copies."""
+    days = trades.groupBy(*STOCK_DAY).agg(F.count("*").alias("day_rows")).where("day_rows > 1")
+    repeats = attach(trades, pin(days), STOCK_DAY, weight="day_rows", spread_by=POSITION)
     by_file, by_version = [*STOCK_DAY, "src_file"], [*STOCK_DAY, *TRADE_VALUES]
     # Counting per file and per version first keeps a day with very many rows out of one task.
-    counted = trades.groupingSets([by_file, by_version], *by_version, "src_file").agg(
+    counted = repeats.groupingSets([by_file, by_version], *by_version, "src_file").agg(
         F.count("*").alias("copies"), (F.grouping("src_file") == 1).alias("is_version")
     )
     is_version = F.col("is_version")
-    return (
-        counted.groupBy(*STOCK_DAY)
-        .agg(
-            F.sum(F.when(is_version, F.col("copies"))).alias("trade_count"),
-            F.count_if(~is_version).alias("file_count"),
-            F.count_if(is_version).alias("version_count"),
-            F.sum(F.col("volume") * (F.col("copies") - 1)).alias("surplus_volume"),
-        )
-        .where(F.col("trade_count") > 1)
+    return counted.groupBy(*STOCK_DAY).agg(
+        F.sum(F.when(is_version, F.col("copies"))).alias("trade_count"),
+        F.count_if(~is_version).alias("file_count"),
+        F.count_if(is_version).alias("version_count"),
+        F.sum(F.col("volume") * (F.col("copies") - 1)).alias("surplus_volume"),
     )
 
 

@@ -75,32 +75,6 @@ def with_turnover(bars: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def rolling_liquidity(turnover: DataFrame, days: int = 90) -> DataFrame:
-    """Liquidity of every bar over the `days` calendar days that end with it."""
-    by_day = stock_days("day")
-    recent = by_day.rangeBetween(1 - days, 0)
-    # Money is summed exactly, and once per bar: a running total less its value `days` ago.
-    expired = by_day.rangeBetween(Window.unboundedPreceding, -days)
-    total_amount = F.sum("amount").over(by_day) - or_zero(F.sum("amount").over(expired))
-    bar_count = F.count("*").over(recent)
-    prepared = turnover.withColumns(
-        {
-            "day": F.unix_date("trade_date"),
-            "is_zero": (F.col("volume") == 0).cast("int"),
-            "money": F.col("amount").cast("double"),
-        }
-    )
-    return prepared.select(
-        *STOCK_DAY,
-        bar_count.alias("bar_count"),
-        F.sum("is_zero").over(recent).alias("zero_days"),
-        (total_amount.cast("double") / bar_count).alias("mean_amount"),
-        F.stddev_samp("money").over(recent).alias("std_amount"),
-        F.sum("turnover").over(recent).alias("sum_turnover"),
-        F.stddev_samp("turnover").over(recent).alias("std_turnover"),
-    )
-
-
 def market_days(trades: DataFrame) -> DataFrame:
     """The dates on which any stock traded, numbered as `day`. At most 73,049 rows, so broadcast."""
     dates = trades.select("trade_date").distinct().agg(F.collect_list("trade_date").alias("dates"))

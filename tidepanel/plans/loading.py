@@ -26,7 +26,7 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of the trade workbooks, extra columns and caption rows included."""
     files = read_table(spark, data_dir, "workbooks").where(workbooks.is_trade_file("file_path"))
-    return workbooks.sheet_cells(workbooks.read_sheets(files))
+    return workbooks.read_cells(files)
 
 
 def load_trade_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepanel.columns import STOCK_DAY
 from tidepanel.operators import activity, daily
+from tidepanel.operators.rolling import rolling_liquidity
 from tidepanel.plans.inputs import MarketData
 
 
@@ -27,7 +28,7 @@ def daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_daily_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liquidity of every stock-day over the trailing 90 days."""
-    return daily.rolling_liquidity(MarketData(spark, data_dir).turnover)
+    return rolling_liquidity(MarketData(spark, data_dir).turnover)
 
 
 def no_trade_spells(spark: SparkSession, data_dir: str) -> DataFrame:

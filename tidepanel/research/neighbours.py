@@ -31,13 +31,14 @@ def nearest_neighbours(
     """The `count` nearest other stocks of each pinned stock-month. `inputs` lie in (-1, 1)."""
 
     def search(block: pa.Table) -> pa.Table:
-        own, other, distance = _nearest(as_matrix(block.select(inputs)), count)
-        found = block.select(STOCK_MONTH).take(own)
-        found = found.append_column("neighbour_id", block["stock_id"].take(other))
-        return found.append_column("distance", pa.array(distance))
-
-    schema = "stock_id string, yearmon int, neighbour_id string, distance double"
-    candidates = F.array_distinct(F.collect_list(F.struct("distance", "neighbour_id")))
+        others, distances = _nearest(as_matrix(block.select(inputs)), count)
+        codes = block["stock_id"].combine_chunks().take(others.ravel())
+        finds = pa.StructArray.from_arrays([distances.ravel(), codes], ["distance", "neighbour_id"])
+        starts = np.arange(len(block) + 1) * others.shape[1]
+        return block.select(STOCK_MONTH).append_column("finds", pa.ListArray.from_arrays(starts, finds))
+
+    schema = "stock_id string, yearmon int, finds array<struct<distance:double,neighbour_id:string>>"
+    candidates = F.array_distinct(F.flatten(F.collect_list("finds")))
     return (
         _in_blocks(points.select(*STOCK_MONTH, *inputs), inputs, block_size)
         .groupBy("yearmon", "curve", "block")
@@ -83,11 +84,10 @@ def _interleave(axes: list[str], bits: int) -> Column:
     return F.expr(" | ".join(terms))
 
 
-def _nearest(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of each point and its `count` nearest others, and the distances between them."""
+def _nearest(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the row numbers of the `count` nearest others and the distances to them."""
     count = min(count, len(points) - 1)
     closeness = (points**2).sum(axis=1) - 2 * points @ points.T
     np.fill_diagonal(closeness, np.inf)
-    own = np.repeat(np.arange(len(points)), count)
-    other = np.argpartition(closeness, count, axis=1)[:, :count].ravel()
-    return own, other, np.linalg.norm(points[own] - points[other], axis=1)
+    others = np.argpartition(closeness, count, axis=1)[:, :count]
+    return others, np.linalg.norm(points[others] - points[:, None], axis=2)

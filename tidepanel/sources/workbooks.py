@@ -81,42 +81,40 @@ def discover(files: DataFrame, prefix: str = TRADE_PREFIX) -> DataFrame:
 
 
 def read_sheets(files: DataFrame) -> DataFrame:
-    """Decode the first sheet of every file to `src_file`, `src_row` and `cells` by header.
+    """The rows of every file's first sheet, with a text column per header of either layout.
 
-    Rows without any filled cell are skipped. Each file also gives one record for its header, at
-    `src_row` -1; an unreadable file gives only that record, with null `cells`. A file is the
-    unit of work, and its format limits a sheet to 1,048,576 rows.
+    Rows without any filled cell are skipped. Each file also gives one record at `src_row` -1 that
+    lists its `headers`; an unreadable file gives only that record, with a null list.
     """
-    require_columns(files, ["file_path", "file_bytes"], "Delivered files")
-    files = files.select("file_path", "file_bytes")
-    # Decoding costs far more per byte than reading, so even a small input gets every core.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() <= cores:
-        files = files.repartition(cores, "file_path")
-    return files.mapInArrow(portable(_decode_files), _SHEET_SCHEMA)
-
-
-def sheet_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
-    """The rows below the headers as text columns, in the form that `cleaning` takes."""
-
-    def text(header: str) -> Column:
-        cell = F.col("cells")[header]
-        return _date_text(cell) if header == layout.date_header else cell["text"]
-
-    return sheets.where(F.col("src_row") > _HEADER_ROW).select(
-        *[text(header).alias(header.lower()) for header in layout.headers], *POSITION
+    cells = F.col("cells")
+    texts = {
+        header: _date_text(cells[header]) if header == layout.date_header else cells[header].text
+        for layout in (TRADE_LAYOUT, CAPITAL_LAYOUT)
+        for header in layout.headers
+    }
+    return _decode(files).select(
+        *POSITION,
+        F.when(F.col("src_row") == _HEADER_ROW, F.map_keys(cells)).alias("headers"),
+        *[text.alias(header.lower()) for header, text in texts.items()],
     )
 
 
-def sheet_cells(sheets: DataFrame) -> DataFrame:
+def read_cells(files: DataFrame) -> DataFrame:
     """One row per filled cell below a header, unconverted and in every column."""
     return (
-        sheets.where(F.col("src_row") > _HEADER_ROW)
+        _decode(files)
+        .where(F.col("src_row") > _HEADER_ROW)
         .select(*POSITION, F.explode("cells").alias("column_name", "cell"))
         .select(*POSITION, "column_name", F.col("cell.text").alias("cell_text"), "cell.is_number")
     )
 
 
+def sheet_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
+    """The rows below the headers, in the form that `cleaning` takes."""
+    columns = [header.lower() for header in layout.headers]
+    return sheets.where(F.col("src_row") > _HEADER_ROW).select(*columns, *POSITION)
+
+
 def sheet_report(sheets: DataFrame) -> DataFrame:
     """One row per file: is it readable, which headers are absent or extra, how many rows."""
     is_capital = is_capital_file("file_path")
@@ -124,10 +122,8 @@ def sheet_report(sheets: DataFrame) -> DataFrame:
     required = F.when(is_capital, F.lit(list(CAPITAL_LAYOUT.headers))).otherwise(
         F.lit(list(TRADE_LAYOUT.headers))
     )
-    is_header = F.col("src_row") == _HEADER_ROW
     files = sheets.groupBy(F.col("src_file").alias("file_path")).agg(
-        F.max(F.when(is_header, F.map_keys("cells"))).alias("headers"),
-        F.count_if(~is_header).alias("rows"),
+        F.max("headers").alias("headers"), F.count_if(F.col("src_row") > _HEADER_ROW).alias("rows")
     )
     headers = F.col("headers")
     absent = F.sort_array(F.array_except(required, headers))
@@ -154,6 +150,20 @@ def _date_text(cell: Column) -> Column:
     return F.when(days.between(0, _LAST_DAY_NUMBER), date.cast("string")).otherwise(cell["text"])
 
 
+def _decode(files: DataFrame) -> DataFrame:
+    """Sheet rows with their `cells` by header.
+
+    A file is the unit of work, and its format limits a sheet to 1,048,576 rows.
+    """
+    require_columns(files, ["file_path", "file_bytes"], "Delivered files")
+    files = files.select("file_path", "file_bytes")
+    # Decoding costs far more per byte than reading, so even a small input gets every core.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() <= cores:
+        files = files.repartition(cores, "file_path")
+    return files.mapInArrow(portable(_decode_files), _SHEET_SCHEMA)
+
+
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["file_bytes"]):

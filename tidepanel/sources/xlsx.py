@@ -26,6 +26,7 @@ DAMAGE = (
     ValueError,
 )
 
+_CHUNK_BYTES = 16_384
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
@@ -36,11 +37,11 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         sheet, strings = _locate_parts(package)
-        shared = [_string(item) for part in strings for item in _elements(package, part, "si")]
-        number = 0
-        for row in _elements(package, sheet, "row"):
+        shared = [_string(item) for part in strings for item in _children(package, part, "{*}sst")]
+        number, columns = 0, {}
+        for row in _children(package, sheet, "{*}worksheet/{*}sheetData"):
             number = int(row.get("r", number + 1))
-            if cells := _cells(row, shared):
+            if cells := _cells(row, shared, columns):
                 yield number, cells
 
 
@@ -50,7 +51,7 @@ def _locate_parts(package: zipfile.ZipFile) -> tuple[str, list[str]]:
     sheets = _links(package, book, "worksheet")
     tabs = [
         link
-        for tab in _elements(package, book, "sheet")
+        for tab in _children(package, book, "{*}workbook/{*}sheets")
         for name, link in tab.items()
         if name.endswith("}id") and link in sheets
     ]
@@ -63,51 +64,59 @@ def _links(package: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
     listing = posixpath.join(folder, "_rels", f"{name}.rels")
     return {
         link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
-        for link in _elements(package, listing, "Relationship")
+        for link in _children(package, listing, "{*}Relationships")
         if link.attrib["Type"].endswith(f"/{kind}")
     }
 
 
-def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements called `name`, freeing each after use."""
-    suffix = "}" + name
+def _children(package: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element of an XML file, holding only a chunk's worth at a time."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _cells(row: Element, shared: list[str]) -> list[Cell]:
-    namespace = row.tag.removesuffix("row")
-    value_tag = namespace + "v"
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(parent_path):
+                # The last child may still be open.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    (parent,) = document.findall(parent_path)
+    yield from parent
+
+
+def _cells(row: Element, shared: list[str], columns: dict[str, int]) -> list[Cell]:
+    """The filled cells of a row. `columns` remembers the number of each column's letters."""
+    value_tag = row.tag.removesuffix("row") + "v"
     cells, column = [], 0
-    for cell in row.findall(namespace + "c"):
-        address, kind = cell.get("r"), cell.get("t", "n")
-        column = _column_number(address) if address else column + 1
-        if kind == "inlineStr":
-            text = "".join(map(_string, cell.findall(namespace + "is")))
-        else:
-            text = cell.findtext(value_tag)
-            if text and kind == "s":
-                text = shared[int(text)]
+    for cell in row:
+        letters, kind = cell.get("r", "").rstrip("0123456789"), cell.get("t", "n")
+        if letters not in columns:
+            columns[letters] = _column_number(letters)
+        column = columns[letters] or column + 1
+        text = cell.findtext(value_tag)
+        if kind == "s" and text:
+            text = shared[int(text)]
+        elif kind == "inlineStr":
+            text = "".join(map(_string, cell))
         if text:
             cells.append((column, text, kind == "n"))
     return cells
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
 def _string(item: Element) -> str:
     """Join a string's formatted runs, leaving out phonetic guides."""
-    namespace = item.tag[: item.tag.index("}") + 1]
-    holders = [item, *item.findall(namespace + "r")]
-    text = "".join([holder.findtext(namespace + "t", "") for holder in holders])
+    namespace = item.tag[: item.tag.find("}") + 1]
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
     if "_x" not in text:
         return text
     units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
