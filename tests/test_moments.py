@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from tidepanel.functions.moments import count_std, money_std
+from tidepanel.functions.moments import count_std, count_sums, money_std, money_sums
 
 LARGEST_TICKS = 10**19
 
@@ -22,7 +22,8 @@ def tick_groups():
 
 
 def deviations(frame):
-    result = frame.groupBy("key").agg(money_std("money"), count_std("shares")).collect()
+    sums = frame.groupBy("key").agg(money_sums("money").alias("m"), count_sums("shares").alias("s"))
+    result = sums.select("key", money_std("m"), count_std("s")).collect()
     return {key: (money, shares) for key, money, shares in result}
 
 

@@ -27,7 +27,11 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", SCANNED_TRADE_COLUMNS)
-def test_queries_read_only_their_columns_and_stay_in_the_jvm(spark, sample_dir, plan_of, name):
+def test_queries_read_only_their_columns_and_stay_in_the_jvm(
+    spark, sample_dir, plan_of, monkeypatch, name
+):
+    # Without the checkpoint in its middle, the panel's plan can be seen down to the scans.
+    monkeypatch.setattr("tidepanel.operators.panel.pin", lambda frame: frame)
     plan = plan_of(catalog.queries()[name](spark, sample_dir))
     scans = [schema for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) if "trddt" in schema]
     assert set(re.findall(r"(\w+):", ",".join(scans))) == SCANNED_TRADE_COLUMNS[name]

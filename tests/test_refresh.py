@@ -35,7 +35,7 @@ MERGED = [
 @pytest.fixture
 def trade_store(spark, tmp_path):
     store = TradeStore(spark, str(tmp_path))
-    store.build(rows.trades(spark, STORED))
+    store.initialise(rows.trades(spark, STORED))
     return store
 
 
@@ -60,7 +60,7 @@ def test_a_heavy_stock_day_merges_the_same(spark, trade_store, tiny_tasks):
 def test_a_refresh_inserts_updates_and_deletes_only_where_needed(spark, tmp_path):
     archive, old_changes = rows.trades(spark, TRADES), rows.changes(spark, CHANGES, "z.xlsx")
     store = FactorStore(spark, str(tmp_path))
-    store.build(archive, old_changes)
+    store.initialise(archive, old_changes)
     first_quarter = store.factors.folders([202001, 202002, 202003])
 
     restated = [("000003", "2020-04-01", 0, 10, 20), ("000001", "2020-07-01", 1, 5, 5)]

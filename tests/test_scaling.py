@@ -1,5 +1,6 @@
 import random
-from types import SimpleNamespace
+from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -86,14 +87,21 @@ def test_components_follow_long_chains(spark):
     assert tuples(found) == [(2, 1), (3, 1), (9, 8), *((node, 100) for node in range(101, 140))]
 
 
-def session_stub(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf=settings)
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
+    folder = Path(spark.conf.get(workspace.CHECKPOINT_SETTING))
+    before = set(folder.glob("*/rdd-*"))
+    pinned = workspace.pin(spark.range(3))
+    assert set(folder.glob("*/rdd-*")) - before and pinned.count() == 3
+    assert str(folder) in workspace.fresh_folder(spark, "output")
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    named = session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    assert workspace.fresh_folder(named, "output").startswith("hdfs:///shared/output-")
-    assert workspace.shared_folder(session_stub("local[2]", {}))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(session_stub("yarn", {}))
+def test_only_a_single_machine_may_leave_the_checkpoint_folder_unset():
+    def session(master):
+        context = mock.Mock(master=master, **{"getCheckpointDir.return_value": None})
+        return mock.Mock(sparkContext=context, conf={})
+
+    local = session("local[2]")
+    workspace.shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()
+    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
+        workspace.shared_folder(session("yarn"))

@@ -23,40 +23,53 @@ _SPLIT_UNITS = 10**9
 _SPLIT = _SPLIT_UNITS * _TICKS_PER_UNIT
 
 
-def count_std(count: str) -> Column:
-    """Aggregate: sample standard deviation of a bigint column; null below two values."""
-    rows, total, squares = f"count({count})", f"sum({count})", f"sum({_square(count)})"
-    centre = f"CAST({total} DIV {rows} AS decimal(19,0))"
-    around_centre = f"{squares} - {centre} * ({total} + {total} % {rows})"
-    return _std(rows, total, f"double({squares})", around_centre)
+def count_sums(count: str) -> Column:
+    """Aggregate: the sums of a bigint column that `count_std` needs."""
+    return F.expr(
+        f"struct(count({count}) AS n, sum({count}) AS total, sum({_square(count)}) AS squares)"
+    )
+
+
+def count_std(sums: str) -> Column:
+    """The sample standard deviation, from a column of `count_sums`; null below two values."""
+    n, total, squares = f"{sums}.n", f"{sums}.total", f"{sums}.squares"
+    centre = f"CAST({total} DIV {n} AS decimal(19,0))"
+    return _std(n, total, f"double({squares})", f"{squares} - {centre} * ({total} + {total} % {n})")
 
 
-def money_std(money: str) -> Column:
-    """Aggregate: sample standard deviation of a four-place decimal; null below two values."""
+def money_sums(money: str) -> Column:
+    """Aggregate: the sums of a four-place decimal column that `money_std` needs, in ticks."""
     high = f"bigint(double({money}) / {_SPLIT_UNITS})"
     low = f"({money} - {high} * {_SPLIT_UNITS})"
     # A double resolves the ticks of the low part exactly, and is far cheaper than a decimal.
     low_ticks = f"bigint(rint(IF({high} = 0, double({money}), double({low})) * {_TICKS_PER_UNIT}))"
-    low_squares = f"sum({_square(low_ticks)})"
-    high_terms = _ticks(f"coalesce(sum(IF({high} = 0, NULL, {high} * ({money} + {low}))), 0)")
+    high_terms = f"coalesce(sum(IF({high} = 0, NULL, {high} * ({money} + {low}))), 0)"
+    return F.expr(
+        f"struct(count({money}) AS n, {_ticks(f'sum({money})')} AS total,"
+        f" {_ticks(high_terms)} AS high_terms, sum({_square(low_ticks)}) AS low_squares)"
+    )
+
 
-    rows, total = f"count({money})", _ticks(f"sum({money})")
-    centre = f"CAST(({total} - {total} % {rows}) / {rows} AS decimal(20,0))"
-    reach = f"({total} + {total} % {rows})"
+def money_std(sums: str) -> Column:
+    """The sample standard deviation, from a column of `money_sums`; null below two values."""
+    n, total = f"{sums}.n", f"{sums}.total"
+    high_terms, low_squares = f"{sums}.high_terms", f"{sums}.low_squares"
+    centre = f"CAST(({total} - {total} % {n}) / {n} AS decimal(20,0))"
+    reach = f"({total} + {total} % {n})"
     around_centre = (
         f"try_add(try_multiply({high_terms} - ({centre} DIV {_SPLIT}) * {reach}, {_SPLIT}),"
         f" try_subtract({low_squares}, try_multiply({centre} % {_SPLIT}, {reach})))"
     )
     squares = f"(double({high_terms}) * {_SPLIT} + double({low_squares}))"
-    return _std(rows, total, squares, around_centre) / _TICKS_PER_UNIT
+    return _std(n, total, squares, around_centre) / _TICKS_PER_UNIT
 
 
-def _std(rows: str, total: str, squares: str, around_centre: str) -> Column:
+def _std(n: str, total: str, squares: str, around_centre: str) -> Column:
     """Subtract in doubles where that costs under three digits, or where the exact way overflows."""
-    rough = f"({squares} - pow({total}, 2) / {rows})"
-    exact = f"double({around_centre}) - pow({total} % {rows}, 2) / {rows}"
-    around_mean = f"coalesce(IF({rough} * 1000 < {squares}, {exact}, NULL), {rough})"
-    return F.expr(f"IF({rows} > 1, sqrt(greatest({around_mean}, 0D) / ({rows} - 1)), NULL)")
+    rough = f"({squares} - pow({total}, 2) / {n})"
+    exact = f"double({around_centre}) - pow({total} % {n}, 2) / {n}"
+    around_mean = f"IF({rough} * 1000 >= {squares}, {rough}, coalesce({exact}, {rough}))"
+    return F.expr(f"sqrt(greatest({around_mean}, 0D) / IF({n} > 1, {n} - 1, NULL))")
 
 
 def _square(integer: str) -> str:

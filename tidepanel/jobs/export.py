@@ -12,7 +12,7 @@ from tidepanel.jobs import ingest
 from tidepanel.operators import as_coded, liquidity
 from tidepanel.operators.characteristics import CORE, stock_characteristics
 from tidepanel.operators.cleaning import identified
-from tidepanel.operators.panel import pinned_panel
+from tidepanel.operators.panel import monthly_panel
 from tidepanel.scaling.workspace import pin
 from tidepanel.sinks.factor_csv import read_factor_csv, write_factor_csv
 from tidepanel.sinks.table import Table, save
@@ -35,7 +35,7 @@ def factors(trades: DataFrame, changes: DataFrame, mode: Mode | str = Mode.CORRE
     """The factor table of clean trades and changes."""
     if Mode(mode) is Mode.AS_CODED:
         return as_coded.liquidity_factors(trades, changes)
-    return liquidity.liquidity_factors(pinned_panel(trades, changes))
+    return liquidity.liquidity_factors(monthly_panel(trades, changes))
 
 
 def export_rows(
@@ -64,9 +64,9 @@ def export_workbooks(
 ) -> DataFrame:
     """`export_rows` for delivered files. Also writes the workbook report and the trade snapshot."""
     trade_rows, capital_rows = ingest.read_delivery(files, output, prefix)
-    changes = ingest.screen_capital(capital_rows, output, strict)
-    trades = identified(ingest.load_trades(trade_rows, output, strict))
-    return _export(factors(trades, changes, mode), output, missing_as_zero)
+    cleaned, changes = ingest.screen_rows(trade_rows, capital_rows, output, strict)
+    trades = identified(save(cleaned, output, ingest.TRADE_SNAPSHOT))
+    return _export(factors(trades, pin(changes), mode), output, missing_as_zero)
 
 
 def export_folder(

@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepanel.columns import FACTORS, STOCK_MONTH, TRADE
 from tidepanel.operators.liquidity import is_active, liquidity_factors
-from tidepanel.operators.panel import (
-    fill_months,
-    last_month,
-    monthly_facts,
-    monthly_totals,
-    with_trade_month,
-)
+from tidepanel.operators.panel import monthly_totals, panel_from_totals, with_trade_month
 from tidepanel.operators.revisions import compare_factors, merge_trades
 from tidepanel.scaling.tasks import concurrently
 from tidepanel.scaling.workspace import pin
@@ -33,9 +27,11 @@ class TradeStore:
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.table = Table(spark, posixpath.join(output, "trades"), "yearmon")
 
-    def build(self, trades: DataFrame) -> None:
-        """Start from these trades."""
-        self.table.overwrite(with_trade_month(trades.select(*TRADE, F.lit("kept").alias("origin"))))
+    def initialise(self, trades: DataFrame) -> None:
+        """Start from these trades, unless the store has been started before."""
+        if not self.table.exists():
+            archived = trades.select(*TRADE, F.lit("kept").alias("origin"))
+            self.table.overwrite(with_trade_month(archived))
 
     def merge(self, delivery: DataFrame) -> DataFrame:
         """Upsert delivered trades. Returns the whole table, with each row's `origin` in this merge."""
@@ -54,11 +50,10 @@ class FactorStore:
         self.totals = Table(spark, posixpath.join(output, "monthly_totals"), "yearmon")
         self.factors = Table(spark, posixpath.join(output, "factors"), "yearmon")
 
-    def exists(self) -> bool:
-        return self.totals.exists() and self.factors.exists()
-
-    def build(self, trades: DataFrame, changes: DataFrame) -> None:
-        """Compute both tables from the whole history."""
+    def initialise(self, trades: DataFrame, changes: DataFrame) -> None:
+        """Compute both tables from the whole history, unless the store has been started before."""
+        if self.totals.exists() and self.factors.exists():
+            return
         totals = pin(monthly_totals(trades))
         concurrently(
             trades.sparkSession,
@@ -86,9 +81,8 @@ class FactorStore:
 def apply_differences(factors: Table, compared: DataFrame, **notes: Any) -> None:
     """Insert, update and delete stored factor rows as a pinned `compare_factors` result says."""
     differing = compared.where("differs").select(*STOCK_MONTH, *FACTORS)
-    factors.upsert(differing, STOCK_MONTH, delete=~is_active().eqNullSafe(True), **notes)
+    factors.upsert(differing, STOCK_MONTH, delete=~is_active(), **notes)
 
 
 def _factors(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    panel = fill_months(monthly_facts(totals, changes), last_month(totals, changes))
-    return liquidity_factors(panel)
+    return liquidity_factors(panel_from_totals(totals, changes))

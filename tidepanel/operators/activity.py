@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepanel.columns import STOCK_MONTH
 from tidepanel.functions.cells import MONEY
 from tidepanel.functions.months import month_index, year_of, yearmon_at
+from tidepanel.functions.stats import quotient
 from tidepanel.operators.panel import monthly_totals, with_trade_month
+from tidepanel.scaling.workspace import pin
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
-# Sketch sizes: about 0.04% of rank for quantiles, and 0.4% of the count for distinct stocks.
-_QUANTILE_SKETCH_SIZE = 8192
+# Sketch sizes: about 0.07% of rank for quantiles, and 0.4% of the count for distinct stocks.
+_QUANTILE_SKETCH_SIZE = 4096
 _DISTINCT_SKETCH_BITS = 16
+_SKETCHES_PER_MERGE = 1024
 
 # Positive amounts, less this offset and in ten-thousandths, fit a bigint without losing a digit.
 _AMOUNT_OFFSET = 5 * 10**14
@@ -33,14 +37,14 @@ def most_traded_stocks(trades: DataFrame, top: int = 10) -> DataFrame:
     Spark applies the limit on the rank before the shuffle, so a month's task sees only the leaders
     of each partition.
     """
-    totals = monthly_totals(trades).where(F.col("amount") > 0)
+    totals = pin(monthly_totals(trades).where(F.col("amount") > 0).select(*STOCK_MONTH, "amount"))
     market = totals.groupBy("yearmon").agg(F.sum("amount").cast("double").alias("market_amount"))
     by_size = Window.partitionBy("yearmon").orderBy(F.desc("amount"), "stock_id")
     share = F.col("amount").cast("double") / F.col("market_amount")
     return (
         totals.withColumn("amount_rank", F.row_number().over(by_size))
         .where(F.col("amount_rank") <= top)
-        .join(F.broadcast(market), "yearmon", "left")
+        .join(F.broadcast(market), "yearmon")
         .select("yearmon", "amount_rank", "stock_id", "amount", share.alias("market_share"))
     )
 
@@ -50,23 +54,21 @@ def amount_quantiles(trades: DataFrame, percentiles: Sequence[int] = PERCENTILES
 
     Each amount enters one monthly sketch; the longer periods merge those sketches.
     """
-    ticks = F.expr(f"bigint((amount - {_AMOUNT_OFFSET}) * 10000)")
-    monthly = (
-        with_trade_month(trades)
-        .where(F.col("amount") > 0)
-        .groupBy("yearmon")
-        .agg(F.kll_sketch_agg_bigint(ticks, _QUANTILE_SKETCH_SIZE).alias("sketch"))
-    )
+    ticks = F.expr(f"IF(amount > 0, bigint((amount - {_AMOUNT_OFFSET}) * 10000), NULL)")
+    sketch = F.kll_sketch_agg_bigint(ticks, _QUANTILE_SKETCH_SIZE)
     periods = F.array("yearmon", year_of(F.col("yearmon")), F.lit(0))
     merged = (
-        monthly.withColumn("period_key", F.explode(periods))
+        _monthly_sketches(trades, sketch)
+        .withColumn("period_key", F.explode(periods))
         .groupBy("period_key")
         .agg(F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_bigint("sketch"))
+        .where(F.col("value_count") > 0)
     )
     found = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percentiles]))
     return merged.select(
         "period_key",
-        F.kll_sketch_get_n_bigint("sketch").alias("value_count"),
+        "value_count",
         F.explode(F.map_from_arrays(F.lit(list(percentiles)), found)).alias("pct", "ticks"),
     ).selectExpr(
         "period_key",
@@ -78,19 +80,22 @@ def amount_quantiles(trades: DataFrame, percentiles: Sequence[int] = PERCENTILES
 
 def active_stocks(trades: DataFrame) -> DataFrame:
     """About how many stocks had volume in each month, and in the twelve months that end with it."""
-    monthly = (
-        with_trade_month(trades)
-        .where(F.col("volume") > 0)
-        .groupBy("yearmon")
-        .agg(F.hll_sketch_agg("stock_id", _DISTINCT_SKETCH_BITS).alias("stocks"))
-    )
-    in_own_month = F.when(F.col("age") == 0, F.hll_sketch_estimate("stocks"))
+    active = F.when(F.col("volume") > 0, F.col("stock_id"))
+    own_month = F.when(F.col("age") == 0, F.col("sketch"))
     return (
-        monthly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        _monthly_sketches(trades, F.hll_sketch_agg(active, _DISTINCT_SKETCH_BITS))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy(yearmon_at(month_index(F.col("yearmon")) + F.col("age")).alias("yearmon"))
         .agg(
-            F.max(in_own_month).alias("month_stocks"),
-            F.hll_sketch_estimate(F.hll_union_agg("stocks")).alias("year_stocks"),
+            F.hll_sketch_estimate(F.hll_union_agg(own_month)).alias("month_stocks"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("year_stocks"),
         )
-        .where(F.col("month_stocks").isNotNull())
+        .where(F.col("month_stocks") > 0)
     )
+
+
+def _monthly_sketches(trades: DataFrame, sketch: Column) -> DataFrame:
+    """Sketches of each month, several on a large input so that no task merges a whole month."""
+    share = quotient(F.spark_partition_id(), _SKETCHES_PER_MERGE)
+    shared_out = with_trade_month(trades).withColumn("share", share)
+    return shared_out.groupBy("yearmon", "share").agg(sketch.alias("sketch"))

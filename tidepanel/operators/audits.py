@@ -10,9 +10,9 @@ from tidepanel.functions.stats import is_close, is_infinite, or_zero, quotient
 from tidepanel.operators import as_coded, liquidity
 from tidepanel.operators.panel import (
     fill_months,
-    last_month,
     monthly_facts,
     monthly_totals,
+    panel_from_totals,
     with_trade_month,
 )
 from tidepanel.scaling.joins import attach
@@ -120,7 +120,7 @@ def mode_differences(trades: DataFrame, changes: DataFrame) -> DataFrame:
         .where((flags[0] != 0) | (flags[1] != 0))
         .select(*STOCK_MONTH, F.col("turn").alias("coded_turn"))
     )
-    panel = fill_months(monthly_facts(totals, changes), last_month(totals, changes))
+    panel = panel_from_totals(totals, changes)
     corrected = liquidity.liquidity_factors(panel).withColumn("corrected", F.lit(True))
 
     coded_turn = F.col("coded_turn")

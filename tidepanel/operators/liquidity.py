@@ -1,9 +1,9 @@
-"""The five monthly liquidity factors in corrected mode: one finite row per stock and month."""
+"""The five monthly liquidity factors in corrected mode: one finite row per stock and month.
 
-from __future__ import annotations
+Each factor is a Column over the monthly panel, and is null where it is undefined.
+"""
 
-import functools
-import operator
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,35 +14,48 @@ from tidepanel.operators.panel import months_ago, stock_months
 TURNOVER_MONTHS = 3
 DOLVOL_LAG = 2
 ZERO_LAG = 1
+LONGEST_LAG = max(TURNOVER_MONTHS, DOLVOL_LAG, ZERO_LAG)
+
+
+def dolvol() -> Column:
+    """The log of volume times closing price, two months earlier."""
+    return F.log(months_ago("volume", DOLVOL_LAG) * months_ago("close_price", DOLVOL_LAG))
+
+
+def trailing_volume() -> Column:
+    """The volume of the three months before."""
+    return F.sum("volume").over(stock_months().rowsBetween(-TURNOVER_MONTHS, -1))
+
+
+def turn() -> Column:
+    """The trailing volume over this month's share count."""
+    return F.try_divide(trailing_volume(), "shares")
+
+
+def zero() -> Column:
+    """The number of trades without volume in the month before, if that month had trades."""
+    return F.when(months_ago("trade_count", ZERO_LAG) > 0, months_ago("zero_count", ZERO_LAG))
+
+
+def std_dolvol() -> Column:
+    """The standard deviation of the money per trade in this month."""
+    return F.col("std_amount")
+
+
+def std_turn() -> Column:
+    """The standard deviation of the volume per trade in this month, over the share count."""
+    return F.try_divide("std_volume", "shares")
 
 
 def with_liquidity(panel: DataFrame) -> DataFrame:
-    """Add the factors of month t to the panel. Each is null where it is undefined.
-
-    - `dolvol`: log of volume times closing price in t-2.
-    - `turn`: `trailing_volume`, the volume of t-3 to t-1, over the share count of t.
-    - `zero`: number of trades without volume in t-1.
-    - `std_dolvol`: standard deviation of the money traded per trade in t.
-    - `std_turn`: standard deviation of the volume per trade in t, over the share count.
-    """
-    trailing = F.sum("volume").over(stock_months().rowsBetween(-TURNOVER_MONTHS, -1))
-    traded_value = months_ago("volume", DOLVOL_LAG) * months_ago("close_price", DOLVOL_LAG)
-    traded_before = months_ago("trade_count", ZERO_LAG) > 0
-    return panel.withColumns(
-        {
-            "trailing_volume": trailing,
-            "dolvol": F.log(traded_value),
-            "turn": F.try_divide(trailing, "shares"),
-            "zero": F.when(traded_before, months_ago("zero_count", ZERO_LAG)),
-            "std_dolvol": F.col("std_amount"),
-            "std_turn": F.try_divide("std_volume", "shares"),
-        }
-    )
+    """Add the five factors to the panel."""
+    columns = [dolvol(), turn(), zero(), std_dolvol(), std_turn()]
+    return panel.withColumns(dict(zip(FACTORS, columns, strict=True)))
 
 
 def is_active() -> Column:
     """Whether some factor of the row is neither null nor 0."""
-    return functools.reduce(operator.or_, [F.col(factor) != 0 for factor in FACTORS])
+    return F.expr(" OR ".join(f"coalesce({factor}, 0) != 0" for factor in FACTORS))
 
 
 def liquidity_factors(panel: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ there are at most 2,400.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidepanel.columns import POSITION, STOCK_MONTH
 from tidepanel.functions.cells import MONEY_TOTAL
-from tidepanel.functions.moments import count_std, money_std
+from tidepanel.functions.moments import count_std, count_sums, money_std, money_sums
 from tidepanel.functions.months import month_index, yearmon, yearmon_at
 from tidepanel.functions.stats import or_zero
 from tidepanel.scaling.workspace import pin
@@ -32,16 +34,22 @@ def with_trade_month(trades: DataFrame) -> DataFrame:
     return trades.withColumn("yearmon", yearmon("trade_date"))
 
 
-def trade_measures() -> list[Column]:
-    """Aggregates over trades: counts, sums and dispersions. Rows that are no trades are ignored."""
-    return [
+def trade_statistics(rows: DataFrame, *extra: Column) -> DataFrame:
+    """Counts, sums, dispersions and `extra` aggregates of the trades in each stock-month.
+
+    Rows with null volume and amount are no trades. Spark skips what a caller does not use.
+    """
+    sums = rows.groupBy(*STOCK_MONTH).agg(
         F.count("volume").alias("trade_count"),
         F.count_if(F.col("volume") == 0).alias("zero_count"),
         F.sum("volume").alias("volume"),
         F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
-        count_std("volume").alias("std_volume"),
-        money_std("amount").alias("std_amount"),
-    ]
+        count_sums("volume").alias("volume_sums"),
+        money_sums("amount").alias("amount_sums"),
+        *extra,
+    )
+    dispersions = {"std_volume": count_std("volume_sums"), "std_amount": money_std("amount_sums")}
+    return sums.withColumns(dispersions).drop("volume_sums", "amount_sums")
 
 
 def last_price() -> Column:
@@ -56,9 +64,8 @@ def last_shares() -> Column:
 
 
 def monthly_totals(trades: DataFrame, *extra: Column) -> DataFrame:
-    """One row per traded stock-month. Spark skips the measures that a caller does not use."""
-    measures = [*trade_measures(), last_price().alias("close_price"), *extra]
-    return with_trade_month(trades).groupBy(*STOCK_MONTH).agg(*measures)
+    """One row per traded stock-month, with its `trade_statistics` and closing price."""
+    return trade_statistics(with_trade_month(trades), last_price().alias("close_price"), *extra)
 
 
 def monthly_facts(totals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -104,17 +111,25 @@ def fill_months(facts: DataFrame, through: Column | None = None) -> DataFrame:
     return spans.select("stock_id", month, "month_id", *measures, "shares")
 
 
-def monthly_panel(trades: DataFrame, changes: DataFrame, to_last_month: bool = True) -> DataFrame:
+def monthly_panel(
+    trades: DataFrame, changes: DataFrame, measures: Sequence[str] | None = None
+) -> DataFrame:
     """The panel of every stock in either input, up to the last month of the whole market.
 
-    Finding that month takes a second look at the dates. Work that needs only the months in which
-    a stock traded can save it with `to_last_month=False`.
+    Naming the `measures` of `monthly_totals` that are needed saves computing the others.
     """
-    through = last_month(with_trade_month(trades), changes) if to_last_month else None
-    return fill_months(monthly_facts(monthly_totals(trades), changes), through)
+    totals = monthly_totals(trades)
+    if measures is not None:
+        totals = totals.select(*STOCK_MONTH, *measures)
+    return panel_from_totals(totals, changes)
 
 
-def pinned_panel(trades: DataFrame, changes: DataFrame) -> DataFrame:
-    """`monthly_panel` from a single pass over the trades, for work that uses most of its columns."""
-    facts = pin(monthly_facts(monthly_totals(trades), changes))
+def panel_from_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """`monthly_panel` of given totals. Pins them, so that finding the last month costs no rescan."""
+    facts = pin(monthly_facts(totals, changes))
     return fill_months(facts, last_month(facts))
+
+
+def traded_panel(trades: DataFrame, changes: DataFrame) -> DataFrame:
+    """The panel up to each stock's own last trade or change, as one lazy plan."""
+    return fill_months(monthly_facts(monthly_totals(trades), changes))

@@ -29,7 +29,7 @@ def market_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price momentum and reversal over one to 36 months."""
     data = MarketData(spark, data_dir)
-    momentum = returns.with_momentum(data.panel)
+    momentum = returns.with_momentum(data.panel(["close_price"]))
     return momentum.select(*STOCK_MONTH, "mom1m", "mom6m", "mom12m", "mom36m", "chmom")
 
 
@@ -59,7 +59,7 @@ def factor_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def industry_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry in force in every stock-month, and its dummy variables."""
     data = MarketData(spark, data_dir)
-    classified = industries.with_industry(data.panel.select(*STOCK_MONTH), data.periods)
+    classified = industries.with_industry(data.panel([]).select(*STOCK_MONTH), data.periods)
     return industries.with_dummies(classified, industries.industry_codes(data.table("industries")))
 
 

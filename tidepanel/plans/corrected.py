@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepanel.columns import STOCK_MONTH
 from tidepanel.jobs.export import Mode, export_rows
-from tidepanel.operators.liquidity import with_liquidity
+from tidepanel.operators import liquidity
 from tidepanel.plans.inputs import MarketData, output_folder
 
 
@@ -20,34 +20,35 @@ def liquidity_factors(spark: SparkSession, data_dir: str, output: str | None = N
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock-month with its totals, closing price and carried-forward share count."""
     data = MarketData(spark, data_dir)
-    measures = ["trade_count", "zero_count", "volume", "amount", "close_price", "shares"]
-    return data.panel.select(*STOCK_MONTH, "month_id", *measures)
+    return data.panel(["trade_count", "zero_count", "volume", "amount", "close_price"])
 
 
 def factor_dolvol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log traded value of two months earlier."""
-    return _panel_columns(spark, data_dir, "dolvol")
+    panel = MarketData(spark, data_dir).panel(["volume", "close_price"])
+    return panel.select(*STOCK_MONTH, liquidity.dolvol().alias("dolvol"))
 
 
 def factor_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume of the three months before, over the share count."""
-    return _panel_columns(spark, data_dir, "trailing_volume", "shares", "turn")
+    panel = MarketData(spark, data_dir).panel(["volume"])
+    trailing_volume = liquidity.trailing_volume().alias("trailing_volume")
+    return panel.select(*STOCK_MONTH, trailing_volume, "shares", liquidity.turn().alias("turn"))
 
 
 def factor_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of trades without volume in the month before."""
-    return _panel_columns(spark, data_dir, "zero")
+    panel = MarketData(spark, data_dir).panel(["trade_count", "zero_count"])
+    return panel.select(*STOCK_MONTH, liquidity.zero().alias("zero"))
 
 
 def factor_std_dolvol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility of the money traded within the month."""
-    return _panel_columns(spark, data_dir, "std_dolvol")
+    panel = MarketData(spark, data_dir).panel(["std_amount"])
+    return panel.select(*STOCK_MONTH, liquidity.std_dolvol().alias("std_dolvol"))
 
 
 def factor_std_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility of share turnover within the month."""
-    return _panel_columns(spark, data_dir, "std_turn")
-
-
-def _panel_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return with_liquidity(MarketData(spark, data_dir).panel).select(*STOCK_MONTH, *columns)
+    panel = MarketData(spark, data_dir).panel(["std_volume"])
+    return panel.select(*STOCK_MONTH, liquidity.std_turn().alias("std_turn"))

@@ -9,6 +9,7 @@ from tidepanel.jobs.refresh import FactorStore, TradeStore
 from tidepanel.operators.cleaning import identified
 from tidepanel.operators.revisions import merge_changes
 from tidepanel.plans.inputs import MarketData, output_folder
+from tidepanel.scaling.tasks import concurrently
 
 
 def merge_trade_delivery(
@@ -18,9 +19,12 @@ def merge_trade_delivery(
     data = MarketData(spark, data_dir)
     output = output_folder(spark, output)
     store = TradeStore(spark, output)
-    if not store.table.exists():
-        store.build(data.trades)
-    return store.merge(identified(ingest.read_trade_workbooks(data.table("workbooks"), output)))
+    _, cleaned = concurrently(
+        spark,
+        lambda: store.initialise(data.trades),
+        lambda: ingest.read_trade_workbooks(data.table("workbooks"), output),
+    )
+    return store.merge(identified(cleaned))
 
 
 def refresh_factors_after_delivery(
@@ -30,8 +34,9 @@ def refresh_factors_after_delivery(
     data = MarketData(spark, data_dir)
     output = output_folder(spark, output)
     store = FactorStore(spark, output)
-    if not store.exists():
-        store.build(data.trades, data.changes)
-    trade_rows, capital_rows = ingest.read_delivery(data.table("workbooks"), output)
-    cleaned, changes = ingest.screen_rows(trade_rows, capital_rows, output)
+    _, (cleaned, changes) = concurrently(
+        spark,
+        lambda: store.initialise(data.trades, data.changes),
+        lambda: ingest.screen_rows(*ingest.read_delivery(data.table("workbooks"), output), output),
+    )
     return store.refresh(data.trades, identified(cleaned), merge_changes(data.changes, changes))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tidepanel.operators import as_coded, daily
 from tidepanel.operators.cleaning import clean_capital, clean_trades, identified
 from tidepanel.operators.industries import industry_periods
 from tidepanel.operators.liquidity import is_active, with_liquidity
-from tidepanel.operators.panel import monthly_panel, monthly_totals
+from tidepanel.operators.panel import monthly_panel, monthly_totals, traded_panel
 from tidepanel.operators.returns import with_returns
 from tidepanel.research.cross_section import rank_scaled
 from tidepanel.scaling.workspace import fresh_folder, pin
@@ -55,22 +56,20 @@ class MarketData:
     def periods(self) -> DataFrame:
         return industry_periods(self.table("industry_rulings"), self.table("industries"))
 
-    @cached_property
-    def panel(self) -> DataFrame:
-        return monthly_panel(self.trades, self.changes)
-
     @cached_property
     def traded_panel(self) -> DataFrame:
-        """The panel without the months after a stock's last trade or change."""
-        return monthly_panel(self.trades, self.changes, to_last_month=False)
+        return traded_panel(self.trades, self.changes)
 
     @cached_property
     def grid(self) -> DataFrame:
         return as_coded.grid(monthly_totals(self.trades), self.changes)
 
+    def panel(self, measures: Sequence[str] | None = None) -> DataFrame:
+        return monthly_panel(self.trades, self.changes, measures)
+
     def factor_table(self, *outcomes: str) -> DataFrame:
         """The corrected factor table with the named columns of `with_returns`, pinned."""
-        active = with_returns(with_liquidity(self.panel)).where(is_active())
+        active = with_returns(with_liquidity(self.panel())).where(is_active())
         return pin(active.select(*STOCK_MONTH, *FACTORS, *outcomes))
 
     def scaled_factors(self) -> DataFrame:

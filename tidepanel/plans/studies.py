@@ -8,7 +8,7 @@ from tidepanel.columns import FACTORS, STOCK_MONTH
 from tidepanel.models.dataset import LIQUIDITY_INPUTS
 from tidepanel.models.shrinkage import principal_components
 from tidepanel.operators.industries import with_industry
-from tidepanel.operators.liquidity import is_active, liquidity_factors, with_liquidity
+from tidepanel.operators.liquidity import is_active, liquidity_factors, turn, with_liquidity
 from tidepanel.operators.returns import with_returns
 from tidepanel.plans.inputs import MarketData
 from tidepanel.research import cross_section, diagnostics, portfolios
@@ -64,7 +64,7 @@ def size_turnover_double_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 def turnover_quintile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stocks move between turnover quintiles over three months."""
     data = MarketData(spark, data_dir)
-    turnover = with_liquidity(data.panel).select("stock_id", "month_id", "turn")
+    turnover = data.panel(["volume"]).select("stock_id", "month_id", turn().alias("turn"))
     return portfolios.turnover_transitions(pin(turnover))
 
 
@@ -77,12 +77,13 @@ def factor_rank_ic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every two factors overlap, from their monthly correlations."""
-    return diagnostics.factor_correlations(liquidity_factors(MarketData(spark, data_dir).panel))
+    return diagnostics.factor_correlations(liquidity_factors(MarketData(spark, data_dir).panel()))
 
 
 def turnover_two_way_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover relative to what the stock's and the month's usual levels predict."""
-    return abnormal_turnover(with_liquidity(MarketData(spark, data_dir).panel))
+    panel = MarketData(spark, data_dir).panel(["volume"])
+    return abnormal_turnover(panel.withColumn("turn", turn()))
 
 
 def approx_liquidity_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

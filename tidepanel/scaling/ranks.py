@@ -12,8 +12,9 @@ from tidepanel.functions.stats import or_zero, quotient
 from tidepanel.scaling.limits import rows_per_task
 from tidepanel.scaling.workspace import pin
 
-# Cut points over all groups together. This bounds both tables that `_sliced_ranks` broadcasts.
+# Cut points over all groups together. This bounds both tables that sliced ranking broadcasts.
 _MAX_CUTS = 1_000_000
+_PROBES_PER_SLICE = 100
 
 
 def with_ranks(frame: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -26,9 +27,11 @@ def with_ranks(frame: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     group_count, largest = (
         frame.groupBy(*groups).count().agg(F.count("*"), or_zero(F.max("count"))).first()
     )
-    slices = math.ceil(largest / rows_per_task(frame.sparkSession))
-    if slices > 1:
-        return _sliced_ranks(frame, list(groups), value, min(slices, _MAX_CUTS // group_count))
+    limit = rows_per_task(frame.sparkSession)
+    if largest > limit:
+        slices = min(math.ceil(largest / limit), _MAX_CUTS // group_count)
+        cuts = _cut_points(frame, groups, value, slices, largest)
+        return _sliced_ranks(_with_slice(frame, cuts, groups, value, slices), groups, value, slices)
 
     ordered = Window.partitionBy(*groups).orderBy(value)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -60,13 +63,12 @@ def percentile(value: str, percent: int) -> Column:
     return lower + (upper - lower) * (F.max(hundredths % 100) / 100)
 
 
-def _sliced_ranks(frame: DataFrame, groups: list[str], value: str, slices: int) -> DataFrame:
+def _sliced_ranks(sliced: DataFrame, groups: Sequence[str], value: str, slices: int) -> DataFrame:
     """Rank within slices of each group's value range, then add the sizes of the slices before.
 
-    A value common enough to overfill a slice always becomes a cut point. Its rows need no sorting
-    among themselves, so they are scattered over many tasks.
+    A value common enough to overfill a slice becomes a cut point. Its rows need no sorting among
+    themselves, so they are scattered over many tasks.
     """
-    sliced = _with_slice(frame, groups, value, slices)
     in_group = Window.partitionBy(*groups)
     sizes = (
         sliced.groupBy(*groups, "_slice")
@@ -86,16 +88,25 @@ def _sliced_ranks(frame: DataFrame, groups: list[str], value: str, slices: int)
     )
 
 
-def _with_slice(frame: DataFrame, groups: list[str], value: str, slices: int) -> DataFrame:
-    """Number the slices in value order: even between two cut points, odd exactly on one.
+def _cut_points(
+    frame: DataFrame, groups: Sequence[str], value: str, slices: int, largest: int
+) -> DataFrame:
+    """Values that cut each group into about equal slices, judged from a bounded number of stocks.
 
-    The cut points are approximate, which affects the balance of the slices but no rank.
+    The cut points affect the balance of the slices, but no rank.
     """
-    fractions = [step / slices for step in range(1, slices + 1)]
-    cuts = frame.groupBy(*groups).agg(
-        F.percentile_approx(value, fractions, max(1000, 10 * slices)).alias("_cuts")
-    )
-    searching = frame.join(F.broadcast(pin(cuts)), groups).withColumn("_slice", F.lit(0))
+    one_in = math.ceil(largest / (slices * _PROBES_PER_SLICE))
+    probes = frame.where(F.pmod(F.hash("stock_id"), F.lit(one_in)) == 0)
+    fractions = F.expr(f"array({', '.join(f'{step} / {slices}' for step in range(1, slices + 1))})")
+    cuts = F.percentile_approx(value, fractions, slices * _PROBES_PER_SLICE)
+    return pin(probes.groupBy(*groups).agg(cuts.alias("_cuts")))
+
+
+def _with_slice(
+    frame: DataFrame, cuts: DataFrame, groups: Sequence[str], value: str, slices: int
+) -> DataFrame:
+    """Number the slices in value order: even between two cut points, odd exactly on one."""
+    searching = frame.join(F.broadcast(cuts), list(groups), "left").withColumn("_slice", F.lit(0))
     passed = F.col("_slice")
     # A binary search for the number of cut points below the value.
     for power in reversed(range(slices.bit_length())):

@@ -5,25 +5,34 @@ from __future__ import annotations
 import functools
 import posixpath
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepanel.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
+    """This application's checkpoint folder, below the one that the cluster names.
 
-    Only a single-machine session may leave it unset, and then gets a temporary one.
+    Only a single-machine session may name none, and then gets a temporary one.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master != "local" and not context.master.startswith(("local[", "local-cluster[")):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _process_folder().name
+    with _choosing_folder:
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if configured:
+            if not (current or "").startswith(Folder(spark, configured).qualified()):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] not in ("local", "local-cluster"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(_process_folder().name)
+        return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,9 +42,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint, for results that are read repeatedly."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 

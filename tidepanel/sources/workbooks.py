@@ -6,6 +6,7 @@ Files are chosen by path, decoded in parallel, and their rows appended by column
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepanel.columns import POSITION, require_columns
 from tidepanel.scaling.tasks import portable
-from tidepanel.sources.xlsx import DAMAGE, first_sheet_rows
+from tidepanel.sources.xlsx import DAMAGE, Cell, first_sheet_rows
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ _HEADER_ROW = -1
 _SHEET_SCHEMA = (
     "src_file string, src_row long, cells map<string, struct<text: string, is_number: boolean>>"
 )
+_CELL_MAP = pa.map_(pa.string(), pa.struct({"text": pa.string(), "is_number": pa.bool_()}))
 _ROWS_PER_BATCH = 10_000
 
 
@@ -167,35 +169,29 @@ def _decode(files: DataFrame) -> DataFrame:
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["file_bytes"]):
+            records, parts = _by_header(first_sheet_rows(content.as_py())), []
+            # Damage can come to light at a file's very end, so its rows are held back until then.
             try:
-                positions, cells = _align_by_header(first_sheet_rows(content.as_py()))
+                while chunk := list(itertools.islice(records, _ROWS_PER_BATCH)):
+                    parts.append(_as_batch(path, chunk))
             except DAMAGE:
-                positions, cells = _align_by_header(iter(()))
-                cells = pa.nulls(1, cells.type)
-            sheet = pa.table([pa.repeat(path, len(cells)), positions, cells], [*POSITION, "cells"])
-            yield from sheet.to_batches(_ROWS_PER_BATCH)
+                parts = [_as_batch(path, [(_HEADER_ROW, None)])]
+            yield from parts
 
 
-def _align_by_header(rows: Iterator) -> tuple[pa.Array, pa.MapArray]:
-    """The positions and cell maps of a sheet's records. Of equal headers the leftmost counts."""
+def _by_header(rows: Iterator[tuple[int, list[Cell]]]) -> Iterator[tuple[int, list]]:
+    """The position and named cells of each record. Of equal headers the leftmost counts."""
     headers: dict[int, str] = {}
-    positions, ends = [_HEADER_ROW], [0]
-    names, texts, numeric = [], [], []
     for number, cells in rows:
         if number == 1:
             leftmost = {text: column for column, text, _ in sorted(cells, reverse=True)}
             headers = {column: text for text, column in leftmost.items()}
         else:
-            positions.append(number - 2)
-            ends.append(0)
-        for column, text, is_number in cells:
-            if column in headers:
-                names.append(headers[column])
-                texts.append(text)
-                numeric.append(is_number)
-        ends[-1] = len(names)
-    values = pa.StructArray.from_arrays(
-        [pa.array(texts, pa.string()), pa.array(numeric, pa.bool_())], ["text", "is_number"]
-    )
-    maps = pa.MapArray.from_arrays([0, *ends], pa.array(names, pa.string()), values)
-    return pa.array(positions, pa.int64()), maps
+            yield number - 2, [(headers[cell[0]], cell[1:]) for cell in cells if cell[0] in headers]
+    yield _HEADER_ROW, [(header, None) for header in headers.values()]
+
+
+def _as_batch(path: pa.Scalar, records: list[tuple]) -> pa.RecordBatch:
+    positions, cells = zip(*records)
+    columns = [pa.repeat(path, len(records)), pa.array(positions), pa.array(cells, _CELL_MAP)]
+    return pa.record_batch(columns, names=[*POSITION, "cells"])

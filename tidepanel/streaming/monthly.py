@@ -13,7 +13,7 @@ from tidepanel.columns import STOCK_MONTH
 from tidepanel.jobs.refresh import apply_differences
 from tidepanel.operators import panel
 from tidepanel.operators.cleaning import clean_trades, identified
-from tidepanel.operators.liquidity import liquidity_factors
+from tidepanel.operators.liquidity import LONGEST_LAG, liquidity_factors
 from tidepanel.operators.revisions import compare_factors
 from tidepanel.scaling.workspace import pin
 from tidepanel.streaming.events import market_events
@@ -27,7 +27,7 @@ class MonthlyTradeStats(StreamJob):
 
     def __init__(self, trade_rows: DataFrame, output: str) -> None:
         trades = panel.with_trade_month(identified(clean_trades(trade_rows)))
-        super().__init__(trades.groupBy(*STOCK_MONTH).agg(*panel.trade_measures()), output)
+        super().__init__(panel.trade_statistics(trades), output)
         self.result = self.table("monthly_stats", "yearmon")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -37,16 +37,15 @@ class MonthlyTradeStats(StreamJob):
 class LiquidityFactors(StreamJob):
     """Keeps the corrected `factors` equal to a batch run over everything that has arrived.
 
-    A batch updates `monthly_facts` and recomputes the stocks that it touched. One that opens a new
-    month recomputes all stocks, since each of them gains that month.
+    A batch updates `monthly_facts` and recomputes the stocks that it touched, from its earliest
+    month on. One that opens a new month does so for all stocks, since each of them gains it.
     """
 
     output_mode = "update"
 
     def __init__(self, trade_rows: DataFrame, capital_rows: DataFrame, output: str) -> None:
-        events = market_events(trade_rows, capital_rows)
-        facts = events.groupBy(*STOCK_MONTH).agg(
-            *panel.trade_measures(),
+        facts = panel.trade_statistics(
+            market_events(trade_rows, capital_rows),
             panel.last_price().alias("close_price"),
             panel.last_shares().alias("shares"),
         )
@@ -65,10 +64,20 @@ class LiquidityFactors(StreamJob):
         if not self.result.exists():
             self.result.overwrite(pin(factors_of(updated)), last_month=last_month)
             return
-        facts, stored = self.facts.read(), self.result.read()
-        if self.result.notes()["last_month"] == last_month:
+        previous_last = self.result.notes()["last_month"]
+        first_month = min([previous_last, *self.facts.partitions_of(updated)])
+        is_open = F.col("yearmon") >= first_month
+        facts, stored = self._facts_behind(first_month), self.result.read().where(is_open)
+        if previous_last == last_month:
             touched = updated.select("stock_id").distinct()
             facts = facts.join(touched, "stock_id", "left_semi")
             stored = stored.join(touched, "stock_id", "left_semi")
-        compared = pin(compare_factors(stored, factors_of(facts)))
+        compared = pin(compare_factors(stored, factors_of(facts).where(is_open)))
         apply_differences(self.result, compared, last_month=last_month)
+
+    def _facts_behind(self, first_month: int) -> DataFrame:
+        """What the factors from `first_month` on depend on: recent totals, and all share counts."""
+        facts = self.facts.read()
+        is_recent = month_index(F.col("yearmon")) >= month_index(F.lit(first_month)) - LONGEST_LAG
+        counts = facts.where(~is_recent & F.col("shares").isNotNull()).select(*STOCK_MONTH, "shares")
+        return facts.where(is_recent).unionByName(counts, allowMissingColumns=True)
