@@ -16,6 +16,7 @@ from tests.support.workbook import capital_workbook, trade_workbook
 
 STOCKS = [f"{number:06d}" for number in range(1, 22)] + [" 000003", "０００００４", 'a,"b"']
 HEAVY, TWIN, OTHER_TWIN, FLAT = STOCKS[:4]
+INDUSTRIES = ["C13", "A01", "C14", "J66"]
 
 _JUNK_NUMBERS = [None, "", "--", "NaN", "1,204.50", "9E+40", " 37", "0", "-250", "1.2E+03", "12.0"]
 _JUNK_DATES = [None, "", "2021-02-30", "20220614", "9999-12-31", "待定"]
@@ -36,7 +37,7 @@ def write_awkward_market(folder: Path) -> str:
         capital_rows=rows.table("capital_rows", _capital_rows(chance)),
         workbooks=rows.delivery(files),
         industry_rulings=rows.table("industry_rulings", _rulings(chance)),
-        industries=rows.table("industries", [("C13", "C"), ("A01", "A"), ("C14", "C"), ("J66", "J")]),
+        industries=rows.table("industries", [(code, code[0]) for code in INDUSTRIES]),
     )
 
 

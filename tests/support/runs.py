@@ -11,7 +11,7 @@ from tidepanel.plans import catalog
 
 
 def run_queries(spark: SparkSession, names: Iterable[str], data_dir: str) -> dict[str, Future]:
-    """Each query's finished run; `result()` gives its rows as an Arrow table or raises its error."""
+    """Each query's finished run; `result()` gives an Arrow table or raises its error."""
 
     def run(name: str):
         return catalog.queries()[name](spark, data_dir).toArrow()

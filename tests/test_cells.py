@@ -28,7 +28,8 @@ def random_number(chance):
         return "".join(chance.choices("0999123456", k=chance.randint(1, most)))
 
     fraction = chance.choice(["", "." + digits(25)])
-    exponent = chance.choice(["", "", f"e{chance.randint(-20, 20)}", f"E+{chance.randint(0, 9):02}"])
+    power = chance.randint(-20, 20)
+    exponent = chance.choice(["", "", f"e{power}", f"E{power:+03}"])
     return chance.choice(["", "-"]) + digits(17) + fraction + exponent
 
 

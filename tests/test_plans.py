@@ -33,7 +33,7 @@ def test_queries_read_only_their_columns_and_stay_in_the_jvm(
     # Without the checkpoint in its middle, the panel's plan can be seen down to the scans.
     monkeypatch.setattr("tidepanel.operators.panel.pin", lambda frame: frame)
     plan = plan_of(catalog.queries()[name](spark, sample_dir))
-    scans = [schema for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) if "trddt" in schema]
+    scans = re.findall(r"ReadSchema: struct<(.*trddt.*)>", plan)
     assert set(re.findall(r"(\w+):", ",".join(scans))) == SCANNED_TRADE_COLUMNS[name]
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
     assert set(re.findall(r"windowspecdefinition\((\w+)", plan)) == {"stock_id"}

@@ -89,8 +89,9 @@ def test_comoving_groups_match_all_pairs(spark, block_size):
         spark.createDataFrame(rows.table("industry_rulings", rulings)),
         spark.createDataFrame(rows.table("industries", [("A01", "A"), ("J66", "J")])),
     )
-    bars = table.reset_index(names="trade_date").melt("trade_date", None, "stock_id", "daily_return")
-    found = comoving_groups(pinned(spark, bars), rows.changes(spark, []), periods, block_size=block_size)
+    by_date = table.reset_index(names="trade_date")
+    bars = pinned(spark, by_date.melt("trade_date", None, "stock_id", "daily_return"))
+    found = comoving_groups(bars, rows.changes(spark, []), periods, block_size=block_size)
     assert len(groups["chain00"]) == 9
     assert tuples(found) == [(s, links[s], min(groups[s]), len(groups[s])) for s in sorted(table)]
 

@@ -10,6 +10,7 @@ from tests.support.rows import tuples
 from tidepanel.scaling import ranks, workspace
 from tidepanel.scaling.components import connected_components
 from tidepanel.scaling.joins import with_group_stats
+from tidepanel.scaling.limits import ROWS_PER_TASK
 
 
 @pytest.fixture
@@ -31,12 +32,12 @@ def many_partitions(spark):
 def lopsided(spark):
     """Nearly all rows are in one group, and half of those share one value."""
     chance = random.Random(4)
-    groups = {
-        1: [chance.choice([0.0, -0.0, chance.gauss(0, 1), round(chance.random(), 1)]) for _ in range(600)],
-        2: [3.0],
-        3: [1.0, 1.0, -2.0, 1e300],
-    }
-    rows = [(str(at), key, value) for key, group in groups.items() for at, value in enumerate(group)]
+
+    def draw():
+        return chance.choice([0.0, -0.0, chance.gauss(0, 1), round(chance.random(), 1)])
+
+    groups = {1: [draw() for _ in range(600)], 2: [3.0], 3: [1.0, 1.0, -2.0, 1e300]}
+    rows = [(str(at), key, value) for key in groups for at, value in enumerate(groups[key])]
     frame = spark.createDataFrame(rows, "stock_id string, key int, value double")
     return workspace.pin(frame), {key: np.array(group) for key, group in groups.items()}
 
@@ -69,6 +70,17 @@ def test_a_large_group_and_a_common_value_are_ranked_in_many_tasks(
     assert largest_task(check_ranks(*lopsided)) < 100
 
 
+def test_cut_points_from_a_few_stocks_still_give_exact_ranks(spark, tiny_tasks, many_partitions):
+    spark.conf.set(ROWS_PER_TASK, "2000")
+    frame = spark.range(20_003).selectExpr(
+        "string(id) AS stock_id", "greatest(id, 19999) AS key", "sqrt(id) AS value", "id"
+    )
+    ranked = workspace.pin(ranks.with_ranks(frame, ["key"], "value"))
+    right = "ties = 1 AND IF(id < 20000, below = id AND peers = 20000, below = 0 AND peers = 1)"
+    assert ranked.where(right).count() == 20_003
+    assert largest_task(ranked) < 20_000 / 3
+
+
 def test_a_heavy_key_is_joined_in_many_tasks(lopsided, tiny_tasks, many_partitions):
     frame, groups = lopsided
     top = F.max("value").alias("top")

@@ -85,6 +85,11 @@ def test_late_rows_revise_extend_and_remove_factor_rows(spark, arrivals):
         turnover()
     assert turnover() == [("1", 202002, 0.5), ("1", 202003, 0.5)]
 
+    for number, day in enumerate(["2021-01-04", "2021-02-01"], 3):
+        arrivals.add(trade_rows=rows.trade_sheet([("1", day, 0, 70, 1)], f"LT_{number}.xlsx"))
+        latest = [row for row in turnover() if row[0] == "1"][-1]
+    assert latest == ("1", 202102, 0.7)
+
 
 def test_an_older_row_that_arrives_later_is_not_the_latest(spark, arrivals):
     def latest(**tables):
@@ -121,7 +126,7 @@ def test_each_workbook_is_loaded_once_across_a_stop(spark, sample_dir, arrivals)
     loaded = loading.load_trade_workbooks(spark, sample_dir).toArrow()
     assert_same_rows(Table(spark, f"{arrivals.output}/trades").read(), loaded)
     report = loading.validate_workbooks(spark, sample_dir).where("kind = 'trades'")
-    readable = [(path, status != "unreadable") for path, status in tuples(report, "file_path", "status")]
+    readable = sorted((row.file_path, row.status != "unreadable") for row in report.collect())
     assert sorted(row[:2] for row in ledger) == readable
     for row in ledger:
         own = loaded.filter(pc.field("src_file") == row.file_path).to_pydict()

@@ -7,10 +7,11 @@ from tests.support.compare import assert_same_rows, sql_result
 from tests.support.runs import run_queries
 from tidepanel.plans import catalog, sql
 
+TWO_TRADES = [("1", "2021-12-30", 2, 5, 10), ("1", "2022-01-04", 3, 5, 15)]
 INPUTS = {
     "nothing": {},
     "one stock": {
-        "trade_rows": rows.trade_sheet([("1", "2021-12-30", 2, 5, 10), ("1", "2022-01-04", 3, 5, 15)]),
+        "trade_rows": rows.trade_sheet(TWO_TRADES),
         "capital_rows": rows.capital_sheet([("1", "2021-11-01", 100)]),
     },
 }

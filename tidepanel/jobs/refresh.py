@@ -34,7 +34,7 @@ class TradeStore:
             self.table.overwrite(with_trade_month(archived))
 
     def merge(self, delivery: DataFrame) -> DataFrame:
-        """Upsert delivered trades. Returns the whole table, with each row's `origin` in this merge."""
+        """Upsert delivered trades. Returns the whole table, with the `origin` of this merge."""
         delivery = pin(with_trade_month(delivery))
         months = self.table.partitions_of(delivery)
         merged = merge_trades(self.table.read(months), delivery)

@@ -97,9 +97,10 @@ def month_calendar(trades: DataFrame, changes: DataFrame) -> DataFrame:
     counts = monthly_totals(trades).join(_change_counts(changes), STOCK_MONTH, "full")
     stock_has_change = F.count("change_count").over(Window.partitionBy("stock_id")) > 0
     month_id = as_coded.month_number(as_coded.month_list(changes))
+    on_grid = stock_has_change & month_id.isNotNull()
     lost = F.when(~F.col("on_grid"), F.col("trade_count"))
     return (
-        counts.withColumns({"month_id": month_id, "on_grid": stock_has_change & month_id.isNotNull()})
+        counts.withColumns({"month_id": month_id, "on_grid": on_grid})
         .groupBy("yearmon", "month_id")
         .agg(
             or_zero(F.sum("change_count")).alias("change_count"),
@@ -112,7 +113,8 @@ def month_calendar(trades: DataFrame, changes: DataFrame) -> DataFrame:
 def mode_differences(trades: DataFrame, changes: DataFrame) -> DataFrame:
     """Per month, the stocks that only one mode reports, and how `turn` compares for the rest."""
     dolvol = as_coded.trade_dolvol()
-    totals = pin(monthly_totals(trades, F.min(dolvol).alias("lowest"), F.max(dolvol).alias("highest")))
+    extremes = F.min(dolvol).alias("lowest"), F.max(dolvol).alias("highest")
+    totals = pin(monthly_totals(trades, *extremes))
     # The flag never falls as dolvol rises, so a cell's extreme trades tell if any row is active.
     flags = [as_coded.activity_flag(or_zero(extreme)) for extreme in ("lowest", "highest")]
     coded = (

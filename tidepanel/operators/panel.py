@@ -125,7 +125,7 @@ def monthly_panel(
 
 
 def panel_from_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
-    """`monthly_panel` of given totals. Pins them, so that finding the last month costs no rescan."""
+    """`monthly_panel` of given totals, pinned so that finding the last month costs no rescan."""
     facts = pin(monthly_facts(totals, changes))
     return fill_months(facts, last_month(facts))
 

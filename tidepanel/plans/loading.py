@@ -29,7 +29,9 @@ def union_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.read_cells(files)
 
 
-def load_trade_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_trade_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The cleaned rows of all trade workbooks, stored as a snapshot."""
     files = read_table(spark, data_dir, "workbooks")
     return ingest.load_trade_workbooks(files, output_folder(spark, output))
@@ -55,7 +57,9 @@ def clean_capital(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingest.screen_capital(rows, output_folder(spark, output))
 
 
-def validate_input_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_input_cells(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every archived cell that is missing, invalid or negative, stored as a table."""
     rows = [read_table(spark, data_dir, name) for name in ("trade_rows", "capital_rows")]
     return ingest.report_faulty_cells(*rows, output_folder(spark, output))

@@ -31,19 +31,9 @@ def cluster_profiles(
     axis = list(inputs).index(order_by)
     centres = _coarse_centres(points, inputs, axis, count)
     if len(centres) == 0:
-        return points.select(*STOCK_MONTH, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-
-    means, _ = _step(points, inputs, centres, centres)
-    while True:
-        if len(means) < count and (outlier := _farthest(points, inputs, centres)) is not None:
-            centres = np.vstack([means, outlier])
-            means, _ = _step(points, inputs, centres, centres)
-            continue
-        next_means, moving = _step(points, inputs, means, centres)
-        if moving <= _SETTLED and len(means) == len(centres):
-            break
-        centres, means = means, next_means
+        return points.selectExpr(*STOCK_MONTH, "0 AS cluster_id", "0D AS distance")
 
+    centres, means = _settle(points, inputs, centres, count)
     numbers = np.argsort(np.argsort(means[:, axis], kind="stable")).tolist()
     return points.withColumn("nearest", _nearest(inputs, centres)).select(
         *STOCK_MONTH,
@@ -70,6 +60,22 @@ def _coarse_centres(points: DataFrame, inputs: Sequence[str], axis: int, count:
             return centres
 
 
+def _settle(
+    points: DataFrame, inputs: Sequence[str], centres: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's iteration. Returns the centres that define the clusters, and the clusters' means."""
+    means, _ = _step(points, inputs, centres, centres)
+    while True:
+        if len(means) < count and (outlier := _farthest(points, inputs, centres)) is not None:
+            centres = np.vstack([means, outlier])
+            means, _ = _step(points, inputs, centres, centres)
+            continue
+        next_means, moving = _step(points, inputs, means, centres)
+        if moving <= _SETTLED and len(means) == len(centres):
+            return centres, means
+        centres, means = means, next_means
+
+
 def _step(
     points: DataFrame, inputs: Sequence[str], centres: np.ndarray, previous: np.ndarray
 ) -> tuple[np.ndarray, float]:

@@ -113,7 +113,9 @@ def _summarise_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     return summary.filter(links > 0)
 
 
-def _linked(series: pa.ListArray, left: np.ndarray, right: np.ndarray, rule: LinkRule) -> np.ndarray:
+def _linked(
+    series: pa.ListArray, left: np.ndarray, right: np.ndarray, rule: LinkRule
+) -> np.ndarray:
     """Which of the `left` series are linked to which of the `right` ones."""
     owner = series.value_parent_indices().to_numpy()
     day, value = (field.to_numpy() for field in series.flatten().flatten())

@@ -45,7 +45,8 @@ def rank_scaled(table: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame
         ]
     )
     rest = [name for name in table.columns if name not in (*STOCK_MONTH, *factors)]
-    return table.join(wide, STOCK_MONTH, "left").select(*STOCK_MONTH, *names, *rest).fillna(0, names)
+    scaled = table.join(wide, STOCK_MONTH, "left").fillna(0, names)
+    return scaled.select(*STOCK_MONTH, *names, *rest)
 
 
 def monthly_profile(table: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:

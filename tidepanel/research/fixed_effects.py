@@ -17,6 +17,8 @@ from tidepanel.columns import STOCK_MONTH
 from tidepanel.scaling.tasks import small_frame, sum_arrays
 from tidepanel.scaling.workspace import pin
 
+_FREE = 1e-12
+
 
 def abnormal_turnover(panel: DataFrame) -> DataFrame:
     """`expected_turn` and `abnormal_ratio` of every stock-month with a positive `turn`."""
@@ -26,7 +28,8 @@ def abnormal_turnover(panel: DataFrame) -> DataFrame:
     return (
         rows.join(F.broadcast(_month_effects(rows)), "yearmon")
         .withColumn("abnormal_ratio", F.exp(residual))
-        .selectExpr(*STOCK_MONTH, "turn", "turn / abnormal_ratio AS expected_turn", "abnormal_ratio")
+        .withColumn("expected_turn", F.col("turn") / F.col("abnormal_ratio"))
+        .select(*STOCK_MONTH, "turn", "expected_turn", "abnormal_ratio")
     )
 
 
@@ -40,18 +43,16 @@ def _month_effects(rows: DataFrame) -> DataFrame:
     if not by_month:
         return small_frame(rows.sparkSession, [], schema)
     months, counts, sums = map(np.array, zip(*by_month))
-    # The effects are unique only up to a constant per connected part of the panel; `lstsq` picks
-    # one solution, and the scaling lets it tell those free directions from thinly traded months.
+    # The effects are unique only up to a constant per connected part of the panel. Scaling puts
+    # the eigenvalues into [0, 1], which tells those free directions from thinly traded months.
     scale = 1 / np.sqrt(counts)
     normal = np.eye(len(months)) - _month_overlaps(rows, months) * np.outer(scale, scale)
-    effects = scale * np.linalg.lstsq(_without_noise(normal), scale * sums, rcond=1e-11)[0]
+    values, directions = np.linalg.eigh(normal)
+    values, directions = values[values > _FREE], directions[:, values > _FREE]
+    effects = scale * (directions @ ((scale * sums) @ directions / values))
     return small_frame(rows.sparkSession, zip(months.tolist(), effects.tolist()), schema)
 
 
-def _without_noise(matrix: np.ndarray) -> np.ndarray:
-    return np.where(np.abs(matrix) < 1e-14, 0.0, matrix)
-
-
 def _month_overlaps(rows: DataFrame, months: np.ndarray) -> np.ndarray:
     """For every two months, the stocks seen in both, each weighted by one over its row count."""
     patterns = (

@@ -23,6 +23,7 @@ from tidepanel.scaling.tasks import as_matrix, portable
 _CURVES = 5
 # A position on the curve has to be exact as a double.
 _CURVE_BITS = 50
+_FINDS = "stock_id string, yearmon int, finds array<struct<distance: double, neighbour_id: string>>"
 
 
 def nearest_neighbours(
@@ -35,14 +36,14 @@ def nearest_neighbours(
         codes = block["stock_id"].combine_chunks().take(others.ravel())
         finds = pa.StructArray.from_arrays([distances.ravel(), codes], ["distance", "neighbour_id"])
         starts = np.arange(len(block) + 1) * others.shape[1]
-        return block.select(STOCK_MONTH).append_column("finds", pa.ListArray.from_arrays(starts, finds))
+        per_point = pa.ListArray.from_arrays(starts, finds)
+        return block.select(STOCK_MONTH).append_column("finds", per_point)
 
-    schema = "stock_id string, yearmon int, finds array<struct<distance:double,neighbour_id:string>>"
     candidates = F.array_distinct(F.flatten(F.collect_list("finds")))
     return (
         _in_blocks(points.select(*STOCK_MONTH, *inputs), inputs, block_size)
         .groupBy("yearmon", "curve", "block")
-        .applyInArrow(portable(search), schema)
+        .applyInArrow(portable(search), _FINDS)
         .groupBy(*STOCK_MONTH)
         .agg(F.slice(F.sort_array(candidates), 1, count).alias("best"))
         .select(*STOCK_MONTH, F.posexplode("best"))

@@ -36,7 +36,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
     tangled = (F.count("*") > 1) & (F.min("other") < F.col("node"))
-    return _both_ways(edges).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()
 
 
 def _with_lowest(neighbours: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def _with_lowest(neighbours: DataFrame) -> DataFrame:
 
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the lowest node around it."""
-    return _downward(_with_lowest(_both_ways(edges)).where("other > node").select("other", "lowest"))
+    around = _with_lowest(_both_ways(edges))
+    return _downward(around.where("other > node").select("other", "lowest"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:

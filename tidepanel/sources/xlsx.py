@@ -62,11 +62,12 @@ def _links(package: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
     """The files of one kind that `part` refers to, by relationship id."""
     folder, name = posixpath.split(part)
     listing = posixpath.join(folder, "_rels", f"{name}.rels")
-    return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
+    targets = {
+        link.attrib["Id"]: posixpath.join("/", folder, link.attrib["Target"])
         for link in _children(package, listing, "{*}Relationships")
         if link.attrib["Type"].endswith(f"/{kind}")
     }
+    return {link: posixpath.normpath(target).lstrip("/") for link, target in targets.items()}
 
 
 def _children(package: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[Element]:

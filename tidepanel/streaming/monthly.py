@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepanel.columns import STOCK_MONTH
+from tidepanel.functions.months import month_index
 from tidepanel.jobs.refresh import apply_differences
 from tidepanel.operators import panel
 from tidepanel.operators.cleaning import clean_trades, identified
@@ -79,5 +80,5 @@ class LiquidityFactors(StreamJob):
         """What the factors from `first_month` on depend on: recent totals, and all share counts."""
         facts = self.facts.read()
         is_recent = month_index(F.col("yearmon")) >= month_index(F.lit(first_month)) - LONGEST_LAG
-        counts = facts.where(~is_recent & F.col("shares").isNotNull()).select(*STOCK_MONTH, "shares")
+        counts = facts.where(~is_recent).select(*STOCK_MONTH, "shares").dropna(subset=["shares"])
         return facts.where(is_recent).unionByName(counts, allowMissingColumns=True)
