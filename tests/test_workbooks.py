@@ -63,7 +63,7 @@ texts = st.text(st.characters(exclude_categories=["Cc", "Cs", "Cn"], exclude_cha
 @given(st.lists(st.lists(st.none() | st.integers() | texts, max_size=6)), st.booleans())
 def test_cells_survive_the_file_format(sheet, shared):
     filled = [
-        [(at, str(v), isinstance(v, int)) for at, v in enumerate(row, 1) if v not in (None, "")]
+        {at: (str(v), isinstance(v, int)) for at, v in enumerate(row, 1) if v not in (None, "")}
         for row in sheet
     ]
     expected = [(number, cells) for number, cells in enumerate(filled, 1) if cells]
@@ -78,9 +78,9 @@ def test_runs_escapes_formulas_and_cells_without_addresses():
         '<row><c t="inlineStr"><is><r><t> x</t></r><r><t>y </t></r></is></c></row>'
     )
     assert list(xlsx.first_sheet_rows(package(sheet, strings))) == [
-        (1, [(1, "a&b\r_x0041_", False), (3, "sum", False)]),
-        (7, [(28, "1.5E3", True), (29, "#N/A", False)]),
-        (8, [(1, " xy ", False)]),
+        (1, {1: ("a&b\r_x0041_", False), 3: ("sum", False)}),
+        (7, {28: ("1.5E3", True), 29: ("#N/A", False)}),
+        (8, {1: (" xy ", False)}),
     ]
 
 

@@ -19,8 +19,10 @@ NUMBER = r"\A-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]{1,2})?\z"
 _PLAIN_NUMBER = r"\A-?+[0-9]{1,15}+(?:[.][0-9]++)?+\z"
 _BELOW_ZERO = r"\A-[0.]*[1-9]"
 
+# Money is exact to four places. One step in the last place is called a tick.
 MONEY = "decimal(24,4)"
 MONEY_TOTAL = "decimal(38,4)"
+TICKS_PER_UNIT = 10_000
 
 
 def is_missing(cell: str) -> Column:

@@ -15,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TICKS_PER_UNIT = 10_000
+from tidepanel.functions.cells import TICKS_PER_UNIT
 
 # The square of an amount in ticks can fill all 38 digits of a decimal by itself. An amount is
 # therefore split as high * _SPLIT + low; its square is high * (amount + low) * _SPLIT + low^2.
 _SPLIT_UNITS = 10**9
-_SPLIT = _SPLIT_UNITS * _TICKS_PER_UNIT
+_SPLIT = _SPLIT_UNITS * TICKS_PER_UNIT
 
 
 def count_sums(count: str) -> Column:
@@ -42,7 +42,7 @@ def money_sums(money: str) -> Column:
     high = f"bigint(double({money}) / {_SPLIT_UNITS})"
     low = f"({money} - {high} * {_SPLIT_UNITS})"
     # A double resolves the ticks of the low part exactly, and is far cheaper than a decimal.
-    low_ticks = f"bigint(rint(IF({high} = 0, double({money}), double({low})) * {_TICKS_PER_UNIT}))"
+    low_ticks = f"bigint(rint(IF({high} = 0, double({money}), double({low})) * {TICKS_PER_UNIT}))"
     high_terms = f"coalesce(sum(IF({high} = 0, NULL, {high} * ({money} + {low}))), 0)"
     return F.expr(
         f"struct(count({money}) AS n, {_ticks(f'sum({money})')} AS total,"
@@ -61,7 +61,7 @@ def money_std(sums: str) -> Column:
         f" try_subtract({low_squares}, try_multiply({centre} % {_SPLIT}, {reach})))"
     )
     squares = f"(double({high_terms}) * {_SPLIT} + double({low_squares}))"
-    return _std(n, total, squares, around_centre) / _TICKS_PER_UNIT
+    return _std(n, total, squares, around_centre) / TICKS_PER_UNIT
 
 
 def _std(n: str, total: str, squares: str, around_centre: str) -> Column:
@@ -77,4 +77,4 @@ def _square(integer: str) -> str:
 
 
 def _ticks(money: str) -> str:
-    return f"CAST({money} * {_TICKS_PER_UNIT} AS decimal(38,0))"
+    return f"CAST({money} * {TICKS_PER_UNIT} AS decimal(38,0))"

@@ -107,7 +107,7 @@ def report_faulty_cells(trade_rows: DataFrame, capital_rows: DataFrame, output:
 def _quarantine(rejected: DataFrame, date_cell: str, output: str, name: str, strict: bool) -> None:
     if strict:
         if (row := rejected.first()) is not None:
-            place = f"{row.src_file}, sheet row {row.src_row + 2}"
+            place = f"{row.src_file}, sheet row {row.src_row + workbooks.FIRST_DATA_ROW}"
             raise InvalidDateError(f"{place}: {row[date_cell]!r} is not a date")
         rejected = rejected.limit(0)
     Table(rejected.sparkSession, posixpath.join(output, name)).overwrite(rejected)

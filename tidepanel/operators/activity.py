@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepanel.columns import STOCK_MONTH
-from tidepanel.functions.cells import MONEY
+from tidepanel.functions.cells import MONEY, TICKS_PER_UNIT
 from tidepanel.functions.months import month_index, year_of, yearmon_at
 from tidepanel.functions.stats import quotient
 from tidepanel.operators.panel import monthly_totals, with_trade_month
@@ -21,7 +21,7 @@ _QUANTILE_SKETCH_SIZE = 4096
 _DISTINCT_SKETCH_BITS = 16
 _SKETCHES_PER_MERGE = 1024
 
-# Positive amounts, less this offset and in ten-thousandths, fit a bigint without losing a digit.
+# Positive amounts, less this offset and in ticks, fit a bigint without losing a digit.
 _AMOUNT_OFFSET = 5 * 10**14
 
 
@@ -54,7 +54,7 @@ def amount_quantiles(trades: DataFrame, percentiles: Sequence[int] = PERCENTILES
 
     Each amount enters one monthly sketch; the longer periods merge those sketches.
     """
-    ticks = F.expr(f"IF(amount > 0, bigint((amount - {_AMOUNT_OFFSET}) * 10000), NULL)")
+    ticks = F.expr(f"IF(amount > 0, bigint((amount - {_AMOUNT_OFFSET}) * {TICKS_PER_UNIT}), NULL)")
     sketch = F.kll_sketch_agg_bigint(ticks, _QUANTILE_SKETCH_SIZE)
     periods = F.array("yearmon", year_of(F.col("yearmon")), F.lit(0))
     merged = (
@@ -74,7 +74,7 @@ def amount_quantiles(trades: DataFrame, percentiles: Sequence[int] = PERCENTILES
         "period_key",
         "pct",
         "value_count",
-        f"CAST(ticks * 0.0001BD + {_AMOUNT_OFFSET} AS {MONEY}) AS amount_quantile",
+        f"CAST(ticks / {TICKS_PER_UNIT}BD + {_AMOUNT_OFFSET} AS {MONEY}) AS amount_quantile",
     )
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepanel.columns import STOCK_DAY
-from tidepanel.scaling.tasks import as_matrix, portable
+from tidepanel.functions.cells import TICKS_PER_UNIT
+from tidepanel.scaling.tasks import portable
 
-_TICKS_PER_UNIT = 10_000
 _SCHEMA = (
     "stock_id string, trade_date date, bar_count long, zero_days long, mean_amount double,"
     " std_amount double, sum_turnover double, std_turnover double"
@@ -26,12 +26,13 @@ def rolling_liquidity(turnover: DataFrame, days: int = 90) -> DataFrame:
     """Counts, amounts and turnover of every bar over the `days` calendar days that end with it."""
     # Whole units and ticks are integers, so that opposite amounts cancel exactly.
     units = F.col("amount").cast("long")
+    ticks = F.rint((F.col("amount") - units).cast("double") * TICKS_PER_UNIT).cast("long")
     bars = turnover.select(
         *STOCK_DAY,
         F.unix_date("trade_date").alias("day"),
         (F.col("volume") == 0).alias("is_zero"),
         units.alias("units"),
-        F.rint((F.col("amount") - units).cast("double") * _TICKS_PER_UNIT).alias("ticks"),
+        ticks.alias("ticks"),
         "turnover",
     )
 
@@ -42,35 +43,36 @@ def rolling_liquidity(turnover: DataFrame, days: int = 90) -> DataFrame:
 
 
 def _measure(bars: pa.Table, days: int) -> pa.Table:
-    day, is_zero, units, ticks, turnover = as_matrix(bars.drop_columns(STOCK_DAY)).T
-    bar_count = np.arange(1, len(day) + 1) - np.searchsorted(day, day - days, side="right")
+    day, is_zero, units, ticks, turnover = map(np.asarray, bars.drop_columns(STOCK_DAY).columns)
+    first = np.searchsorted(day, day - days, side="right")
+    bar_count = np.arange(1, len(day) + 1) - first
     width = bar_count.max()
     inside = np.arange(width, 0, -1) <= bar_count[:, None]
 
+    def total(integers: np.ndarray) -> np.ndarray:
+        running = np.concatenate([[0], np.cumsum(integers)])
+        return running[1:] - running[first]
+
     def recent(values: np.ndarray) -> np.ndarray:
         """A line per bar with the last `width` values; `inside` tells which are in its window."""
         return sliding_window_view(np.pad(values, (width - 1, 0)), width)
 
-    amount = _sum(recent(units), inside) + _sum(recent(ticks), inside) / _TICKS_PER_UNIT
-    turnovers, known = recent(np.nan_to_num(turnover)), inside & recent(~np.isnan(turnover))
+    is_known = ~np.isnan(turnover)
+    turnovers, known = recent(np.where(is_known, turnover, 0)), inside & recent(is_known)
+    known_count = total(is_known)
     measures = {
         "bar_count": bar_count,
-        "zero_days": _sum(recent(is_zero), inside).astype(np.int64),
-        "mean_amount": amount / bar_count,
-        "std_amount": _std(recent(units + ticks / _TICKS_PER_UNIT), inside),
-        "sum_turnover": pa.array(_sum(turnovers, known), mask=~known.any(axis=1)),
-        "std_turnover": _std(turnovers, known),
+        "zero_days": total(is_zero),
+        "mean_amount": (total(units) + total(ticks) / TICKS_PER_UNIT) / bar_count,
+        "std_amount": _std(recent(units + ticks / TICKS_PER_UNIT), inside, bar_count),
+        "sum_turnover": pa.array((turnovers * known).sum(axis=1), mask=known_count == 0),
+        "std_turnover": _std(turnovers, known, known_count),
     }
     return pa.table({name: bars[name] for name in STOCK_DAY} | measures)
 
 
-def _sum(lines: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    return lines.sum(axis=1, where=counted)
-
-
-def _std(lines: np.ndarray, counted: np.ndarray) -> pa.Array:
-    """Sample standard deviation of each line's counted values; null below two."""
-    count = counted.sum(axis=1)
+def _std(lines: np.ndarray, counted: np.ndarray, count: np.ndarray) -> pa.Array:
+    """Sample standard deviation of each line's `count` counted values; null below two."""
     # Measuring from one of the values gives exactly 0 where they are all equal.
     gaps = lines - np.take_along_axis(lines, counted.argmax(axis=1, keepdims=True), axis=1)
     gaps *= counted

@@ -30,16 +30,17 @@ def faulty_cells(trade_rows: DataFrame, capital_rows: DataFrame) -> DataFrame:
 def _findings(
     rows: DataFrame, table: str, checks: Mapping[str, Callable[[str], Column]]
 ) -> DataFrame:
+    problems = {name: check(name).alias("problem") for name, check in checks.items()}
     verdicts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("cell_text"),
-            check(name).alias("problem"),
-        )
-        for name, check in checks.items()
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell_text"), problem)
+        for name, problem in problems.items()
     ]
-    judged = rows.select(F.lit(table).alias("source_table"), *POSITION, F.inline(F.array(verdicts)))
-    return judged.where(F.col("problem").isNotNull())
+    # Few rows have any fault, and only those are taken apart into cells.
+    return (
+        rows.where(F.coalesce(*problems.values()).isNotNull())
+        .select(F.lit(table).alias("source_table"), *POSITION, F.inline(F.array(verdicts)))
+        .where(F.col("problem").isNotNull())
+    )
 
 
 def _code_problem(cell: str) -> Column:

@@ -13,11 +13,12 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 import posixpath
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -178,8 +179,13 @@ def _by_file(rows: DataFrame, column: str, sizes: Mapping[int, int]) -> DataFram
     """Shuffle so that a small partition becomes one file, and a large one is split over tasks."""
     spark = rows.sparkSession
     limit = rows_per_task(spark)
-    files = {value: math.ceil(size / limit) for value, size in sizes.items()}
-    lookup = F.expr(f"map({', '.join(f'{value}, {count}' for value, count in files.items())})")
-    file = F.pmod(F.xxhash64(*rows.columns), lookup[F.col(column)])
-    busy_cores = min(len(sizes), spark.sparkContext.defaultParallelism)
-    return rows.repartition(max(busy_cores, math.ceil(sum(sizes.values()) / limit)), column, file)
+    counts = [math.ceil(size / limit) for size in sizes.values()]
+
+    def by_partition(numbers: Iterable[int]) -> Column:
+        entries = ", ".join(f"{value}, {number}" for value, number in zip(sizes, numbers))
+        return F.expr(f"map({entries})[{column}]")
+
+    first_file = by_partition(itertools.accumulate(counts, initial=0))
+    file = first_file + F.pmod(F.hash(*rows.columns), by_partition(counts))
+    busy_cores = min(sum(counts), spark.sparkContext.defaultParallelism)
+    return rows.repartitionById(max(busy_cores, math.ceil(sum(sizes.values()) / limit)), file)

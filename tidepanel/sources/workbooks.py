@@ -7,16 +7,17 @@ Files are chosen by path, decoded in parallel, and their rows appended by column
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidepanel.columns import POSITION, require_columns
 from tidepanel.scaling.tasks import portable
-from tidepanel.sources.xlsx import DAMAGE, Cell, first_sheet_rows
+from tidepanel.sources.xlsx import DAMAGE, first_sheet
 
 
 @dataclass(frozen=True)
@@ -36,16 +37,32 @@ CAPITAL_FILE_NAME = "TRD_Capchg.xlsx"
 TRADE_LAYOUT = Layout("trades", ("Stkcd", "Trddt", "Prccls", "Tolstknum", "Tolstknva"), "Trddt")
 CAPITAL_LAYOUT = Layout("capital", ("Stkcd", "Shrchgdt", "Nshra"), "Shrchgdt")
 
+# The sheet row, just below the header, that has `src_row` 0.
+FIRST_DATA_ROW = 2
+
 # Spreadsheets store a date as the days since the first of these; the second is 9999-12-31.
 _DAY_ZERO = "1899-12-30"
 _LAST_DAY_NUMBER = 2_958_465
 
+_HEADERS = list(dict.fromkeys([*TRADE_LAYOUT.headers, *CAPITAL_LAYOUT.headers]))
+_DATE_HEADERS = [TRADE_LAYOUT.date_header, CAPITAL_LAYOUT.date_header]
 _HEADER_ROW = -1
-_SHEET_SCHEMA = (
-    "src_file string, src_row long, cells map<string, struct<text: string, is_number: boolean>>"
-)
-_CELL_MAP = pa.map_(pa.string(), pa.struct({"text": pa.string(), "is_number": pa.bool_()}))
-_ROWS_PER_BATCH = 10_000
+_NO_CELL = (None, False)
+_RECORDS_PER_BATCH = 10_000
+
+# The two forms in which a sheet leaves its task, after the `src_file` column.
+_ROW_FIELDS = {
+    "src_row": pa.int64(),
+    **{header.lower(): pa.string() for header in _HEADERS},
+    **{f"{header.lower()}_is_number": pa.bool_() for header in _DATE_HEADERS},
+    "headers": pa.list_(pa.string()),
+}
+_CELL_FIELDS = {
+    "src_row": pa.int64(),
+    "column_name": pa.string(),
+    "cell_text": pa.string(),
+    "is_number": pa.bool_(),
+}
 
 
 def file_name(path: Column) -> Column:
@@ -88,27 +105,16 @@ def read_sheets(files: DataFrame) -> DataFrame:
     Rows without any filled cell are skipped. Each file also gives one record at `src_row` -1 that
     lists its `headers`; an unreadable file gives only that record, with a null list.
     """
-    cells = F.col("cells")
-    texts = {
-        header: _date_text(cells[header]) if header == layout.date_header else cells[header].text
-        for layout in (TRADE_LAYOUT, CAPITAL_LAYOUT)
-        for header in layout.headers
-    }
-    return _decode(files).select(
-        *POSITION,
-        F.when(F.col("src_row") == _HEADER_ROW, F.map_keys(cells)).alias("headers"),
-        *[text.alias(header.lower()) for header, text in texts.items()],
-    )
+    sheets = _decode(files, _row_records, _ROW_FIELDS, if_unreadable=[_header_record(None)])
+    for name in map(str.lower, _DATE_HEADERS):
+        is_number = f"{name}_is_number"
+        sheets = sheets.withColumn(name, _date_text(F.col(name), F.col(is_number))).drop(is_number)
+    return sheets
 
 
 def read_cells(files: DataFrame) -> DataFrame:
     """One row per filled cell below a header, unconverted and in every column."""
-    return (
-        _decode(files)
-        .where(F.col("src_row") > _HEADER_ROW)
-        .select(*POSITION, F.explode("cells").alias("column_name", "cell"))
-        .select(*POSITION, "column_name", F.col("cell.text").alias("cell_text"), "cell.is_number")
-    )
+    return _decode(files, _cell_records, _CELL_FIELDS, if_unreadable=[])
 
 
 def sheet_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
@@ -145,53 +151,62 @@ def sheet_report(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _date_text(cell: Column) -> Column:
+def _date_text(text: Column, is_number: Column) -> Column:
     """Write a day number as year-month-day; leave anything else for `cleaning` to judge."""
-    days = F.when(cell["is_number"], cell["text"].try_cast("double"))
+    days = F.when(is_number, text.try_cast("double"))
     date = F.date_add(F.lit(_DAY_ZERO).cast("date"), days.try_cast("int"))
-    return F.when(days.between(0, _LAST_DAY_NUMBER), date.cast("string")).otherwise(cell["text"])
+    return F.when(days.between(0, _LAST_DAY_NUMBER), date.cast("string")).otherwise(text)
 
 
-def _decode(files: DataFrame) -> DataFrame:
-    """Sheet rows with their `cells` by header.
+def _decode(
+    files: DataFrame,
+    records_of: Callable[[bytes], Iterator[tuple]],
+    fields: Mapping[str, pa.DataType],
+    if_unreadable: list[tuple],
+) -> DataFrame:
+    """The records of all files. A file is the unit of work; a sheet has at most 1,048,576 rows."""
+    schema = pa.schema({"src_file": pa.string(), **fields})
+
+    def in_batches(path: pa.Scalar, records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(records, _RECORDS_PER_BATCH)):
+            yield pa.record_batch([pa.repeat(path, len(chunk)), *zip(*chunk)], schema=schema)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, content in (file for batch in batches for file in zip(*batch.columns)):
+            # Damage can come to light at a file's very end, so its rows are held back until then.
+            try:
+                decoded = list(in_batches(path, records_of(content.as_py())))
+            except DAMAGE:
+                decoded = list(in_batches(path, iter(if_unreadable)))
+            yield from decoded
 
-    A file is the unit of work, and its format limits a sheet to 1,048,576 rows.
-    """
     require_columns(files, ["file_path", "file_bytes"], "Delivered files")
     files = files.select("file_path", "file_bytes")
     # Decoding costs far more per byte than reading, so even a small input gets every core.
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() <= cores:
         files = files.repartition(cores, "file_path")
-    return files.mapInArrow(portable(_decode_files), _SHEET_SCHEMA)
+    return files.mapInArrow(portable(decode), from_arrow_schema(schema))
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["file_path"], batch["file_bytes"]):
-            records, parts = _by_header(first_sheet_rows(content.as_py())), []
-            # Damage can come to light at a file's very end, so its rows are held back until then.
-            try:
-                while chunk := list(itertools.islice(records, _ROWS_PER_BATCH)):
-                    parts.append(_as_batch(path, chunk))
-            except DAMAGE:
-                parts = [_as_batch(path, [(_HEADER_ROW, None)])]
-            yield from parts
+def _row_records(content: bytes) -> Iterator[tuple]:
+    headers, rows = first_sheet(content)
+    yield _header_record(list(headers))
+    columns = [headers.get(header) for header in _HEADERS]
+    date_columns = [headers.get(header) for header in _DATE_HEADERS]
+    for number, cells in rows:
+        texts = [cells.get(column, _NO_CELL)[0] for column in columns]
+        numeric = [cells.get(column, _NO_CELL)[1] for column in date_columns]
+        yield number - FIRST_DATA_ROW, *texts, *numeric, None
+
+
+def _header_record(headers: list[str] | None) -> tuple:
+    return _HEADER_ROW, *[None] * (len(_ROW_FIELDS) - 2), headers
 
 
-def _by_header(rows: Iterator[tuple[int, list[Cell]]]) -> Iterator[tuple[int, list]]:
-    """The position and named cells of each record. Of equal headers the leftmost counts."""
-    headers: dict[int, str] = {}
+def _cell_records(content: bytes) -> Iterator[tuple]:
+    headers, rows = first_sheet(content)
+    names = {column: header for header, column in headers.items()}
     for number, cells in rows:
-        if number == 1:
-            leftmost = {text: column for column, text, _ in sorted(cells, reverse=True)}
-            headers = {column: text for text, column in leftmost.items()}
-        else:
-            yield number - 2, [(headers[cell[0]], cell[1:]) for cell in cells if cell[0] in headers]
-    yield _HEADER_ROW, [(header, None) for header in headers.values()]
-
-
-def _as_batch(path: pa.Scalar, records: list[tuple]) -> pa.RecordBatch:
-    positions, cells = zip(*records)
-    columns = [pa.repeat(path, len(records)), pa.array(positions), pa.array(cells, _CELL_MAP)]
-    return pa.record_batch(columns, names=[*POSITION, "cells"])
+        for column in cells.keys() & names.keys():
+            yield number - FIRST_DATA_ROW, names[column], *cells[column]

@@ -1,8 +1,9 @@
-"""Pulls the cell text out of one xlsx file. Runs inside the tasks of `workbooks.read_sheets`."""
+"""Pulls the cell text out of one xlsx file. Runs inside the tasks of `workbooks`."""
 
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -11,8 +12,8 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# Column number from 1, text, and whether the cell is stored as a number.
-Cell = tuple[int, str, bool]
+# A row's filled cells by column number from 1: their text, and whether each is stored as a number.
+Cells = dict[int, tuple[str, bool]]
 
 # What the zip and XML readers raise on damaged, encrypted or foreign files.
 DAMAGE = (
@@ -30,7 +31,16 @@ _CHUNK_BYTES = 16_384
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
+def first_sheet(content: bytes) -> tuple[dict[str, int], Iterator[tuple[int, Cells]]]:
+    """The column of each header in row 1, the leftmost of equal ones, and the rows below."""
+    rows = first_sheet_rows(content)
+    number, cells = next(rows, (1, {}))
+    if number != 1:
+        return {}, itertools.chain([(number, cells)], rows)
+    return {cells[column][0]: column for column in sorted(cells, reverse=True)}, rows
+
+
+def first_sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
     """Yield the number and filled cells of each non-empty row of the first tab.
 
     Raises one of `DAMAGE`, possibly after some rows, if the bytes are no readable workbook.
@@ -86,10 +96,10 @@ def _children(package: zipfile.ZipFile, part: str, parent_path: str) -> Iterator
     yield from parent
 
 
-def _cells(row: Element, shared: list[str], columns: dict[str, int]) -> list[Cell]:
+def _cells(row: Element, shared: list[str], columns: dict[str, int]) -> Cells:
     """The filled cells of a row. `columns` remembers the number of each column's letters."""
     value_tag = row.tag.removesuffix("row") + "v"
-    cells, column = [], 0
+    cells, column = {}, 0
     for cell in row:
         letters, kind = cell.get("r", "").rstrip("0123456789"), cell.get("t", "n")
         if letters not in columns:
@@ -101,7 +111,7 @@ def _cells(row: Element, shared: list[str], columns: dict[str, int]) -> list[Cel
         elif kind == "inlineStr":
             text = "".join(map(_string, cell))
         if text:
-            cells.append((column, text, kind == "n"))
+            cells[column] = text, kind == "n"
     return cells
 
 
