@@ -4,7 +4,9 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tests.support.rows import tuples
 from tests.support.stops import stopped_before_publishing
-from tests.support.worked_example import CHANGES, TRADES
+from tests.support.workbook import capital_workbook, trade_workbook
+from tests.support.worked_example import CHANGES, FACTORS_BY_MODE, TRADES
+from tidepanel import cli
 from tidepanel.columns import STOCK_DAY
 from tidepanel.jobs import export, ingest
 from tidepanel.jobs.refresh import FactorStore, TradeStore
@@ -85,6 +87,25 @@ def test_a_refresh_inserts_updates_and_deletes_only_where_needed(spark, tmp_path
     assert again.where("status != 'same'").isEmpty() and store.factors.folders() == settled
 
 
+def test_a_series_of_deliveries_adds_up_to_the_worked_example(spark, tmp_path, capsys):
+    def receive(number, trades, changes):
+        folder = tmp_path / f"delivery {number}"
+        folder.mkdir()
+        (folder / "LT_1.xlsx").write_bytes(trade_workbook(trades))
+        (folder / "TRD_Capchg.xlsx").write_bytes(capital_workbook(changes))
+        options = ["--workbooks", str(folder), "--output", str(tmp_path / "store")]
+        cli.main(["receive", "--number", str(number), *options])
+        return capsys.readouterr().out.split()[::2]
+
+    wrong_trade, wrong_change = ("000001", "2020-03-03", 1, 1, 1), ("000001", "2020-04-20", 1)
+    assert receive(9, [*TRADES[:5], wrong_trade], [CHANGES[0], wrong_change]) == ["added"]
+    assert receive(10, TRADES[5:], CHANGES[1:]) == ["added", "revised", "same"]
+    with pytest.raises(SystemExit):
+        receive(8, [wrong_trade], [])
+    stored = FactorStore(spark, str(tmp_path / "store")).factors.read()
+    assert tuples(stored) == FACTORS_BY_MODE["corrected"]
+
+
 def test_the_sample_delivery_matches_a_full_recomputation(spark, sample_dir, tmp_path):
     data = MarketData(spark, sample_dir)
     delivered = identified(loading.load_trade_workbooks(spark, sample_dir))

@@ -8,23 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tidepanel.columns import MissingColumnsError
+from tidepanel.jobs.deliveries import DeliveryOrderError, MarketStore
 from tidepanel.jobs.export import Mode, export_folder, export_rows, exported_folder
 from tidepanel.jobs.ingest import InvalidDateError
 from tidepanel.plans import catalog
+from tidepanel.plans.inputs import MarketData
 from tidepanel.session import build_session
 from tidepanel.sinks.table import Table, save
-from tidepanel.sources.folders import stream_folder
+from tidepanel.sources.folders import read_folder, stream_folder
 from tidepanel.sources.tables import read_table
 from tidepanel.sources.workbooks import TRADE_PREFIX
 from tidepanel.streaming.ingest import WorkbookIngest
 
+_INPUT_ERRORS = (DeliveryOrderError, FileNotFoundError, InvalidDateError, MissingColumnsError)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (InvalidDateError, MissingColumnsError, FileNotFoundError) as problem:
+    except _INPUT_ERRORS as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
@@ -48,6 +52,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--strict", action="store_true", help="fail on an invalid date")
     export.add_argument("--missing-as-zero", action="store_true", help="write 0 for null factors")
 
+    receive = command("receive", _receive)
+    receive.add_argument("--workbooks", required=True, help="folder with one delivery's workbooks")
+    receive.add_argument("--number", required=True, type=int, help="rises with each delivery")
+    receive.add_argument("--output", required=True, help="folder of the stored tables")
+    receive.add_argument("--data", help="folder with the archive that new tables start from")
+    receive.add_argument("--prefix", default=TRADE_PREFIX, help="how trade workbook names start")
+    receive.add_argument("--strict", action="store_true", help="fail on an invalid date")
+
     watch = command("watch", _watch)
     watch.add_argument("--workbooks", required=True, help="folder in which workbooks arrive")
     watch.add_argument("--output", required=True, help="folder for the tables and the progress")
@@ -82,6 +94,19 @@ def _export(options: argparse.Namespace) -> None:
     print(exported_folder(spark, options.output))
 
 
+def _receive(options: argparse.Namespace) -> None:
+    """Merge a delivery into stored trades and factors, and count the factor rows by status."""
+    spark = _session(options)
+    store = MarketStore(spark, options.output)
+    if options.data:
+        archive = MarketData(spark, options.data)
+        store.initialise(archive.trades, archive.changes)
+    files = read_folder(spark, options.workbooks)
+    report = store.receive(files, options.number, options.prefix, options.strict)
+    for status, count in sorted(report.groupBy("status").count().collect()):
+        print(status, count)
+
+
 def _watch(options: argparse.Namespace) -> None:
     """Load the trade workbooks of a folder that have not been loaded before."""
     files = stream_folder(_session(options), options.workbooks)

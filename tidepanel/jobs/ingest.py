@@ -101,7 +101,7 @@ def load_capital_workbooks(files: DataFrame, output: str, strict: bool = False)
 
 def report_faulty_cells(trade_rows: DataFrame, capital_rows: DataFrame, output: str) -> DataFrame:
     """Replace the table of faulty cells, and return it."""
-    return save(faulty_cells(trade_rows, capital_rows), output, CELL_FINDINGS)
+    return save(_in_few_files(faulty_cells(trade_rows, capital_rows)), output, CELL_FINDINGS)
 
 
 def _quarantine(rejected: DataFrame, date_cell: str, output: str, name: str, strict: bool) -> None:
@@ -110,4 +110,9 @@ def _quarantine(rejected: DataFrame, date_cell: str, output: str, name: str, str
             place = f"{row.src_file}, sheet row {row.src_row + workbooks.FIRST_DATA_ROW}"
             raise InvalidDateError(f"{place}: {row[date_cell]!r} is not a date")
         rejected = rejected.limit(0)
-    Table(rejected.sparkSession, posixpath.join(output, name)).overwrite(rejected)
+    Table(rejected.sparkSession, posixpath.join(output, name)).overwrite(_in_few_files(rejected))
+
+
+def _in_few_files(findings: DataFrame) -> DataFrame:
+    """Gather rows that are thinly spread over the input, which would give a file per task."""
+    return findings.hint("rebalance")

@@ -39,15 +39,18 @@ def merge_trades(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     return marked.where(delivered | ~restated).select(*TRADE, origin.alias("origin"))
 
 
-def merge_changes(*deliveries: DataFrame) -> DataFrame:
-    """Capital changes of several deliveries, oldest first. On one date the later delivery wins.
+def of_delivery(changes: DataFrame, number: int) -> DataFrame:
+    """Mark capital changes with their `delivery`, so that on one date the later delivery wins.
 
-    Ties are broken by file order, so each `src_file` gets the number of its delivery in front.
+    Ties are broken by file order, so the number also goes in front of each `src_file`.
     """
-    numbered = [
-        changes.withColumn("src_file", F.concat(F.lit(f"{number:06d}/"), "src_file"))
-        for number, changes in enumerate(deliveries)
-    ]
+    src_file = F.concat(F.lit(f"{number:019d}/"), "src_file")
+    return changes.withColumns({"src_file": src_file, "delivery": F.lit(number).cast("long")})
+
+
+def merge_changes(*deliveries: DataFrame) -> DataFrame:
+    """The capital changes of several deliveries, given oldest first."""
+    numbered = [of_delivery(changes, number) for number, changes in enumerate(deliveries)]
     return functools.reduce(DataFrame.unionByName, numbered)
 
 

@@ -1,4 +1,7 @@
-"""Applying the delivered workbooks to stored tables, which start out as the archive."""
+"""Applying `workbooks`, which is everything delivered since the archive, to stored tables.
+
+For a series of separate deliveries, see `jobs.deliveries`.
+"""
 
 from __future__ import annotations
 
