@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.rows import tuples
 from tidepanel.scaling import ranks, workspace
 from tidepanel.scaling.components import connected_components
-from tidepanel.scaling.joins import with_group_stats
+from tidepanel.scaling.joins import attach, with_group_stats
 from tidepanel.scaling.limits import ROWS_PER_TASK
 
 
@@ -92,6 +92,15 @@ def test_a_heavy_key_is_joined_in_many_tasks(lopsided, tiny_tasks, many_partitio
     assert largest_task(joined) < 100
 
 
+def test_a_heavy_key_without_a_match_is_spread_too(spark, lopsided, tiny_tasks, many_partitions):
+    frame, _ = lopsided
+    summary = spark.createDataFrame([(3, "found")], "key int, note string")
+    joined = workspace.pin(attach(frame, summary, ["key"], spread_by=["stock_id"], how="left"))
+    counts = tuples(joined.groupBy("key", "note").count())
+    assert counts == [(1, None, 600), (2, None, 1), (3, "found", 4)]
+    assert largest_task(joined) < 100
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(5).sample(range(100, 140), 40)
     edges = [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 2), (1, 3), (7, 7), (9, 8)]

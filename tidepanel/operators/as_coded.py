@@ -172,5 +172,5 @@ def _row_per_trade(cells: DataFrame, daily: DataFrame, keys: Sequence[str]) -> D
     """Left join of cells to their `trade_count` trades, arranged so that heavy cells can split."""
     cells = pin(cells)
     traded = F.col("trade_count") > 0
-    matched = attach(daily, cells.where(traded), keys, weight="trade_count", spread_by=POSITION)
+    matched = attach(daily, cells.where(traded), keys, spread_by=POSITION)
     return matched.unionByName(cells.where(~traded), allowMissingColumns=True)

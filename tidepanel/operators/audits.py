@@ -26,8 +26,8 @@ _MICROS_PER_DAY = 86_400 * 10**6
 
 def repeated_stock_days(trades: DataFrame) -> DataFrame:
     """Stock-days with several trades: how many files and versions, and the volume in the copies."""
-    days = trades.groupBy(*STOCK_DAY).agg(F.count("*").alias("day_rows")).where("day_rows > 1")
-    repeats = attach(trades, pin(days), STOCK_DAY, weight="day_rows", spread_by=POSITION)
+    days = trades.groupBy(*STOCK_DAY).count().where("count > 1").drop("count")
+    repeats = attach(trades, pin(days), STOCK_DAY, spread_by=POSITION)
     by_file, by_version = [*STOCK_DAY, "src_file"], [*STOCK_DAY, *TRADE_VALUES]
     # Counting per file and per version first keeps a day with very many rows out of one task.
     counted = repeats.groupingSets([by_file, by_version], *by_version, "src_file").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepanel.columns import require_columns
 from tidepanel.functions.months import yearmon
 from tidepanel.functions.stats import or_zero
-from tidepanel.scaling.joins import with_group_stats
+from tidepanel.scaling.joins import attach, with_group_stats
 
 # Every row carries one dummy per industry, so a longer list is a mistake in the input.
 MAX_INDUSTRIES = 10_000
@@ -24,9 +24,10 @@ def industry_periods(rulings: DataFrame, industries: DataFrame) -> DataFrame:
     require_columns(industries, ["industry_code", "sector_code"], "Industries")
     in_order = Window.partitionBy("stock_id").orderBy("since")
     latest = F.max(F.struct("effective_date", "ruling_id", "industry_code", "sector_code"))
+    usable = rulings.dropna(subset=["stkcd", "effective_date"])
+    sectors = industries.select("industry_code", "sector_code")
     return (
-        rulings.dropna(subset=["stkcd", "effective_date"])
-        .join(industries, "industry_code")
+        attach(usable, sectors, ["industry_code"], spread_by=["ruling_id"])
         .groupBy(F.col("stkcd").alias("stock_id"), yearmon("effective_date").alias("since"))
         .agg(latest.alias("ruling"))
         .select("stock_id", "since", "ruling.industry_code", "ruling.sector_code")

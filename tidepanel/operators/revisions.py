@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepanel.columns import FACTORS, POSITION, STOCK_DAY, STOCK_MONTH, TRADE
-from tidepanel.functions.stats import is_close
+from tidepanel.functions.stats import is_close, varies
 from tidepanel.scaling.joins import attach
 from tidepanel.scaling.workspace import pin
 
@@ -26,16 +26,10 @@ def merge_trades(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     rows = stored.select(*TRADE, F.lit(False).alias("delivered")).unionByName(
         delivery.select(*TRADE, F.lit(True).alias("delivered"))
     )
-    restated_days = (
-        rows.groupBy(*STOCK_DAY)
-        .agg(F.count("*").alias("day_rows"), F.count_if(delivered).alias("delivered_rows"))
-        .where(F.col("delivered_rows").between(1, F.col("day_rows") - 1))
-    )
-    restated = F.col("day_rows").isNotNull()
+    days = rows.groupBy(*STOCK_DAY).agg(varies(delivered).alias("in_both")).where("in_both")
+    restated = F.col("in_both").isNotNull()
     origin = F.when(~delivered, "kept").when(restated, "replacement").otherwise("new")
-    marked = attach(
-        rows, pin(restated_days), STOCK_DAY, weight="day_rows", spread_by=POSITION, how="left"
-    )
+    marked = attach(rows, pin(days), STOCK_DAY, spread_by=POSITION, how="left")
     return marked.where(delivered | ~restated).select(*TRADE, origin.alias("origin"))
 
 

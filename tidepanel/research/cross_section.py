@@ -114,7 +114,6 @@ def neutralized(table: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame
     industries = (
         values.groupBy(*keys)
         .agg(
-            F.count("*").alias("members"),
             F.avg("log_size").alias("mean_size"),
             F.avg("value").alias("mean_value"),
             F.when(varies("log_size"), F.regr_sxx("value", "log_size")).alias("xx"),
@@ -123,7 +122,7 @@ def neutralized(table: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame
         .withColumn("slope", or_zero(slope))
     )
     residual = F.expr("value - mean_value - slope * (log_size - mean_size) AS residual")
-    fitted = attach(values, pin(industries), keys, weight="members", spread_by=["stock_id"])
+    fitted = attach(values, pin(industries), keys, spread_by=["stock_id"])
     return fitted.select(*STOCK_MONTH, "factor", residual)
 
 

@@ -13,6 +13,7 @@ from tidepanel.scaling.workspace import pin
 
 # Every key beyond this many heavier ones holds under 1/100,000 of the rows and needs no salt.
 _MAX_SALTED_KEYS = 100_000
+_PROBES_PER_TASK = 100
 
 
 def attach(
@@ -20,33 +21,22 @@ def attach(
     summary: DataFrame,
     keys: Sequence[str],
     *,
-    weight: str,
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
     """Inner or left join of `detail` to a pinned `summary` that has one row per key.
 
     A summary that measures small is broadcast. Otherwise the join shuffles, and heavy keys are
-    salted: `weight` is the summary's count of detail rows per key, and `spread_by` names detail
-    columns that tell the rows of one key apart.
+    salted by the detail columns `spread_by`, which tell the rows of one key apart.
     """
-    spark, keys = detail.sparkSession, list(keys)
-    size, heaviest = summary.agg(
-        or_zero(F.sum(_row_bytes(summary))), or_zero(F.max(weight))
-    ).first()
-    if size <= broadcast_bytes(spark):
+    keys = list(keys)
+    (size,) = summary.agg(or_zero(F.sum(_row_bytes(summary)))).first()
+    if size <= broadcast_bytes(detail.sparkSession):
         return detail.join(F.broadcast(summary), keys, how)
-    if heaviest <= rows_per_task(spark):
+    heavy = _heavy_keys(detail, keys, spread_by)
+    if heavy.isEmpty():
         return detail.join(summary.hint("merge"), keys, how)
 
-    heavy = pin(
-        summary.where(F.col(weight) > rows_per_task(spark))
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.max(weight) / rows_per_task(spark)).alias("_ways"))
-        .orderBy(F.desc("_ways"), "_key_hash")
-        .limit(_MAX_SALTED_KEYS)
-    )
-
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return (
             frame.withColumn("_key_hash", F.xxhash64(*keys))
@@ -70,7 +60,25 @@ def with_group_stats(
     read twice, so it should be pinned or cheap.
     """
     summary = pin(frame.groupBy(*keys).agg(F.count("*").alias("group_rows"), *aggregates))
-    return attach(frame, summary, keys, weight="group_rows", spread_by=spread_by)
+    return attach(frame, summary, keys, spread_by=spread_by)
+
+
+def _heavy_keys(detail: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The hash of each key that is too heavy for one task, and how many ways to split it.
+
+    The weights come from probing the detail rows, since a key that the summary lacks is shuffled
+    all the same. They affect only the balance of the join.
+    """
+    limit = rows_per_task(detail.sparkSession)
+    one_in = max(1, limit // _PROBES_PER_TASK)
+    return pin(
+        detail.where(F.pmod(F.hash(*spread_by), F.lit(one_in)) == 0)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(F.count("*") * one_in / limit).alias("_ways"))
+        .where(F.col("_ways") > 1)
+        .orderBy(F.desc("_ways"), "_key_hash")
+        .limit(_MAX_SALTED_KEYS)
+    )
 
 
 def _row_bytes(frame: DataFrame) -> Column:
