@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tidepanel.functions.stats import or_zero
 from tidepanel.scaling.limits import broadcast_bytes, rows_per_task
@@ -82,6 +83,21 @@ def _heavy_keys(detail: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    """The size of a row of numbers, dates and strings."""
-    texts = [or_zero(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
-    return sum(texts, F.lit(8 * (len(frame.columns) + 1)))
+    values = [_value_bytes(frame[field.name], field.dataType) for field in frame.schema]
+    return sum(values, F.lit(8))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in Spark's row format."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return or_zero(F.octet_length(value)).cast("long") + 8
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(
+            value,
+            F.lit(0).cast("long"),
+            lambda total, element: total + _value_bytes(element, kind.elementType),
+        )
+        return or_zero(elements) + 24
+    return F.lit(8)

@@ -7,12 +7,15 @@ import posixpath
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepanel.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
 
@@ -29,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not (current or "").startswith(Folder(spark, configured).qualified()):
                 context.setCheckpointDir(configured)
         elif not current:
-            if context.master.partition("[")[0] not in ("local", "local-cluster"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(_process_folder().name)
         return context.getCheckpointDir()
@@ -46,6 +49,20 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees the shuffle files of each action as soon as it has ended.
+
+    A chain of pinned steps then needs the disk of its largest step, not that of all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tidepanel-", ignore_cleanup_errors=True)
