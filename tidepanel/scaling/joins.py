@@ -27,13 +27,27 @@ def attach(
 ) -> DataFrame:
     """Inner or left join of `detail` to a pinned `summary` that has one row per key.
 
-    A summary that measures small is broadcast. Otherwise the join shuffles, and heavy keys are
-    salted by the detail columns `spread_by`, which tell the rows of one key apart.
+    A summary that measures small is broadcast. Otherwise this is `salted_join`.
     """
-    keys = list(keys)
     (size,) = summary.agg(or_zero(F.sum(_row_bytes(summary)))).first()
     if size <= broadcast_bytes(detail.sparkSession):
-        return detail.join(F.broadcast(summary), keys, how)
+        return detail.join(F.broadcast(summary), list(keys), how)
+    return salted_join(detail, summary, keys, spread_by=spread_by, how=how)
+
+
+def salted_join(
+    detail: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Inner or left join by shuffle, in which heavy keys of `detail` are split over tasks.
+
+    They are salted by the detail columns `spread_by`, which tell the rows of one key apart.
+    """
+    keys = list(keys)
     heavy = _heavy_keys(detail, keys, spread_by)
     if heavy.isEmpty():
         return detail.join(summary.hint("merge"), keys, how)
