@@ -128,7 +128,9 @@ def _matches(automata: DataFrame, shard: int, limits: LeakLimits, text: str) ->
         no_items = pa.schema({"item_id": pa.string(), "text": pa.string()}).empty_table()
         automaton = build_automaton(no_items, limits.window_size)
     shared = automata.sparkSession.sparkContext.broadcast(automaton)
-    return map_texts(lambda texts: Matcher(shared.value).match(texts), MATCHES, text)
+    found = map_texts(lambda texts: Matcher(shared.value).match(texts), MATCHES, text)
+    # Spark would repeat the scan in every filter on its result, but pushes none below a generator.
+    return F.explode_outer(F.array(found))
 
 
 def _words_hit() -> Column:

@@ -89,5 +89,4 @@ def map_texts(
         results = [function(texts[rows]) for rows in slices(texts)]
         return pa.concat_arrays([pa.array([], kind), *results])
 
-    # Unless told that it may not, the optimiser repeats the call for a filter on its result.
-    return F.arrow_udf(portable(by_slice), from_arrow_type(kind)).asNondeterministic()(text)
+    return F.arrow_udf(portable(by_slice), from_arrow_type(kind))(text)
