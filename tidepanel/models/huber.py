@@ -6,7 +6,6 @@ return, so the fit is made by damped Newton steps, each of them one aggregation
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,6 @@ from tidepanel.functions.vectors import linear
 from tidepanel.models.dataset import LABEL, LIQUIDITY_INPUTS
 from tidepanel.scaling.tasks import small_frame
 
-_MAX_PASSES = 200
 _CONVERGED = 1e-8
 
 
@@ -51,9 +49,10 @@ def huber_model(
 
 
 def _minimise(training: DataFrame, inputs: Sequence[str], threshold: float) -> _Position:
+    """Descend until the step vanishes, or even the safe step no longer lowers the loss."""
     best = _evaluate(training, inputs, np.zeros(len(inputs) + 1), threshold)
     damping = 0.01
-    for _ in range(_MAX_PASSES):
+    while True:
         step = best.step(damping)
         if np.abs(step).max() <= _CONVERGED:
             return best
@@ -64,8 +63,6 @@ def _minimise(training: DataFrame, inputs: Sequence[str], threshold: float) -> _
             return best
         else:
             damping = min(damping * 10, 1)
-    warnings.warn(f"The Huber fit did not converge in {_MAX_PASSES} passes", stacklevel=3)
-    return best
 
 
 def _evaluate(

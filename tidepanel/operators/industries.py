@@ -10,9 +10,6 @@ from tidepanel.functions.months import yearmon
 from tidepanel.functions.stats import or_zero
 from tidepanel.scaling.joins import attach, with_group_stats
 
-# Every row carries one dummy per industry, so a longer list is a mistake in the input.
-MAX_INDUSTRIES = 10_000
-
 
 def industry_periods(rulings: DataFrame, industries: DataFrame) -> DataFrame:
     """Each stock's industry from month `since` until, and not including, month `until`.
@@ -48,11 +45,8 @@ def with_industry(monthly: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def industry_codes(industries: DataFrame) -> list[str]:
-    """All codes in the order of their dummy variables."""
-    codes = industries.select("industry_code").take(MAX_INDUSTRIES + 1)
-    if len(codes) > MAX_INDUSTRIES:
-        raise ValueError(f"Cannot make dummy variables for more than {MAX_INDUSTRIES} industries")
-    return sorted(row.industry_code for row in codes)
+    """All codes in the order of their dummy variables: as many as every output row has entries."""
+    return sorted(row.industry_code for row in industries.select("industry_code").collect())
 
 
 def with_dummies(classified: DataFrame, codes: list[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 A month's points are ordered along a Z-order curve and cut into blocks, and each block is searched
 on its own. Close points can fall on either side of a fold of the curve, so the search is repeated
 on shifted curves (Chan, 1998) and the best finds are kept. This finds about 99% of the true
-neighbours. If no month has more stocks than those passes would compare, the search is exact.
+neighbours.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepanel.columns import STOCK_MONTH
-from tidepanel.functions.stats import or_zero, quotient
+from tidepanel.functions.stats import quotient
 from tidepanel.scaling.ranks import with_ranks
 from tidepanel.scaling.tasks import as_matrix, portable
 
@@ -53,10 +53,6 @@ def nearest_neighbours(
 
 def _in_blocks(points: DataFrame, inputs: Sequence[str], block_size: int) -> DataFrame:
     """Each point once per `curve`, in a `block` of one to two times `block_size` points."""
-    (widest,) = points.groupBy("yearmon").count().agg(or_zero(F.max("count"))).first()
-    if widest <= _CURVES * block_size:
-        return points.withColumns({"curve": F.lit(0), "block": F.lit(0)})
-
     # Coordinates fill half of each axis, which leaves the other half for the shifts.
     bits = _CURVE_BITS // len(inputs)
     axes = {
