@@ -5,7 +5,9 @@ from fractions import Fraction
 
 import pytest
 
+from tests.support import rows
 from tidepanel.functions.moments import count_std, count_sums, money_std, money_sums
+from tidepanel.jobs import export
 
 LARGEST_TICKS = 10**19
 
@@ -29,12 +31,12 @@ def deviations(frame):
 
 def test_dispersions_are_exact_and_independent_of_partitioning(spark):
     groups = tick_groups()
-    rows = [
+    records = [
         (key, Decimal(ticks).scaleb(-4), ticks // 10**4)
         for key, group in enumerate(groups)
         for ticks in group
     ]
-    frame = spark.createDataFrame(rows, "key int, money decimal(24,4), shares long")
+    frame = spark.createDataFrame(records, "key int, money decimal(24,4), shares long")
     found = deviations(frame)
 
     assert found[0] == (None, None)
@@ -43,3 +45,15 @@ def test_dispersions_are_exact_and_independent_of_partitioning(spark):
         shares = statistics.stdev(ticks // 10**4 for ticks in group)
         assert found[key] == pytest.approx((money, shares), rel=1e-12, abs=0), group
     assert deviations(frame.repartition(7)) == found
+
+
+def test_a_monthly_volume_beyond_a_bigint_gives_finite_factors(spark):
+    volumes = [10**15 - 1, 10**15 - 3] * 4650
+    trades = rows.trades(spark, [("1", "2020-01-02", 2, volume, 1) for volume in volumes])
+    changes = rows.changes(spark, [("1", "2020-01-02", 10), ("1", "2020-02-03", 10)])
+
+    corrected = export.factors(trades, changes).orderBy("yearmon").collect()
+    as_coded = export.factors(trades, changes, "as_coded").orderBy("yearmon").collect()
+    assert corrected[0].std_turn == pytest.approx(statistics.stdev(volumes) / 10)
+    assert as_coded[0].std_dolvol == pytest.approx(statistics.stdev(volumes))
+    assert corrected[-1].turn == as_coded[-1].turn == pytest.approx(sum(volumes) / 10)

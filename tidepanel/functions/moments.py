@@ -21,12 +21,16 @@ from tidepanel.functions.cells import TICKS_PER_UNIT
 # therefore split as high * _SPLIT + low; its square is high * (amount + low) * _SPLIT + low^2.
 _SPLIT_UNITS = 10**9
 _SPLIT = _SPLIT_UNITS * TICKS_PER_UNIT
+_LOW_BITS = 25
 
 
 def count_sums(count: str) -> Column:
-    """Aggregate: the sums of a bigint column that `count_std` needs."""
+    """Aggregate: the sums of a bigint column that `count_std` needs. The `total` is a decimal."""
+    # Two bigint sums of half the bits each cannot overflow, and are far cheaper than a decimal one.
+    high, low = f"sum(shiftright({count}, {_LOW_BITS}))", f"sum({count} & {2**_LOW_BITS - 1})"
+    total = f"CAST(CAST({high} AS decimal(19,0)) * {2**_LOW_BITS} + {low} AS decimal(28,0))"
     return F.expr(
-        f"struct(count({count}) AS n, sum({count}) AS total, sum({_square(count)}) AS squares)"
+        f"struct(count({count}) AS n, {total} AS total, sum({_square(count)}) AS squares)"
     )
 
 

@@ -21,10 +21,19 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def as_count(total: Column | str) -> Column:
+    """An exact total as a bigint; null if it is too large for one."""
+    return (F.col(total) if isinstance(total, str) else total).try_cast("long")
+
+
 def is_infinite(value: Column) -> Column:
     return F.abs(value) == float("inf")
 
 
+def is_finite(value: Column) -> Column:
+    return F.abs(value) < float("inf")
+
+
 def is_close(left: Column, right: Column, tolerance: float) -> Column:
     """Whether two values differ by at most `tolerance` of the larger magnitude."""
     return F.abs(left - right) <= tolerance * F.greatest(F.abs(left), F.abs(right))

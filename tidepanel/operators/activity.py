@@ -11,7 +11,7 @@ from tidepanel.columns import STOCK_MONTH
 from tidepanel.functions.cells import MONEY, TICKS_PER_UNIT
 from tidepanel.functions.months import month_index, year_of, yearmon_at
 from tidepanel.functions.stats import quotient
-from tidepanel.operators.panel import monthly_totals, with_trade_month
+from tidepanel.operators.panel import unpriced_totals, with_trade_month
 from tidepanel.scaling.workspace import pin
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -37,7 +37,7 @@ def most_traded_stocks(trades: DataFrame, top: int = 10) -> DataFrame:
     Spark applies the limit on the rank before the shuffle, so a month's task sees only the leaders
     of each partition.
     """
-    totals = pin(monthly_totals(trades).where(F.col("amount") > 0).select(*STOCK_MONTH, "amount"))
+    totals = pin(unpriced_totals(trades).where(F.col("amount") > 0).select(*STOCK_MONTH, "amount"))
     market = totals.groupBy("yearmon").agg(F.sum("amount").cast("double").alias("market_amount"))
     by_size = Window.partitionBy("yearmon").orderBy(F.desc("amount"), "stock_id")
     share = F.col("amount").cast("double") / F.col("market_amount")

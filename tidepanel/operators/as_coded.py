@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tidepanel.columns import FACTORS, POSITION, STOCK_MONTH
 from tidepanel.functions.months import date_key, yearmon
-from tidepanel.functions.stats import is_infinite, or_zero
+from tidepanel.functions.stats import as_count, is_infinite, or_zero
 from tidepanel.operators.liquidity import DOLVOL_LAG, TURNOVER_MONTHS, ZERO_LAG
-from tidepanel.operators.panel import monthly_totals, months_ago, with_trade_month
+from tidepanel.operators.panel import months_ago, unpriced_totals, with_trade_month
 from tidepanel.scaling.joins import attach
 from tidepanel.scaling.workspace import pin
 
@@ -113,7 +113,7 @@ def grid(totals: DataFrame, changes: DataFrame) -> DataFrame:
 def with_cell_factors(cells: DataFrame) -> DataFrame:
     """Add the volume lags and the four factors that a cell's trades share to the grid."""
     lags = {name: or_zero(months_ago("volume", lag)) for lag, name in enumerate(VOLUME_LAGS, 1)}
-    trailing = sum(map(F.col, VOLUME_LAGS[1:]), F.col(VOLUME_LAGS[0]))
+    trailing = sum(map(F.col, VOLUME_LAGS[1:]), F.col(VOLUME_LAGS[0])).cast("double")
     turn = (
         F.when(trailing == 0, 0.0)
         .when(F.col("shares") == 0, F.signum(trailing) * _INFINITY)
@@ -121,6 +121,7 @@ def with_cell_factors(cells: DataFrame) -> DataFrame:
     )
     return cells.withColumns({**lags, "shares": or_zero("shares")}).withColumns(
         {
+            **{name: as_count(name) for name in VOLUME_LAGS},
             "turn": turn,
             "zero": F.col("trade_count"),
             "std_dolvol": or_zero("std_volume"),
@@ -144,7 +145,7 @@ def finite_turnover_panel(cells: DataFrame) -> DataFrame:
 
 def factor_table(trades: DataFrame, changes: DataFrame) -> DataFrame:
     """The five factors and their `flag`: a row per trade on the grid and per cell without any."""
-    cells = with_cell_factors(grid(monthly_totals(trades), changes))
+    cells = with_cell_factors(grid(unpriced_totals(trades), changes))
     daily = with_trade_month(trades).select(*STOCK_MONTH, *POSITION, trade_dolvol().alias("dolvol"))
     rows = _row_per_trade(cells.select(*CELL, "trade_count", *FACTORS[1:]), daily, STOCK_MONTH)
     filled = rows.withColumn("dolvol", or_zero("dolvol"))
@@ -158,7 +159,7 @@ def liquidity_factors(trades: DataFrame, changes: DataFrame) -> DataFrame:
 
 def lagged_daily_dolvol(trades: DataFrame, changes: DataFrame) -> DataFrame:
     """Each cell with the log amount of every trade two listed months earlier, or with nulls."""
-    cells = grid(monthly_totals(trades), changes).select(
+    cells = grid(unpriced_totals(trades), changes).select(
         *CELL,
         months_ago("yearmon", DOLVOL_LAG).alias("traded_in"),
         or_zero(months_ago("trade_count", DOLVOL_LAG)).alias("trade_count"),

@@ -10,9 +10,10 @@ from tidepanel.functions.stats import is_close, is_infinite, or_zero, quotient
 from tidepanel.operators import as_coded, liquidity
 from tidepanel.operators.panel import (
     fill_months,
+    last_price,
     monthly_facts,
-    monthly_totals,
     panel_from_totals,
+    unpriced_totals,
     with_trade_month,
 )
 from tidepanel.scaling.joins import attach
@@ -69,7 +70,7 @@ def late_revisions(trades: DataFrame) -> DataFrame:
 def stock_coverage(trades: DataFrame, changes: DataFrame) -> DataFrame:
     """Per stock, which inputs know it and in how many traded months it lacks a share count."""
     dates = [F.min("trade_date").alias("first_trade"), F.max("trade_date").alias("last_trade")]
-    totals = monthly_totals(trades, *dates).join(_change_counts(changes), STOCK_MONTH, "full")
+    totals = unpriced_totals(trades, *dates).join(_change_counts(changes), STOCK_MONTH, "full")
     traded = F.col("trade_count") > 0
     trade_count, change_count = F.sum("trade_count"), or_zero(F.sum("change_count"))
     status = (
@@ -94,7 +95,7 @@ def stock_coverage(trades: DataFrame, changes: DataFrame) -> DataFrame:
 
 def month_calendar(trades: DataFrame, changes: DataFrame) -> DataFrame:
     """Every month with its as-coded number, and how many of its trades that mode's grid loses."""
-    counts = monthly_totals(trades).join(_change_counts(changes), STOCK_MONTH, "full")
+    counts = unpriced_totals(trades).join(_change_counts(changes), STOCK_MONTH, "full")
     stock_has_change = F.count("change_count").over(Window.partitionBy("stock_id")) > 0
     month_id = as_coded.month_number(as_coded.month_list(changes))
     on_grid = stock_has_change & month_id.isNotNull()
@@ -114,7 +115,7 @@ def mode_differences(trades: DataFrame, changes: DataFrame) -> DataFrame:
     """Per month, the stocks that only one mode reports, and how `turn` compares for the rest."""
     dolvol = as_coded.trade_dolvol()
     extremes = F.min(dolvol).alias("lowest"), F.max(dolvol).alias("highest")
-    totals = pin(monthly_totals(trades, *extremes))
+    totals = pin(unpriced_totals(trades, last_price().alias("close_price"), *extremes))
     # The flag never falls as dolvol rises, so a cell's extreme trades tell if any row is active.
     flags = [as_coded.activity_flag(or_zero(extreme)) for extreme in ("lowest", "highest")]
     coded = (

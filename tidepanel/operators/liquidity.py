@@ -29,7 +29,7 @@ def trailing_volume() -> Column:
 
 def turn() -> Column:
     """The trailing volume over this month's share count."""
-    return F.try_divide(trailing_volume(), "shares")
+    return F.try_divide(trailing_volume().cast("double"), "shares")
 
 
 def zero() -> Column:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidepanel.columns import POSITION, STOCK_MONTH
 from tidepanel.functions.cells import MONEY_TOTAL
@@ -19,6 +20,9 @@ from tidepanel.functions.months import month_index, yearmon, yearmon_at
 from tidepanel.functions.stats import or_zero
 from tidepanel.scaling.workspace import pin
 
+# More than any `src_row`, and small enough that 31 times as much is still a bigint.
+_ROWS_PER_FILE = 2**57
+
 
 def stock_months() -> WindowSpec:
     """One stock's panel rows in time order."""
@@ -37,17 +41,25 @@ def with_trade_month(trades: DataFrame) -> DataFrame:
 def trade_statistics(rows: DataFrame, *extra: Column) -> DataFrame:
     """Counts, sums, dispersions and `extra` aggregates of the trades in each stock-month.
 
-    Rows with null volume and amount are no trades. Spark skips what a caller does not use.
+    Rows with null volume and amount are no trades. `volume` is a decimal, so that it is exact at
+    any size. Spark skips what a caller does not use.
     """
-    sums = rows.groupBy(*STOCK_MONTH).agg(
+    return _from_sums(rows.groupBy(*STOCK_MONTH).agg(*_sums(), *extra))
+
+
+def _sums() -> list[Column]:
+    """Aggregates over trades. Those of several groups add up, field by field."""
+    return [
         F.count("volume").alias("trade_count"),
         F.count_if(F.col("volume") == 0).alias("zero_count"),
-        F.sum("volume").alias("volume"),
+        count_sums("volume")["total"].alias("volume"),
         F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
         count_sums("volume").alias("volume_sums"),
         money_sums("amount").alias("amount_sums"),
-        *extra,
-    )
+    ]
+
+
+def _from_sums(sums: DataFrame) -> DataFrame:
     dispersions = {"std_volume": count_std("volume_sums"), "std_amount": money_std("amount_sums")}
     return sums.withColumns(dispersions).drop("volume_sums", "amount_sums")
 
@@ -63,9 +75,37 @@ def last_shares() -> Column:
     return F.max_by("shares", F.when(known, F.struct("change_date", *POSITION)))
 
 
-def monthly_totals(trades: DataFrame, *extra: Column) -> DataFrame:
-    """One row per traded stock-month, with its `trade_statistics` and closing price."""
-    return trade_statistics(with_trade_month(trades), last_price().alias("close_price"), *extra)
+def unpriced_totals(trades: DataFrame, *extra: Column) -> DataFrame:
+    """One row per traded stock-month, with its `trade_statistics`."""
+    return trade_statistics(with_trade_month(trades), *extra)
+
+
+def monthly_totals(trades: DataFrame) -> DataFrame:
+    """`unpriced_totals` with the `last_price` as `close_price`.
+
+    A file name in the aggregate would make Spark sort all daily rows. So they are hashed into a
+    row per file first, where day and row fit one number, and only those few rows are sorted.
+    """
+    priced_day = F.when(F.col("price") > 0, F.dayofmonth("trade_date").cast("long"))
+    by_file = (
+        with_trade_month(trades)
+        .groupBy(*STOCK_MONTH, "src_file")
+        .agg(
+            F.max(priced_day).alias("day"),
+            F.max_by("price", priced_day * _ROWS_PER_FILE + F.col("src_row")).alias("price"),
+            *_sums(),
+        )
+    )
+
+    def added_up(field: StructField) -> Column:
+        if not isinstance(field.dataType, StructType):
+            return F.sum(field.name).alias(field.name)
+        parts = [F.sum(F.col(field.name)[part]).alias(part) for part in field.dataType.names]
+        return F.struct(*parts).alias(field.name)
+
+    sums = by_file.drop(*STOCK_MONTH, "src_file", "day", "price").schema
+    close = F.max_by("price", F.struct("day", "src_file")).alias("close_price")
+    return _from_sums(by_file.groupBy(*STOCK_MONTH).agg(*map(added_up, sums), close))
 
 
 def monthly_facts(totals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -118,7 +158,8 @@ def monthly_panel(
 
     Naming the `measures` of `monthly_totals` that are needed saves computing the others.
     """
-    totals = monthly_totals(trades)
+    is_priced = measures is None or "close_price" in measures
+    totals = monthly_totals(trades) if is_priced else unpriced_totals(trades)
     if measures is not None:
         totals = totals.select(*STOCK_MONTH, *measures)
     return panel_from_totals(totals, changes)

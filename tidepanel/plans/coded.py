@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepanel.functions.stats import as_count
 from tidepanel.jobs.export import Mode, export_rows, export_workbooks
 from tidepanel.operators import as_coded
-from tidepanel.operators.panel import monthly_totals
+from tidepanel.operators.panel import unpriced_totals
 from tidepanel.plans.inputs import MarketData, output_folder
 
 
@@ -37,7 +38,8 @@ def month_keyed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_panel_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid of stocks and months with capital changes, with share count and volume."""
     data = MarketData(spark, data_dir)
-    return data.grid.select(*as_coded.CELL, "shares", "trade_count", "volume")
+    volume = as_count("volume").alias("volume")
+    return data.grid.select(*as_coded.CELL, "shares", "trade_count", volume)
 
 
 def factor_dolvol_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def factor_turn_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_zero_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades per stock-month, with the key for a one-month lag."""
     data = MarketData(spark, data_dir)
-    return as_coded.numbered_totals(monthly_totals(data.trades), data.changes).selectExpr(
+    return as_coded.numbered_totals(unpriced_totals(data.trades), data.changes).selectExpr(
         "stock_id", "month_id", "trade_count AS zero", "month_id + 1 AS month_id_1"
     )
 
@@ -70,7 +72,7 @@ def factor_zero_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_std_dolvol_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility of share volume per stock-month."""
     data = MarketData(spark, data_dir)
-    totals = as_coded.numbered_totals(monthly_totals(data.trades), data.changes)
+    totals = as_coded.numbered_totals(unpriced_totals(data.trades), data.changes)
     return totals.selectExpr("stock_id", "month_id", "std_volume AS std_dolvol")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepanel.columns import STOCK_MONTH
+from tidepanel.functions.stats import as_count
 from tidepanel.jobs.export import Mode, export_rows
 from tidepanel.operators import liquidity
 from tidepanel.plans.inputs import MarketData, output_folder
@@ -20,7 +21,8 @@ def liquidity_factors(spark: SparkSession, data_dir: str, output: str | None = N
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock-month with its totals, closing price and carried-forward share count."""
     data = MarketData(spark, data_dir)
-    return data.panel(["trade_count", "zero_count", "volume", "amount", "close_price"])
+    panel = data.panel(["trade_count", "zero_count", "volume", "amount", "close_price"])
+    return panel.withColumn("volume", as_count("volume"))
 
 
 def factor_dolvol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def factor_dolvol(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_turn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume of the three months before, over the share count."""
     panel = MarketData(spark, data_dir).panel(["volume"])
-    trailing_volume = liquidity.trailing_volume().alias("trailing_volume")
+    trailing_volume = as_count(liquidity.trailing_volume()).alias("trailing_volume")
     return panel.select(*STOCK_MONTH, trailing_volume, "shares", liquidity.turn().alias("turn"))
 
 
