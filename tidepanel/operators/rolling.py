@@ -1,80 +1,40 @@
-"""Liquidity over a trailing window of days.
-
-A sliding window in Spark aggregates its whole frame again for every row, one value at a time. Each
-stock's bars, of which there are at most 73,049, go to NumPy instead, which is several times faster.
-"""
+"""Liquidity over a trailing window of days."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepanel.columns import STOCK_DAY
-from tidepanel.functions.cells import TICKS_PER_UNIT
-from tidepanel.scaling.tasks import portable
-
-_SCHEMA = (
-    "stock_id string, trade_date date, bar_count long, zero_days long, mean_amount double,"
-    " std_amount double, sum_turnover double, std_turnover double"
-)
+from tidepanel.functions.stats import or_zero
+from tidepanel.operators.daily import stock_days
 
 
 def rolling_liquidity(turnover: DataFrame, days: int = 90) -> DataFrame:
-    """Counts, amounts and turnover of every bar over the `days` calendar days that end with it."""
-    # Whole units and ticks are integers, so that opposite amounts cancel exactly.
-    units = F.col("amount").cast("long")
-    ticks = F.rint((F.col("amount") - units).cast("double") * TICKS_PER_UNIT).cast("long")
-    bars = turnover.select(
-        *STOCK_DAY,
-        F.unix_date("trade_date").alias("day"),
-        (F.col("volume") == 0).alias("is_zero"),
-        units.alias("units"),
-        ticks.alias("ticks"),
-        "turnover",
-    )
-
-    def measure(stock: pa.Table) -> pa.Table:
-        return _measure(stock.sort_by("day"), days)
-
-    return bars.groupBy("stock_id").applyInArrow(portable(measure), _SCHEMA)
+    """Counts, amounts and turnover of every bar over the `days` calendar days that end with it.
 
+    Spark aggregates a sliding frame anew for every row, but a growing one only once. So counts and
+    money, which add up exactly, are differences of running totals; only the doubles slide.
+    """
+    by_day = stock_days("day")
+    recent = by_day.rangeBetween(1 - days, 0)
 
-def _measure(bars: pa.Table, days: int) -> pa.Table:
-    day, is_zero, units, ticks, turnover = map(np.asarray, bars.drop_columns(STOCK_DAY).columns)
-    first = np.searchsorted(day, day - days, side="right")
-    bar_count = np.arange(1, len(day) + 1) - first
-    width = bar_count.max()
-    inside = np.arange(width, 0, -1) <= bar_count[:, None]
+    def exact_total(value: Column) -> Column:
+        def through(offset: int) -> Column:
+            return F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, offset))
 
-    def total(integers: np.ndarray) -> np.ndarray:
-        running = np.concatenate([[0], np.cumsum(integers)])
-        return running[1:] - running[first]
+        return through(0) - or_zero(through(-days))
 
-    def recent(values: np.ndarray) -> np.ndarray:
-        """A line per bar with the last `width` values; `inside` tells which are in its window."""
-        return sliding_window_view(np.pad(values, (width - 1, 0)), width)
-
-    is_known = ~np.isnan(turnover)
-    turnovers, known = recent(np.where(is_known, turnover, 0)), inside & recent(is_known)
-    known_count = total(is_known)
-    measures = {
-        "bar_count": bar_count,
-        "zero_days": total(is_zero),
-        "mean_amount": (total(units) + total(ticks) / TICKS_PER_UNIT) / bar_count,
-        "std_amount": _std(recent(units + ticks / TICKS_PER_UNIT), inside, bar_count),
-        "sum_turnover": pa.array((turnovers * known).sum(axis=1), mask=known_count == 0),
-        "std_turnover": _std(turnovers, known, known_count),
-    }
-    return pa.table({name: bars[name] for name in STOCK_DAY} | measures)
-
-
-def _std(lines: np.ndarray, counted: np.ndarray, count: np.ndarray) -> pa.Array:
-    """Sample standard deviation of each line's `count` counted values; null below two."""
-    # Measuring from one of the values gives exactly 0 where they are all equal.
-    gaps = lines - np.take_along_axis(lines, counted.argmax(axis=1, keepdims=True), axis=1)
-    gaps *= counted
-    squares = np.einsum("ij,ij->i", gaps, gaps) - gaps.sum(axis=1) ** 2 / np.maximum(count, 1)
-    return pa.array(np.sqrt(squares / np.maximum(count - 1, 1)), mask=count < 2)
+    bars = turnover.withColumns(
+        {"day": F.unix_date("trade_date"), "money": F.col("amount").cast("double")}
+    )
+    bar_count = exact_total(F.lit(1))
+    return bars.select(
+        *STOCK_DAY,
+        bar_count.alias("bar_count"),
+        exact_total((F.col("volume") == 0).cast("int")).alias("zero_days"),
+        (exact_total(F.col("amount")).cast("double") / bar_count).alias("mean_amount"),
+        F.stddev_samp("money").over(recent).alias("std_amount"),
+        F.sum("turnover").over(recent).alias("sum_turnover"),
+        F.stddev_samp("turnover").over(recent).alias("std_turnover"),
+    )
