@@ -12,13 +12,25 @@ from tidepanel.sources.filesystem import Folder
 
 @contextmanager
 def stopped_before_publishing(table_name: str):
-    add_text = Folder.add_text
+    """For a table that is updated in place."""
 
-    def stop(folder: Folder, name: str, text: str) -> None:
-        if folder.qualified().endswith(f"/{table_name}"):
+    def is_last_step(folder: Folder, name: str, text: str) -> bool:
+        return folder.qualified().removesuffix("/changes").endswith(f"/{table_name}")
+
+    with stopped_at("add_text", is_last_step):
+        yield
+
+
+@contextmanager
+def stopped_at(method: str, condition):
+    """Stop instead of the first call of a `Folder` method whose arguments meet the condition."""
+    original = getattr(Folder, method)
+
+    def stop(*arguments):
+        if condition(*arguments):
             raise InterruptedError("stopped by the test")
-        add_text(folder, name, text)
+        return original(*arguments)
 
-    with mock.patch.object(Folder, "add_text", stop):
+    with mock.patch.object(Folder, method, stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

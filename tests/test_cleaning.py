@@ -10,7 +10,6 @@ from tests.support.rows import tuples
 from tidepanel.columns import MissingColumnsError
 from tidepanel.jobs import ingest
 from tidepanel.operators import cleaning
-from tidepanel.sinks.table import Table
 
 DAY = date(2020, 1, 5)
 SHEET = [
@@ -65,7 +64,7 @@ def test_absent_columns_are_named(spark):
 
 def test_a_load_quarantines_and_a_strict_one_leaves_the_snapshot_alone(spark, tmp_path):
     def stored(name):
-        return tuples(Table(spark, str(tmp_path / name)).read(), "src_row")
+        return tuples(spark.read.parquet(str(tmp_path / name)), "src_row")
 
     def load(cells, **options):
         ingest.load_trades(spark.createDataFrame(rows.trade_sheet(cells)), str(tmp_path), **options)

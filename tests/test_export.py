@@ -11,7 +11,6 @@ from tests.support.worked_example import CHANGES, FACTORS_BY_MODE, TRADES
 from tidepanel import cli
 from tidepanel.jobs import export, ingest
 from tidepanel.sinks.factor_csv import read_factor_csv, write_factor_csv
-from tidepanel.sinks.table import Table
 from tidepanel.sources.workbooks import TRADE_LAYOUT
 
 HEADER = ["Stkcd", "Yearmon", "dolvol", "turn", "zero", "std_dolvol", "std_turn"]
@@ -58,14 +57,14 @@ def test_workbooks_give_the_worked_example(spark, tmp_path, mode):
     files = spark.createDataFrame(rows.delivery(DELIVERY))
     exported = export.export_workbooks(files, str(tmp_path), mode=mode)
     assert tuples(exported) == FACTORS_BY_MODE[mode]
-    assert Table(spark, str(tmp_path / ingest.TRADE_SNAPSHOT)).read().count() == len(TRADES)
+    assert spark.read.parquet(str(tmp_path / ingest.TRADE_SNAPSHOT)).count() == len(TRADES)
 
 
 @pytest.mark.parametrize("only", ["LT_1.xlsx", "股本/TRD_Capchg.xlsx"])
 def test_as_coded_mode_needs_both_kinds_of_workbook(spark, tmp_path, only):
     files = spark.createDataFrame(rows.delivery({only: DELIVERY[only]}))
     assert export.export_workbooks(files, str(tmp_path), mode="as_coded").collect() == []
-    assert csv_parts(export.exported_folder(spark, str(tmp_path))) == [[]]
+    assert csv_parts(export.exported_folder(str(tmp_path))) == [[]]
 
 
 def test_later_data_never_changes_a_corrected_month(spark):
@@ -79,7 +78,7 @@ def test_later_data_never_changes_a_corrected_month(spark):
 def test_a_rerun_replaces_the_export_and_can_write_zeros(spark, tmp_path):
     export_example(spark, tmp_path, TRADES * 2)
     export_example(spark, tmp_path, missing_as_zero=True)
-    written = csv_rows(export.exported_folder(spark, str(tmp_path)))
+    written = csv_rows(export.exported_folder(str(tmp_path)))
     assert len(written) == len(FACTORS_BY_MODE["corrected"])
     assert written[1] == ["000001", "202002", "0.0", "0.4", "1", "0.0", "0.0"]
 
@@ -96,9 +95,9 @@ def test_any_code_and_infinity_survive_the_csv_in_order(spark, tmp_path):
         for code in codes
         for month in (202002, 202001)
     ]
-    write_factor_csv(spark.createDataFrame(table, FACTOR_SCHEMA), str(tmp_path))
-    assert tuples(read_factor_csv(spark, str(tmp_path))) == sorted(table)
-    (folder,) = Table(spark, str(tmp_path)).folders()
+    folder = str(tmp_path / "an [export]")
+    write_factor_csv(spark.createDataFrame(table, FACTOR_SCHEMA), folder)
+    assert tuples(read_factor_csv(spark, folder)) == sorted(table)
     assert [(row[0], int(row[1])) for row in csv_rows(folder)] == sorted(row[:2] for row in table)
 
 
@@ -117,8 +116,8 @@ def test_the_command_line_exports_a_folder(spark, tmp_path, capsys):
     assert "DAILY_4.xlsx, sheet row 4: 'soon' is not a date" in capsys.readouterr().err
 
 
-def test_the_command_line_stores_and_locates_a_query(spark, tmp_path, capsys):
+def test_the_command_line_stores_a_query(spark, tmp_path):
     data_dir = rows.write_data_dir(tmp_path, trade_rows=rows.trade_sheet(TRADES))
     cli.main(["query", "zero_volume_histogram", "--data", data_dir, "--output", data_dir])
-    cli.main(["locate", str(tmp_path / "zero_volume_histogram_result")])
-    assert tuples(spark.read.parquet(capsys.readouterr().out.strip())) == [(0, 9), (1, 2)]
+    stored = spark.read.parquet(str(tmp_path / "zero_volume_histogram_result"))
+    assert tuples(stored) == [(0, 9), (1, 2)]

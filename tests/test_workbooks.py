@@ -12,7 +12,6 @@ from tests.support.rows import tuples
 from tests.support.workbook import capital_workbook, package, trade_workbook, workbook
 from tidepanel.jobs import ingest
 from tidepanel.operators.as_coded import last_change_per_month
-from tidepanel.sinks.table import Table
 from tidepanel.sources import workbooks, xlsx
 from tidepanel.sources.folders import read_folder
 
@@ -53,7 +52,7 @@ def test_a_folder_is_searched_at_any_depth_whatever_its_own_name(spark, tmp_path
 
     selected = sorted(path for path, verdict in VERDICTS.items() if verdict == "selected")
     assert [path for (path,) in tuples(loaded, "src_file")] == selected
-    report = Table(spark, str(tmp_path / "out" / ingest.WORKBOOK_REPORT)).read()
+    report = spark.read.parquet(str(tmp_path / "out" / ingest.WORKBOOK_REPORT))
     assert tuples(report.where("status != 'ok'"), "file_path") == [("旧 版/LT_0.xlsx",)]
 
 
@@ -114,7 +113,7 @@ def test_sheets_are_appended_by_header(spark, tmp_path):
         ("LT_2.xlsx", 2, None, None, 0, 0),
         ("LT_2.xlsx", 5, "17", date(1900, 1, 1), 0, 80),
     ]
-    quarantine = Table(spark, str(tmp_path / ingest.TRADE_QUARANTINE)).read()
+    quarantine = spark.read.parquet(str(tmp_path / ingest.TRADE_QUARANTINE))
     assert tuples(quarantine, "src_row", "trddt") == [(3, "43832"), (4, "1899-12-31")]
 
 
@@ -136,6 +135,8 @@ def test_the_report_tells_each_kind_of_trouble(spark):
         "LT_3.xlsx": workbook([("Trddt", "stkcd", "Tolstknum"), (1,)]),
         "LT_4.xlsx": ONE_TRADE[:-30],
         "LT_5.xlsx": ends_badly,
+        "LT_6.xlsx": package(f'<row r="{"9" * 20}"><c><v>1</v></c></row>'),
+        "LT_7.xlsx": package('<row r="0"><c><v>1</v></c></row>'),
         "x/TRD_Capchg.xlsx": workbook([(), workbooks.CAPITAL_LAYOUT.headers]),
     }
     sheets = workbooks.read_sheets(delivered(spark, files))
@@ -144,7 +145,7 @@ def test_the_report_tells_each_kind_of_trouble(spark):
         ("LT_2.xlsx", "trades", "empty", [], ["B", "b"], 0),
         ("LT_3.xlsx", "trades", "incomplete", ["Prccls", "Stkcd", "Tolstknva"], ["stkcd"], 1),
         ("LT_4.xlsx", "trades", "unreadable", None, None, None),
-        ("LT_5.xlsx", "trades", "unreadable", None, None, None),
+        *[(f"LT_{number}.xlsx", "trades", "unreadable", None, None, None) for number in (5, 6, 7)],
         ("x/TRD_Capchg.xlsx", "capital", "incomplete", ["Nshra", "Shrchgdt", "Stkcd"], [], 1),
     ]
     assert workbooks.read_cells(delivered(spark, files)).where("src_file = 'LT_5.xlsx'").isEmpty()

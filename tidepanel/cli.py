@@ -14,7 +14,8 @@ from tidepanel.jobs.ingest import InvalidDateError
 from tidepanel.plans import catalog
 from tidepanel.plans.inputs import MarketData
 from tidepanel.session import build_session
-from tidepanel.sinks.table import Table, save
+from tidepanel.sinks.snapshot import save
+from tidepanel.sinks.table import Table
 from tidepanel.sources.folders import read_folder, stream_folder
 from tidepanel.sources.tables import read_table
 from tidepanel.sources.workbooks import TRADE_PREFIX
@@ -51,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--mode", choices=[mode.value for mode in Mode], default="corrected")
     export.add_argument("--strict", action="store_true", help="fail on an invalid date")
     export.add_argument("--missing-as-zero", action="store_true", help="write 0 for null factors")
+    export.add_argument("--capital-file", help="the one capital workbook, relative to --workbooks")
+    export.add_argument("--extra-columns", action="store_true", help="keep them in the snapshot")
 
     receive = command("receive", _receive)
     receive.add_argument("--workbooks", required=True, help="folder with one delivery's workbooks")
@@ -73,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="store the result in this folder instead of showing it")
 
     locate = command("locate", _locate)
-    locate.add_argument("table", help="path of a table that a job wrote")
+    locate.add_argument("table", help="path of a table that receive or watch keeps")
     locate.add_argument("--superseded", action="store_true", help="those no longer in use instead")
     return parser
 
@@ -87,11 +90,12 @@ def _export(options: argparse.Namespace) -> None:
     spark = _session(options)
     choices = {name: getattr(options, name) for name in ("mode", "strict", "missing_as_zero")}
     if options.workbooks:
+        choices |= {"capital_file": options.capital_file, "extra_columns": options.extra_columns}
         export_folder(spark, options.workbooks, options.output, options.prefix, **choices)
     else:
         rows = [read_table(spark, options.data, name) for name in ("trade_rows", "capital_rows")]
         export_rows(*rows, options.output, **choices)
-    print(exported_folder(spark, options.output))
+    print(exported_folder(options.output))
 
 
 def _receive(options: argparse.Namespace) -> None:

@@ -45,8 +45,8 @@ class MarketStore:
         """
         if number < self.changes.notes().get("latest_delivery", ARCHIVE + 1):
             raise DeliveryOrderError(f"Delivery {number} does not follow those already received")
-        rows = ingest.read_delivery(files, self._output, prefix)
-        cleaned, changes = ingest.screen_rows(*rows, self._output, strict)
+        sheets = ingest.read_delivery(files, self._output, prefix)
+        cleaned, changes = sheets.screened(self._output, strict)
         delivery = identified(cleaned)
 
         self.initialise(delivery.limit(0), changes.limit(0))

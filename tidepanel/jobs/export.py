@@ -15,7 +15,8 @@ from tidepanel.operators.cleaning import identified
 from tidepanel.operators.panel import monthly_panel
 from tidepanel.scaling.workspace import pin
 from tidepanel.sinks.factor_csv import read_factor_csv, write_factor_csv
-from tidepanel.sinks.table import Table, save
+from tidepanel.sinks.snapshot import save
+from tidepanel.sources.filesystem import literal_path
 from tidepanel.sources.folders import read_folder
 from tidepanel.sources.workbooks import TRADE_PREFIX
 
@@ -48,9 +49,12 @@ def export_rows(
 ) -> DataFrame:
     """Export the factors of raw sheet rows, and return what the CSV holds.
 
-    Rows with an invalid date go to quarantine, or fail the job if it is `strict`.
+    Rows with an invalid date go to quarantine, or fail the job if it is `strict`. As-coded mode
+    goes over the daily rows several times, so it parses them once, into the trade snapshot.
     """
     cleaned, changes = ingest.screen_rows(trade_rows, capital_rows, output, strict)
+    if Mode(mode) is Mode.AS_CODED:
+        cleaned = save(cleaned, output, ingest.TRADE_SNAPSHOT)
     return _export(factors(identified(cleaned), changes, mode), output, missing_as_zero)
 
 
@@ -61,10 +65,18 @@ def export_workbooks(
     mode: Mode | str = Mode.CORRECTED,
     strict: bool = False,
     missing_as_zero: bool = False,
+    capital_file: str | None = None,
+    extra_columns: bool = False,
 ) -> DataFrame:
-    """`export_rows` for delivered files. Also writes the workbook report and the trade snapshot."""
-    trade_rows, capital_rows = ingest.read_delivery(files, output, prefix)
-    cleaned, changes = ingest.screen_rows(trade_rows, capital_rows, output, strict)
+    """`export_rows` for delivered files. Also writes the workbook report and the trade snapshot.
+
+    `capital_file` is the path of the one capital workbook to read; by default all are read. With
+    `extra_columns`, the snapshot keeps the trade workbooks' further columns.
+    """
+    delivery = ingest.read_delivery(files, output, prefix, capital_file, extra_columns)
+    cleaned, changes = delivery.screened(output, strict)
+    if extra_columns:
+        cleaned = delivery.cleaned_with_extras()
     trades = identified(save(cleaned, output, ingest.TRADE_SNAPSHOT))
     return _export(factors(trades, pin(changes), mode), output, missing_as_zero)
 
@@ -76,10 +88,14 @@ def export_folder(
     return export_workbooks(read_folder(spark, folder), output, prefix, **options)
 
 
-def exported_folder(spark: SparkSession, output: str) -> str:
-    """The folder with the part files of the current export."""
-    (folder,) = Table(spark, posixpath.join(output, FACTOR_CSV)).folders()
-    return folder
+def exported_folder(output: str) -> str:
+    """The folder with the part files of the CSV."""
+    return posixpath.join(output, FACTOR_CSV)
+
+
+def trade_snapshot(spark: SparkSession, output: str) -> DataFrame:
+    """The cleaned rows that the last export of workbooks published."""
+    return spark.read.parquet(literal_path(posixpath.join(output, ingest.TRADE_SNAPSHOT)))
 
 
 def publish_characteristics(
@@ -92,6 +108,6 @@ def publish_characteristics(
 
 
 def _export(table: DataFrame, output: str, missing_as_zero: bool) -> DataFrame:
-    path = posixpath.join(output, FACTOR_CSV)
+    path = exported_folder(output)
     write_factor_csv(table.fillna(0, FACTORS) if missing_as_zero else table, path)
     return read_factor_csv(table.sparkSession, path)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import posixpath
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidepanel.operators import cleaning
 from tidepanel.operators.validation import faulty_cells
 from tidepanel.scaling.tasks import concurrently
 from tidepanel.scaling.workspace import pin
-from tidepanel.sinks.table import Table, save
+from tidepanel.sinks.snapshot import save
 from tidepanel.sources import workbooks
 
 # The tables that these jobs keep below their output folder.
@@ -57,25 +58,66 @@ def screen_rows(
     )
 
 
-def open_workbooks(files: DataFrame, wanted: Column, output: str) -> DataFrame:
+def open_workbooks(
+    files: DataFrame,
+    wanted: Column,
+    output: str,
+    capital_file: str | None = None,
+    extras: bool = False,
+) -> DataFrame:
     """Decode the `wanted` files once, and report those that are unreadable or lack a column."""
-    sheets = pin(workbooks.read_sheets(files.where(wanted)))
-    save(workbooks.sheet_report(sheets), output, WORKBOOK_REPORT)
+    sheets = pin(workbooks.read_sheets(files.where(wanted), extras))
+    save(workbooks.sheet_report(sheets, capital_file), output, WORKBOOK_REPORT)
     return sheets
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The decoded sheets of a delivery's trade workbooks and capital workbooks."""
+
+    trade_sheets: DataFrame
+    capital_sheets: DataFrame
+
+    def screened(self, output: str, strict: bool = False) -> list[DataFrame]:
+        """The cleaned trade rows and the changes; see `screen_rows`."""
+        trade_rows = workbooks.sheet_rows(self.trade_sheets, workbooks.TRADE_LAYOUT)
+        capital_rows = workbooks.sheet_rows(self.capital_sheets, workbooks.CAPITAL_LAYOUT)
+        return screen_rows(trade_rows, capital_rows, output, strict)
+
+    def cleaned_with_extras(self) -> DataFrame:
+        """The cleaned trade rows of a delivery that was read with its `extras`.
+
+        `extra_columns` lists all further headers, and `extra_values` has the row's cell under each.
+        Like every missing number, an empty or absent cell is '0'.
+        """
+        names = F.lit(workbooks.extra_headers(self.trade_sheets)).cast("array<string>")
+        rows = workbooks.sheet_rows(self.trade_sheets, workbooks.TRADE_LAYOUT, "extras")
+        values = F.transform(names, lambda name: F.coalesce(F.col("extras")[name], F.lit("0")))
+        cleaned = cleaning.clean_trades(rows, keep=["extras"])
+        return cleaned.withColumns({"extra_columns": names, "extra_values": values}).drop("extras")
+
+
 def read_delivery(
-    files: DataFrame, output: str, prefix: str = workbooks.TRADE_PREFIX
-) -> tuple[DataFrame, DataFrame]:
-    """The raw trade rows and raw capital rows of a delivery. Writes the workbook report."""
-    wanted = workbooks.is_trade_file("file_path", prefix) | workbooks.is_capital_file("file_path")
-    sheets = open_workbooks(files, wanted, output)
+    files: DataFrame,
+    output: str,
+    prefix: str = workbooks.TRADE_PREFIX,
+    capital_file: str | None = None,
+    extras: bool = False,
+) -> Delivery:
+    """Decode a delivery, and write the workbook report.
+
+    `capital_file` is the `file_path` of the one capital workbook to read, whatever its name.
+    """
+
+    def is_capital(path: str) -> Column:
+        return workbooks.is_capital_file(path, capital_file)
+
+    if capital_file is not None and files.where(is_capital("file_path")).isEmpty():
+        raise FileNotFoundError(f"The delivery has no workbook {capital_file}")
+    wanted = workbooks.is_trade_file("file_path", prefix) | is_capital("file_path")
+    sheets = open_workbooks(files, wanted, output, capital_file, extras)
     trade_sheets = sheets.where(workbooks.is_trade_file("src_file", prefix))
-    capital_sheets = sheets.where(workbooks.is_capital_file("src_file"))
-    return (
-        workbooks.sheet_rows(trade_sheets, workbooks.TRADE_LAYOUT),
-        workbooks.sheet_rows(capital_sheets, workbooks.CAPITAL_LAYOUT),
-    )
+    return Delivery(trade_sheets, sheets.where(is_capital("src_file")))
 
 
 def read_trade_workbooks(
@@ -110,7 +152,7 @@ def _quarantine(rejected: DataFrame, date_cell: str, output: str, name: str, str
             place = f"{row.src_file}, sheet row {row.src_row + workbooks.FIRST_DATA_ROW}"
             raise InvalidDateError(f"{place}: {row[date_cell]!r} is not a date")
         rejected = rejected.limit(0)
-    Table(rejected.sparkSession, posixpath.join(output, name)).overwrite(_in_few_files(rejected))
+    save(_in_few_files(rejected), output, name)
 
 
 def _in_few_files(findings: DataFrame) -> DataFrame:

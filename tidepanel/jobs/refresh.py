@@ -7,7 +7,6 @@ step sets absolute values, so a job that stopped anywhere can be run again from
 from __future__ import annotations
 
 import posixpath
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,15 +73,10 @@ class FactorStore:
         self.totals.replace(pin(monthly_totals(merged)), months)
 
         compared = pin(compare_factors(self.factors.read(), _factors(self.totals.read(), changes)))
-        apply_differences(self.factors, compared)
+        differing = compared.where("differs").select(*STOCK_MONTH, *FACTORS)
+        self.factors.upsert(differing, STOCK_MONTH, delete=~is_active())
         return compared.drop("differs")
 
 
-def apply_differences(factors: Table, compared: DataFrame, **notes: Any) -> None:
-    """Insert, update and delete stored factor rows as a pinned `compare_factors` result says."""
-    differing = compared.where("differs").select(*STOCK_MONTH, *FACTORS)
-    factors.upsert(differing, STOCK_MONTH, delete=~is_active(), **notes)
-
-
 def _factors(totals: DataFrame, changes: DataFrame) -> DataFrame:
     return liquidity_factors(panel_from_totals(totals, changes))

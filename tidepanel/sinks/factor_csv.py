@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepanel.columns import FACTORS, STOCK_MONTH
-from tidepanel.sinks.table import Table
+from tidepanel.sinks.snapshot import publish
+from tidepanel.sources.filesystem import literal_path
 
 # Column titles of the export. Spark cannot write a byte-order mark, so the first title carries it.
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HEADER = ["Stkcd", "Yearmon", *FACTORS]
+_TITLES = [BYTE_ORDER_MARK + HEADER[0], *HEADER[1:]]
+_TYPES = ["string", "int", "double", "double", "long", "double", "double"]
 
 # Standard quoting and no trimming, so that any stock code survives the trip.
 _OPTIONS = {
@@ -36,14 +39,12 @@ def write_factor_csv(factors: DataFrame, path: str) -> None:
         .orderBy(*STOCK_MONTH, "_spread")
         .select(*STOCK_MONTH, *FACTORS)
     )
-    titled = ordered.toDF(BYTE_ORDER_MARK + HEADER[0], *HEADER[1:])
-    _export(factors.sparkSession, path).overwrite(titled)
+    titled = ordered.toDF(*_TITLES)
+    publish(factors.sparkSession, titled.write.format("csv").options(**_OPTIONS), path)
 
 
 def read_factor_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the current export, under the library's column names."""
-    return _export(spark, path).read().toDF(*STOCK_MONTH, *FACTORS)
-
-
-def _export(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, file_format="csv", options=_OPTIONS)
+    schema = ", ".join(f"`{title}` {kind}" for title, kind in zip(_TITLES, _TYPES, strict=True))
+    stored = spark.read.schema(schema).options(**_OPTIONS).csv(literal_path(path))
+    return stored.toDF(*STOCK_MONTH, *FACTORS)

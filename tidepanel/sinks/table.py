@@ -1,4 +1,4 @@
-"""A table in a folder whose content changes all at once or not at all.
+"""A table that is updated in place, all at once or not at all. For whole results see `snapshot`.
 
 Spark's overwrite mode deletes before it writes, so a job that stops in between loses rows, and a
 job cannot read the table that it rewrites. Here every write goes to a new subfolder, and takes
@@ -7,29 +7,26 @@ effect when a small file that lists the table's current folders is added:
     <table>/write=000002-5f1c09ab/yearmon=202401/part-*.parquet
     <table>/_versions/000002.json
 
-Nothing is ever deleted; `superseded` names the folders that a retention policy may expire. A
-table has one writer at a time.
+`superseded` names the folders that a retention policy may expire. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
-import math
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidepanel.scaling.limits import rows_per_task
+from tidepanel.sinks.layout import by_file, partition_sizes
 from tidepanel.sources.filesystem import Folder, literal_path
 
 _UNPARTITIONED = ""
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 @dataclass
@@ -45,6 +42,10 @@ class Table:
 
     Each write may carry `notes`, such as the last batch of a stream, that are published together
     with its rows. Rows for a partitioned table are counted first, so pin those that are costly.
+
+    Files are sorted by `sort_by`, so that a filter on those columns skips most of their pages. With
+    `keep_versions`, what this object itself wrote is removed that many writes after it was
+    replaced. Nothing else is ever removed, not even what an earlier run wrote.
     """
 
     def __init__(
@@ -52,15 +53,18 @@ class Table:
         spark: SparkSession,
         path: str,
         partition_by: str | None = None,
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        *,
+        sort_by: Sequence[str] = (),
+        keep_versions: int | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self._format = file_format
-        self._options = dict(options or {})
+        self._sort_by = list(sort_by)
+        self._keep_versions = keep_versions
         self._folder = Folder(spark, path)
+        # The last version that used each folder and version file which this object wrote.
+        self._last_used: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -88,7 +92,7 @@ class Table:
         """The current rows, or those of some partitions. Later writes do not alter the result."""
         version = self._existing()
         schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
+        reader = self.spark.read.format("parquet").schema(schema)
         paths = [literal_path(path) for path in self._paths(version, partitions)]
         return reader.option("basePath", self.path).load(paths).select(*schema.names)
 
@@ -150,42 +154,41 @@ class Table:
     ) -> None:
         number = previous.number + 1
         folders = dict(kept)
-        for key, name in self._write(rows, f"write={number:06d}-{uuid.uuid4().hex[:8]}").items():
+        written = self._write(rows, f"write={number:06d}-{uuid.uuid4().hex[:8]}")
+        for key, name in written.items():
             folders[key] = [*folders.get(key, []), name]
         version = _Version(number, rows.schema.jsonValue(), folders, {**previous.notes, **notes})
-        self._folder.add_text(f"_versions/{number:06d}.json", json.dumps(asdict(version)))
+        version_file = f"_versions/{number:06d}.json"
+        self._folder.add_text(version_file, json.dumps(asdict(version)))
+        if self._keep_versions is not None:
+            self._expire(version, [version_file, *written.values(), *_tops(written.values())])
+
+    def _expire(self, version: _Version, just_written: Sequence[str]) -> None:
+        in_use = {name for names in version.folders.values() for name in names}
+        own_in_use = (in_use | _tops(in_use)) & self._last_used.keys()
+        self._last_used |= dict.fromkeys([*own_in_use, *just_written], version.number)
+        for name, number in sorted(self._last_used.items(), reverse=True):
+            if number < version.number - self._keep_versions:
+                self._folder.remove(name)
+                del self._last_used[name]
 
     def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
         """Write `rows` below the new subfolder `name`; returns the folder of each partition."""
-        target = posixpath.join(self.path, name)
-        if not self.partition_by:
-            rows.write.save(target, self._format, **self._options)
-            return {_UNPARTITIONED: name}
-        sizes = dict(rows.groupBy(self.partition_by).count().collect())
-        if sizes:
-            writer = _by_file(rows, self.partition_by, sizes).write.partitionBy(self.partition_by)
-            writer.save(target, self._format, **self._options)
-        return {str(value): f"{name}/{self.partition_by}={value}" for value in sizes}
-
-
-def save(rows: DataFrame, output: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table `name` below `output` with `rows`, and return them as stored."""
-    table = Table(rows.sparkSession, posixpath.join(output, name), partition_by)
-    table.overwrite(rows)
-    return table.read()
-
-
-def _by_file(rows: DataFrame, column: str, sizes: Mapping[int, int]) -> DataFrame:
-    """Shuffle so that a small partition becomes one file, and a large one is split over tasks."""
-    spark = rows.sparkSession
-    limit = rows_per_task(spark)
-    counts = [math.ceil(size / limit) for size in sizes.values()]
-
-    def by_partition(numbers: Iterable[int]) -> Column:
-        entries = ", ".join(f"{value}, {number}" for value, number in zip(sizes, numbers))
-        return F.expr(f"map({entries})[{column}]")
-
-    first_file = by_partition(itertools.accumulate(counts, initial=0))
-    file = first_file + F.pmod(F.hash(*rows.columns), by_partition(counts))
-    busy_cores = min(sum(counts), spark.sparkContext.defaultParallelism)
-    return rows.repartitionById(max(busy_cores, math.ceil(sum(sizes.values()) / limit)), file)
+        partitioning, folders = [], {_UNPARTITIONED: name}
+        if self.partition_by:
+            sizes = partition_sizes(rows, self.partition_by)
+            if not sizes:
+                return {}
+            rows, partitioning = by_file(rows, self.partition_by, sizes), [self.partition_by]
+            folders = {str(value): f"{name}/{self.partition_by}={value}" for value in sizes}
+        writer = rows.write
+        if self._sort_by:
+            ordered = rows.sortWithinPartitions(*partitioning, *self._sort_by)
+            writer = ordered.write.options(**_SMALL_PAGES)
+        writer.partitionBy(partitioning).parquet(posixpath.join(self.path, name))
+        return folders
+
+
+def _tops(folders: Iterable[str]) -> set[str]:
+    """The folder of the write that each partition folder belongs to."""
+    return {name.partition("/")[0] for name in folders}

@@ -1,4 +1,4 @@
-"""Small files on any storage that the Spark session can reach."""
+"""Folders and small files on any storage that the Spark session can reach."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -16,6 +16,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file in a scan's own index. The names never leave the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder seen through the session's Hadoop file system. Names are relative to it."""
 
@@ -38,6 +46,9 @@ class Folder:
         """The names that match a glob pattern."""
         return [_name(match, pattern) for match in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        return len(self._matches(pattern))
+
     def subfolders(self, name_pattern: str) -> Iterator[str]:
         """The folders at any depth whose own name matches a glob pattern."""
         parents = ""
@@ -58,6 +69,17 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Fails if the new name is taken."""
+        source, target = self._locate(name), self._locate(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"Cannot move {source.toString()} to {target.toString()}")
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. Only for names that the caller itself has made in this run."""
+        self._system.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._path_type(posixpath.join(self._root, name))
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import posixpath
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepanel.sources.filesystem import Folder, literal_path
+from tidepanel.sources.filesystem import Folder, listed_files, literal_path
 from tidepanel.sources.workbooks import EXTENSION
 
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EXTENSION}"}
@@ -25,9 +25,10 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.load(list(map(literal_path, starts)), "binaryFile", **_OPTIONS)
     files = _as_delivery(scan, root)
     # Spark lists files of zero bytes but does not scan them. They must show up as unreadable.
-    depth = len(urlsplit(root.uri()).path.rstrip("/").split("/"))
-    names = [(unquote(urlsplit(uri).path).split("/", depth)[-1],) for uri in scan.inputFiles()]
-    empty = spark.createDataFrame(names, "file_path string").join(files, "file_path", "left_anti")
+    depth = urlsplit(root.uri()).path.rstrip("/").count("/")
+    relative = F.regexp_replace("uri", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    empty = listed_files(scan).select(path.alias("file_path")).join(files, "file_path", "left_anti")
     return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 

@@ -6,6 +6,7 @@ Files are chosen by path, decoded in parallel, and their rows appended by column
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -55,6 +56,7 @@ _ROW_FIELDS = {
     "src_row": pa.int64(),
     **{header.lower(): pa.string() for header in _HEADERS},
     **{f"{header.lower()}_is_number": pa.bool_() for header in _DATE_HEADERS},
+    "extras": pa.map_(pa.string(), pa.string()),
     "headers": pa.list_(pa.string()),
 }
 _CELL_FIELDS = {
@@ -84,8 +86,9 @@ def is_trade_file(path: str, prefix: str = TRADE_PREFIX) -> Column:
     return verdict(F.col(path), prefix) == "selected"
 
 
-def is_capital_file(path: str) -> Column:
-    return file_name(F.col(path)) == CAPITAL_FILE_NAME
+def is_capital_file(path: str, chosen: str | None = None) -> Column:
+    """Whether a file has the `chosen` path or, if none is chosen, the capital workbooks' name."""
+    return file_name(F.col(path)) == CAPITAL_FILE_NAME if chosen is None else F.col(path) == chosen
 
 
 def discover(files: DataFrame, prefix: str = TRADE_PREFIX) -> DataFrame:
@@ -99,13 +102,15 @@ def discover(files: DataFrame, prefix: str = TRADE_PREFIX) -> DataFrame:
     )
 
 
-def read_sheets(files: DataFrame) -> DataFrame:
+def read_sheets(files: DataFrame, extras: bool = False) -> DataFrame:
     """The rows of every file's first sheet, with a text column per header of either layout.
 
     Rows without any filled cell are skipped. Each file also gives one record at `src_row` -1 that
-    lists its `headers`; an unreadable file gives only that record, with a null list.
+    lists its `headers`; an unreadable file gives only that record, with a null list. If `extras`
+    are wanted, that column maps every header but those of the trade layout to its filled cell.
     """
-    sheets = _decode(files, _row_records, _ROW_FIELDS, if_unreadable=[_header_record(None)])
+    records = functools.partial(_row_records, extras=extras)
+    sheets = _decode(files, records, _ROW_FIELDS, if_unreadable=[_header_record(None)])
     for name in map(str.lower, _DATE_HEADERS):
         is_number = f"{name}_is_number"
         sheets = sheets.withColumn(name, _date_text(F.col(name), F.col(is_number))).drop(is_number)
@@ -117,15 +122,15 @@ def read_cells(files: DataFrame) -> DataFrame:
     return _decode(files, _cell_records, _CELL_FIELDS, if_unreadable=[])
 
 
-def sheet_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
+def sheet_rows(sheets: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """The rows below the headers, in the form that `cleaning` takes."""
     columns = [header.lower() for header in layout.headers]
-    return sheets.where(F.col("src_row") > _HEADER_ROW).select(*columns, *POSITION)
+    return sheets.where(F.col("src_row") > _HEADER_ROW).select(*columns, *POSITION, *keep)
 
 
-def sheet_report(sheets: DataFrame) -> DataFrame:
+def sheet_report(sheets: DataFrame, capital_file: str | None = None) -> DataFrame:
     """One row per file: is it readable, which headers are absent or extra, how many rows."""
-    is_capital = is_capital_file("file_path")
+    is_capital = is_capital_file("file_path", capital_file)
     kind = F.when(is_capital, CAPITAL_LAYOUT.kind).otherwise(TRADE_LAYOUT.kind)
     required = F.when(is_capital, F.lit(list(CAPITAL_LAYOUT.headers))).otherwise(
         F.lit(list(TRADE_LAYOUT.headers))
@@ -151,6 +156,12 @@ def sheet_report(sheets: DataFrame) -> DataFrame:
     )
 
 
+def extra_headers(trade_sheets: DataFrame) -> list[str]:
+    """The headers beyond the trade layout that any sheet has, sorted by code point."""
+    extra = F.array_except("headers", F.lit(list(TRADE_LAYOUT.headers)))
+    return sorted(row[0] for row in trade_sheets.select(F.explode(extra)).distinct().collect())
+
+
 def _date_text(text: Column, is_number: Column) -> Column:
     """Write a day number as year-month-day; leave anything else for `cleaning` to judge."""
     days = F.when(is_number, text.try_cast("double"))
@@ -189,15 +200,17 @@ def _decode(
     return files.mapInArrow(portable(decode), from_arrow_schema(schema))
 
 
-def _row_records(content: bytes) -> Iterator[tuple]:
+def _row_records(content: bytes, extras: bool) -> Iterator[tuple]:
     headers, rows = first_sheet(content)
     yield _header_record(list(headers))
     columns = [headers.get(header) for header in _HEADERS]
     date_columns = [headers.get(header) for header in _DATE_HEADERS]
+    others = [item for item in headers.items() if item[0] not in TRADE_LAYOUT.headers]
     for number, cells in rows:
         texts = [cells.get(column, _NO_CELL)[0] for column in columns]
         numeric = [cells.get(column, _NO_CELL)[1] for column in date_columns]
-        yield number - FIRST_DATA_ROW, *texts, *numeric, None
+        filled = [(name, cells[at][0]) for name, at in others if at in cells] if extras else None
+        yield number - FIRST_DATA_ROW, *texts, *numeric, filled, None
 
 
 def _header_record(headers: list[str] | None) -> tuple:

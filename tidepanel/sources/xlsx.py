@@ -23,10 +23,12 @@ DAMAGE = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
 
+_LAST_ROW = 1_048_576
 _CHUNK_BYTES = 16_384
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
@@ -51,6 +53,8 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, Cells]]:
         number, columns = 0, {}
         for row in _children(package, sheet, "{*}worksheet/{*}sheetData"):
             number = int(row.get("r", number + 1))
+            if not 1 <= number <= _LAST_ROW:
+                raise ValueError(f"A sheet has no row {number}")
             if cells := _cells(row, shared, columns):
                 yield number, cells
 

@@ -10,6 +10,7 @@ from tidepanel.functions.cells import MONEY_TOTAL
 from tidepanel.functions.stats import or_zero
 from tidepanel.operators import cleaning
 from tidepanel.operators.panel import with_trade_month
+from tidepanel.scaling.joins import prefilter
 from tidepanel.scaling.tasks import concurrently
 from tidepanel.scaling.workspace import pin
 from tidepanel.sources import workbooks
@@ -45,18 +46,20 @@ class DistinctTrades(StreamJob):
     """Appends each different trade once to `distinct_trades`, however late its copies arrive.
 
     With no limit on lateness, stream state would have to hold every trade forever. The table
-    serves as that memory instead: a batch is checked against the stored months that it touches.
+    serves as that memory instead: a batch is checked against the stored rows of its own dates and
+    stocks, which the sorted files give up without a scan of their months.
     """
 
     def __init__(self, trade_rows: DataFrame, output: str) -> None:
         trades = cleaning.identified(cleaning.clean_trades(trade_rows))
         super().__init__(with_trade_month(trades.select(*STOCK_DAY, *TRADE_VALUES)), output)
-        self.result = self.table("distinct_trades", "yearmon")
+        self.result = self.table("distinct_trades", "yearmon", sort_by=["trade_date", "stock_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unseen = pin(batch.distinct())
         if self.result.exists():
             stored = self.result.read(self.result.partitions_of(unseen))
+            stored = stored.where(prefilter(unseen, "trade_date") & prefilter(unseen, "stock_id"))
             unseen = pin(unseen.join(stored, unseen.columns, "left_anti"))
         append_once(self.result, unseen, batch_id)
 

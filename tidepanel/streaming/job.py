@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import abc
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepanel.sinks.keyed_table import KeyedTable
 from tidepanel.sinks.table import Table
 
+_KEPT_VERSIONS = 5
+
 
 class StreamJob(abc.ABC):
     """A stream that maintains tables below `output`, of which `result` is the main one.
@@ -19,7 +23,7 @@ class StreamJob(abc.ABC):
     """
 
     output_mode = "append"
-    result: Table
+    result: Table | KeyedTable
 
     def __init__(self, updates: DataFrame, output: str) -> None:
         self.spark = updates.sparkSession
@@ -46,8 +50,18 @@ class StreamJob(abc.ABC):
         self.start().awaitTermination()
         return self.result.read()
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, posixpath.join(self._output, name), partition_by)
+    def table(
+        self, name: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
+    ) -> Table:
+        """A table to append to."""
+        path = posixpath.join(self._output, name)
+        return Table(self.spark, path, partition_by, sort_by=sort_by, keep_versions=_KEPT_VERSIONS)
+
+    def keyed_table(
+        self, name: str, keys: Sequence[str], partition_by: str | None = None
+    ) -> KeyedTable:
+        """A table to upsert into."""
+        return KeyedTable(self.spark, posixpath.join(self._output, name), keys, partition_by)
 
 
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:

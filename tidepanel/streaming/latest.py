@@ -11,9 +11,6 @@ from tidepanel.scaling.workspace import pin
 from tidepanel.streaming.events import market_events
 from tidepanel.streaming.job import StreamJob
 
-# Stocks are stored in this many groups, so that a small batch rewrites only some of them.
-_BUCKETS = 16
-
 
 class LatestMarketValue(StreamJob):
     """Keeps one row per stock in `market_values`.
@@ -37,11 +34,10 @@ class LatestMarketValue(StreamJob):
                 "change.shares",
                 F.col("change.change_date").alias("shares_date"),
                 (F.col("trade.price") * positive("change.shares")).alias("market_value"),
-                F.pmod(F.hash("stock_id"), F.lit(_BUCKETS)).alias("bucket"),
             )
         )
         super().__init__(latest, output)
-        self.result = self.table("market_values", "bucket")
+        self.result = self.keyed_table("market_values", ["stock_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.upsert(pin(batch), ["stock_id"])
+        self.result.upsert(pin(batch))

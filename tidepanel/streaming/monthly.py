@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepanel.columns import STOCK_MONTH
+from tidepanel.columns import FACTORS, STOCK_MONTH
 from tidepanel.functions.months import month_index
-from tidepanel.jobs.refresh import apply_differences
+from tidepanel.functions.stats import as_count
 from tidepanel.operators import panel
 from tidepanel.operators.cleaning import clean_trades, identified
-from tidepanel.operators.liquidity import LONGEST_LAG, liquidity_factors
+from tidepanel.operators.liquidity import LONGEST_LAG, is_active, liquidity_factors
 from tidepanel.operators.revisions import compare_factors
+from tidepanel.scaling.joins import prefilter
 from tidepanel.scaling.workspace import pin
 from tidepanel.streaming.events import market_events
 from tidepanel.streaming.job import StreamJob
@@ -28,11 +29,12 @@ class MonthlyTradeStats(StreamJob):
 
     def __init__(self, trade_rows: DataFrame, output: str) -> None:
         trades = panel.with_trade_month(identified(clean_trades(trade_rows)))
-        super().__init__(panel.trade_statistics(trades), output)
-        self.result = self.table("monthly_stats", "yearmon")
+        statistics = panel.trade_statistics(trades).withColumn("volume", as_count("volume"))
+        super().__init__(statistics, output)
+        self.result = self.keyed_table("monthly_stats", STOCK_MONTH, "yearmon")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.upsert(pin(batch), STOCK_MONTH)
+        self.result.upsert(pin(batch))
 
 
 class LiquidityFactors(StreamJob):
@@ -51,30 +53,31 @@ class LiquidityFactors(StreamJob):
             panel.last_shares().alias("shares"),
         )
         super().__init__(facts, output)
-        self.facts = self.table("monthly_facts", "yearmon")
-        self.result = self.table("factors", "yearmon")
+        self.facts = self.keyed_table("monthly_facts", STOCK_MONTH, "yearmon")
+        self.result = self.keyed_table("factors", STOCK_MONTH, "yearmon")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         updated = pin(batch)
-        self.facts.upsert(updated, STOCK_MONTH)
-        last_month = max(self.facts.partitions(), default=0)
+        self.facts.upsert(updated)
+        previous_last = self.result.notes().get("last_month", 0)
+        months = [row.yearmon for row in updated.select("yearmon").distinct().collect()]
+        first_month, last_month = min([previous_last, *months]), max([previous_last, *months])
 
         def factors_of(facts: DataFrame) -> DataFrame:
             return liquidity_factors(panel.fill_months(facts, F.lit(last_month)))
 
         if not self.result.exists():
-            self.result.overwrite(pin(factors_of(updated)), last_month=last_month)
+            self.result.upsert(pin(factors_of(updated)), last_month=last_month)
             return
-        previous_last = self.result.notes()["last_month"]
-        first_month = min([previous_last, *self.facts.partitions_of(updated)])
         is_open = F.col("yearmon") >= first_month
         facts, stored = self._facts_behind(first_month), self.result.read().where(is_open)
         if previous_last == last_month:
-            touched = updated.select("stock_id").distinct()
-            facts = facts.join(touched, "stock_id", "left_semi")
-            stored = stored.join(touched, "stock_id", "left_semi")
-        compared = pin(compare_factors(stored, factors_of(facts).where(is_open)))
-        apply_differences(self.result, compared, last_month=last_month)
+            touched, maybe_touched = updated.select("stock_id"), prefilter(updated, "stock_id")
+            facts = facts.where(maybe_touched).join(touched, "stock_id", "left_semi")
+            stored = stored.where(maybe_touched).join(touched, "stock_id", "left_semi")
+        differing = compare_factors(stored, factors_of(facts).where(is_open)).where("differs")
+        revised = pin(differing.select(*STOCK_MONTH, *FACTORS))
+        self.result.upsert(revised, delete=~is_active(), last_month=last_month)
 
     def _facts_behind(self, first_month: int) -> DataFrame:
         """What the factors from `first_month` on depend on: recent totals, and all share counts."""
