@@ -29,8 +29,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("Set TEST_DATA_DIR to the folder with the sample data")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

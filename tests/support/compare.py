@@ -9,14 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.support.rows import SCHEMAS
 from tidepanel.plans import sql
 
-TABLES = ["trade_rows", "capital_rows", "workbooks", "industry_rulings", "industries"]
-
 
 def sql_result(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path

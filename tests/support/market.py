@@ -7,6 +7,7 @@ repeated and late rows, and cells that are missing or unreadable.
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -38,6 +39,9 @@ def write_awkward_market(folder: Path) -> str:
         workbooks=rows.delivery(files),
         industry_rulings=rows.table("industry_rulings", _rulings(chance)),
         industries=rows.table("industries", [(code, code[0]) for code in INDUSTRIES]),
+        financial_statements=rows.table("financial_statements", _filings(chance)),
+        corporate_actions=rows.table("corporate_actions", _actions(chance)),
+        risk_free_rates=rows.table("risk_free_rates", _rates(chance)),
     )
 
 
@@ -101,3 +105,42 @@ def _rulings(chance: random.Random) -> list[tuple]:
     ]
     numbered = [(number, *ruling) for number, ruling in enumerate(rulings)]
     return numbered + numbered[::7]
+
+
+def _filings(chance: random.Random) -> list[tuple]:
+    filings = []
+    for stock in [*STOCKS[:-1], None]:
+        for year in [2018, 2019, 2020, 2021, 2022, None]:
+            for _ in range(chance.choice([0, 1, 1, 1, 2, 3])):
+                delay = timedelta(chance.choice([0, 90, 90, 91, 200, 500]))
+                day = date(year or 2020, 12, 31) + delay if chance.random() < 0.95 else None
+                amounts = [None, 0, -7, *chance.sample(range(10**9), 27)]
+                items = chance.choices(amounts, k=len(rows.STATEMENT_ITEMS))
+                filings.append((stock, year, day, *items))
+    return _numbered_with_copies(chance, filings)
+
+
+def _actions(chance: random.Random) -> list[tuple]:
+    days = [date(2019, 9, 1) + timedelta(offset) for offset in [*range(0, 1500, 97), 98, 99]]
+    actions = [
+        (
+            chance.choice([*STOCKS, None]),
+            chance.choice([*days, None]),
+            chance.choice([None, 0.0, 0.1, 0.35, 1.5, -1.0, math.nan]),
+            chance.choice([None, 1.0, 1.1, 2.0, 0.5, 0.0, math.inf]),
+        )
+        for _ in range(400)
+    ]
+    return _numbered_with_copies(chance, actions)
+
+
+def _rates(chance: random.Random) -> list[tuple]:
+    months = [year * 100 + month for year in range(2019, 2024) for month in range(1, 13)]
+    rates = {month: chance.uniform(0, 0.003) for month in months if month != 202103}
+    return list((rates | {202107: math.nan}).items())
+
+
+def _numbered_with_copies(chance: random.Random, entries: list[tuple]) -> list[tuple]:
+    chance.shuffle(entries)
+    numbered = [(number, *entry) for number, entry in enumerate(entries)]
+    return numbered + numbered[::7]

@@ -19,6 +19,13 @@ from tidepanel.operators.cleaning import (
 )
 
 ARRIVAL = datetime(2024, 1, 1, tzinfo=timezone.utc)
+STATEMENT_ITEMS = [
+    *("total_assets", "current_assets", "cash", "receivables", "inventory", "fixed_assets"),
+    *("total_liabilities", "current_liabilities", "total_debt", "book_equity"),
+    *("revenue", "cost_of_sales", "sga_expense", "rd_expense", "depreciation"),
+    *("operating_income", "interest_expense", "income_tax", "net_income"),
+    *("operating_cash_flow", "capex", "employees"),
+]
 
 _TEXT, _MOMENT = pa.string(), pa.timestamp("us", "UTC")
 _POSITION = {"src_file": _TEXT, "src_row": pa.int64()}
@@ -33,6 +40,21 @@ SCHEMAS = {
         "industry_code": _TEXT,
     },
     "industries": {"industry_code": _TEXT, "sector_code": _TEXT},
+    "financial_statements": {
+        "filing_id": pa.int64(),
+        "stkcd": _TEXT,
+        "fiscal_year": pa.int32(),
+        "published_on": pa.date32(),
+        **dict.fromkeys(STATEMENT_ITEMS, pa.int64()),
+    },
+    "corporate_actions": {
+        "action_id": pa.int64(),
+        "stkcd": _TEXT,
+        "ex_date": pa.date32(),
+        "cash_per_share": pa.float64(),
+        "share_factor": pa.float64(),
+    },
+    "risk_free_rates": {"yearmon": pa.int64(), "monthly_rate": pa.float64()},
 }
 
 

@@ -1,11 +1,15 @@
 """Properties of the physical plans that decide whether they hold up on large data."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from tidepanel.jobs import export
+from tidepanel.operators.panel import monthly_totals
 from tidepanel.plans import catalog
-from tidepanel.sinks.table import save
+from tidepanel.plans.inputs import MarketData
+from tidepanel.sinks.snapshot import save
 
 SCANNED_TRADE_COLUMNS = {
     "factor_turn": {"stkcd", "trddt", "tolstknum"},
@@ -14,6 +18,8 @@ SCANNED_TRADE_COLUMNS = {
     "no_trade_spells": {"stkcd", "trddt", "tolstknum"},
     "industry_dummies": {"stkcd", "trddt"},
     "factor_market_beta": {"stkcd", "trddt", "prccls", "src_file", "src_row"},
+    "adjusted_prices": {"stkcd", "trddt", "prccls", "src_file", "src_row"},
+    "rolling_daily_liquidity": {"stkcd", "trddt", "tolstknum", "tolstknva"},
 }
 
 
@@ -49,3 +55,17 @@ def test_a_filter_on_the_month_prunes_a_stored_table(spark, tmp_path, plan_of):
     one_month = save(table, str(tmp_path), "table", "yearmon").where("yearmon = 202002")
     assert re.search(r"PartitionFilters: .*yearmon#\d+ = 202002", plan_of(one_month))
     assert one_month.collect() == [(1, 202002)]
+
+
+def test_daily_rows_are_hashed_into_months_and_never_sorted(spark, sample_dir, plan_of):
+    plan = plan_of(monthly_totals(MarketData(spark, sample_dir).trades))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    before_the_shuffle = steps[: steps.index("Exchange")]
+    assert before_the_shuffle[-1] == "HashAggregate" and "Sort" not in before_the_shuffle
+
+
+def test_the_as_coded_factors_come_from_the_typed_snapshot(spark, awkward_dir, tmp_path):
+    with mock.patch.object(export, "factors", wraps=export.factors) as factors:
+        catalog.queries()["liquidity_factors_as_coded"](spark, awkward_dir, str(tmp_path))
+    files = factors.call_args.args[0].inputFiles()
+    assert files and all("/clean_trades/" in file for file in files)

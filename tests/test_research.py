@@ -12,15 +12,17 @@ from tests.support.panels import pinned, signal_panel
 from tests.support.rows import tuples
 from tidepanel.models.dataset import LIQUIDITY_INPUTS as INPUTS
 from tidepanel.operators.industries import industry_periods
+from tidepanel.plans import studies
 from tidepanel.research.clusters import cluster_profiles
 from tidepanel.research.comovement import comoving_groups
+from tidepanel.research.comovement_hashing import approximate_groups
 from tidepanel.research.fixed_effects import abnormal_turnover
 from tidepanel.research.neighbours import nearest_neighbours
 
 
-def neighbour_recall(spark, points):
+def neighbour_recall(spark, points, **options):
     """Checks the form of the result, and returns the share of rows among the true five nearest."""
-    found = nearest_neighbours(pinned(spark, points), INPUTS).toPandas()
+    found = nearest_neighbours(pinned(spark, points), INPUTS, **options).toPandas()
     hits = 0
     for month, members in points.groupby("yearmon"):
         places, matrix = pd.Index(members.stock_id), members[INPUTS].to_numpy()
@@ -51,6 +53,13 @@ def test_neighbours_in_a_wide_month_with_many_equal_points(spark):
     assert neighbour_recall(spark, points) > 0.97
 
 
+def test_neighbours_of_real_factors_in_several_blocks_a_month(spark, data_root):
+    scaled = studies.scaled_factors(spark, str(data_root / "sf0.1"))
+    points = scaled.where("yearmon BETWEEN 202205 AND 202206").toPandas()
+    assert points.groupby("yearmon").size().min() > 4 * 100
+    assert neighbour_recall(spark, points, block_size=100) > 0.97
+
+
 def return_table():
     """Daily returns with a chain of links, copies, constants, short overlaps and an outlier."""
     random = np.random.default_rng(6)
@@ -96,6 +105,41 @@ def test_comoving_groups_match_all_pairs(spark, block_size):
     assert tuples(found) == [(s, links[s], min(groups[s]), len(groups[s])) for s in sorted(table)]
 
 
+def check_few_missed_links(exact, found):
+    """Returns the share of the links that were found."""
+    exact, found = (table.toPandas().set_index("stock_id").sort_index() for table in (exact, found))
+    assert list(found.index) == list(exact.index) and (found.link_count <= exact.link_count).all()
+    assert (exact.group_id.groupby(found.group_id).nunique() == 1).all()
+    missed = (exact.link_count.sum() - found.link_count.sum()) / 2
+    assert found.group_id.nunique() <= exact.group_id.nunique() + missed
+    return found.link_count.sum() / exact.link_count.sum()
+
+
+@pytest.mark.parametrize("shared_dates", [400, 130])
+def test_hashing_misses_few_links_even_near_the_threshold(spark, shared_dates):
+    random = np.random.default_rng(shared_dates)
+    common = random.normal(0, 0.02, (400, 150)).repeat(4, axis=1)
+    days = [date(2020, 1, 1) + timedelta(day) for day in range(400)]
+    table = pd.DataFrame(common + random.normal(0, 0.0125, common.shape), days).add_prefix("s")
+    table.iloc[shared_dates:, ::2] = np.nan
+    by_date = table.reset_index(names="trade_date")
+    bars = pinned(spark, by_date.melt("trade_date", None, "stock_id", "daily_return"))
+    rulings = [(at, stock, date(2019, 1, 1), "A01") for at, stock in enumerate(table)]
+    periods = industry_periods(
+        spark.createDataFrame(rows.table("industry_rulings", rulings)),
+        spark.createDataFrame(rows.table("industries", [("A01", "A")])),
+    )
+    given = bars, rows.changes(spark, []), periods
+    found = approximate_groups(*given, probes=120, block_size=150)
+    assert check_few_missed_links(comoving_groups(*given), found) > 0.93
+
+
+def test_hashing_finds_the_links_of_the_sample(spark, sample_dir):
+    exact = studies.comoving_stock_groups(spark, sample_dir)
+    found = studies.approx_comoving_stock_groups(spark, sample_dir)
+    assert check_few_missed_links(exact, found) >= 0.9
+
+
 def test_two_way_effects_match_a_regression_on_dummies(spark):
     random = np.random.default_rng(7)
     cells = [(f"a{s}", 202001 + m) for s in range(12) for m in range(8) if random.random() < 0.6]

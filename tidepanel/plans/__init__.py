@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes `(spark, data_dir)` and returns a DataFrame.
 
-`data_dir` holds the input tables that `inputs.MarketData` names. Queries that write tables take an
+`data_dir` holds the input tables that the README describes. Queries that write tables take an
 `output` folder as a third argument, and otherwise use a new one in the shared checkpoint folder.
 The folder `sql` restates results in plain SQL, as an independent check on the Spark code.
 """

@@ -14,6 +14,7 @@ from tidepanel.plans import (
     deliveries,
     forecasting,
     loading,
+    pricing,
     quality,
     streams,
     studies,
@@ -28,6 +29,7 @@ _MODULES = (
     deliveries,
     trading,
     characteristics,
+    pricing,
     studies,
     forecasting,
     streams,

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepanel.jobs import ingest
+from tidepanel.jobs import export, ingest
+from tidepanel.jobs.history import HistoryStore
 from tidepanel.jobs.refresh import FactorStore, TradeStore
-from tidepanel.operators.cleaning import identified
+from tidepanel.operators.cleaning import clean_trades, identified
 from tidepanel.operators.revisions import merge_changes
 from tidepanel.plans.inputs import MarketData, output_folder
 from tidepanel.scaling.tasks import concurrently
@@ -40,6 +41,42 @@ def refresh_factors_after_delivery(
     _, (cleaned, changes) = concurrently(
         spark,
         lambda: store.initialise(data.trades, data.changes),
-        lambda: ingest.screen_rows(*ingest.read_delivery(data.table("workbooks"), output), output),
+        lambda: ingest.read_delivery(data.table("workbooks"), output).screened(output),
     )
     return store.refresh(data.trades, identified(cleaned), merge_changes(data.changes, changes))
+
+
+def trade_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every version of each stock-day in the archive and the workbooks, and when it was known."""
+    data = MarketData(spark, data_dir)
+    output = output_folder(spark, output)
+    store, files = HistoryStore(spark, output), data.table("workbooks")
+    archived = identified(clean_trades(data.table("trade_rows"), keep=["loaded_at"]))
+    _, cleaned = concurrently(
+        spark,
+        lambda: store.initialise(archived),
+        lambda: ingest.read_trade_workbooks(files, output),
+    )
+    return store.apply(identified(cleaned), files)
+
+
+def publish_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    capital_file: str | None = None,
+    extra_columns: bool = True,
+) -> DataFrame:
+    """Publish the as-coded factor CSV and the trade snapshot at fixed paths; returns the latter."""
+    output = output_folder(spark, output)
+    export.export_workbooks(
+        MarketData(spark, data_dir).table("workbooks"),
+        output,
+        mode=export.Mode.AS_CODED,
+        capital_file=capital_file,
+        extra_columns=extra_columns,
+    )
+    return export.trade_snapshot(spark, output)

@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepanel.columns import FACTORS, STOCK_MONTH
-from tidepanel.operators import as_coded, daily
+from tidepanel.operators import as_coded, daily, total_returns
 from tidepanel.operators.cleaning import clean_capital, clean_trades, identified
 from tidepanel.operators.industries import industry_periods
 from tidepanel.operators.liquidity import is_active, with_liquidity
-from tidepanel.operators.panel import monthly_panel, monthly_totals, traded_panel
+from tidepanel.operators.panel import monthly_panel, traded_panel, unpriced_totals
 from tidepanel.operators.returns import with_returns
 from tidepanel.research.cross_section import rank_scaled
 from tidepanel.scaling.workspace import fresh_folder, pin
@@ -20,7 +20,7 @@ from tidepanel.sources.tables import read_table, stream_table
 
 
 class MarketData:
-    """A folder with `trade_rows`, `capital_rows`, `workbooks`, `industry_rulings`, `industries`."""
+    """A folder with the input tables that the README lists. Only those in use are read."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
@@ -44,6 +44,11 @@ class MarketData:
     def bars(self) -> DataFrame:
         return daily.daily_bars(self.trades)
 
+    @cached_property
+    def excess_returns(self) -> DataFrame:
+        adjusted = total_returns.adjusted_prices(self.bars, self.table("corporate_actions"))
+        return total_returns.monthly_excess_returns(adjusted, self.table("risk_free_rates"))
+
     @cached_property
     def share_history(self) -> DataFrame:
         return daily.share_count_history(self.changes)
@@ -62,7 +67,7 @@ class MarketData:
 
     @cached_property
     def grid(self) -> DataFrame:
-        return as_coded.grid(monthly_totals(self.trades), self.changes)
+        return as_coded.grid(unpriced_totals(self.trades), self.changes)
 
     def panel(self, measures: Sequence[str] | None = None) -> DataFrame:
         return monthly_panel(self.trades, self.changes, measures)

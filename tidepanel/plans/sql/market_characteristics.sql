@@ -6,7 +6,8 @@ WITH history AS (
            ln(close_price) AS log_price,
            CASE WHEN shares > 0 AND lag(shares, 12) OVER stock > 0
                 THEN shares / lag(shares, 12) OVER stock - 1 END AS chcsho,
-           (month_id - min(month_id) OVER stock) / 12 AS age
+           CASE WHEN min(yearmon) OVER stock > (SELECT min(yearmon) FROM monthly_returns)
+                THEN (month_id - min(month_id) OVER stock) / 12 END AS age
     FROM monthly_panel
     WINDOW stock AS (PARTITION BY stock_id ORDER BY month_id)
 ), daily AS (

@@ -50,4 +50,4 @@ def stream_latest_market_value(
     """Each stock's latest price, share count and market value, kept current."""
     data = MarketData(spark, data_dir)
     rows = data.stream("trade_rows"), data.stream("capital_rows")
-    return LatestMarketValue(*rows, output_folder(spark, output)).catch_up().drop("bucket")
+    return LatestMarketValue(*rows, output_folder(spark, output)).catch_up()

@@ -14,6 +14,7 @@ from tidepanel.plans.inputs import MarketData
 from tidepanel.research import cross_section, diagnostics, portfolios
 from tidepanel.research.clusters import cluster_profiles
 from tidepanel.research.comovement import comoving_groups
+from tidepanel.research.comovement_hashing import approximate_groups
 from tidepanel.research.fixed_effects import abnormal_turnover
 from tidepanel.research.neighbours import nearest_neighbours
 from tidepanel.scaling.workspace import pin
@@ -97,6 +98,12 @@ def comoving_stock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return comoving_groups(data.bars, data.changes, data.periods)
 
 
+def approx_comoving_stock_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comoving groups without comparing every pair; a few links may be missed."""
+    data = MarketData(spark, data_dir)
+    return approximate_groups(data.bars, data.changes, data.periods)
+
+
 def liquidity_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings and explained variance of the principal components of the five factors."""
     return principal_components(scaled_factors(spark, data_dir))

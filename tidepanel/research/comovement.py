@@ -5,15 +5,17 @@ of either series, so no signature of a whole series could rule a link out. An in
 cut into blocks, and a task compares two blocks by matrix products. The arithmetic grows with the
 square of an industry's size, but it is spread over tasks of a fixed size, and no pair leaves its
 task: each stock comes out once, with its number of links and one stock that it is connected to.
+For very large industries, see `comovement_hashing`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidepanel.functions.months import yearmon
@@ -25,6 +27,8 @@ from tidepanel.scaling.joins import with_group_stats
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
 
+TILE_LINKS = "stock_id string, links long, anchor string"
+
 _DAYS_PER_PRODUCT = 2048
 # A series is constant on the shared dates if its variance is rounding noise of this relative size.
 _NOISE = 1e-12
@@ -50,10 +54,30 @@ def comoving_groups(
     A stock's industry is the one in force in the last month of all bars and changes. A group is
     all stocks joined by chains of links, and is named after the smallest of their codes.
     """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("stock_id")
+        return summarise_links(tile, *tile_links(tile, rule))
+
+    def find_links(series: DataFrame) -> DataFrame:
+        tiles = in_tiles(series, ["industry_code"], block_size)
+        return tiles.applyInArrow(portable(compare), TILE_LINKS)
+
+    return groups_of_links(bars, changes, periods, rule, find_links)
+
+
+def groups_of_links(
+    bars: DataFrame,
+    changes: DataFrame,
+    periods: DataFrame,
+    rule: LinkRule,
+    find_links: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The groups, given a way from (stock_id, industry_code, returns) to their `TILE_LINKS`."""
     series = pin(_return_series(bars))
     classified = with_industry(series.withColumn("yearmon", last_month(series, changes)), periods)
     eligible = F.col("industry_code").isNotNull() & (F.size("returns") >= rule.min_dates)
-    found = pin(_links_by_tile(classified.where(eligible), rule, block_size))
+    found = pin(find_links(classified.where(eligible)["stock_id", "industry_code", "returns"]))
 
     links = found.groupBy("stock_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("stock_id", "anchor")).toDF("stock_id", "root")
@@ -79,43 +103,37 @@ def _return_series(bars: DataFrame) -> DataFrame:
     )
 
 
-def _links_by_tile(series: DataFrame, rule: LinkRule, block_size: int) -> DataFrame:
-    """Compare every two blocks of an industry, and every block with itself, in a task each."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _summarise_tile(tile.sort_by("stock_id"), rule)
-
+def in_tiles(series: DataFrame, keys: Sequence[str], block_size: int) -> GroupedData:
+    """A group for every two blocks of the stocks with equal `keys`, and for every block alone."""
     blocks = F.ceil(F.col("group_rows") / block_size)
     return (
-        with_group_stats(series, ["industry_code"], spread_by=["stock_id"])
+        with_group_stats(series, keys, spread_by=["stock_id"])
         .withColumn("block", F.pmod(F.xxhash64("stock_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("stock_id", "returns", "block", "industry_code", "partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("industry_code", "low", "high")
-        .applyInArrow(portable(compare), "stock_id string, links long, anchor string")
+        .groupBy(*keys, "low", "high")
     )
 
 
-def _summarise_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
-    """Each linked stock's links in this tile, and the first stock that they lead to."""
+def tile_links(tile: pa.Table, rule: LinkRule) -> tuple[np.ndarray, np.ndarray]:
+    """The two rows of each link in a tile."""
     block = tile["block"].to_numpy()
     left = np.flatnonzero(block == tile["low"][0].as_py())
     right = np.flatnonzero(block == tile["high"][0].as_py())
-    rows, columns = np.nonzero(_linked(tile["returns"].combine_chunks(), left, right, rule))
+    rows, columns = np.nonzero(linked(tile["returns"].combine_chunks(), left, right, rule))
     a, b = left[rows], right[columns]
-    if tile["low"][0] == tile["high"][0]:
-        a, b = a[a < b], b[a < b]
+    return (a[a < b], b[a < b]) if tile["low"][0] == tile["high"][0] else (a, b)
+
 
+def summarise_links(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
+    """Each linked stock's number of links, and the first stock of the tile that they lead to."""
     links = np.bincount(np.concatenate([a, b]), minlength=len(tile))
     anchors = tile["stock_id"].take(_first_connected(a, b, len(tile)))
     summary = pa.table({"stock_id": tile["stock_id"], "links": links, "anchor": anchors})
     return summary.filter(links > 0)
 
 
-def _linked(
-    series: pa.ListArray, left: np.ndarray, right: np.ndarray, rule: LinkRule
-) -> np.ndarray:
+def linked(series: pa.ListArray, left: np.ndarray, right: np.ndarray, rule: LinkRule) -> np.ndarray:
     """Which of the `left` series are linked to which of the `right` ones."""
     owner = series.value_parent_indices().to_numpy()
     day, value = (field.to_numpy() for field in series.flatten().flatten())
