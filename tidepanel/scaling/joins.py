@@ -15,6 +15,7 @@ from tidepanel.scaling.workspace import pin
 # Every key beyond this many heavier ones holds under 1/100,000 of the rows and needs no salt.
 _MAX_SALTED_KEYS = 100_000
 _PROBES_PER_TASK = 100
+_MAX_FILTER_VALUES = 2000
 
 
 def attach(
@@ -78,6 +79,15 @@ def with_group_stats(
     return attach(frame, summary, keys, spread_by=spread_by)
 
 
+def prefilter(wanted: DataFrame, key: str) -> Column:
+    """A filter that keeps at least the rows whose `key` occurs in the pinned `wanted`.
+
+    Put before a join with a few keys, it reaches the files, which then skip most of their pages.
+    """
+    values = [row[0] for row in wanted.select(key).distinct().take(_MAX_FILTER_VALUES + 1)]
+    return F.col(key).isin(values) if len(values) <= _MAX_FILTER_VALUES else F.lit(True)
+
+
 def _heavy_keys(detail: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """The hash of each key that is too heavy for one task, and how many ways to split it.
 
