@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ascii_lower, edited, frame, prose, unordered
+from tidepanel.llm import jaccard
 from tidepanel.llm.jaccard import drop_near_duplicates, jaccard_components
 from tidepanel.llm.partenum import PartEnum
 
@@ -94,6 +95,22 @@ def test_one_document_of_each_group_stays(spark, rows):
     assert unordered(row[:2] for row in kept.collect()) == unordered(expected)
 
 
+def test_a_loose_group_of_near_copies_is_connected_with_few_comparisons(spark, monkeypatch):
+    chance = random.Random(3)
+    base = prose(chance, 110)
+    rows = [(n, edited(chance, base, 2 if n % 3 == 0 else 1)) for n in range(700)]
+    seats_within_teams, outsiders = jaccard._seats_within_teams, []
+
+    def counting(members):
+        outsiders.append(members.where("NOT in_core").count())
+        return seats_within_teams(members)
+
+    monkeypatch.setattr(jaccard, "_seats_within_teams", counting)
+    result = jaccard_components(frame(spark, rows), count_links=False)
+    assert sorted(result.collect()) == [row[:3] for row in brute_force(rows, 5, 0.8)]
+    assert outsiders[0] < 0.05 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert jaccard_components(frame(spark, [])).collect() == []
 

@@ -32,9 +32,15 @@ from tidepanel.scaling.workspace import pin, releasing_shuffles
 
 BLOCK_SHINGLES = 2**20
 
+_HOSTS = 256
+
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row for each row of `docs` (doc_id, text): doc_id, n_shingles, component_id, n_links.
 
@@ -46,22 +52,26 @@ def jaccard_components(
     A row without words or without a doc_id links with nothing and is its own component. Rows with
     one doc_id are taken to be one document. Other columns are ignored. `block_shingles` bounds the
     memory of a comparison and has no effect on the result.
+
+    Counting links takes arithmetic that is quadratic in a loose group of near copies. Without
+    `count_links` there is no `n_links`, and texts that are known to be connected are not compared.
     """
 
     def sizes(texts: pa.Array) -> pa.Array:
         return pa.array(map(len, shingle_sets(texts, width)), pa.int64())
 
     rows = _with_first_copy(docs)
-    classes = _classes(rows, width, threshold, block_shingles, count_links=True)
+    classes = _classes(rows, width, threshold, block_shingles, count_links)
     measured = rows.select(
         "doc_id", "node", "copies", map_texts(sizes, pa.int64(), "text").alias("n_shingles")
     )
-    return attach(measured, classes, ["node"], spread_by=["doc_id"], how="left").select(
+    result = attach(measured, classes, ["node"], spread_by=["doc_id"], how="left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "node").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -114,6 +124,8 @@ def _classes(
         postings = _with_teams(suspects)
         closeness = (1 + least) / 2 if count_links else least
         members = _with_core(postings, sets, closeness, block_shingles)
+        if not count_links:
+            members = _with_wider_core(members, sets, least, block_shingles)
 
         seats = pin(_seats_within_teams(members).unionByName(_seats_between_teams(postings)))
         compared = compare_sets(seats, sets, least, block_shingles).drop("on_right")
@@ -228,9 +240,30 @@ def _with_core(
     members = pin(postings.select("doc_id", "team").distinct().join(copies, "doc_id"))
     leaders = members.select(F.col("team").alias("doc_id"), "team").distinct()
     seats = _seats(leaders, F.lit(False)).unionByName(_seats(members, F.lit(True)))
-    close = compare_sets(seats, sets, closeness, block_shingles).where("on_right")
-    core = close.select("doc_id", F.lit(True).alias("in_core"))
-    return pin(members.join(core, "doc_id", "left").fillna({"in_core": False}))
+    compared = compare_sets(seats, sets, closeness, block_shingles)
+    return _admitted(members.withColumn("in_core", F.lit(False)), compared)
+
+
+def _with_wider_core(
+    members: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int
+) -> DataFrame:
+    """Admit the members that link with one of a few hundred of the core, at a linear cost.
+
+    In a loose group of near copies that leaves few outsiders, who are then compared with everyone.
+    """
+    core = with_group_stats(members.where("in_core"), ["team"], spread_by=["doc_id"])
+    hosts = core.where(F.pmod(F.hash("doc_id"), F.col("group_rows")) < _HOSTS)
+    guests = members.where("NOT in_core")
+    seats = _seats(hosts, F.lit(False)).unionByName(_seats(guests, F.lit(True)))
+    return _admitted(members, compare_sets(seats, sets, least, block_shingles))
+
+
+def _admitted(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Move the members that found a link while seated on the right into the core."""
+    linked = compared.where("on_right").select("doc_id", "on_right").distinct()
+    in_core = F.col("in_core") | F.col("on_right").isNotNull()
+    joined = members.join(linked, "doc_id", "left")
+    return pin(joined.withColumn("in_core", in_core).drop("on_right"))
 
 
 def _seats_within_teams(members: DataFrame) -> DataFrame:
