@@ -12,12 +12,12 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepanel.llm.url_filter import url_host
+from tidepanel.llm.zip_ranges import locate
 from tidepanel.scaling.joins import attach
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
@@ -139,7 +139,7 @@ def _gzipped(record: bytes, level: int) -> bytes:
 
 def _write_package(uri: str, records: Iterable[tuple[str, str, bytes]], package_bytes: int) -> int:
     """Take records until they and their index, which is sorted in memory, fill a package."""
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = locate(uri)
     parent = path.rpartition("/")[0]
     system.create_dir(parent)
     draft = f"{parent}/.{uuid.uuid4().hex}.draft"

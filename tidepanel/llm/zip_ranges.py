@@ -6,6 +6,7 @@ The structures are those of the ZIP application note, sections 4.3 and 4.5.3.
 from __future__ import annotations
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -55,8 +56,13 @@ _ENTRY = _Record(b"PK\x01\x02", "<4xHH8xIIHHH8xI")
 _LOCAL_HEADER = _Record(b"PK\x03\x04", "<22xHH")
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a URI as Spark writes it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def open_package(uri: str) -> pa.NativeFile:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = locate(uri)
     return system.open_input_file(path)
 
 
