@@ -7,6 +7,8 @@ the stage before it kept. All but the last return the columns that they were giv
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +34,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the benchmark, and drop documents that consist mostly of them."""
-    return _remeasured(remove_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return _edited(docs, partial(remove_leaks, items=read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential that is not a widely copied example. No document is dropped."""
-    return _remeasured(redact_secrets(docs))
+    return _edited(docs, redact_secrets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +66,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _remeasured(docs: DataFrame) -> DataFrame:
-    """Keep `n_chars` true to a text that may have changed. Nulls in either leave it as it is."""
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an edit of the texts, and move `n_chars` by as much as each text's length moves."""
     if "n_chars" not in docs.columns:
-        return docs
-    length = F.when(F.col("n_chars").isNotNull(), F.length("text"))
-    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return edit(docs)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    edited = edit(docs.withColumn("n_chars", n_chars - length))
+    return edited.withColumn("n_chars", n_chars + length)
