@@ -26,7 +26,7 @@ from tidepanel.llm.partenum import PartEnum, shingle_sets
 from tidepanel.llm.set_comparison import compare_sets
 from tidepanel.llm.words import map_texts, slices
 from tidepanel.scaling.components import connected_components
-from tidepanel.scaling.joins import attach, with_group_stats
+from tidepanel.scaling.joins import attach, salted_join, with_group_stats
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin, releasing_shuffles
 
@@ -222,7 +222,7 @@ def _with_teams(suspects: DataFrame) -> DataFrame:
     commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "signature")
     is_large = 2 * F.col("holders") >= F.col("largest")
     return pin(
-        attach(postings, buckets, ["signature"], spread_by=["doc_id"])
+        salted_join(postings, buckets, ["signature"], spread_by=["doc_id"])
         .repartition("doc_id")
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place > spare")
