@@ -22,6 +22,7 @@ from tidepanel.llm.words import WHITE_SPACE, split_words
 
 # Groups beyond those that the guarantee needs let a set pass over its most common signatures.
 _SPARE_GROUPS = Fraction(1, 4)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -30,12 +31,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text of fewer words has one shingle, and a text without words has none.
     """
     words = split_words(texts, WHITE_SPACE)
-    known = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.to_pylist()), np.uint64)
+    spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+    known = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     # Blanks after each text complete the one shingle of a short text.
     padded = np.insert(known[words.codes], np.repeat(words.bounds[1:], width - 1), 0)
     hashes = np.zeros(len(padded) - width + 1, np.uint64)
     for step in range(width):
-        hashes = _scrambled(hashes + padded[step : step + len(hashes)])
+        hashes *= _ODD_FACTOR
+        hashes += padded[step : step + len(hashes)]
     for number, (first, last) in enumerate(itertools.pairwise(words.bounds.tolist())):
         start, count = first + number * (width - 1), last - first
         found = np.sort(hashes[start : start + max(count - width + 1, min(count, 1))])
