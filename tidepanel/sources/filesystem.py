@@ -19,7 +19,7 @@ def literal_path(path: str) -> str:
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `uri` of every file in a scan's own index. The names never leave the JVM."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
 
