@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepanel.functions.stats import or_zero
 from tidepanel.llm.expressions import WORD, boxed, text_digest
 from tidepanel.llm.partenum import PartEnum, shingle_sets
 from tidepanel.llm.set_comparison import compare_sets
@@ -60,16 +61,11 @@ def jaccard_components(
     def sizes(texts: pa.Array) -> pa.Array:
         return pa.array(map(len, shingle_sets(texts, width)), pa.int64())
 
-    rows = _with_first_copy(docs)
-    classes = _classes(rows, width, threshold, block_shingles, count_links)
-    measured = rows.select(
-        "doc_id", "node", "copies", map_texts(sizes, pa.int64(), "text").alias("n_shingles")
-    )
-    result = attach(measured, classes, ["node"], spread_by=["doc_id"], how="left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("root", "node").alias("component_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    texts = _texts(docs)
+    linked = _linked_documents(texts, width, threshold, block_shingles, count_links)
+    measured = texts.select("doc_id", map_texts(sizes, pa.int64(), "text").alias("n_shingles"))
+    result = _beside(measured, linked.drop("repeated"), "left").withColumns(
+        {"component_id": F.coalesce("component_id", "doc_id"), "n_links": or_zero("n_links")}
     )
     return result if count_links else result.drop("n_links")
 
@@ -81,32 +77,82 @@ def drop_near_duplicates(
 
     Rows that link with nothing all stay, and every column stays as it is.
     """
-    rows = _with_first_copy(docs)
-    classes = _classes(rows, width, threshold, block_shingles, count_links=False)
-    kept = attach(
-        rows.where("doc_id <=> node"), classes, ["node"], spread_by=["doc_id"], how="left"
-    ).where("root IS NULL OR root = node")
-    maybe_repeated = kept.where("copies > 1").dropDuplicates(["doc_id"])
-    return kept.where("copies = 1").select("row.*").union(maybe_repeated.select("row.*"))
-
-
-def _with_first_copy(docs: DataFrame) -> DataFrame:
-    """Add `node`, the smallest doc_id with the same text, and `copies`, the number of such rows."""
-    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
-    digest = F.when(doc_id.isNotNull() & text.rlike(WORD), text_digest(text))
-    rows = boxed(docs, doc_id.alias("doc_id"), text.alias("text"), digest.alias("digest"))
+    linked = _linked_documents(_texts(docs), width, threshold, block_shingles, count_links=False)
+    is_first = F.col("doc_id") == F.col("component_id")
+    rows = boxed(docs, F.col("doc_id").cast("long"))
+    surplus = linked.where(~is_first | F.col("repeated")).select("doc_id", "repeated")
+    kept = _beside(rows, surplus, "left").where(F.col("repeated").isNull()).select("row.*")
+    repeated = linked.where(is_first & F.col("repeated")).select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(_beside(rows, repeated).dropDuplicates(["doc_id"]).select("row.*"))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _beside(rows: DataFrame, by_document: DataFrame, how: str = "inner") -> DataFrame:
+    return attach(rows, by_document, ["doc_id"], spread_by=["doc_id"], how=how)
+
+
+def _linked_documents(
+    texts: DataFrame, width: int, threshold: float, block_shingles: int, count_links: bool
+) -> DataFrame:
+    """Each doc_id that has a link: its `component_id`, `n_links`, and whether it is `repeated`.
+
+    The texts are read three times: to digest them, to sign them, and for the sets of the suspects.
+    Everything else works on ids and hashes.
+    """
+    if width < 1:
+        raise ValueError("A shingle needs at least one word")
+    least = Fraction(threshold).limit_denominator(10**6)
+    scheme = PartEnum(least)
+    texts = texts.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD))
+    with releasing_shuffles(texts.sparkSession):
+        copies = _exact_copies(texts)
+        later = copies.where("doc_id != node").select("doc_id", "node")
+        originals = _beside(texts, later, "left").where(F.col("node").isNull())
+        suspects = _suspects(_signatures(originals, width, scheme))
+        wanted = suspects.select("doc_id").distinct().join(copies, "doc_id", "left")
+        sets = _sets(_beside(texts, pin(wanted.select("doc_id", "copies").fillna(1))), width)
+        classes = _classes(_with_teams(suspects), sets, least, block_shingles, count_links)
+
+        unique = classes.join(copies, "node", "left_anti").selectExpr(
+            "node AS doc_id", "node", "1L AS copies", "false AS repeated"
+        )
+        members = copies.unionByName(unique)
+        return pin(
+            attach(members, classes, ["node"], spread_by=["doc_id"], how="left").select(
+                "doc_id",
+                F.coalesce("root", "node").alias("component_id"),
+                (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
+                "repeated",
+            )
+        )
+
+
+def _exact_copies(texts: DataFrame) -> DataFrame:
+    """Each doc_id whose text is in several rows: their number, `copies`, and first id, `node`."""
+    digests = pin(texts.select("doc_id", text_digest(F.col("text")).alias("digest")))
     copied = pin(
-        rows.groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.count("digest").alias("copies"))
+        digests.groupBy("digest")
+        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return attach(rows, copied, ["digest"], spread_by=["doc_id"], how="left").withColumns(
-        {"node": F.coalesce("node", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
+    return pin(
+        attach(digests, copied, ["digest"], spread_by=["doc_id"])
+        .groupBy("doc_id")
+        .agg(
+            F.min("node").alias("node"),
+            F.max("copies").alias("copies"),
+            (F.count("*") > 1).alias("repeated"),
+        )
     )
 
 
 def _classes(
-    rows: DataFrame, width: int, threshold: float, block_shingles: int, count_links: bool
+    postings: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int, count_links: bool
 ) -> DataFrame:
     """`root` and `n_links` of each `node` that links with a different text.
 
@@ -114,33 +160,24 @@ def _classes(
     `count_links`, which draws the core half as wide: then, by the triangle inequality, all its
     members link with each other.
     """
-    if width < 1:
-        raise ValueError("A shingle needs at least one word")
-    least = Fraction(threshold).limit_denominator(10**6)
-    texts = rows.where("doc_id = node").select("doc_id", "copies", "text")
-    with releasing_shuffles(rows.sparkSession):
-        suspects = _suspects(_signatures(texts, width, PartEnum(least)))
-        sets = _sets(texts, suspects, width)
-        postings = _with_teams(suspects)
-        closeness = (1 + least) / 2 if count_links else least
-        members = _with_core(postings, sets, closeness, block_shingles)
-        if not count_links:
-            members = _with_wider_core(members, sets, least, block_shingles)
-
-        seats = pin(_seats_within_teams(members).unionByName(_seats_between_teams(postings)))
-        compared = compare_sets(seats, sets, least, block_shingles).drop("on_right")
-        core = with_group_stats(
-            members.where("in_core"), ["team"], F.sum("copies").alias("all"), spread_by=["doc_id"]
-        ).selectExpr("doc_id", "`all` - copies AS n_links", "team AS root")
-        links = pin(compared.unionByName(core).withColumnRenamed("doc_id", "node"))
-
-        roots = connected_components(links.select("node", "root"))
-        return pin(
-            links.drop("root")
-            .unionByName(roots, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
-        )
+    members = _with_core(postings, sets, (1 + least) / 2 if count_links else least, block_shingles)
+    if not count_links:
+        members = _with_wider_core(members, sets, least, block_shingles)
+
+    seats = pin(_seats_within_teams(members).unionByName(_seats_between_teams(postings)))
+    compared = compare_sets(seats, sets, least, block_shingles).drop("on_right")
+    core = with_group_stats(
+        members.where("in_core"), ["team"], F.sum("copies").alias("rows"), spread_by=["doc_id"]
+    ).selectExpr("doc_id", "rows - copies AS n_links", "team AS root")
+    links = pin(compared.unionByName(core).withColumnRenamed("doc_id", "node"))
+
+    roots = connected_components(links.select("node", "root"))
+    return pin(
+        links.drop("root")
+        .unionByName(roots, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
+    )
 
 
 def _signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
@@ -192,18 +229,14 @@ def _suspects(signatures: DataFrame) -> DataFrame:
     )
 
 
-def _sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of the suspects, as the bytes of their sorted hashes."""
+def _sets(texts: DataFrame, width: int) -> DataFrame:
+    """The texts' shingle sets, as the bytes of their sorted hashes."""
 
     def packed(own_texts: pa.Array) -> pa.Array:
         return pa.array((own.tobytes() for own in shingle_sets(own_texts, width)), pa.binary())
 
-    wanted = pin(suspects.select("doc_id").distinct())
-    return pin(
-        attach(texts, wanted, ["doc_id"], spread_by=["doc_id"])
-        .select("doc_id", "copies", map_texts(packed, pa.binary(), "text").alias("shingles"))
-        .withColumn("n_shingles", F.expr("length(shingles) DIV 8"))
-    )
+    sets = texts.withColumn("shingles", map_texts(packed, pa.binary(), "text")).drop("text")
+    return pin(sets.withColumn("n_shingles", F.expr("length(shingles) DIV 8")))
 
 
 def _with_teams(suspects: DataFrame) -> DataFrame:
