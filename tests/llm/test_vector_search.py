@@ -52,7 +52,7 @@ def test_results_equal_brute_force(spark, rows, metric, bits, block_rows, batch_
 def test_few_exact_vectors_are_read(spark, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(4000, 32))
     (block,) = build_index(frame(spark, enumerate(vectors.tolist()), VECTORS)).collect()
-    batch = {"query_ids": np.arange(20).tobytes(), "queries": vectors[:20].tobytes()}
+    (batch,) = vector_search._as_row(query_ids=np.arange(20), queries=vectors[:20]).to_pylist()
     read, considered = vector_search._read_until_certain, []
 
     def counting(query, exact, candidates, *rest):
@@ -60,13 +60,20 @@ def test_few_exact_vectors_are_read(spark, monkeypatch):
         return read(query, exact, candidates, *rest)
 
     monkeypatch.setattr(vector_search, "_read_until_certain", counting)
-    tile = block.asDict() | batch | {"query_width": 32}
-    found = vector_search._search_tile(tile, 5, INNER_PRODUCT, False)
+    found = vector_search._search_tile(block.asDict() | batch, 5, INNER_PRODUCT, False)
     expected = np.argsort(-vectors[:20] @ vectors.T)[:, :5]
     assert found["vec_id"].to_pylist() == expected.ravel().tolist()
     assert np.mean(considered) < 0.05 * len(vectors)
 
 
+def test_integer_scores_stay_exact_beyond_doubles_in_a_stored_index(spark, tmp_path):
+    rows = [(n, [2**30, 1 + n % 4]) for n in range(9)]
+    vectors = frame(spark, rows, "vec_id long, embedding array<int>")
+    build_index(vectors).write.parquet(str(tmp_path / "index"))
+    found = search(spark.read.parquet(str(tmp_path / "index")), vectors, 3)
+    assert sorted(found.collect()) == list(brute_force(rows, rows, 3, INNER_PRODUCT))
+
+
 def test_fewer_vectors_than_wanted_and_none_at_all(spark):
     two, none = frame(spark, [(1, [1.5]), (2, [2.0])], VECTORS), frame(spark, [], VECTORS)
     assert sorted(search(build_index(two), two, 5).collect()) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]

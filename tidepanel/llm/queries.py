@@ -116,8 +116,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(
         "vec_id", F.when(is_searchable(F.col("embedding")), whole).alias("embedding")
     )
-    found = search(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ bounded size, so neither side is broadcast or collected.
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterator
 
@@ -16,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 
-_INDEX = "block long, ids binary, width int, marks binary, cells binary, vectors binary"
-_QUERIES = "batch long, query_ids binary, query_width int, queries binary"
+# The binary columns are NumPy arrays in their own file format, which records type and shape.
+_INDEX = "block long, ids binary, marks binary, cells binary, vectors binary"
+_QUERIES = "batch long, query_ids binary, queries binary"
 _QUERIES_PER_SCAN = 64
 # Bounds are widened by this share of their size, which is far more than rounding can move them.
 _SLACK = 1e-12
@@ -45,10 +48,12 @@ def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> Da
         cells = np.empty(exact.shape, np.uint8)
         for dimension, column in enumerate(exact.T):
             cells[:, dimension] = marks[1:-1, dimension].searchsorted(column)
-        return _block_row(block, _INDEX, ids, exact.shape[1], marks, cells, exact)
+        row = _as_row(ids=ids, marks=marks.astype(np.float64), cells=cells, vectors=exact)
+        return row.add_column(0, "block", block["block"][:1])
 
     blocks = _in_blocks(vectors, block_rows).groupBy("block")
-    return pin(blocks.applyInArrow(portable(approximate), _INDEX))
+    index = pin(blocks.applyInArrow(portable(approximate), _INDEX))
+    return index.withMetadata("vectors", {"component": _component_type(vectors)})
 
 
 def search(
@@ -63,15 +68,16 @@ def search(
     """The `k` best indexed vectors, or all if fewer, for each of `queries` (vec_id, embedding).
 
     Returns query_id, `rank` from 1, vec_id and `score`: the inner product, or the squared distance
-    negated, so that higher is better. Scores are doubles, exact for whole numbers below 2 ** 53.
-    Ties go to the smaller vec_id. Queries are screened like the rows of `build_index`.
+    negated, so that higher is better. If both sides hold integers, scores are exact bigints, which
+    they must fit; otherwise they are doubles. Ties go to the smaller vec_id. Queries are screened
+    like the rows of `build_index`.
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"Need k >= 1, and {INNER_PRODUCT} or {EUCLIDEAN} as the metric")
 
     def pack(batch: pa.Table) -> pa.Table:
         ids, matrix = _ids_and_matrix(batch)
-        return _block_row(batch, _QUERIES, ids, matrix.shape[1], matrix)
+        return _as_row(query_ids=ids, queries=matrix).add_column(0, "batch", batch["block"][:1])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,11 +95,13 @@ def search(
         numbers = F.sequence(F.lit(0).cast("long"), F.lit(last or 0))
         return frame.withColumn(number, F.explode(numbers)).repartition(tasks, "block", "batch")
 
+    kinds = {index.schema["vectors"].metadata["component"], _component_type(queries)}
+    score_type = "long" if kinds == {"long"} else "double"
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         for_each(index, batches, "batch")
         .join(for_each(batches, index, "block").hint("merge"), ["block", "batch"])
-        .mapInArrow(portable(scan), "query_id long, vec_id long, score double")
+        .mapInArrow(portable(scan), f"query_id long, vec_id long, score {score_type}")
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -105,9 +113,14 @@ def is_searchable(vector: Column) -> Column:
     return F.coalesce(finite, F.lit(False))
 
 
+def _component_type(vectors: DataFrame) -> str:
+    (field,) = vectors.select("embedding").schema
+    return "long" if isinstance(field.dataType.elementType, IntegralType) else "double"
+
+
 def _in_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
     usable = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
+        F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{_component_type(vectors)}>")
     ).where(F.col("vec_id").isNotNull() & is_searchable(F.col("embedding")))
     blocks = max(1, math.ceil(vectors.count() / block_rows))
     return usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
@@ -117,33 +130,28 @@ def _ids_and_matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A block's distinct rows in the order of their ids."""
     block = block.sort_by("vec_id")
     ids, lists = block["vec_id"].to_numpy(), block["embedding"].combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(ids), max(lengths.max(), 1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    lengths, components = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    matrix = np.zeros((len(ids), max(lengths.max(), 1)), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
     is_new = np.append(True, (ids[1:] != ids[:-1]) | (matrix[1:] != matrix[:-1]).any(axis=1))
     return ids[is_new], matrix[is_new]
 
 
-def _block_row(
-    block: pa.Table, schema: str, ids: np.ndarray, width: int, *matrices: np.ndarray
-) -> pa.Table:
-    columns = [block["block"][:1], [ids.tobytes()], pa.array([width], pa.int32())]
-    names = [field.split()[0] for field in schema.split(", ")]
-    return pa.table([*columns, *([matrix.tobytes()] for matrix in matrices)], names)
+def _as_row(**arrays: np.ndarray) -> pa.Table:
+    files = {name: io.BytesIO() for name in arrays}
+    for name, array in arrays.items():
+        np.save(files[name], array)
+    return pa.table({name: [file.getvalue()] for name, file in files.items()})
 
 
 def _search_tile(tile: dict, k: int, metric: str, exclude_own_id: bool) -> pa.RecordBatch:
     """The best `k` of one index block for each query of one batch."""
-    width = max(tile["width"], tile["query_width"])
-
-    def matrix(name: str, kind: type, own_width: int) -> np.ndarray:
-        stored = np.frombuffer(tile[name], kind).reshape(-1, own_width)
-        return stored if own_width == width else np.pad(stored, [(0, 0), (0, width - own_width)])
-
-    ids, query_ids = (np.frombuffer(tile[name], np.int64) for name in ("ids", "query_ids"))
-    queries = matrix("queries", np.float64, tile["query_width"])
-    marks, exact = (matrix(name, np.float64, tile["width"]) for name in ("marks", "vectors"))
-    cells = matrix("cells", np.uint8, tile["width"])
+    names = ["ids", "query_ids", "queries", "marks", "cells", "vectors"]
+    ids, query_ids, *matrices = (np.load(io.BytesIO(tile[name])) for name in names)
+    width = max(matrix.shape[1] for matrix in matrices)
+    queries, marks, cells, exact = (
+        np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]) for matrix in matrices
+    )
 
     found = []
     bounds = _score_bounds(queries, marks, cells, metric)
@@ -165,7 +173,7 @@ def _score_bounds(
     if metric == EUCLIDEAN:
         squares, reach = (centres**2).sum(axis=1), np.linalg.norm(radii, axis=1)
     for first in range(0, len(queries), _QUERIES_PER_SCAN):
-        some = queries[first : first + _QUERIES_PER_SCAN]
+        some = queries[first : first + _QUERIES_PER_SCAN].astype(np.float64)
         products = some @ centres.T
         if metric == INNER_PRODUCT:
             spread = np.abs(some) @ radii.T
@@ -187,7 +195,7 @@ def _read_until_certain(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Score the candidates, most promising first and ever more at a time, while one could win."""
     order = candidates[np.argsort(-best[candidates], kind="stable")]
-    scores = np.empty(0)
+    scores = np.empty(0, np.result_type(query, exact))
     while len(scores) < len(order) and best[order[len(scores)]] >= _kth_highest(scores, k):
         read = exact[order[len(scores) : 2 * len(scores) + k]]
         terms = read * query if metric == INNER_PRODUCT else -((read - query) ** 2)
