@@ -40,6 +40,7 @@ SPLIT_BYTES = 32 * 2**20
 
 _INDEX_NAME = r"\.cdxj?(\.gz)?$"
 _INDEX_LINE = r"^\S+ (\d+) (\{.*)"
+_INDEX_HEADERS = (b"!meta ", b"!OpenWayback-CDXJ ")
 _INDEX_FIELDS = "url string, mime string, filename string, offset string, length string"
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
 _IS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE)
@@ -187,7 +188,7 @@ def _index_lines(indexes: DataFrame, split_bytes: int) -> DataFrame:
             with open_package(row["package"]) as file:
                 try:
                     for line in member_lines(file, member, row["first"], last):
-                        if line.strip() and not line.startswith(b"!"):
+                        if line.strip() and not line.startswith(_INDEX_HEADERS):
                             yield {"package": row["package"], "line": line.decode(errors="replace")}
                 except DamagedArchive as damage:
                     yield {"package": row["package"], "error": str(damage)}
