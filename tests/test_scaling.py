@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.support.rows import tuples
 from tidepanel.scaling import ranks, workspace
 from tidepanel.scaling.components import connected_components
-from tidepanel.scaling.joins import attach, with_group_stats
-from tidepanel.scaling.limits import ROWS_PER_TASK
+from tidepanel.scaling.joins import attach, prefilter, with_group_stats
+from tidepanel.scaling.limits import BROADCAST_BYTES, ROWS_PER_TASK
 
 
 @pytest.fixture
@@ -101,6 +101,22 @@ def test_a_heavy_key_without_a_match_is_spread_too(spark, lopsided, tiny_tasks,
     assert largest_task(joined) < 100
 
 
+@pytest.mark.parametrize(("elements", "is_broadcast"), [(1, True), (1000, False)])
+def test_nested_values_count_towards_the_broadcast_limit(spark, capsys, elements, is_broadcast):
+    summary = spark.range(2).withColumn("nested", F.array_repeat(F.struct(F.lit(b"x")), elements))
+    spark.conf.set(BROADCAST_BYTES, "10000")
+    try:
+        attach(spark.range(5), summary, ["id"], spread_by=["id"]).explain()
+    finally:
+        spark.conf.unset(BROADCAST_BYTES)
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+@pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (2500, 3000)])
+def test_a_prefilter_keeps_at_least_the_wanted_keys(spark, wanted, kept):
+    assert spark.range(3000).where(prefilter(spark.range(wanted), "id")).count() == kept
+
+
 def test_components_follow_long_chains(spark):
     chain = random.Random(5).sample(range(100, 140), 40)
     edges = [*zip(chain, chain[1:]), (2, 1), (1, 2), (3, 2), (1, 3), (7, 7), (9, 8)]
