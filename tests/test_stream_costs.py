@@ -14,6 +14,7 @@ from tidepanel.scaling.workspace import pin
 from tidepanel.sinks.keyed_table import KeyedTable
 from tidepanel.sinks.table import Table
 from tidepanel.streaming.ingest import DistinctTrades
+from tidepanel.streaming.job import append_once
 from tidepanel.streaming.monthly import LiquidityFactors
 
 KEYS = ["key", "month"]
@@ -66,6 +67,30 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path, partit
     assert tuples(Table(spark, str(tmp_path)).read()) == expected
 
 
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_small_appends_are_merged_without_rewriting_the_first_load(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path), partition_by, keep_versions=1)
+    append_once(table, numbered(spark, range(0, 200_000, 5), "xxhash64(id)"), 0)
+    first_load, first_folders = rows_by_file(tmp_path), table.folders()
+
+    def append(batch):
+        append_once(table, numbered(spark, range(0, 20, 10), batch), batch)
+
+    for batch in range(1, 16):
+        append(batch)
+    with stopped_at("add_text", lambda folder, name, text: table.notes()["batch_id"] == 16):
+        append(16)
+    for batch in range(16, 20):
+        append(batch)
+
+    assert first_load.items() <= rows_by_file(tmp_path).items()
+    assert len(table.folders()) == len(first_folders) + 3
+    assert len(table.superseded()) == 1
+    appended = [(key, 0, batch) for key in (0, 1) for batch in range(1, 20)]
+    assert tuples(table.read().where("value BETWEEN 1 AND 19")) == appended
+    assert table.read().count() == 40_000 + len(appended)
+
+
 @pytest.mark.parametrize(
     ("kind", "pushed"), [(DistinctTrades, "trade_date"), (LiquidityFactors, "stock_id")]
 )

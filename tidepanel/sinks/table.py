@@ -13,8 +13,10 @@ effect when a small file that lists the table's current folders is added:
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -27,6 +29,8 @@ from tidepanel.sources.filesystem import Folder, literal_path
 
 _UNPARTITIONED = ""
 _SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+_SMALL_FOLDER_BYTES = 256 * 2**20
+_FOLDERS_PER_MERGE = 16
 
 
 @dataclass
@@ -65,6 +69,7 @@ class Table:
         self._folder = Folder(spark, path)
         # The last version that used each folder and version file which this object wrote.
         self._last_used: dict[str, int] = {}
+        self._folder_bytes: dict[str, int] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -91,10 +96,7 @@ class Table:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not alter the result."""
         version = self._existing()
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.format("parquet").schema(schema)
-        paths = [literal_path(path) for path in self._paths(version, partitions)]
-        return reader.option("basePath", self.path).load(paths).select(*schema.names)
+        return self._load(version, self._paths(version, partitions))
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table."""
@@ -124,6 +126,21 @@ class Table:
             incoming = incoming.unionByName(unaffected)
         self.replace(incoming, partitions, **notes)
 
+    def merge_small_folders(self) -> None:
+        """Rewrite small folders as one, wherever a partition has sixteen of about the same size.
+
+        Called after each append, this keeps the files and the version's list short, and rewrites a
+        row only a few times. Rows and notes stay the same.
+        """
+        version = self._current()
+        if merged := self._due_for_merging(version):
+            rows = self._load(version, [posixpath.join(self.path, name) for name in sorted(merged)])
+            kept = {
+                key: [name for name in names if name not in merged]
+                for key, names in version.folders.items()
+            }
+            self._publish(rows if self.partition_by else rows.hint("rebalance"), version, kept, {})
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which `rows` would fall."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
@@ -149,6 +166,27 @@ class Table:
             for name in names
         ]
 
+    def _load(self, version: _Version, paths: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.format("parquet").schema(schema).option("basePath", self.path)
+        return reader.load(list(map(literal_path, paths))).select(*schema.names)
+
+    def _due_for_merging(self, version: _Version) -> set[str]:
+        partition_of = {
+            name: key
+            for key, names in version.folders.items()
+            if len(names) >= _FOLDERS_PER_MERGE
+            for name in names
+        }
+        self._folder_bytes = {
+            name: self._folder_bytes.get(name) or self._folder.size(name) for name in partition_of
+        }
+        alike = defaultdict(list)
+        for name, size in self._folder_bytes.items():
+            if size < _SMALL_FOLDER_BYTES:
+                alike[partition_of[name], int(math.log(size + 1, _FOLDERS_PER_MERGE))].append(name)
+        return set().union(*(names for names in alike.values() if len(names) >= _FOLDERS_PER_MERGE))
+
     def _publish(
         self, rows: DataFrame, previous: _Version, kept: dict[str, list[str]], notes: dict[str, Any]
     ) -> None:

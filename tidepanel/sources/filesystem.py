@@ -49,6 +49,10 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def subfolders(self, name_pattern: str) -> Iterator[str]:
         """The folders at any depth whose own name matches a glob pattern."""
         parents = ""

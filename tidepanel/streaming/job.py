@@ -68,3 +68,4 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless the table already has that batch."""
     if table.notes().get("batch_id", -1) < batch_id:
         table.append(rows, batch_id=batch_id)
+        table.merge_small_folders()
