@@ -73,6 +73,14 @@ def test_awkward_documents_are_packed_alike_in_any_layout(spark):
     assert unordered(again.collect()) == unordered(pieces)
 
 
+def test_a_much_repeated_row_is_spread_over_all_pools(spark):
+    docs = [*awkward_documents(), *[(None, "the same again", None, "hot")] * 1003]
+    pieces = pack_documents(frame(spark, docs), 64, pool_size=100).collect()
+    check_packing(pieces, docs, 64)
+    pools = Counter(row.sequence_id >> 32 for row in pieces if row.piece == 0)
+    assert max(pools.values()) < 120
+
+
 def test_given_lengths_clusters_and_source_quota(spark):
     docs = frame(spark, [(n, None, "ab"[n % 2] if n < 4 else None, "only") for n in range(6)])
     options = {"tokens": F.lit(1), "cluster": F.col("lang"), "per_source": 3}

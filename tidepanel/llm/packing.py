@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepanel.functions.stats import or_zero
 from tidepanel.llm.expressions import WORD, text_digest
 from tidepanel.llm.words import running_total
 from tidepanel.scaling.tasks import portable
@@ -56,26 +57,17 @@ def pack_documents(
         raise ValueError("capacity, per_source and pool_size must be positive")
     tokens = word_count(F.col("text")) if tokens is None else tokens
     cluster = F.hex(text_digest(F.col("text"))) if cluster is None else cluster
-    items = pin(
-        docs.select(
-            F.col("doc_id").cast("long"),
-            F.col("source").cast("string"),
-            cluster.cast("string").alias("cluster"),
-            (F.greatest(tokens.cast("long"), F.lit(0)) + 1).alias("length"),
-        )
+    items = docs.select(
+        F.col("doc_id").cast("long"),
+        F.col("source").cast("string"),
+        cluster.cast("string").alias("cluster"),
+        (F.greatest(tokens.cast("long"), F.lit(0)) + 1).alias("length"),
     )
-    pools = max(1, math.ceil(items.count() / pool_size))
 
     def pack(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         return _packed_pool(pool, key[0].as_py() << _POOL_SHIFT, capacity, per_source)
 
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = (
-        items.withColumn("pool", F.pmod(F.xxhash64(*items.columns), F.lit(pools)))
-        .repartition(min(tasks, pools), "pool")
-        .groupBy("pool")
-        .applyInArrow(portable(pack), _PACKED)
-    )
+    packed = _in_pools(items, pool_size).groupBy("pool").applyInArrow(portable(pack), _PACKED)
     piece, last_piece = F.col("piece"), F.expr(f"(length - 1) DIV {capacity}")
     is_last = piece == last_piece
     return packed.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))).select(
@@ -108,8 +100,31 @@ def assemble_sequences(pieces: DataFrame, tokenized: DataFrame, end_token: Colum
     )
 
 
+def _in_pools(items: DataFrame, pool_size: int) -> DataFrame:
+    """Each distinct item with a `pool`, and the number of its `copies` that go there.
+
+    A hash cannot tell equal rows apart, so those are dealt to consecutive pools in turn.
+    """
+    counted = pin(items.groupBy(*items.columns).agg(F.count("*").alias("copies")))
+    (rows,) = counted.agg(or_zero(F.sum("copies"))).first()
+    pools = max(1, math.ceil(rows / pool_size))
+    turns = F.sequence(F.lit(0), F.least("copies", F.lit(pools)) - 1)
+    first_pool = F.pmod(F.xxhash64(*items.columns), F.lit(pools))
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        counted.withColumn("turn", F.explode(turns))
+        .select(
+            *items.columns,
+            ((first_pool + F.col("turn")) % pools).alias("pool"),
+            F.expr(f"(copies - turn - 1) DIV {pools} + 1").alias("copies"),
+        )
+        .repartition(min(tasks, pools), "pool")
+    )
+
+
 def _packed_pool(pool: pa.Table, first_id: int, capacity: int, per_source: int) -> pa.Table:
     """Pack the last piece of each document, longest first. Other pieces fill a sequence each."""
+    pool = pool.take(np.repeat(np.arange(len(pool)), pool["copies"].to_numpy()))
     pool = pool.append_column("rest", pa.array((pool["length"].to_numpy() - 1) % capacity + 1))
     ties = [(name, "ascending") for name in ("doc_id", "source", "cluster", "length")]
     pool = pool.sort_by([("rest", "descending"), *ties])
