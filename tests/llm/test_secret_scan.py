@@ -1,10 +1,13 @@
 """Every credential in this file is made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
+from unittest import mock
 
 from tests.llm.corpus import frame, prose, sample_rows, unordered
+from tidepanel.llm import secret_scan
 from tidepanel.llm.queries import document_secrets
 from tidepanel.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 
@@ -45,6 +48,16 @@ def test_base_findings_equal_brute_force(spark):
     assert unordered(found) == unordered((doc_id, base_spans(text)) for doc_id, text in docs)
 
 
+def test_a_lone_secret_of_the_least_length_is_found_anywhere(spark):
+    names = ["PASSWORD", "passwd", "Secret", "token", "apikey", "API_KEY"]
+    signs = ["=", ":", '"=', "' : '", "   =  "]
+    secrets = [f"{name}{sign}a.b/c1" for name, sign in itertools.product(names, signs)]
+    secrets += ["AKIA" + "Z" * 16, HEX[:24], OPAQUE[:20]]
+    texts = ["".join(parts) for parts in itertools.product(["", "😀", "\n"], secrets, ["", " é"])]
+    result = scan_secrets(frame(spark, enumerate(texts))).collect()
+    assert [len(row.findings) for row in result] == [1] * len(texts)
+
+
 def held_secrets():
     docs = [(n, f"😀 token = '{HEX}' ok", None, f"owner{n % 4}") for n in range(60)]
     docs += [(n, f"é {OTHER_HEX} ok", None, "one owner") for n in range(60, 70)]
@@ -82,6 +95,16 @@ def test_all_but_the_examples_are_redacted(spark):
     assert after == before | changed
 
 
+def test_clean_texts_stay_out_of_the_shuffled_join(spark, tiny_tasks):
+    clean = [(n, f"note: {prose(random.Random(n), 20)}") for n in range(50)]
+    clean += [(50, None), (51, "")]
+    with mock.patch.object(secret_scan, "attach", wraps=secret_scan.attach) as attach:
+        redacted = redact_secrets(frame(spark, [*clean, (0, HEX), (None, HEX)]), marker="#")
+    assert [call.args[0].count() for call in attach.call_args_list] == [2, 2]
+    found = redacted.select("doc_id", "text").collect()
+    assert unordered(found) == unordered([*clean, (0, "#"), (None, "#")])
+
+
 def test_repositories_are_counted_within_their_owner(spark):
     docs = frame(spark, [(n, HEX, "same name", f"owner{n % 2}") for n in range(9)])
     (finding,) = scan_secrets(docs, Ownership(repository="lang")).first().findings

@@ -2,7 +2,7 @@
 
 A key from a tutorial turns up in many repositories of many owners, whereas a leaked key belongs
 to one owner. So candidates are hashed, and each hash is counted over the whole corpus by distinct
-repositories and owners. No secret is shuffled or stored in the clear, and only DataFrame functions
+repositories and owners. No checkpoint holds a secret in the clear, and only DataFrame functions
 run on the executors.
 
 Every finding gets one of these verdicts:
@@ -50,6 +50,9 @@ BASE_DETECTORS = (
 OWNED = Detector("owned", r"[\w+-]{20,}", accept=r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])")
 
 _DETECTORS = (*BASE_DETECTORS, OWNED)
+# Every match of a detector leaves one of these traces, which are much cheaper to look for.
+_ASSIGNMENT_TRACE = r"""[:=](?<=(?i:password|passwd|secret|token|key|["'\x20]).)"""
+_LONG_WORD_TRACE = r"[^\w+-][\w+-]{20}"
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|your|xxxx"
 _LEAST_DISTINCT_CHARACTERS = 8
 
@@ -82,11 +85,23 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 def redact_secrets(
     docs: DataFrame, ownership: Ownership = Ownership(), marker: str = "[REDACTED]"
 ) -> DataFrame:
-    """Every row and column of `docs`, with `marker` in place of all findings but the examples."""
-    rows = _with_findings(boxed(docs, "doc_id", _row_key()), docs, ownership)
+    """Every row and column of `docs`, with `marker` in place of all findings but the examples.
+
+    Texts without a trace of a secret, null and empty ones among them, pass through where they lie.
+    Only the others are joined to the findings.
+    """
+    suspects = boxed(docs.where(_has_trace()), "doc_id", _row_key())
+    rows = _with_findings(suspects, docs, ownership)
     unsafe = F.filter("findings", lambda finding: finding["verdict"] != "example")
     text = replace_spans(F.col("row.text"), unsafe["byte_start"], unsafe["byte_end"], marker)
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    redacted = rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return docs.where(~_has_trace()).union(redacted)
+
+
+def _has_trace() -> Column:
+    """Never null, and true for at least the texts in which some detector matches."""
+    text = F.concat_ws("", F.lit(" "), "text")
+    return text.rlike(_ASSIGNMENT_TRACE) | text.rlike(_LONG_WORD_TRACE)
 
 
 def _row_key() -> Column:
@@ -95,7 +110,7 @@ def _row_key() -> Column:
 
 
 def _with_findings(rows: DataFrame, docs: DataFrame, ownership: Ownership) -> DataFrame:
-    candidates = pin(_candidates(docs, ownership))
+    candidates = pin(_candidates(docs.where(_has_trace()), ownership))
     judged = attach(candidates, _holders(candidates), ["secret"], spread_by=["row_key"])
     owners = F.col("n_owners")
     widely_held = (owners >= ownership.example_owners) & (
