@@ -74,6 +74,20 @@ def test_integer_scores_stay_exact_beyond_doubles_in_a_stored_index(spark, tmp_p
     assert sorted(found.collect()) == list(brute_force(rows, rows, 3, INNER_PRODUCT))
 
 
+@pytest.mark.parametrize(
+    ("kind", "largest", "stored_bytes"),
+    [("long", 127, 1), ("long", 32_767, 2), ("double", 2048, 2), ("double", 2**20, 4)],
+)
+def test_narrowly_stored_vectors_score_without_overflow(spark, kind, largest, stored_bytes):
+    matrix = np.random.default_rng(2).integers(-largest, largest + 1, size=(50, 8))
+    rows = list(enumerate(matrix.tolist()))
+    vectors = frame(spark, rows, f"vec_id long, embedding array<{kind}>")
+    index = build_index(vectors)
+    assert len(index.first().vectors) // matrix.size == stored_bytes
+    found = search(index, vectors, 3, EUCLIDEAN)
+    assert sorted(found.collect()) == list(brute_force(rows, rows, 3, EUCLIDEAN))
+
+
 def test_fewer_vectors_than_wanted_and_none_at_all(spark):
     two, none = frame(spark, [(1, [1.5]), (2, [2.0])], VECTORS), frame(spark, [], VECTORS)
     assert sorted(search(build_index(two), two, 5).collect()) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]

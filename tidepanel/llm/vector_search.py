@@ -48,7 +48,8 @@ def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> Da
         cells = np.empty(exact.shape, np.uint8)
         for dimension, column in enumerate(exact.T):
             cells[:, dimension] = marks[1:-1, dimension].searchsorted(column)
-        row = _as_row(ids=ids, marks=marks.astype(np.float64), cells=cells, vectors=exact)
+        marks = marks.astype(np.float64)
+        row = _as_row(ids=ids, marks=marks, cells=cells, vectors=_narrowed(exact))
         return row.add_column(0, "block", block["block"][:1])
 
     blocks = _in_blocks(vectors, block_rows).groupBy("block")
@@ -63,21 +64,23 @@ def search(
     metric: str = INNER_PRODUCT,
     *,
     exclude_own_id: bool = True,
-    batch_rows: int = 1024,
+    batch_rows: int = 8192,
 ) -> DataFrame:
     """The `k` best indexed vectors, or all if fewer, for each of `queries` (vec_id, embedding).
 
     Returns query_id, `rank` from 1, vec_id and `score`: the inner product, or the squared distance
     negated, so that higher is better. If both sides hold integers, scores are exact bigints, which
     they must fit; otherwise they are doubles. Ties go to the smaller vec_id. Queries are screened
-    like the rows of `build_index`.
+    like the rows of `build_index`. The index is shuffled once for every `batch_rows` queries, which
+    has no effect on the result.
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"Need k >= 1, and {INNER_PRODUCT} or {EUCLIDEAN} as the metric")
 
     def pack(batch: pa.Table) -> pa.Table:
         ids, matrix = _ids_and_matrix(batch)
-        return _as_row(query_ids=ids, queries=matrix).add_column(0, "batch", batch["block"][:1])
+        row = _as_row(query_ids=ids, queries=_narrowed(matrix))
+        return row.add_column(0, "batch", batch["block"][:1])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,6 +140,13 @@ def _ids_and_matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids[is_new], matrix[is_new]
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The matrix in the smallest type that holds all its components exactly."""
+    kinds = (np.int8, np.int16, np.int32) if matrix.dtype.kind == "i" else (np.float16, np.float32)
+    with np.errstate(over="ignore"):
+        return next((own for own in map(matrix.astype, kinds) if (own == matrix).all()), matrix)
+
+
 def _as_row(**arrays: np.ndarray) -> pa.Table:
     files = {name: io.BytesIO() for name in arrays}
     for name, array in arrays.items():
@@ -152,6 +162,8 @@ def _search_tile(tile: dict, k: int, metric: str, exclude_own_id: bool) -> pa.Re
     queries, marks, cells, exact = (
         np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]) for matrix in matrices
     )
+    # With 64-bit queries all arithmetic has 64 bits, however narrowly the vectors are stored.
+    queries = queries.astype(np.result_type(queries, np.int64))
 
     found = []
     bounds = _score_bounds(queries, marks, cells, metric)
