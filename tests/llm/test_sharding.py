@@ -69,6 +69,22 @@ def test_equal_sizes_are_cut_evenly(spark):
     assert {row.id: (row.shard, row.slot) for row in result} == {n: divmod(n, 3) for n in range(12)}
 
 
+@pytest.mark.parametrize(("giant", "per_pass"), [(0, 4096), (300, 4096), (300, 16), (700, 4096)])
+def test_a_giant_group_stands_alone_and_the_other_shards_stay_even(spark, giant, per_pass):
+    rows = [(n, n, 10) for n in range(701) if n != giant]
+    rows += [(n, giant, 10) for n in range(1000, 1350)]
+    result = sharded(spark, rows, 8, stretches_per_pass=per_pass).collect()
+    check_slots(result)
+    assert Counter(row.shard for row in result) == {
+        shard: 350 if shard == giant // 100 else 100 for shard in range(8)
+    }
+
+
+def test_fewer_groups_than_shards_get_one_each(spark):
+    result = sharded(spark, [(1, 1, 1), (2, 2, 90), (3, 3, 2), (4, 4, 1)], 6).collect()
+    assert {row.id: row.shard for row in result} == {1: 0, 2: 1, 3: 2, 4: 3}
+
+
 def test_empty_and_weightless_tables(spark):
     assert sharded(spark, [], 8).collect() == []
     check_slots(sharded(spark, [(1, 1, 0), (2, 2, None)], 3).collect())

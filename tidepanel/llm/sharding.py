@@ -2,12 +2,14 @@
 
 Documents are laid end to end on an axis of bytes, with the members of an atomic group side by
 side, so that a shard may end only where a group ends. A binary search finds the smallest capacity
-at which a greedy pass needs no more shards than there are, and that pass's cuts are used.
+at which a greedy pass needs no more shards than there are, and that pass's cuts are used. A group
+above the capacity gets a shard to itself. No partition can do better than that shard, and the
+others stay even instead of being filled up to its size.
 
 The search never sees all groups. It works on stretches of the axis, treating one that it has not
-looked into as if it could be cut anywhere, which can only underestimate the capacity. Spark then
-details the stretches that were cut. Once all cuts are real group ends, they are the exact optimum.
-Only DataFrame functions run on the executors.
+looked into as if it could be cut anywhere. Spark then details the stretches that were cut, or that
+are wide enough to hide a group of a whole capacity. Once there are none, the cuts are the exact
+optimum. Only DataFrame functions run on the executors.
 """
 
 from __future__ import annotations
@@ -48,9 +50,9 @@ def assign_shards(
     are shuffled, so pass only the columns that are needed.
 
     Null groups form one group, which comes first. A null or negative size counts as 0. Repeated
-    rows get a slot each. Shards fill from the first, so the last may be small or empty. Input
-    columns named `shard` or `slot` are replaced. `stretches_per_pass` bounds what each pass of the
-    search collects, and has no effect on the result.
+    rows get a slot each. Shards fill from the first, so with few groups the last may be empty.
+    Input columns named `shard` or `slot` are replaced. `stretches_per_pass` bounds what each pass
+    of the search collects, and has no effect on the result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -114,7 +116,7 @@ def _minimax_cuts(ends: DataFrame, shards: int, stretches_per_pass: int) -> list
     stretches = [_Stretch(0, 0, 0), _Stretch(first, total, total.bit_length())]
     while True:
         capacity = bisect_left(
-            range(total), True, key=lambda limit: _greedy(stretches, shards, limit)[-1] == total
+            range(total), True, 1, key=lambda limit: _greedy(stretches, shards, limit)[-1] == total
         )
         cuts = _greedy(stretches, shards, capacity)
         # The neighbours are detailed too, since the next search moves each cut a little.
@@ -125,6 +127,7 @@ def _minimax_cuts(ends: DataFrame, shards: int, stretches_per_pass: int) -> list
             for stretch in stretches[max(at - 1, 0) : at + 2]
             if stretch.first < stretch.last
         }
+        doubtful |= {stretch for stretch in stretches if stretch.last - stretch.first >= capacity}
         if not doubtful:
             return cuts
         finer_by = max(1, (stretches_per_pass // len(doubtful)).bit_length() - 1)
@@ -132,11 +135,14 @@ def _minimax_cuts(ends: DataFrame, shards: int, stretches_per_pass: int) -> list
 
 
 def _greedy(stretches: Sequence[_Stretch], shards: int, capacity: int) -> list[int]:
-    """Fill one shard after another as far as `capacity` allows."""
+    """Fill one shard after another as far as `capacity` allows, but with at least one group."""
     cuts = [0]
     for _ in range(shards):
         limit = cuts[-1] + capacity
-        cuts.append(min(limit, stretches[_stretch_at(stretches, limit)].last))
+        at = _stretch_at(stretches, limit)
+        cut = min(limit, stretches[at].last)
+        nothing_fits = cut == cuts[-1] and at + 1 < len(stretches)
+        cuts.append(stretches[at + 1].first if nothing_fits else cut)
     return cuts[1:]
 
 
