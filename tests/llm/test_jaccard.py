@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -111,6 +112,16 @@ def test_a_loose_group_of_near_copies_is_connected_with_few_comparisons(spark, m
     assert outsiders[0] < 0.05 * len(rows)
 
 
+def test_shuffled_joins_do_not_read_the_texts_more_often(spark, tmp_path, tiny_tasks, plans_run):
+    text = prose(random.Random(4), 60)
+    rows = [(1, text), (2, text), (3, f"{text} more"), (4, None), (5, " "), (6, " ")]
+    frame(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    # Three scans find the duplicates, and the fourth drops them.
+    assert len(re.findall(r"ReadSchema: \S*text:", plans_run(kept))) == 4
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5, 6]
+
+
 def test_an_empty_table(spark):
     assert jaccard_components(frame(spark, [])).collect() == []
 

@@ -108,9 +108,10 @@ def _linked_documents(
         raise ValueError("A shingle needs at least one word")
     least = Fraction(threshold).limit_denominator(10**6)
     scheme = PartEnum(least)
-    texts = texts.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD))
+    # A filter on the text here would make each join's probe for heavy ids read the texts as well.
+    texts = texts.where(F.col("doc_id").isNotNull())
     with releasing_shuffles(texts.sparkSession):
-        copies = _exact_copies(texts)
+        copies = _exact_copies(texts.where(F.col("text").rlike(WORD)))
         later = copies.where("doc_id != node").select("doc_id", "node")
         originals = _beside(texts, later, "left").where(F.col("node").isNull())
         suspects = _suspects(_signatures(originals, width, scheme))
@@ -230,13 +231,14 @@ def _suspects(signatures: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, width: int) -> DataFrame:
-    """The texts' shingle sets, as the bytes of their sorted hashes."""
+    """The shingle sets of the texts that have a word, as the bytes of their sorted hashes."""
 
     def packed(own_texts: pa.Array) -> pa.Array:
         return pa.array((own.tobytes() for own in shingle_sets(own_texts, width)), pa.binary())
 
     sets = texts.withColumn("shingles", map_texts(packed, pa.binary(), "text")).drop("text")
-    return pin(sets.withColumn("n_shingles", F.expr("length(shingles) DIV 8")))
+    sized = pin(sets.withColumn("n_shingles", F.expr("length(shingles) DIV 8")))
+    return sized.where("n_shingles > 0")
 
 
 def _with_teams(suspects: DataFrame) -> DataFrame:
