@@ -19,3 +19,17 @@ def plans_run(spark, monkeypatch, capsys):
 
     monkeypatch.setattr(kind, "checkpoint", explained_checkpoint)
     return plans
+
+
+@pytest.fixture
+def pinned(spark, monkeypatch):
+    """The checkpoints that are made while the test runs."""
+    kind, made = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def recorded_checkpoint(frame):
+        made.append(checkpoint(frame))
+        return made[-1]
+
+    monkeypatch.setattr(kind, "checkpoint", recorded_checkpoint)
+    return made

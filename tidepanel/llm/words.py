@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -40,6 +41,11 @@ class Words(NamedTuple):
         positions = pc.index_in(self.vocabulary, value_set=known.cast(pa.large_binary()))
         return positions.fill_null(-1).to_numpy().astype(np.int64)[self.codes]
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, which is the same in every task."""
+        spellings = self.vocabulary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """The words between `separators`. A null text has none."""
@@ -65,6 +71,12 @@ def running_total(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The `sizes[i]` numbers from each `starts[i]` on, one range after another."""
+    bounds = running_total(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in the sorted `keys`, or -1."""
     if not len(keys):
