@@ -10,6 +10,8 @@ RESTATED = {
     queries.nearest_embeddings: sql.NEAREST_EMBEDDINGS,
     queries.archived_pages: sql.ARCHIVED_PAGES,
     queries.benchmark_leaks: sql.BENCHMARK_LEAKS,
+    queries.language_collocations: sql.LANGUAGE_COLLOCATIONS,
+    queries.similar_embeddings: sql.SIMILAR_EMBEDDINGS,
 }
 
 

@@ -1,7 +1,8 @@
 """The corpus operators applied to the whole tables of a data folder.
 
 Each function takes `(spark, data_dir)`. The tables are `documents` (doc_id, text, lang, source),
-`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
+`benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding,
+label). What each does with nulls, ties, repeats and empty tables is told by its operator.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepanel.llm.collocations import mine_collocations
 from tidepanel.llm.decontamination import LeakLimits, find_leaks
 from tidepanel.llm.expressions import text_digest
 from tidepanel.llm.jaccard import jaccard_components
@@ -17,6 +19,7 @@ from tidepanel.llm.packing import pack_documents
 from tidepanel.llm.secret_scan import BASE_DETECTORS, OWNED, scan_secrets
 from tidepanel.llm.sharding import assign_shards
 from tidepanel.llm.url_filter import ALLOW, BLOCK, judge_urls
+from tidepanel.llm.vector_dedup import link_vectors
 from tidepanel.llm.vector_search import build_index, is_searchable, search
 from tidepanel.llm.warc_reader import header_field, read_index, read_records, with_originals
 from tidepanel.llm.warc_writer import PAGE_ID_FIELD, write_packages
@@ -151,3 +154,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words that occur ten times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors with one label that are linked by a cosine of 0.98."""
+    links = link_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+    return links.rows.withColumn("audited_recall", F.lit(links.recall))

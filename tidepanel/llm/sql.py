@@ -111,3 +111,63 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM worded LEFT JOIN totals USING (id)
 WHERE NOT is_item
 """
+
+LANGUAGE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), counts AS (
+    SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS words
+    FROM (
+        SELECT lang, unnest(flatten([
+            [array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]
+            FOR size IN [1, 2, 3]
+        ])) AS phrase
+        FROM pieces
+    )
+    GROUP BY lang, phrase
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), cuts AS (
+    SELECT whole.lang, whole.phrase, k, whole.f AS a, head.f AS l, rest.f AS r,
+        [head.phrase, rest.phrase] AS parts,
+        (1000000::HUGEINT * whole.f * whole.f // (head.f::HUGEINT * rest.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts WHERE f >= 10) whole
+    JOIN counts head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]
+), weakest AS (
+    SELECT * FROM cuts
+    ANTI JOIN (SELECT lang, unnest(parts) AS part, a FROM cuts) longer
+        ON longer.lang = cuts.lang AND part = phrase AND 100 * longer.a >= 50 * cuts.a
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
+
+SIMILAR_EMBEDDINGS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x != 0]) > 0
+), links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.98
+), reach AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION
+    SELECT vec_id, other FROM reach JOIN links ON reached = one
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(reached) AS component_id, vec_id = min(reached) AS kept, 1::DOUBLE AS audited_recall
+FROM reach GROUP BY vec_id
+"""
