@@ -2,6 +2,7 @@ import codecs
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows
@@ -10,6 +11,7 @@ from tests.support.workbook import capital_workbook, trade_workbook, workbook
 from tests.support.worked_example import CHANGES, FACTORS_BY_MODE, TRADES
 from tidepanel import cli
 from tidepanel.jobs import export, ingest
+from tidepanel.operators import cleaning
 from tidepanel.sinks.factor_csv import read_factor_csv, write_factor_csv
 from tidepanel.sources.workbooks import TRADE_LAYOUT
 
@@ -24,6 +26,8 @@ DELIVERY = {
     "New/LT_3.xlsx": trade_workbook(TRADES),
     "股本/TRD_Capchg.xlsx": capital_workbook(CHANGES),
 }
+# These broken rows are made up for the tests.
+REJECTED = [(None, "soon", None, "", "1e3"), ('附注 "a"\\\n', "soon {}", "null", 0, -1)]
 
 
 def csv_parts(folder):
@@ -67,6 +71,34 @@ def test_as_coded_mode_needs_both_kinds_of_workbook(spark, tmp_path, only):
     assert csv_parts(export.exported_folder(str(tmp_path))) == [[]]
 
 
+@pytest.mark.parametrize("cells", [TRADES, REJECTED, TRADES + REJECTED, []], ids=len)
+def test_one_scan_gives_the_snapshot_and_the_quarantine(spark, tmp_path, cells):
+    sheet = spark.createDataFrame(rows.trade_sheet(cells))
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    snapshot = ingest.load_trades(sheet.mapInArrow(counted, sheet.schema), str(tmp_path))
+    assert tuples(snapshot) == tuples(cleaning.clean_trades(sheet))
+    quarantine = spark.read.parquet(str(tmp_path / ingest.TRADE_QUARANTINE))
+    assert tuples(quarantine) == tuples(cleaning.rejected_trades(sheet))
+    assert pq.read_table(tmp_path / ingest.TRADE_SNAPSHOT).column_names == snapshot.columns
+    assert scanned.value == len(cells)
+
+
+@pytest.mark.parametrize(("trades", "changes"), [(REJECTED, []), ([], [("1", "soon", 1)])])
+def test_a_strict_failure_leaves_the_snapshot_alone(spark, tmp_path, trades, changes):
+    export_example(spark, tmp_path, mode="as_coded")
+    sheets = map(spark.createDataFrame, (rows.trade_sheet(trades), rows.capital_sheet(changes)))
+    with pytest.raises(ingest.InvalidDateError, match="soon"):
+        export.export_rows(*sheets, str(tmp_path), "as_coded", strict=True)
+    assert export.trade_snapshot(spark, str(tmp_path)).count() == len(TRADES)
+    assert not list(tmp_path.glob("_draft*"))
+
+
 def test_later_data_never_changes_a_corrected_month(spark):
     later = [("000001", "2020-07-01", 3, 9, 27)], [("000001", "2020-07-01", 1)]
     table = export.factors(

@@ -1,5 +1,11 @@
 """Published results, read as another program reads them: with plain Spark, at their fixed path."""
 
+import itertools
+import json
+import shutil
+from unittest import mock
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows
@@ -9,7 +15,10 @@ from tests.support.workbook import capital_workbook, trade_workbook, workbook
 from tests.support.worked_example import CHANGES, FACTORS_BY_MODE, TRADES
 from tidepanel.plans import catalog
 from tidepanel.plans.deliveries import publish_delivery
-from tidepanel.sinks.snapshot import SUPERSEDED, save
+from tidepanel.scaling.tasks import small_frame
+from tidepanel.sinks.factor_csv import read_factor_csv
+from tidepanel.sinks.snapshot import FILE_LIST, SUPERSEDED, IncompleteResultError, load, save
+from tidepanel.sources.filesystem import Folder
 from tidepanel.sources.workbooks import TRADE_LAYOUT
 
 PUBLISHED = {
@@ -23,6 +32,20 @@ PUBLISHED = {
 CSV_COLUMNS = "code string, month int, a double, b double, c long, d double, e double"
 
 
+def add_user_files(folder, *more):
+    """Put files of the user's own into an output folder, and return a check that they are there."""
+    files = [folder / name for name in ("README.txt", "part-list.txt", "run=2 notes.txt", *more)]
+    for file in files:
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("keep")
+    return lambda: all(file.read_text() == "keep" for file in files)
+
+
+def save_months(spark, output, run, *months):
+    table = small_frame(spark, [(run, month) for month in months], "run int, month int")
+    return save(table, str(output), "result", "month")
+
+
 def plain_csv(spark, output):
     return spark.read.csv(f"{output}/factors_csv", CSV_COLUMNS, header=True)
 
@@ -92,3 +115,73 @@ def test_a_delivery_is_published_with_extra_columns_and_a_chosen_capital_workboo
     with pytest.raises(FileNotFoundError, match="absent.xlsx"):
         publish_delivery(spark, data_dir, output, capital_file="absent.xlsx")
     assert tuples(plain_csv(spark, output)) == FACTORS_BY_MODE["as_coded"]
+
+
+def test_a_delivery_is_published_again_and_after_a_stop_beside_user_files(spark, tmp_path):
+    def publish(trades):
+        files = {"LT.xlsx": trade_workbook(trades), "TRD_Capchg.xlsx": capital_workbook(CHANGES)}
+        data_dir = rows.write_data_dir(tmp_path, workbooks=rows.delivery(files))
+        return publish_delivery(spark, data_dir, str(tmp_path))
+
+    publish(TRADES[:1])
+    checks = [add_user_files(tmp_path / name) for name in ("clean_trades", "factors_csv")]
+    assert publish(TRADES[:3]).count() == 3
+    with stopped_at("move", lambda folder, name, new_name: new_name == "factors_csv/_SUCCESS"):
+        publish(TRADES[:5])
+    assert publish(TRADES).count() == len(TRADES)
+    assert tuples(read_factor_csv(spark, f"{tmp_path}/factors_csv")) == FACTORS_BY_MODE["as_coded"]
+    assert all(in_place() for in_place in checks)
+
+
+def test_a_stop_before_any_move_never_mixes_runs_or_loses_track_of_a_file(spark, tmp_path):
+    def stored_runs():
+        parts = (tmp_path / "result").rglob("*.parquet")
+        return [run for part in parts for run in pq.ParquetFile(part).read()["run"].to_pylist()]
+
+    in_place = add_user_files(tmp_path / "result", "month=2/notes.txt", "at 10:30.txt")
+    (tmp_path / "result" / "empty").mkdir()
+    save_months(spark, tmp_path, 0, 1, 2)
+    with mock.patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as moves:
+        save_months(spark, tmp_path, 0, 1, 2)
+    for stop in range(moves.call_count):
+        calls = itertools.count()
+        with stopped_at("move", lambda *_: next(calls) == stop):
+            save_months(spark, tmp_path, -1, 2, 3)
+        assert len(set(stored_runs())) <= 1
+        if stop:
+            with pytest.raises(IncompleteResultError):
+                load(spark, f"{tmp_path}/result")
+        assert tuples(save_months(spark, tmp_path, stop, 1, 2)) == [(stop, 1), (stop, 2)]
+        assert stored_runs() == [stop, stop]
+    assert in_place() and (tmp_path / "result" / "empty").is_dir()
+    assert not list(tmp_path.glob("_draft*"))
+
+
+def test_only_listed_files_inside_the_folder_are_read_or_retired(spark, tmp_path):
+    save_months(spark, tmp_path, 1, 1)
+    (part,) = (tmp_path / "result").rglob("*.parquet")
+    copy = shutil.copy(part, part.with_name(part.name.replace("part-00000", "part-00007")))
+    assert load(spark, f"{tmp_path}/result").collect() == [(1, 1)]
+
+    outside, listed = add_user_files(tmp_path), tmp_path / "result" / FILE_LIST
+    names = [*json.loads(listed.read_text()), "../README.txt", "gone.parquet"]
+    Folder(spark, str(listed.parent)).move(FILE_LIST, "_first list")
+    Folder(spark, str(listed.parent)).add_text(FILE_LIST, json.dumps(names))
+    assert save_months(spark, tmp_path, 2, 1).collect() == [(2, 1)]
+    assert copy.exists() and outside() and not part.exists()
+
+
+def test_a_result_from_before_there_were_lists_is_replaced(spark, tmp_path):
+    old = small_frame(spark, [(0, 1), (0, 2)], "run int, month int")
+    old.write.partitionBy("month").parquet(f"{tmp_path}/result")
+    in_place = add_user_files(tmp_path / "result")
+    assert save_months(spark, tmp_path, 1, 2).collect() == [(1, 2)]
+    assert in_place() and len(list((tmp_path / "result").rglob("*.parquet"))) == 1
+
+
+def test_a_user_file_in_the_way_stops_the_run_before_anything_moves(spark, tmp_path):
+    save_months(spark, tmp_path, 1, 1)
+    in_place = add_user_files(tmp_path / "result", "month=2")
+    with pytest.raises(FileExistsError, match="month=2"):
+        save_months(spark, tmp_path, 2, 2)
+    assert in_place() and load(spark, f"{tmp_path}/result").collect() == [(1, 1)]

@@ -12,8 +12,11 @@ from tests.support.rows import tuples
 from tests.support.stops import stopped_before_publishing
 from tests.support.workbook import trade_workbook
 from tidepanel import cli
+from tidepanel.jobs import ingest
 from tidepanel.plans import loading, streams
 from tidepanel.sinks.table import Table
+from tidepanel.sources.folders import list_folder, read_folder
+from tidepanel.streaming.watch import FolderWatch
 
 
 class Arrivals:
@@ -145,3 +148,44 @@ def test_the_command_line_picks_up_new_files_in_a_folder(spark, tmp_path):
     for table in ("trades", "quarantined_trades"):
         stored = Table(spark, str(tmp_path / "out" / table)).read()
         assert tuples(stored, "src_file") == [("2020/LT_1.xlsx",), ("2020/LT_2.xlsx",)]
+
+
+def write_inbox(folder, files):
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
+def test_a_watch_and_a_batch_load_see_the_same_files(spark, tmp_path):
+    content = trade_workbook([("1", "2020-01-02", 1, 7, 7)])
+    paths = ["LT.xlsx", "_held/LT 50%.xlsx", ".old/a/b/c/LT[1].xlsx", "旧+新/LT.xlsx", "New/LT.xlsx"]
+    inbox = write_inbox(tmp_path / "收件 箱+%", dict.fromkeys(paths, content) | {"LT_0.xlsx": b""})
+    listing = tuples(list_folder(spark, inbox))
+    assert [path for path, *_ in listing] == sorted([*paths, "LT_0.xlsx"])
+    assert tuples(list_folder(spark, inbox, folders_per_task=1)) == listing
+
+    loaded = ingest.load_trade_workbooks(read_folder(spark, inbox), f"{tmp_path}/batch")
+    report = spark.read.parquet(f"{tmp_path}/batch/{ingest.WORKBOOK_REPORT}")
+    watch = FolderWatch(spark, inbox, f"{tmp_path}/watch", files_per_batch=3)
+    assert tuples(watch.catch_up(), "file_path", "readable") == tuples(
+        report.selectExpr("file_path", "status != 'unreadable' AS readable")
+    )
+    assert tuples(watch.tables.trades.read()) == tuples(loaded) and loaded.count() == 4
+
+
+def test_a_stopped_watch_repeats_its_batch_and_an_unfinished_upload_is_retried(spark, tmp_path):
+    content = trade_workbook([("1", "2020-01-02", 1, 7, 7)])
+    inbox = write_inbox(tmp_path / "in", {"LT_1.xlsx": content, "LT_2.xlsx": content[:99]})
+    with stopped_before_publishing("ledger"):
+        FolderWatch(spark, inbox, str(tmp_path)).catch_up()
+    write_inbox(tmp_path / "in", {"LT_0.xlsx": content})
+    watch = FolderWatch(spark, inbox, str(tmp_path))
+    assert watch.catch_up().count() == watch.catch_up().count() == 3
+
+    write_inbox(tmp_path / "in", {"LT_1.xlsx": content * 2, "LT_2.xlsx": content})
+    query = watch.start("1 second")
+    while query.isActive and not query.lastProgress:
+        query.awaitTermination(1)
+    query.stop()
+    assert tuples(watch.tables.trades.read(), "src_file") == [(f"LT_{n}.xlsx",) for n in range(3)]

@@ -16,10 +16,10 @@ from tidepanel.plans.inputs import MarketData
 from tidepanel.session import build_session
 from tidepanel.sinks.snapshot import save
 from tidepanel.sinks.table import Table
-from tidepanel.sources.folders import read_folder, stream_folder
+from tidepanel.sources.folders import read_folder
 from tidepanel.sources.tables import read_table
 from tidepanel.sources.workbooks import TRADE_PREFIX
-from tidepanel.streaming.ingest import WorkbookIngest
+from tidepanel.streaming.watch import FolderWatch
 
 _INPUT_ERRORS = (DeliveryOrderError, FileNotFoundError, InvalidDateError, MissingColumnsError)
 
@@ -113,8 +113,11 @@ def _receive(options: argparse.Namespace) -> None:
 
 def _watch(options: argparse.Namespace) -> None:
     """Load the trade workbooks of a folder that have not been loaded before."""
-    files = stream_folder(_session(options), options.workbooks)
-    WorkbookIngest(files, options.output, options.prefix).start(options.interval).awaitTermination()
+    watch = FolderWatch(_session(options), options.workbooks, options.output, options.prefix)
+    if options.interval:
+        watch.start(options.interval).awaitTermination()
+    else:
+        watch.catch_up()
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -15,8 +15,7 @@ from tidepanel.operators.cleaning import identified
 from tidepanel.operators.panel import monthly_panel
 from tidepanel.scaling.workspace import pin
 from tidepanel.sinks.factor_csv import read_factor_csv, write_factor_csv
-from tidepanel.sinks.snapshot import save
-from tidepanel.sources.filesystem import literal_path
+from tidepanel.sinks.snapshot import load, save
 from tidepanel.sources.folders import read_folder
 from tidepanel.sources.workbooks import TRADE_PREFIX
 
@@ -52,9 +51,8 @@ def export_rows(
     Rows with an invalid date go to quarantine, or fail the job if it is `strict`. As-coded mode
     goes over the daily rows several times, so it parses them once, into the trade snapshot.
     """
-    cleaned, changes = ingest.screen_rows(trade_rows, capital_rows, output, strict)
-    if Mode(mode) is Mode.AS_CODED:
-        cleaned = save(cleaned, output, ingest.TRADE_SNAPSHOT)
+    prepare = ingest.load_rows if Mode(mode) is Mode.AS_CODED else ingest.screen_rows
+    cleaned, changes = prepare(trade_rows, capital_rows, output, strict)
     return _export(factors(identified(cleaned), changes, mode), output, missing_as_zero)
 
 
@@ -74,11 +72,8 @@ def export_workbooks(
     `extra_columns`, the snapshot keeps the trade workbooks' further columns.
     """
     delivery = ingest.read_delivery(files, output, prefix, capital_file, extra_columns)
-    cleaned, changes = delivery.screened(output, strict)
-    if extra_columns:
-        cleaned = delivery.cleaned_with_extras()
-    trades = identified(save(cleaned, output, ingest.TRADE_SNAPSHOT))
-    return _export(factors(trades, pin(changes), mode), output, missing_as_zero)
+    cleaned, changes = delivery.loaded(output, strict, extra_columns)
+    return _export(factors(identified(cleaned), pin(changes), mode), output, missing_as_zero)
 
 
 def export_folder(
@@ -95,7 +90,7 @@ def exported_folder(output: str) -> str:
 
 def trade_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The cleaned rows that the last export of workbooks published."""
-    return spark.read.parquet(literal_path(posixpath.join(output, ingest.TRADE_SNAPSHOT)))
+    return load(spark, posixpath.join(output, ingest.TRADE_SNAPSHOT))
 
 
 def publish_characteristics(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from tidepanel.operators import cleaning
 from tidepanel.operators.validation import faulty_cells
 from tidepanel.scaling.tasks import concurrently
 from tidepanel.scaling.workspace import pin
+from tidepanel.sinks.screened import save_screened
 from tidepanel.sinks.snapshot import save
 from tidepanel.sources import workbooks
 
@@ -26,13 +29,37 @@ class InvalidDateError(ValueError):
     """A strict load met a date cell that is filled but holds no date."""
 
 
-def load_trades(rows: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Clean trade sheet rows, replace the snapshot with them, and return the snapshot.
+def load_trades(
+    rows: DataFrame, output: str, strict: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Clean trade sheet rows in one scan, replace the snapshot with them, and return the snapshot.
 
     Rows with an invalid date go to quarantine. With `strict` they fail the load instead, before
-    the snapshot changes.
+    the snapshot changes. `keep` names further columns to pass through.
     """
-    return save(screen_trades(rows, output, strict), output, TRADE_SNAPSHOT)
+    return save_screened(
+        cleaning.screened_trades(rows, keep),
+        posixpath.join(output, TRADE_SNAPSHOT),
+        lambda rejected: _quarantine(rejected, "trddt", output, TRADE_QUARANTINE, strict),
+    )
+
+
+def load_rows(
+    trade_rows: DataFrame,
+    capital_rows: DataFrame,
+    output: str,
+    strict: bool = False,
+    keep: Sequence[str] = (),
+) -> list[DataFrame]:
+    """`load_trades` and `screen_capital`. If `strict` fails either, the snapshot stays."""
+    if strict:
+        changes = screen_capital(capital_rows, output, strict)
+        return [load_trades(trade_rows, output, strict, keep), changes]
+    return concurrently(
+        trade_rows.sparkSession,
+        lambda: load_trades(trade_rows, output, keep=keep),
+        lambda: screen_capital(capital_rows, output),
+    )
 
 
 def screen_trades(rows: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -84,17 +111,21 @@ class Delivery:
         capital_rows = workbooks.sheet_rows(self.capital_sheets, workbooks.CAPITAL_LAYOUT)
         return screen_rows(trade_rows, capital_rows, output, strict)
 
-    def cleaned_with_extras(self) -> DataFrame:
-        """The cleaned trade rows of a delivery that was read with its `extras`.
+    def loaded(self, output: str, strict: bool = False, extras: bool = False) -> list[DataFrame]:
+        """The trade snapshot and the changes; see `load_rows`.
 
-        `extra_columns` lists all further headers, and `extra_values` has the row's cell under each.
-        Like every missing number, an empty or absent cell is '0'.
+        If the delivery was read with its `extras`, the snapshot can keep them: `extra_columns`
+        lists all further headers, and `extra_values` has the row's cell under each. Like every
+        missing number, an empty or absent cell is '0'.
         """
-        names = F.lit(workbooks.extra_headers(self.trade_sheets)).cast("array<string>")
-        rows = workbooks.sheet_rows(self.trade_sheets, workbooks.TRADE_LAYOUT, "extras")
-        values = F.transform(names, lambda name: F.coalesce(F.col("extras")[name], F.lit("0")))
-        cleaned = cleaning.clean_trades(rows, keep=["extras"])
-        return cleaned.withColumns({"extra_columns": names, "extra_values": values}).drop("extras")
+        trade_rows = workbooks.sheet_rows(self.trade_sheets, workbooks.TRADE_LAYOUT, "extras")
+        capital_rows = workbooks.sheet_rows(self.capital_sheets, workbooks.CAPITAL_LAYOUT)
+        kept = {}
+        if extras:
+            names = F.lit(workbooks.extra_headers(self.trade_sheets)).cast("array<string>")
+            values = F.transform(names, lambda name: F.coalesce(F.col("extras")[name], F.lit("0")))
+            kept = {"extra_columns": names, "extra_values": values}
+        return load_rows(trade_rows.withColumns(kept), capital_rows, output, strict, list(kept))
 
 
 def read_delivery(
@@ -124,15 +155,14 @@ def read_trade_workbooks(
     files: DataFrame, output: str, prefix: str = workbooks.TRADE_PREFIX, strict: bool = False
 ) -> DataFrame:
     """The cleaned rows of the trade workbooks among `files`, whose names start with `prefix`."""
-    sheets = open_workbooks(files, workbooks.is_trade_file("file_path", prefix), output)
-    return screen_trades(workbooks.sheet_rows(sheets, workbooks.TRADE_LAYOUT), output, strict)
+    return screen_trades(_trade_rows(files, output, prefix), output, strict)
 
 
 def load_trade_workbooks(
     files: DataFrame, output: str, prefix: str = workbooks.TRADE_PREFIX, strict: bool = False
 ) -> DataFrame:
     """Replace the snapshot with the rows of `read_trade_workbooks`, and return it."""
-    return save(read_trade_workbooks(files, output, prefix, strict), output, TRADE_SNAPSHOT)
+    return load_trades(_trade_rows(files, output, prefix), output, strict)
 
 
 def load_capital_workbooks(files: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -146,6 +176,11 @@ def report_faulty_cells(trade_rows: DataFrame, capital_rows: DataFrame, output:
     return save(_in_few_files(faulty_cells(trade_rows, capital_rows)), output, CELL_FINDINGS)
 
 
+def _trade_rows(files: DataFrame, output: str, prefix: str) -> DataFrame:
+    sheets = open_workbooks(files, workbooks.is_trade_file("file_path", prefix), output)
+    return workbooks.sheet_rows(sheets, workbooks.TRADE_LAYOUT)
+
+
 def _quarantine(rejected: DataFrame, date_cell: str, output: str, name: str, strict: bool) -> None:
     if strict:
         if (row := rejected.first()) is not None:

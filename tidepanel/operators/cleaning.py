@@ -42,20 +42,15 @@ def clean_trades(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Repeated rows stay. Rows with an invalid date are left to `rejected_trades`. `keep` names
     further columns to pass through.
     """
-    code = F.col("stkcd")
-    return (
-        _with_date(trade_data_rows(rows), "trddt", "trade_date")
-        .where(F.col("trade_date").isNotNull() | cells.is_missing("trddt"))
-        .select(
-            F.when(code != "", code).alias("stock_id"),
-            "trade_date",
-            or_zero(cells.to_price("prccls")).alias("price"),
-            or_zero(cells.to_count("tolstknum")).alias("volume"),
-            or_zero(cells.to_money("tolstknva")).alias("amount"),
-            *POSITION,
-            *keep,
-        )
-    )
+    dated = _with_date(trade_data_rows(rows), "trddt", "trade_date")
+    return dated.where(_is_accepted()).select(*_typed_trade(), *keep)
+
+
+def screened_trades(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """`clean_trades` and `rejected_trades` in one table: a row of the latter is its `rejected`."""
+    rejected = F.when(~_is_accepted(), F.struct(*TRADE_CELLS, *POSITION)).alias("rejected")
+    dated = _with_date(trade_data_rows(rows), "trddt", "trade_date")
+    return dated.select(*_typed_trade(), *keep, rejected)
 
 
 def identified(cleaned: DataFrame) -> DataFrame:
@@ -90,6 +85,22 @@ def rejected_capital(rows: DataFrame) -> DataFrame:
     return rejected.select(*CAPITAL_CELLS, *POSITION)
 
 
+def _is_accepted() -> Column:
+    return F.col("trade_date").isNotNull() | cells.is_missing("trddt")
+
+
+def _typed_trade() -> list[Column | str]:
+    code = F.col("stkcd")
+    return [
+        F.when(code != "", code).alias("stock_id"),
+        "trade_date",
+        or_zero(cells.to_price("prccls")).alias("price"),
+        or_zero(cells.to_count("tolstknum")).alias("volume"),
+        or_zero(cells.to_money("tolstknva")).alias("amount"),
+        *POSITION,
+    ]
+
+
 def _is_invalid_date(name: str) -> Column:
     return (F.col(name) != "") & cells.to_date(name).isNull()
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepanel.columns import FACTORS, STOCK_MONTH
-from tidepanel.sinks.snapshot import publish
-from tidepanel.sources.filesystem import literal_path
+from tidepanel.sinks.snapshot import load, publish
 
 # Column titles of the export. Spark cannot write a byte-order mark, so the first title carries it.
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -46,5 +45,5 @@ def write_factor_csv(factors: DataFrame, path: str) -> None:
 def read_factor_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the current export, under the library's column names."""
     schema = ", ".join(f"`{title}` {kind}" for title, kind in zip(_TITLES, _TYPES, strict=True))
-    stored = spark.read.schema(schema).options(**_OPTIONS).csv(literal_path(path))
+    stored = load(spark, path, spark.read.format("csv").schema(schema).options(**_OPTIONS))
     return stored.toDF(*STOCK_MONTH, *FACTORS)

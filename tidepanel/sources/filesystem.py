@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -16,14 +16,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file in a scan's own index. The names never leave the JVM."""
-    spark = scan.sparkSession
-    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
-
-
 class Folder:
     """A folder seen through the session's Hadoop file system. Names are relative to it."""
 
@@ -42,24 +34,30 @@ class Folder:
     def uri(self) -> str:
         return self._system.makeQualified(self._path_type(self._root)).toUri().toString()
 
+    def resolved_uri(self) -> str:
+        """Where the folder really is, behind any mount table or link."""
+        return self._system.resolvePath(self._path_type(self._root)).toUri().toASCIIString()
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern."""
         return [_name(match, pattern) for match in self._matches(pattern)]
 
-    def count(self, pattern: str) -> int:
-        return len(self._matches(pattern))
-
     def size(self, name: str) -> int:
         """The bytes of a file, or of all files below a folder."""
         return self._system.getContentSummary(self._locate(name)).getLength()
 
-    def subfolders(self, name_pattern: str) -> Iterator[str]:
-        """The folders at any depth whose own name matches a glob pattern."""
-        parents = ""
-        while self._matches(parents + "*"):
-            pattern = parents + name_pattern
-            yield from (_name(m, pattern) for m in self._matches(pattern) if m.isDirectory())
-            parents += "*/"
+    def tree(self) -> Iterator[tuple[str, bool]]:
+        """The folder itself, as ".", and every name below it, each with whether it is a file."""
+        waiting = ["."] if self.exists() else []
+        while waiting:
+            folder = waiting.pop()
+            yield folder, False
+            for entry in self._system.listStatus(self._locate(folder)):
+                name = posixpath.normpath(f"{folder}/{entry.getPath().getName()}")
+                if entry.isDirectory():
+                    waiting.append(name)
+                else:
+                    yield name, True
 
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._locate(name))) as stream:

@@ -1,52 +1,105 @@
-"""A folder of workbooks as a delivery: `file_path`, `modified_at` and `file_bytes`."""
+"""A folder of workbooks as a delivery: `file_path`, `modified_at` and `file_bytes`.
+
+Spark's own file index keeps every name on the driver, and passes over empty files and over folders
+that start with `_` or `.`. So the executors list and read the folder themselves, through PyArrow's
+file systems: a shared mount, HDFS, S3, Google Cloud Storage or Azure.
+"""
 
 from __future__ import annotations
 
-import posixpath
-from urllib.parse import urlsplit
+import math
+import re
+from collections import deque
+from typing import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidepanel.sources.filesystem import Folder, listed_files, literal_path
+from tidepanel.functions.stats import or_zero
+from tidepanel.scaling.limits import shuffle_partitions
+from tidepanel.scaling.tasks import portable, small_frame
+from tidepanel.scaling.workspace import pin
+from tidepanel.sources.filesystem import Folder
 from tidepanel.sources.workbooks import EXTENSION
 
-_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{EXTENSION}"}
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# An entry without a size is a folder that has not been listed yet.
+_ENTRIES = pa.schema(
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size_bytes": pa.int64()}
+)
+_BYTES_PER_TASK = 32 * 2**20
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The workbooks at any depth of `folder`, with paths relative to it."""
+    return with_contents(list_folder(spark, folder), folder)
+
+
+def list_folder(spark: SparkSession, folder: str, folders_per_task: int = 256) -> DataFrame:
+    """The `file_path`, `modified_at` and `size_bytes` of each workbook at any depth, pinned.
+
+    Every folder is listed once. A task goes on into the subfolders that it finds, and hands those
+    beyond `folders_per_task` back to be dealt out again.
+    """
+    uri = _uri(spark, folder)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _open(uri)
+        waiting = deque(path for batch in batches for path in batch["file_path"].to_pylist())
+        for _ in range(len(waiting) + folders_per_task):
+            if not waiting:
+                return
+            files = []
+            for entry in system.get_file_info(FileSelector(root + waiting.popleft())):
+                path = entry.path.removeprefix(root)
+                if entry.type == FileType.Directory:
+                    waiting.append(path)
+                elif entry.is_file and path.endswith(EXTENSION):
+                    files.append(dict(zip(_ENTRIES.names, (path, entry.mtime, entry.size))))
+            yield pa.RecordBatch.from_pylist(files, _ENTRIES)
+        yield pa.RecordBatch.from_pylist([{"file_path": path} for path in waiting], _ENTRIES)
+
+    def listed(folders: DataFrame) -> DataFrame:
+        found = pin(folders.mapInArrow(portable(walk), from_arrow_schema(_ENTRIES)))
+        files, deeper = found.where("size_bytes IS NOT NULL"), found.where("size_bytes IS NULL")
+        if deeper.isEmpty():
+            return files
+        return files.union(listed(deeper.repartition(shuffle_partitions(spark), "file_path")))
+
+    return listed(small_frame(spark, [("",)], "file_path string"))
+
+
+def with_contents(listing: DataFrame, folder: str) -> DataFrame:
+    """Rows of `list_folder` as a delivery. A file that has vanished since counts as empty.
+
+    Only the files that are left after later filters on their paths are opened.
+    """
+    uri = _uri(listing.sparkSession, folder)
+
+    def contents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system, root = _open(uri)
+        for path in (path for batch in batches for path in batch.to_pylist()):
+            try:
+                with system.open_input_file(root + path) as file:
+                    yield pa.array([file.read()], pa.binary())
+            except FileNotFoundError:
+                yield pa.array([b""], pa.binary())
+
+    (size,) = listing.agg(or_zero(F.sum("size_bytes"))).first()
+    dealt = pin(listing.repartition(max(1, math.ceil(size / _BYTES_PER_TASK)), "file_path"))
+    file_bytes = F.arrow_udf(portable(contents), "binary")("file_path")
+    return dealt.select("file_path", "modified_at", file_bytes.alias("file_bytes"))
+
+
+def _uri(spark: SparkSession, folder: str) -> str:
     root = Folder(spark, folder)
     if not root.exists():
         raise FileNotFoundError(f"There is no folder {folder}")
-    # Spark enters a folder whose name starts with "_" or "." only if it is given by name.
-    starts = [folder, *(posixpath.join(folder, name) for name in root.subfolders("[_.]*"))]
-    scan = spark.read.load(list(map(literal_path, starts)), "binaryFile", **_OPTIONS)
-    files = _as_delivery(scan, root)
-    # Spark lists files of zero bytes but does not scan them. They must show up as unreadable.
-    depth = urlsplit(root.uri()).path.rstrip("/").count("/")
-    relative = F.regexp_replace("uri", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
-    path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    empty = listed_files(scan).select(path.alias("file_path")).join(files, "file_path", "left_anti")
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
-
-
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The non-empty workbooks of `folder` as they arrive.
-
-    Subfolders whose name starts with `_` or `.` are not watched, so uploads can be staged there and
-    moved out once they are complete.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    scan = reader.options(maxFilesPerTrigger=files_per_batch, **_OPTIONS).load(literal_path(folder))
-    return _as_delivery(scan, Folder(spark, folder))
-
-
-def _as_delivery(scan: DataFrame, root: Folder) -> DataFrame:
-    prefix = F.lit(root.qualified().rstrip("/") + "/")
-    return scan.select(
-        F.substr("path", F.length(prefix) + 1).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    return re.sub(r"^s3[an]:", "s3:", root.resolved_uri())
+
+
+def _open(uri: str) -> tuple[FileSystem, str]:
+    system, root = FileSystem.from_uri(uri)
+    return system, root.rstrip("/") + "/"

@@ -64,8 +64,13 @@ class StreamJob(abc.ABC):
         return KeyedTable(self.spark, posixpath.join(self._output, name), keys, partition_by)
 
 
+def last_batch(table: Table) -> int:
+    """The number of the last batch that `append_once` gave the table, or -1."""
+    return table.notes().get("batch_id", -1)
+
+
 def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless the table already has that batch."""
-    if table.notes().get("batch_id", -1) < batch_id:
+    if last_batch(table) < batch_id:
         table.append(rows, batch_id=batch_id)
         table.merge_small_folders()
