@@ -42,6 +42,7 @@ def write_awkward_market(folder: Path) -> str:
         financial_statements=rows.table("financial_statements", _filings(chance)),
         corporate_actions=rows.table("corporate_actions", _actions(chance)),
         risk_free_rates=rows.table("risk_free_rates", _rates(chance)),
+        listings=rows.table("listings", _listings(chance)),
     )
 
 
@@ -140,6 +141,17 @@ def _rates(chance: random.Random) -> list[tuple]:
     return list((rates | {202107: math.nan}).items())
 
 
+def _listings(chance: random.Random) -> list[tuple]:
+    days = [date(1995, 3, 9), date(2019, 2, 1), date(2020, 8, 31), date(2021, 5, 2), None]
+    ends = [None, None, *days, date(2021, 5, 1), date(2022, 11, 30), date(2030, 1, 1)]
+    finals = [None, -1.0, -0.3, 0.2, -99.0, math.nan, math.inf]
+    records = [
+        (stock, chance.choice(days), chance.choice(ends), chance.choice(finals))
+        for stock in [*STOCKS[1:], "900001", None] * 2
+    ]
+    return _numbered_with_copies(chance, [*records, ("900002", date(2030, 1, 1), None, None)])
+
+
 def _numbered_with_copies(chance: random.Random, entries: list[tuple]) -> list[tuple]:
     chance.shuffle(entries)
     numbered = [(number, *entry) for number, entry in enumerate(entries)]

@@ -55,6 +55,13 @@ SCHEMAS = {
         "share_factor": pa.float64(),
     },
     "risk_free_rates": {"yearmon": pa.int64(), "monthly_rate": pa.float64()},
+    "listings": {
+        "record_id": pa.int64(),
+        "stkcd": _TEXT,
+        "listed_on": pa.date32(),
+        "delisted_on": pa.date32(),
+        "final_return": pa.float64(),
+    },
 }
 
 
