@@ -1,12 +1,14 @@
 import math
 import random
 import re
+import statistics
 import zlib
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import keep_known_languages
 from tests.llm.corpus import frame, prose, sample_rows
 from tidepanel.llm.kneser_ney import cross_entropies, train_models
 from tidepanel.llm.language import drop_rejected, fit_identifier
@@ -100,6 +102,57 @@ def test_foreign_and_letterless_texts_are_rejected(spark, identifier):
     assert drop_rejected(docs, identifier).collect() == docs.where("doc_id = 9").collect()
 
 
+@pytest.mark.parametrize("rare_texts", [1, 2, 4, 5, 50])
+def test_a_rare_label_lets_no_foreign_text_through(spark, labelled, tmp_path, rare_texts):
+    chance = random.Random(rare_texts)
+    learned_ids = [n for n in range(1000, 1100) if zlib.crc32(b"%d" % n) % 5][:rare_texts]
+    clean = labelled[:120] + [(n, prose(chance, 80, "ee"), "ee") for n in learned_ids]
+    foreign = [(n, prose(chance, n - 1990, "dd"), None) for n in range(2000, 2020)]
+    docs = frame(spark, clean + foreign)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = document_languages(spark, str(tmp_path))
+    assert {row.doc_id for row in found.where("rejected").collect()} == {n for n, *_ in foreign}
+    kept = keep_known_languages(spark, docs, str(tmp_path))
+    assert {row.doc_id for row in kept.collect()} == {n for n, *_ in clean}
+
+
+def test_foreign_text_is_rejected_without_calibration_or_despite_a_junk_one(spark):
+    chance = random.Random(10)
+    scripts = ["αβγδε", "אבגדה", "กขคงจ", "あいうえお", "աբգդե"]
+    junk = [(n, "".join(chance.choices(f"{own} ", k=400)), "zz") for n, own in enumerate(scripts)]
+    for extra in ([], junk):
+        identifier = fit_identifier(frame(spark, [(9, prose(chance, 300), "aa"), *extra]))
+        found = predictions(spark, identifier, [prose(chance, 50), prose(chance, 50, "dd")])
+        assert [one.rejected for one in found] == [False, True]
+
+
+def test_predictions_and_calibration_equal_the_textbook(spark, pinned):
+    chance = random.Random(11)
+    docs = [(n, prose(chance, 12, lang), lang) for n, lang in enumerate(["aa"] * 15 + ["bb"] * 5)]
+    identifier = fit_identifier(frame(spark, [*docs, (99, prose(chance, 30, "cc"), "cc")]), 2)
+    sample = pinned[-1].collect()
+
+    def entropy(text, lang):
+        training = [row.text for row in sample if row.lang == lang and row.number % 5]
+        return textbook_entropy(training, text, 2)
+
+    def usual(lang):
+        aside = [row for row in sample if row.number % 5 == 0]
+        pooled = statistics.median(entropy(row.text, row.lang) for row in aside)
+        own = [row.text for row in aside if row.lang == lang]
+        size = sum(len(grams_of(text, 2)) for text in own)
+        median = statistics.median([entropy(text, lang) for text in own] or [0])
+        return (size * median + 200 * pooled) / (size + 200)
+
+    assert identifier.usual_entropy == pytest.approx([usual(lang) for lang in LEARNED])
+    texts = [prose(chance, words, lang) for lang in (*LEARNED, "ee") for words in (1, 25)]
+    for text, found in zip(texts, predictions(spark, identifier, texts)):
+        lowest, best = min((entropy(text, lang), lang) for lang in LEARNED)
+        allowed = usual(best) + math.sqrt(1 + 100 / len(grams_of(text, 2)))
+        assert (found.lang_pred, found.rejected) == (best, lowest > allowed)
+
+
 def test_the_sample_is_bounded_and_independent_of_layout(spark, labelled, identifier):
     one = fit_identifier(frame(spark, labelled), sample_bytes=3000)
     other = fit_identifier(frame(spark, labelled[::-1]).coalesce(1), sample_bytes=3000)

@@ -22,7 +22,8 @@ from tidepanel.scaling.tasks import portable
 
 # Sorted n-gram hashes and their discounted probabilities, then sorted context hashes and the
 # weights that they give to the next lower order. The value arrays end with that of an unseen key.
-Model = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Last comes the number of different characters that the model has seen.
+Model = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]
 
 _START, _BLANK = 1, ord(" ")
 _UNSEEN_CHARACTER = 2.0**-17
@@ -95,7 +96,7 @@ def cross_entropies(
         levels.append((hashes, hashes ^ grams.hashes[first, 0], shorter, back))
 
     bits = np.empty((len(texts), len(models)))
-    for number, (known, mass, contexts, backoff) in enumerate(models):
+    for number, (known, mass, contexts, backoff, _) in enumerate(models):
         chance = np.array([_UNSEEN_CHARACTER])
         for hashes, context, shorter, _ in levels:
             lower = backoff[find_sorted(contexts, context)] * chance[shorter]
@@ -115,7 +116,8 @@ def _smoothed(counts: pd.DataFrame) -> Model:
     total = np.bincount(context, weight)
     mass = (weight - discount) / total[context]
     backoff = np.bincount(context, discount) / total
-    return counts["gram"].to_numpy(), np.append(mass, 0), contexts, np.append(backoff, 1)
+    alphabet = np.count_nonzero(level == 0)
+    return counts["gram"].to_numpy(), np.append(mass, 0), contexts, np.append(backoff, 1), alphabet
 
 
 def _grams(texts: pa.Array, order: int) -> _Grams:

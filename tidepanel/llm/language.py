@@ -3,6 +3,9 @@
 The models are fitted on a bounded sample of labelled documents, of which every fifth is set aside
 to calibrate two things: how sure a lead in cross-entropy makes the choice, and how far a text of a
 known language may lie above that language's usual cross-entropy before it is rejected.
+
+One rule gives every language its usual cross-entropy, however few texts it has: its own median is
+shrunk towards that of all languages, and is never worse than guessing among its characters.
 """
 
 from __future__ import annotations
@@ -37,8 +40,10 @@ _CALIBRATE_EVERY = 5
 _LEAST_BYTES = 100
 # Below about this many characters, chance outweighs subject matter in a text's cross-entropy.
 _STEADY_LENGTH = 100
-# Nothing within this many bits per character of a language's usual cross-entropy is rejected.
-_LEAST_MARGIN = 1.0
+# The bits per character by which a text may exceed the usual, whatever the calibration texts say.
+_LEAST_MARGIN, _WIDEST_MARGIN = 1.0, 3.0
+# The median of all languages weighs as much as this many calibration characters of one language.
+_POOLED_CHARACTERS = 200
 _SHARPNESS = 2.0 ** np.arange(-4, 3.5, 0.5)
 
 
@@ -91,9 +96,9 @@ def fit_identifier(
 
     At most `sample_bytes` of whole texts are used, plus one text per language. The languages share
     them equally, and a hash of the text picks them, so repeated texts count once. Rows with a null
-    `lang` or without a letter teach nothing, and other columns are ignored. At most the share
-    `false_rejections` of the calibration texts is rejected; a language with under five texts has
-    none of those, and rejects nothing.
+    `lang` or without a letter teach nothing, nor does an empty table, and other columns are
+    ignored. The margin lets all but the share `false_rejections` of the calibration texts pass,
+    apart from any so far from every language that their labels must be wrong.
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
@@ -101,12 +106,13 @@ def fit_identifier(
     set_aside = F.col("number") % _CALIBRATE_EVERY == 0
     models = dict(sorted(train_models(sample.where(~set_aside), order).items()))
     shared = labelled.sparkSession.sparkContext.broadcast(list(models.values()))
-    identifier = LanguageIdentifier(list(models), shared, order, np.full(len(models), np.inf))
+    by_guessing = np.log2([alphabet for *_, alphabet in models.values()])
+    identifier = LanguageIdentifier(list(models), shared, order, by_guessing)
     return _calibrated(identifier, sample.where(set_aside), false_rejections)
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """The rows of `docs` whose `text` is not rejected, with every column as it is."""
+    """The rows of `docs` whose `text` is not rejected, repeats too, with every column as it is."""
     return docs.where(~identifier.predict("text")["rejected"])
 
 
@@ -156,12 +162,15 @@ def _calibrated(
     table = np.array([values for _, values in rows])
     entropies, lengths, own = table[:, :-1], table[:, -1], (np.arange(len(rows)), labels)
 
-    usual = identifier.usual_entropy.copy()
+    usual = np.full(len(identifier.languages), np.median(entropies[own]))
+    characters = np.bincount(labels, lengths)
     for label in np.unique(labels):
-        usual[label] = np.median(entropies[labels == label, label])
+        trust = characters[label] / (characters[label] + _POOLED_CHARACTERS)
+        usual[label] += trust * (np.median(entropies[labels == label, label]) - usual[label])
+    usual = np.minimum(usual, identifier.usual_entropy)
     # A mislabelled text is judged under its best language, as it would be later.
-    best = entropies.argmin(axis=1)
-    excess = np.maximum(_excess(entropies.min(axis=1) - usual[best], lengths), _LEAST_MARGIN)
+    excess = _excess(entropies.min(axis=1) - usual[entropies.argmin(axis=1)], lengths)
+    excess = np.where((excess < _LEAST_MARGIN) | (excess > _WIDEST_MARGIN), _LEAST_MARGIN, excess)
 
     def log_loss(sharpness: float) -> float:
         return -np.log(_posteriors(entropies, lengths, sharpness)[own] + 1e-3).sum()
