@@ -1,26 +1,36 @@
 """Finding licence passages by the sparse TF-IDF cosine between templates and windows of a text.
 
-The terms are words and pairs of adjacent words. Those of the templates are weighted by their
-document frequency in the whole corpus; any other term counts as unique, with the mean of those
-weights. Windows have a template's length and may start at any word, so a notice is found wherever
-it stands and however its lines are wrapped or commented.
+The terms are words and pairs of adjacent words. Those of a template are weighted by their document
+frequency in the whole corpus; any other term counts as unique, with the mean of those weights.
+Windows have a template's length and may start at any word, so a passage is found wherever it stands
+and however its lines are wrapped or commented. Related licences have nearly the same vector, so a
+window must also cover most of the template's distinct terms, and hold its required phrases.
 """
 
 from __future__ import annotations
 
-import itertools
+import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from tidepanel.llm.license_templates import ALL_RIGHTS_RESERVED
+from tidepanel.llm.license_templates import (
+    ALL_RIGHTS_RESERVED,
+    TAG,
+    TITLE,
+    UNRECOGNISED,
+    WHOLE,
+    Template,
+)
 from tidepanel.llm.words import (
     NOT_ALPHANUMERIC,
     Words,
     find_sorted,
     map_texts,
+    running_total,
     slices,
     split_words,
 )
@@ -30,12 +40,28 @@ _PASSAGES = pa.list_(
     pa.struct(
         {
             "license": pa.string(),
+            "kind": pa.string(),
             "cosine": pa.float64(),
+            "coverage": pa.float64(),
             "byte_start": pa.int32(),
             "byte_end": pa.int32(),
+            "other_words": pa.int32(),
         }
     )
 )
+# After a tag's identifier, this makes it part of another identifier, or one of several that apply.
+_TAG_GOES_ON = re.compile(rb"[-.](?!only|or-later)\w|(-only|-or-later|\+)?\)* +AND\b")
+
+
+class _Passage(NamedTuple):
+    """A match that runs from the word `first` of its text up to the word `last`."""
+
+    license: str
+    kind: str
+    cosine: float
+    coverage: float
+    first: int
+    last: int
 
 
 class _Terms:
@@ -62,49 +88,85 @@ class _Terms:
         return np.divmod(np.unique((texts * self.count + terms)[terms >= 0]), max(self.count, 1))
 
 
+class _Vector:
+    """A template as a sparse vector of unit length. An array's last entry is for other terms."""
+
+    def __init__(self, template: Template, terms: _Terms, corpus_weights: np.ndarray) -> None:
+        own, required = terms.of(_words([template.text])), terms.of(_words(template.required))
+        self.terms, counts = np.unique(own[own >= 0], return_counts=True)
+        weights = corpus_weights[self.terms]
+        self._license, self._kind, self._length = template.license, template.kind, own.shape[1]
+        self._required = required[required >= 0]
+        self._weights = np.append(weights, weights.mean())
+        self._values = np.append(counts * weights, 0) / np.linalg.norm(counts * weights)
+
+    def passages(self, text: np.ndarray, threshold: float, coverage: float) -> Iterator[_Passage]:
+        """The matches in the terms of one text, best first and without overlap."""
+        own = np.stack([find_sorted(self.terms, stream) for stream in text])
+        size = min(self._length, own.shape[1])
+        cosines = _window_cosines(own, size, self._weights, self._values)
+        close, taken = np.flatnonzero(cosines >= threshold), np.zeros(len(cosines), np.bool_)
+        for start in close[np.argsort(-cosines[close], kind="stable")].tolist():
+            if taken[start]:
+                continue
+            taken[max(start - size + 1, 0) : start + size] = True
+            pairs = own[1, start : start + size - 1]
+            held = np.unique(np.append(own[0, start : start + size], pairs))
+            share = np.count_nonzero(held >= 0) / len(self.terms)
+            # Insertions can push a long text's title a little out of the window.
+            around = text[:, max(start - size // 10, 0) : start + size + size // 10]
+            if share >= coverage and np.isin(self._required, around).all():
+                first, last = _densest(pairs >= 0)
+                place = start + first, start + last + 1
+                yield _Passage(self._license, self._kind, cosines[start], share, *place)
+
+
 def license_passages(
-    corpus: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
+    corpus: DataFrame, templates: Sequence[Template | tuple], threshold: float, coverage: float
 ) -> Column:
-    """For the `text` of `corpus`: its passages with a cosine of at least `threshold` to a template.
+    """For the `text` of `corpus`: its passages that reach a cosine and a coverage of a template.
 
-    Each template gives its best window, and of overlapping ones the closer or, at a tie, longer
-    one stays. The best comes first, except that a grant precedes "all rights reserved".
+    Where they overlap, a whole licence stays rather than a notice, and then the closer or longer
+    one. They are listed as they stand in the text, but "all rights reserved" comes last.
+
+    `other_words` counts the words outside all passages that could hold different terms: those
+    before a whole licence or its title, and for a notice all up to the next of these.
     """
-    own = split_words(pa.array([text for _, text in templates], pa.string()), NOT_ALPHANUMERIC)
-    terms, lengths = _Terms(own), np.diff(own.bounds)
+    templates = [Template(*one) for one in templates if _words([one[1]]).codes.size]
+    terms = _Terms(_words([text for one in templates for text in (one.text, *one.required)]))
     weights = _inverse_frequencies(corpus, terms)
-
-    # A row of unit length for each template. The last column stands for all other terms.
-    vectors = np.zeros((len(templates), terms.count + 1))
-    own_terms = terms.of(own)
-    for vector, (low, high) in zip(vectors, itertools.pairwise(own.bounds)):
-        np.add.at(vector, own_terms[:, low:high], weights[own_terms[:, low:high]])
-        vector[-1] = 0
-        vector /= np.linalg.norm(vector) or 1
-    mass = np.ascontiguousarray(vectors.T**2)
+    vectors = [_Vector(template, terms, weights) for template in templates]
+    shares = np.zeros((terms.count, len(vectors)), np.float32)
+    for number, vector in enumerate(vectors):
+        shares[vector.terms, number] = 1 / len(vector.terms)
 
     def match(texts: pa.Array) -> pa.Array:
         words = split_words(texts, NOT_ALPHANUMERIC)
         found = terms.of(words)
-        # No window has a cosine above the root of the template's weight on the text's terms.
         holders, held = terms.present(found, words.bounds)
         numbers, firsts = np.unique(holders, return_index=True)
-        reachable = np.add.reduceat(mass[held], firsts) + 1e-9 >= threshold**2
-
-        passages = [[] for _ in texts]
-        for row, template in np.argwhere(reachable):
-            low, high = words.bounds[numbers[row] : numbers[row] + 2]
-            size = min(lengths[template], high - low)
-            cosines = _window_cosines(found[:, low:high], size, weights, vectors[template])
-            first = low + cosines.argmax()
-            if cosines.max() >= threshold:
-                place = words.starts[first], words.ends[first + size - 1]
-                passages[numbers[row]].append((templates[template][0], cosines.max(), *place))
-        return pa.array([_without_overlaps(some) for some in passages], _PASSAGES)
+        results = [[] for _ in range(len(texts))]
+        for number, own in zip(numbers.tolist(), np.split(held, firsts[1:])):
+            # No window covers more of a template than the whole text does.
+            reachable = np.flatnonzero(shares[own].sum(axis=0) >= 0.999 * coverage)
+            if reachable.size:
+                span = slice(*words.bounds[number : number + 2])
+                passages = [
+                    passage
+                    for template in reachable
+                    for passage in vectors[template].passages(found[:, span], threshold, coverage)
+                ]
+                data = texts[number].as_buffer().to_pybytes()
+                results[number] = _ranked(passages, data, words.starts[span], words.ends[span])
+        return pa.array(results, _PASSAGES)
 
     return map_texts(match, _PASSAGES, "text")
 
 
+def _words(texts: Sequence[str]) -> Words:
+    return split_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
+
+
 def _pairs(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A number for each word with its successor in the same text; -1 if either is lacking."""
     following = np.roll(codes, -1)
@@ -113,8 +175,6 @@ def _pairs(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _inverse_frequencies(corpus: DataFrame, terms: _Terms) -> np.ndarray:
-    """The weight of each term, followed by that of all other terms."""
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         counts = np.zeros(terms.count + 1)
         for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
@@ -124,8 +184,7 @@ def _inverse_frequencies(corpus: DataFrame, terms: _Terms) -> np.ndarray:
         yield 0, counts
 
     counts = sum_arrays(corpus.select("text"), count).get(0, np.zeros(terms.count + 1))
-    weights = np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
-    return np.append(weights, weights.mean() if terms.count else 1)
+    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
 def _window_cosines(
@@ -157,13 +216,29 @@ def _window_squares(stream: np.ndarray, width: int, weights: np.ndarray) -> np.n
     return entered[width - 1 :] - left[: len(stream) - width + 1]
 
 
-def _without_overlaps(passages: Sequence[tuple[str, float, int, int]]) -> list[tuple]:
-    def precedence(passage: tuple[str, float, int, int]) -> tuple:
-        name, cosine, start, end = passage
-        return name == ALL_RIGHTS_RESERVED, -cosine, start - end, name
-
-    kept: list[tuple[str, float, int, int]] = []
-    for passage in sorted(passages, key=precedence):
-        if all(passage[3] <= start or end <= passage[2] for _, _, start, end in kept):
-            kept.append(passage)
-    return kept
+def _densest(matches: np.ndarray) -> tuple[int, int]:
+    """The stretch in which the matches outnumber the others by most."""
+    lead = running_total(np.where(matches, 1, -1))
+    last = int((lead - np.minimum.accumulate(lead)).argmax())
+    return last - int(lead[last::-1].argmin()), last
+
+
+def _ranked(
+    passages: Sequence[_Passage], text: bytes, starts: np.ndarray, ends: np.ndarray
+) -> list[tuple]:
+    def precedence(one: _Passage) -> tuple:
+        is_nameless = one.license in (UNRECOGNISED, ALL_RIGHTS_RESERVED)
+        return is_nameless, one.kind != WHOLE, -one.cosine, one.first - one.last, one.license
+
+    kept, is_other = [], np.ones(len(starts), np.bool_)
+    for one in sorted(passages, key=precedence):
+        is_cut_short = one.kind == TAG and _TAG_GOES_ON.match(text, ends[one.last - 1])
+        if is_other[one.first : one.last].mean() > 0.9 and not is_cut_short:
+            is_other[one.first : one.last] = False
+            kept.append(one)
+
+    rows, others_before, reach = [], running_total(is_other), len(starts)
+    for one in sorted(kept, key=lambda one: -one.first):
+        reach = one.first if one.kind in (WHOLE, TITLE) else reach
+        rows.append((*one[:4], starts[one.first], ends[one.last - 1], others_before[reach]))
+    return sorted(reversed(rows), key=lambda row: row[0] == ALL_RIGHTS_RESERVED)

@@ -8,43 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepanel.llm.license_matching import license_passages
-from tidepanel.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from tidepanel.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, UNRECOGNISED, Template
 from tidepanel.scaling.joins import attach
 from tidepanel.scaling.workspace import pin
 
-UNRECOGNISED = "NOASSERTION"
-
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w-]+(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 _FOLDER = ["tree", "folder"]
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+    files: DataFrame,
+    templates: Sequence[Template | tuple] = TEMPLATES,
+    threshold: float = 0.8,
+    coverage: float = 0.75,
+    other_words: int = 150,
 ) -> DataFrame:
     """One row for each row of `files` (doc_id, repository, path, text), with its licence.
 
-    `templates` are (licence, text) pairs. Beside doc_id, repository and path, the columns are:
+    Beside doc_id, repository and path, the columns are:
 
     - `license` and its `cosine`, or null;
     - `origin`: `own` if the file's text has a licence passage, else `inherited` if its folder or
       one above it in the same repository has a licence file, else `none`;
-    - `license_path`, the file that decided, and `passages`, all those of the file's own text.
+    - `license_path`, the file that decided, and `passages`, all those of the file's own text; see
+      `license_passages`, also for `threshold` and `coverage`.
+
+    The first passage decides; later ones, such as bundled licences, are only reported. A licence
+    file must also be explained by it: with more than `other_words` unknown words before a whole
+    licence or around a notice, it is `NOASSERTION`, and still shields its folder from those above.
+    Of several in one folder a grant wins, then the higher cosine, then the first path.
 
-    A licence file that matches no template still shields its folder from those above, as
-    `NOASSERTION`. Of several in one folder a grant wins, then the higher cosine, then the first
-    path. A null text has no passage, and a file with a null repository or path neither inherits nor
-    passes on. Repeated rows are each answered, and other columns are ignored.
+    Texts of any length are read whole, and a null or empty one has no passage. A file with a null
+    repository or path neither inherits nor passes on. Repeated rows are each answered, other
+    columns are ignored, and an empty table gives no row.
     """
     files = files.select("doc_id", "repository", "path", "text")
     steps = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
     file_name = F.coalesce(F.try_element_at("steps", F.lit(-1)), F.lit(""))
     is_license_file = file_name.rlike(_LICENSE_FILE)
     folder = F.slice("steps", 1, F.greatest(F.size("steps") - 1, F.lit(0)))
-    best = F.get("passages", 0)
+    first = F.get("passages", 0)
+    best = F.when(~is_license_file | (first["other_words"] <= other_words), first)
     name = F.coalesce(best["license"], F.when(is_license_file, UNRECOGNISED))
     own = F.struct(name.alias("license"), best["cosine"].alias("cosine"), "path")
     scanned = pin(
-        files.withColumn("passages", license_passages(files, templates, threshold))
+        files.withColumn("passages", license_passages(files, templates, threshold, coverage))
         .withColumn("steps", steps)
         .withColumns(
             {
