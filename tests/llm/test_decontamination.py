@@ -1,6 +1,7 @@
 import math
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ascii_lower, frame, prose, unordered
 from tidepanel.llm.decontamination import LeakLimits, find_leaks, remove_leaks
-from tidepanel.llm.suffix_automaton import Matcher, build_automaton
+from tidepanel.llm.suffix_automaton import build_automaton, match_texts
+from tidepanel.scaling.workspace import shared_folder
 
 ITEMS = "item_id long, text string"
 SENTENCES = st.lists(st.lists(st.sampled_from("abc"), max_size=14).map(" ".join), max_size=6)
@@ -39,8 +41,9 @@ def test_the_automaton_equals_brute_force(item_texts, texts, size, coverage):
     items = [(str(number), text) for number, text in enumerate(item_texts)]
     schema = pa.schema({"item_id": pa.string(), "text": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, item)) for item in items], schema)
-    matcher = Matcher(build_automaton(table, LeakLimits(size, coverage).window_size))
-    for text, found in zip(texts, matcher.match(pa.array(texts, pa.string())).to_pylist()):
+    automaton = build_automaton(table, LeakLimits(size, coverage).window_size)
+    matches = match_texts(automaton, pa.array(texts, pa.string()), size)
+    for text, found in zip(texts, matches.to_pylist(), strict=True):
         hit = [at for span in found["spans"] for at in range(span["word_start"], span["word_end"])]
         count, expected, item_ids = brute_force(text, items, size, coverage)
         assert (found["n_words"], hit) == (count, sorted(expected))
@@ -77,6 +80,36 @@ def test_leaks_equal_brute_force_in_any_number_of_shards(spark, corpus, shard_by
     assert unordered(rows) == unordered(expected)
 
 
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_eight_passes_give_the_same_rows_and_store_no_text(spark, corpus, request, pinned, joins):
+    def stored():
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        return set(folder.glob("rdd-*/part-*"))
+
+    if joins == "shuffled":
+        request.getfixturevalue("tiny_tasks")
+    docs, items = frame(spark, corpus[0]), frame(spark, corpus[1], ITEMS)
+    size = sum(len(f"{item_id} {text}".encode()) for item_id, text in set(corpus[1]))
+    in_passes = LeakLimits(shard_bytes=size // 8 + 1, pass_bytes=1)
+    operator = find_leaks if joins == "broadcast" else remove_leaks
+    before, found = stored(), operator(docs, items, in_passes).collect()
+
+    assert sum(table.columns == ["digest", "found"] for table in pinned) == 7
+    assert not [table for table in pinned if "text:" in table.schema.simpleString()]
+    written = sum(part.stat().st_size for part in stored() - before)
+    assert written < 0.05 * sum(len(text or "") for _, text in corpus[0])
+    assert unordered(found) == unordered(operator(docs, items).collect())
+
+
+def test_spans_of_different_shards_join_up(spark):
+    items = frame(spark, enumerate(["a b c", "c d e", "f g h", "b", "x y z", "k a b x"]), ITEMS)
+    docs = frame(spark, [(1, "k a b c d e f g h - m x y z")])
+    limits = LeakLimits(words=4, shard_bytes=3, pass_bytes=200)
+    spans = [(1, 9, 2, 17), (10, 13, 22, 27)]
+    assert find_leaks(docs, items, limits).collect() == [(1, 13, 11, 3, spans, list("01234"))]
+    assert find_leaks(docs, items, LeakLimits(words=4)).first().longest_match == 3
+
+
 def test_leaks_are_cut_out_and_cannot_close_up_again(spark):
     items = frame(spark, [(1, "a b c d e"), (2, "v w x")], ITEMS)
     padding = "é " * 9

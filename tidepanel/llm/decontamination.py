@@ -1,40 +1,49 @@
 """Finding and removing passages of benchmark items in training documents.
 
 The items are compiled into a generalised suffix automaton, through which every document is
-streamed where it lies: the corpus is never shuffled. A benchmark too large for one broadcast is
-compiled in shards of bounded size, and the corpus is read once for each.
+streamed where it lies. A large benchmark is compiled in shards, and one pass over the corpus uses
+as many of their automata as a memory budget allows. If further passes are needed, each keeps only
+its hits, under a digest of the text. These are merged once and joined to the last pass, so no text
+is ever stored, and texts are shuffled only to be edited by more hits than can be broadcast.
 
 Words are runs of ASCII letters, digits and any other than ASCII characters; A to Z are lower-cased.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidepanel.llm.expressions import boxed, replace_spans
-from tidepanel.llm.suffix_automaton import AUTOMATON, MATCHES, Matcher, build_automaton
+from tidepanel.llm.expressions import boxed, replace_spans, text_digest
+from tidepanel.llm.suffix_automaton import AUTOMATON, MATCHES, SPAN, build_automaton, match_texts
 from tidepanel.llm.words import map_texts
+from tidepanel.scaling.joins import attach
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
 
+# About how many times larger an automaton is than its items.
+_AUTOMATON_GROWTH = 12
+
 
 @dataclass(frozen=True)
 class LeakLimits:
     """A match is a leak if it has `words` words, or covers the share `item_coverage` of an item.
 
-    `shard_bytes` of items make one automaton, of about twelve times that size. It has no effect on
-    the result.
+    `shard_bytes` of items make one automaton, of about twelve times that size, and a pass sends
+    about `pass_bytes` of automata to every executor. Neither has an effect on the result.
     """
 
     words: int = 10
     item_coverage: float = 1.0
     shard_bytes: int = 2 * 2**20
+    pass_bytes: int = 128 * 2**20
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.item_coverage <= 1:
@@ -47,21 +56,22 @@ class LeakLimits:
 def find_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
     """One row for each row of `docs` (doc_id, text), given the benchmark `items` (item_id, text).
 
-    The columns are doc_id, `n_words`, `n_hit` (words inside a leak), `longest_match` (the words of
-    the longest match that ends in a leak), `spans` (word and byte ranges, ends exclusive; those of
-    different shards may overlap) and `item_ids` (distinct, as sorted strings).
+    The columns are doc_id, `n_words`, `n_hit` (words inside a leak), `longest_match` (the most
+    words that one leak shares with one item), `spans` (word and byte ranges, ends exclusive; leaks
+    that overlap or touch form one) and `item_ids` (distinct, as sorted strings).
 
-    A null text has no words, and an item without words matches nothing. An item with a null id is
-    matched but not listed. Repeated items count once, and other columns are ignored.
+    A null text has no words, and an item without words matches nothing, as does an empty benchmark.
+    An item with a null id is matched but not listed. Repeated items count once. Texts of any length
+    are read whole, other columns are ignored, and an empty `docs` gives no row.
     """
     rows = _with_matches(docs.select("doc_id", "text"), items, limits)
     return rows.select(
         "doc_id",
-        "found.n_words",
+        "n_words",
         _words_hit().alias("n_hit"),
-        "found.longest_match",
-        F.sort_array("found.spans").alias("spans"),
-        F.sort_array(F.array_distinct("found.item_ids")).alias("item_ids"),
+        "longest_match",
+        "spans",
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
     )
 
 
@@ -78,32 +88,45 @@ def remove_leaks(
     rows and columns stay as they are. The default marker is itself a word, so the text before and
     after a cut cannot join up to form a new leak.
     """
-    rows = _with_matches(boxed(docs), items, limits, text="row.text")
-    spans = F.col("found.spans")
+    rows, spans = _with_matches(boxed(docs, "doc_id", "text"), items, limits), F.col("spans")
     text = replace_spans(F.col("row.text"), spans["byte_start"], spans["byte_end"], marker)
     return (
-        rows.where(_words_hit() <= max_coverage * F.col("found.n_words"))
+        rows.where(_words_hit() <= max_coverage * F.col("n_words"))
         .select(F.col("row").withField("text", text).alias("row"))
         .select("row.*")
     )
 
 
-def _with_matches(
-    rows: DataFrame, items: DataFrame, limits: LeakLimits, text: str = "text"
-) -> DataFrame:
-    """Add `found`, the matches of all shards. An executor holds one automaton at a time."""
+def _with_matches(rows: DataFrame, items: DataFrame, limits: LeakLimits) -> DataFrame:
+    """Put the fields of `MATCHES`, over all shards, in place of the column `text`."""
     shards, automata = _automata(items, limits)
-    rows = rows.withColumn("found", _matches(automata, 0, limits, text))
-    for shard in range(1, shards):
-        merged = F.struct(
-            "found.n_words",
-            F.greatest("found.longest_match", "more.longest_match").alias("longest_match"),
-            F.array_union("found.spans", "more.spans").alias("spans"),
-            F.concat("found.item_ids", "more.item_ids").alias("item_ids"),
-        )
-        more = _matches(automata, shard, limits, text)
-        rows = pin(rows).withColumn("more", more).withColumn("found", merged).drop("more")
-    return rows
+    per_pass = max(1, limits.pass_bytes // (_AUTOMATON_GROWTH * limits.shard_bytes))
+    digest = text_digest(F.col("text")).alias("digest")
+
+    def sent(first: int) -> Broadcast[pa.Table]:
+        chosen = automata.where(F.col("shard").between(first, first + per_pass - 1))
+        return rows.sparkSession.sparkContext.broadcast(chosen.toArrow())
+
+    def hits(first: int) -> DataFrame:
+        shared = sent(first)
+        scanned = rows.select("text", _matches(shared, limits))
+        kept = pin(scanned.where(F.size("found.spans") > 0).select(digest, "found"))
+        shared.destroy()
+        return kept
+
+    scanned, found = rows.select("*", digest, _matches(sent(0), limits)), F.array("found")
+    if more := [hits(first) for first in range(per_pass, shards, per_pass)]:
+        every_hit = functools.reduce(DataFrame.union, more).distinct()
+        merged = pin(every_hit.groupBy("digest").agg(F.collect_list("found").alias("more")))
+        scanned = attach(scanned, merged, ["digest"], spread_by=["doc_id"], how="left")
+        found = F.concat(found, F.coalesce("more", F.array()))
+    return scanned.select(
+        *rows.drop("text").columns,
+        "found.n_words",
+        F.array_max(found["longest_match"]).alias("longest_match"),
+        _united(F.flatten(found["spans"])).alias("spans"),
+        F.flatten(found["item_ids"]).alias("item_ids"),
+    )
 
 
 def _automata(items: DataFrame, limits: LeakLimits) -> tuple[int, DataFrame]:
@@ -122,26 +145,38 @@ def _automata(items: DataFrame, limits: LeakLimits) -> tuple[int, DataFrame]:
     )
 
 
-def _matches(automata: DataFrame, shard: int, limits: LeakLimits, text: str) -> Column:
-    automaton = automata.where(F.col("shard") == shard).toArrow()
-    if not len(automaton):
-        no_items = pa.schema({"item_id": pa.string(), "text": pa.string()}).empty_table()
-        automaton = build_automaton(no_items, limits.window_size)
-    shared = automata.sparkSession.sparkContext.broadcast(automaton)
-    found = map_texts(lambda texts: Matcher(shared.value).match(texts), MATCHES, text)
+def _matches(automata: Broadcast[pa.Table], limits: LeakLimits) -> Column:
+    def match(texts: pa.Array) -> pa.Array:
+        return match_texts(automata.value, texts, limits.words)
+
     # Spark would repeat the scan in every filter on its result, but pushes none below a generator.
-    return F.explode_outer(F.array(found))
+    return F.explode_outer(F.array(map_texts(match, MATCHES, "text"))).alias("found")
 
 
-def _words_hit() -> Column:
-    """The size of the union of the spans: sorted apart, each end bounds the next start."""
-    starts, ends = F.sort_array("found.spans.word_start"), F.sort_array("found.spans.word_end")
-    steps = F.arrays_zip(
-        starts.alias("start"), ends.alias("end"), F.array_prepend(ends, F.lit(0)).alias("covered")
+def _united(spans: Column) -> Column:
+    """Join the spans that overlap or touch.
+
+    With starts and ends sorted apart, a gap opens exactly where a start lies beyond the end before.
+    """
+    fields = {name: F.sort_array(spans[name]) for name in SPAN.names}
+    for end in ("word_end", "byte_end"):
+        fields[end] = F.array_prepend(fields[end], F.lit(None))
+    gaps = F.filter(
+        F.arrays_zip(*(values.alias(name) for name, values in fields.items())),
+        lambda gap: F.coalesce(gap["word_end"] < gap["word_start"], F.lit(True)),
     )
+
+    def between(before: Column, after: Column) -> Column:
+        edges = [(before if "start" in name else after)[name].alias(name) for name in SPAN.names]
+        return F.when(after.isNotNull(), F.struct(*edges))
+
+    united = F.array_compact(F.zip_with(gaps, F.slice(gaps, 2, F.size(spans)), between))
+    return F.when(F.size(spans) > 1, united).otherwise(spans)
+
+
+def _words_hit() -> Column:
     return F.aggregate(
-        steps,
+        "spans",
         F.lit(0).cast("long"),
-        lambda total, step: total
-        + F.coalesce(step["end"] - F.greatest(step["start"], step["covered"]), F.lit(0)),
+        lambda total, span: total + span["word_end"] - span["word_start"],
     )

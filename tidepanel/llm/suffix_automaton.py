@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tidepanel.llm.words import NOT_ALPHANUMERIC, find_sorted, running_total, split_words
+from tidepanel.llm.words import NOT_ALPHANUMERIC, Words, find_sorted, running_total, split_words
 
 AUTOMATON = pa.schema(
     {
@@ -148,8 +148,23 @@ def build_automaton(items: pa.Table, window_size: Callable[[int], int]) -> pa.Ta
     return pa.Table.from_pylist([arrays], AUTOMATON)
 
 
-class Matcher:
-    """Reads texts with the automaton that `build_automaton` made."""
+def match_texts(automata: pa.Table, texts: pa.Array, full_window: int) -> pa.Array:
+    """The `MATCHES` of each text in all the automata, whose spans and items may overlap.
+
+    A match counts at its whole length from `full_window` words on, and below that as its window.
+    """
+    words = split_words(texts, NOT_ALPHANUMERIC)
+    results = [[count, 0, [], []] for count in np.diff(words.bounds).tolist()]
+    for number in range(len(automata)):
+        for text, longest, spans, item_ids in _Matcher(automata[number:]).read(words, full_window):
+            results[text][1] = max(results[text][1], longest)
+            results[text][2] += spans
+            results[text][3] += item_ids
+    return pa.array(map(tuple, results), MATCHES)
+
+
+class _Matcher:
+    """Reads texts with an automaton that `build_automaton` made."""
 
     def __init__(self, automaton: pa.Table) -> None:
         self._arrays = {name: automaton[name][0].values for name in AUTOMATON.names}
@@ -159,25 +174,26 @@ class Matcher:
             if pa.types.is_integer(array.type)
         }
 
-    def match(self, texts: pa.Array) -> pa.Array:
-        """The `MATCHES` of each text. Windows that overlap or touch form one span."""
-        words = split_words(texts, NOT_ALPHANUMERIC)
+    def read(self, words: Words, full_window: int) -> Iterator[tuple[int, int, list, list[str]]]:
+        """Each text that is hit, with its longest match, its spans and the ids of its items."""
         codes = words.coded_by(self._arrays["vocabulary"])
         hits = defaultdict(list)
         for low, high in self._promising_runs(codes, words.bounds):
             text = int(words.bounds.searchsorted(low, "right")) - 1
-            hits[text].extend(self._walk(codes[low:high].tolist(), low))
+            for hit in self._walk(codes[low:high].tolist(), low):
+                hits[text].append(hit)
 
-        results = [(count, 0, [], []) for count in np.diff(words.bounds).tolist()]
         for text, found in hits.items():
             base = words.bounds[text]
             spans = [
                 (low - base, high - base, words.starts[low], words.ends[high - 1])
                 for low, high in self._spans(found)
             ]
-            longest = max((matched for _, matched, _ in found), default=0)
-            results[text] = (results[text][0], longest, spans, self._items(found))
-        return pa.array(results, MATCHES)
+            longest = max(
+                matched if matched >= full_window else self._numbers["mark_length"][mark]
+                for _, matched, mark in found
+            )
+            yield text, longest, spans, self._items(found)
 
     def _promising_runs(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """The stretches that can hold a window.
