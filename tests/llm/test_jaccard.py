@@ -130,3 +130,44 @@ def test_an_empty_table(spark):
 def test_senseless_parameters_are_refused(spark, options):
     with pytest.raises(ValueError):
         jaccard_components(frame(spark, []), **options)
+
+
+def templated(chance, own_words):
+    """Documents that share 85 words, and have so many of their own."""
+    template = prose(chance, 85)
+    return [f"{template} {prose(chance, count, 'bb')}" for count in own_words]
+
+
+@pytest.fixture
+def filtered_seats(monkeypatch):
+    prefix_seats, made = jaccard.prefix_seats, []
+
+    def recording(*arguments):
+        made.append(prefix_seats(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(jaccard, "prefix_seats", recording)
+    return made
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_prefix_filter_loses_no_link(spark, filtered_seats, count_links):
+    chance = random.Random(5)
+    texts = templated(chance, [0, 1, *chance.choices(range(8, 24), k=250)])
+    texts += [edited(chance, text, chance.randint(0, 3)) for text in chance.choices(texts, k=120)]
+    chance.shuffle(texts)
+    rows = [*enumerate(texts), (7, texts[7])]
+    result = jaccard_components(frame(spark, rows), block_shingles=20_000, count_links=count_links)
+    expected = [row[: len(result.columns)] for row in brute_force(rows, 5, 0.8)]
+    assert filtered_seats and unordered(result.collect()) == unordered(expected)
+
+
+def test_templated_documents_meet_only_their_own_near_copies(spark, filtered_seats):
+    texts = templated(random.Random(6), [12] * 600)
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[::3]]))
+    kept = drop_near_duplicates(frame(spark, rows), block_shingles=50_000)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(
+        {root for _, _, root, _ in brute_force(rows, 5, 0.8)}
+    )
+    sides = filtered_seats[0].groupBy("left_team", "right_team").pivot("on_right").count()
+    assert sum((row["false"] or 0) * (row["true"] or 0) for row in sides.collect()) < 3 * len(rows)

@@ -7,6 +7,8 @@
    leader, so that a large group of near copies is one unit of work and never a list of pairs.
 4. Every member is compared with its leader. Those close to it, the team's *core*, need no
    comparison with each other. All other candidates are compared exactly, in bounded tiles.
+5. Where many would have to meet many, as documents made from one template do, an exact prefix
+   filter first leaves only those that share a rare enough shingle.
 
 No step drops a candidate that could be a link. Shingles are compared by their 64-bit hashes.
 """
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 from tidepanel.functions.stats import or_zero
 from tidepanel.llm.expressions import WORD, boxed, text_digest
 from tidepanel.llm.partenum import PartEnum, shingle_sets
-from tidepanel.llm.set_comparison import compare_sets
+from tidepanel.llm.prefix_filter import prefix_seats
+from tidepanel.llm.set_comparison import compare_sets, meeting_sizes
 from tidepanel.llm.words import map_texts, slices
 from tidepanel.scaling.components import connected_components
 from tidepanel.scaling.joins import attach, salted_join, with_group_stats
@@ -34,6 +37,8 @@ from tidepanel.scaling.workspace import pin, releasing_shuffles
 BLOCK_SHINGLES = 2**20
 
 _HOSTS = 256
+# Up to this many blocks on one side of a meeting, comparing costs less than filtering.
+_FEW_BLOCKS = 2
 
 
 def jaccard_components(
@@ -51,8 +56,9 @@ def jaccard_components(
     `component_id` is the smallest doc_id that links lead to.
 
     A row without words or without a doc_id links with nothing and is its own component. Rows with
-    one doc_id are taken to be one document. Other columns are ignored. `block_shingles` bounds the
-    memory of a comparison and has no effect on the result.
+    one doc_id are taken to be one document. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no row. `block_shingles` bounds the memory of a comparison and
+    has no effect on the result.
 
     Counting links takes arithmetic that is quadratic in a loose group of near copies. Without
     `count_links` there is no `n_links`, and texts that are known to be connected are not compared.
@@ -166,7 +172,7 @@ def _classes(
         members = _with_wider_core(members, sets, least, block_shingles)
 
     seats = pin(_seats_within_teams(members).unionByName(_seats_between_teams(postings)))
-    compared = compare_sets(seats, sets, least, block_shingles).drop("on_right")
+    compared = _compared(seats, members, sets, least, block_shingles).drop("on_right")
     core = with_group_stats(
         members.where("in_core"), ["team"], F.sum("copies").alias("rows"), spread_by=["doc_id"]
     ).selectExpr("doc_id", "rows - copies AS n_links", "team AS root")
@@ -181,6 +187,31 @@ def _classes(
     )
 
 
+def _compared(
+    seats: DataFrame, members: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int
+) -> DataFrame:
+    """Hold the meetings. Those among teams that have a large one go through the prefix filter."""
+    crowded = pin(
+        meeting_sizes(seats, sets, block_shingles)
+        .where(F.least("lefts", "rights") > _FEW_BLOCKS)
+        .select(F.explode(F.array("left_team", "right_team")), F.lit(True))
+        .distinct()
+    )
+    if crowded.isEmpty():
+        return compare_sets(seats, sets, least, block_shingles)
+
+    for side in ("left", "right"):
+        flags = crowded.toDF(f"{side}_team", f"{side}_crowded")
+        seats = attach(seats, flags, [f"{side}_team"], spread_by=["doc_id"], how="left")
+    seats, in_crowd = pin(seats), F.expr("(left_crowded AND right_crowded) IS TRUE")
+    cores = members.select("doc_id", F.when(F.col("in_core"), F.col("team")).alias("core"))
+    crowd = cores.join(seats.where(in_crowd), "doc_id", "left_semi")
+    filtered = prefix_seats(pin(sets.join(crowd, "doc_id").dropDuplicates(["doc_id"])), least)
+    return compare_sets(seats.where(~in_crowd), sets, least, block_shingles).union(
+        compare_sets(filtered, sets, least, block_shingles, smaller_left=True)
+    )
+
+
 def _signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
     """One row for each signature of each text.
 

@@ -38,17 +38,23 @@ class _Member(NamedTuple):
 
 
 def compare_sets(
-    seats: DataFrame, sets: DataFrame, threshold: Fraction, block_shingles: int
+    seats: DataFrame,
+    sets: DataFrame,
+    threshold: Fraction,
+    block_shingles: int,
+    smaller_left: bool = False,
 ) -> DataFrame:
     """Hold the meetings that `seats` (doc_id, left_team, right_team, within, on_right) describe.
 
     `sets` has doc_id, copies, n_shingles and shingles. Returns a row for each set and tile in which
     the set has links: `n_links` sums the `copies` of its partners there, and `root` is the smallest
-    doc_id that the tile's links lead to.
+    doc_id that the tile's links lead to. With `smaller_left`, a pair counts only if its left set
+    comes first by size and doc_id.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (row for sides in _tiles(batches) for row in _tile_links(*sides, threshold))
+        tiles = _tiles(batches)
+        found = (row for sides in tiles for row in _tile_links(*sides, threshold, smaller_left))
         while rows := list(itertools.islice(found, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*rows)), ["doc_id", "on_right", "n_links", "root"])
 
@@ -61,17 +67,23 @@ def compare_sets(
     )
 
 
-def _dealt_to_tiles(seats: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+def meeting_sizes(seats: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+    """The meetings that have a pair to compare, with their blocks: `lefts` and `rights`."""
     on_right, within = F.col("on_right"), F.col("within")
     share = F.least((F.col("n_shingles") + _SET_OVERHEAD) / block_shingles, F.lit(1))
     left_blocks = F.ceil(F.sum(F.when(~on_right, share)))
     right_blocks = F.ceil(F.sum(F.when(on_right | within, share)))
-    meetings = pin(
+    return (
         seats.join(sets.select("doc_id", "n_shingles"), "doc_id")
         .groupBy(*_MEETING)
         .agg(left_blocks.alias("lefts"), right_blocks.alias("rights"), F.count("*").alias("seats"))
         .where("lefts > 0 AND rights > 0 AND seats > 1")
     )
+
+
+def _dealt_to_tiles(seats: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
+    on_right, within = F.col("on_right"), F.col("within")
+    meetings = pin(meeting_sizes(seats, sets, block_shingles))
     own = F.pmod(F.xxhash64("doc_id"), F.when(on_right, F.col("rights")).otherwise(F.col("lefts")))
     opposite = F.when(on_right, F.col("lefts")).otherwise(F.col("rights"))
     other = F.col("other")
@@ -112,20 +124,22 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[_Member], l
 
 
 def _tile_links(
-    left: Sequence[_Member], right: Sequence[_Member], threshold: Fraction
+    left: Sequence[_Member], right: Sequence[_Member], threshold: Fraction, smaller_left: bool
 ) -> Iterator[tuple[int, bool, int, int]]:
     members = [*left, *right]
     sizes = np.array([len(member.shingles) for member in members])
     copies = np.array([member.copies for member in members])
     roots = np.array([member.doc_id for member in members])
-    links = np.zeros(len(members), np.int64)
+    links, order = np.zeros(len(members), np.int64), np.arange(len(members))
+    if smaller_left:
+        order = np.unique(np.rec.fromarrays([sizes, roots]), return_inverse=True)[1]
     first_partner = len(left) if right else 0
     distances = _distances([member.shingles for member in members], len(left), first_partner)
     for number, distance in enumerate(distances):
         both = sizes[number] + sizes[first_partner:]
         near = (both - distance) * threshold.denominator >= (both + distance) * threshold.numerator
         partners = np.flatnonzero(near) + first_partner
-        partners = partners[partners > number]
+        partners = partners[order[partners] > order[number]]
         links[number] += copies[partners].sum()
         links[partners] += copies[number]
         if (roots[partners] != roots[number]).any():
