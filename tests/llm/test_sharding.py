@@ -69,6 +69,14 @@ def test_equal_sizes_are_cut_evenly(spark):
     assert {row.id: (row.shard, row.slot) for row in result} == {n: divmod(n, 3) for n in range(12)}
 
 
+@pytest.mark.parametrize(("groups", "per_pass"), [(9, 4096), (17, 4096), (17, 2), (60, 8)])
+def test_few_equal_groups_leave_no_shard_empty(spark, groups, per_pass):
+    rows = [(n, n, 70) for n in range(groups)]
+    result = sharded(spark, rows, 8, stretches_per_pass=per_pass).collect()
+    counts = Counter(row.shard for row in result)
+    assert {counts[shard] for shard in range(8)} == {groups // 8, groups // 8 + 1}
+
+
 @pytest.mark.parametrize(("giant", "per_pass"), [(0, 4096), (300, 4096), (300, 16), (700, 4096)])
 def test_a_giant_group_stands_alone_and_the_other_shards_stay_even(spark, giant, per_pass):
     rows = [(n, n, 10) for n in range(701) if n != giant]

@@ -2,9 +2,9 @@
 
 Documents are laid end to end on an axis of bytes, with the members of an atomic group side by
 side, so that a shard may end only where a group ends. A binary search finds the smallest capacity
-at which a greedy pass needs no more shards than there are, and that pass's cuts are used. A group
-above the capacity gets a shard to itself. No partition can do better than that shard, and the
-others stay even instead of being filled up to its size.
+at which a greedy pass needs no more shards than there are, and the cuts are then spread as
+evenly as that capacity allows. A group above the capacity gets a shard to itself. No partition can
+do better than that shard, and the others stay even instead of being filled up to its size.
 
 The search never sees all groups. It works on stretches of the axis, treating one that it has not
 looked into as if it could be cut anywhere. Spark then details the stretches that were cut, or that
@@ -50,9 +50,10 @@ def assign_shards(
     are shuffled, so pass only the columns that are needed.
 
     Null groups form one group, which comes first. A null or negative size counts as 0. Repeated
-    rows get a slot each. Shards fill from the first, so with few groups the last may be empty.
-    Input columns named `shard` or `slot` are replaced. `stretches_per_pass` bounds what each pass
-    of the search collects, and has no effect on the result.
+    rows get a slot each. The last shards are empty only if there are fewer groups with a size than
+    shards, and an empty table gives no row. Input columns named `shard` or `slot` are replaced.
+    `stretches_per_pass` bounds what each pass of the search collects, and has no effect on the
+    result.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -118,11 +119,12 @@ def _minimax_cuts(ends: DataFrame, shards: int, stretches_per_pass: int) -> list
         capacity = bisect_left(
             range(total), True, 1, key=lambda limit: _greedy(stretches, shards, limit)[-1] == total
         )
-        cuts = _greedy(stretches, shards, capacity)
+        earliest = _earliest_cuts(stretches, shards, capacity)
+        cuts = _even_cuts(stretches, capacity, earliest)
         # The neighbours are detailed too, since the next search moves each cut a little.
         doubtful = {
             stretch
-            for cut in cuts
+            for cut in {*_greedy(stretches, shards, capacity), *earliest, *cuts}
             if cut not in stretches[at := _stretch_at(stretches, cut)][:2]
             for stretch in stretches[max(at - 1, 0) : at + 2]
             if stretch.first < stretch.last
@@ -138,14 +140,35 @@ def _greedy(stretches: Sequence[_Stretch], shards: int, capacity: int) -> list[i
     """Fill one shard after another as far as `capacity` allows, but with at least one group."""
     cuts = [0]
     for _ in range(shards):
-        limit = cuts[-1] + capacity
-        at = _stretch_at(stretches, limit)
-        cut = min(limit, stretches[at].last)
-        nothing_fits = cut == cuts[-1] and at + 1 < len(stretches)
-        cuts.append(stretches[at + 1].first if nothing_fits else cut)
+        cuts.append(_farthest_cut(stretches, cuts[-1], capacity))
     return cuts[1:]
 
 
+def _earliest_cuts(stretches: Sequence[_Stretch], shards: int, capacity: int) -> list[int]:
+    """Where each shard must end at the earliest: the greedy cuts, taken from the far end."""
+    total = stretches[-1].last
+    mirrored = [_Stretch(total - last, total - first, bits) for first, last, bits in stretches]
+    return [total - cut for cut in reversed([0, *_greedy(mirrored[::-1], shards - 1, capacity)])]
+
+
+def _even_cuts(stretches: Sequence[_Stretch], capacity: int, earliest: Sequence[int]) -> list[int]:
+    """End each shard as near to an equal share of the rest as the capacity allows."""
+    cuts, total = [0], stretches[-1].last
+    for done, least in enumerate(earliest):
+        aim = cuts[-1] + (total - cuts[-1]) / (len(earliest) - done)
+        below = _farthest_cut(stretches, cuts[-1], max(int(aim) - cuts[-1], 1))
+        nearest = min(below, _farthest_cut(stretches, below, 1), key=lambda cut: abs(cut - aim))
+        cuts.append(min(max(nearest, least), _farthest_cut(stretches, cuts[-1], capacity)))
+    return cuts[1:]
+
+
+def _farthest_cut(stretches: Sequence[_Stretch], start: int, capacity: int) -> int:
+    at = _stretch_at(stretches, start + capacity)
+    cut = min(start + capacity, stretches[at].last)
+    nothing_fits = cut == start and at + 1 < len(stretches)
+    return stretches[at + 1].first if nothing_fits else cut
+
+
 def _stretch_at(stretches: Sequence[_Stretch], byte: int) -> int:
     return bisect_right(stretches, byte, key=lambda stretch: stretch.first) - 1
 
