@@ -3,6 +3,8 @@ import pytest
 from tests.llm.corpus import sql_result
 from tests.support.compare import assert_same_rows
 from tidepanel.llm import queries, sql
+from tidepanel.llm.jaccard import jaccard_components
+from tidepanel.sources.tables import read_table
 
 RESTATED = {
     queries.similar_documents: sql.SIMILAR_DOCUMENTS,
@@ -18,3 +20,8 @@ RESTATED = {
 @pytest.mark.parametrize("query", RESTATED)
 def test_query_matches_its_sql(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), sql_result(RESTATED[query], sample_dir))
+
+
+def test_link_counts_match_their_sql(spark, sample_dir):
+    found = jaccard_components(read_table(spark, sample_dir, "documents"), width=3, threshold=0.9)
+    assert_same_rows(found, sql_result(sql.DOCUMENT_LINKS, sample_dir))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import frame
-from tidepanel.llm import vector_search
-from tidepanel.llm.vector_search import EUCLIDEAN, INNER_PRODUCT, build_index, search
+from tidepanel.llm import approximations, vector_search
+from tidepanel.llm.vector_search import EUCLIDEAN, INNER_PRODUCT, VectorIndex, build_index, search
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -49,28 +49,39 @@ def test_results_equal_brute_force(spark, rows, metric, bits, block_rows, batch_
     assert sorted(found.collect()) == list(brute_force(queries, rows, 5, metric))
 
 
-def test_few_exact_vectors_are_read(spark, monkeypatch):
-    vectors = np.random.default_rng(1).normal(size=(4000, 32))
-    (block,) = build_index(frame(spark, enumerate(vectors.tolist()), VECTORS)).collect()
-    (batch,) = vector_search._as_row(query_ids=np.arange(20), queries=vectors[:20]).to_pylist()
-    read, considered = vector_search._read_until_certain, []
+def test_only_cells_are_scanned_and_few_exact_vectors_are_fetched(spark, monkeypatch, tiny_tasks):
+    matrix = np.random.default_rng(1).normal(size=(6000, 32))
+    vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    fetch, fetched = vector_search._fetched, []
 
-    def counting(query, exact, candidates, *rest):
-        considered.append(len(candidates))
-        return read(query, exact, candidates, *rest)
+    def recording(*arguments):
+        fetched.append(fetch(*arguments))
+        return fetched[-1]
 
-    monkeypatch.setattr(vector_search, "_read_until_certain", counting)
-    found = vector_search._search_tile(block.asDict() | batch, 5, INNER_PRODUCT, False)
-    expected = np.argsort(-vectors[:20] @ vectors.T)[:, :5]
-    assert found["vec_id"].to_pylist() == expected.ravel().tolist()
-    assert np.mean(considered) < 0.05 * len(vectors)
+    monkeypatch.setattr(vector_search, "_fetched", recording)
+    index, queries = build_index(vectors, block_rows=300), vectors.where("vec_id < 40")
+    found = search(index, queries, 5, exclude_own_id=False, batch_rows=10)
+    expected = np.argsort(-matrix[:40] @ matrix.T)[:, :5]
+    assert [row.vec_id for row in sorted(found.collect())] == expected.ravel().tolist()
+    assert index.cells.columns == ["block", "ids", "marks", "cells"]
+    assert sum(part.count() for part in fetched) < 40 * 20
+
+
+@pytest.mark.parametrize(("kind", "component"), [("long", 3_840_000_000), ("double", 1e200)])
+def test_a_score_that_does_not_fit_is_an_error(spark, kind, component):
+    rows = [(1, [component]), (2, [component]), (3, [1])]
+    vectors = frame(spark, rows, f"vec_id long, embedding array<{kind}>")
+    with pytest.raises(Exception, match="OverflowError: A score does not fit"):
+        search(build_index(vectors), vectors, 2)
 
 
 def test_integer_scores_stay_exact_beyond_doubles_in_a_stored_index(spark, tmp_path):
     rows = [(n, [2**30, 1 + n % 4]) for n in range(9)]
     vectors = frame(spark, rows, "vec_id long, embedding array<int>")
-    build_index(vectors).write.parquet(str(tmp_path / "index"))
-    found = search(spark.read.parquet(str(tmp_path / "index")), vectors, 3)
+    for name, table in build_index(vectors)._asdict().items():
+        table.write.parquet(str(tmp_path / name))
+    stored = (spark.read.parquet(str(tmp_path / name)) for name in VectorIndex._fields)
+    found = search(VectorIndex(*stored), vectors, 3)
     assert sorted(found.collect()) == list(brute_force(rows, rows, 3, INNER_PRODUCT))
 
 
@@ -78,12 +89,13 @@ def test_integer_scores_stay_exact_beyond_doubles_in_a_stored_index(spark, tmp_p
     ("kind", "largest", "stored_bytes"),
     [("long", 127, 1), ("long", 32_767, 2), ("double", 2048, 2), ("double", 2**20, 4)],
 )
-def test_narrowly_stored_vectors_score_without_overflow(spark, kind, largest, stored_bytes):
+def test_narrowly_packed_queries_score_without_overflow(spark, kind, largest, stored_bytes):
     matrix = np.random.default_rng(2).integers(-largest, largest + 1, size=(50, 8))
     rows = list(enumerate(matrix.tolist()))
     vectors = frame(spark, rows, f"vec_id long, embedding array<{kind}>")
     index = build_index(vectors)
-    assert len(index.first().vectors) // matrix.size == stored_bytes
+    (packed,) = approximations.pack(index.vectors.toArrow()).to_pylist()
+    assert len(packed["queries"]) // matrix.size == stored_bytes
     found = search(index, vectors, 3, EUCLIDEAN)
     assert sorted(found.collect()) == list(brute_force(rows, rows, 3, EUCLIDEAN))
 

@@ -20,7 +20,8 @@ from tidepanel.llm.secret_scan import BASE_DETECTORS, OWNED, scan_secrets
 from tidepanel.llm.sharding import assign_shards
 from tidepanel.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tidepanel.llm.vector_dedup import link_vectors
-from tidepanel.llm.vector_search import build_index, is_searchable, search
+from tidepanel.llm.vector_search import build_index, search
+from tidepanel.llm.vectors import is_searchable
 from tidepanel.llm.warc_reader import header_field, read_index, read_records, with_originals
 from tidepanel.llm.warc_writer import PAGE_ID_FIELD, write_packages
 from tidepanel.scaling.tasks import small_frame
@@ -61,7 +62,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 on three-word shingles."""
-    return jaccard_components(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_components(docs, width=3, threshold=0.9, count_links=False)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to WARC packages in the shared folder, and report what reads back."""
+    """Write all pages to WARC packages in the shared folder, and report what reads back.
+
+    A record that reads back damaged gives a row with its `error`, and so does each revisit of it.
+    """
     pages = read_table(spark, data_dir, "pages")
     packages = write_packages(pages, fresh_folder(spark, "web-archives"))
     records = read_records(read_index(packages)).select(
@@ -133,13 +138,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "record_id",
         "refers_to",
+        "error",
     )
+    is_orphan = F.col("original").isNull()
     return with_originals(records, "page_id", "payload_bytes", "payload_digest").select(
         "page_id",
         "original.payload_bytes",
         "original.payload_digest",
         "record_type",
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
+        F.coalesce("error", F.when(is_orphan, "the revisited record is damaged")).alias("error"),
     )
 
 

@@ -1,6 +1,6 @@
 """What some of the `queries` return, restated in DuckDB's SQL as an independent check."""
 
-SIMILAR_DOCUMENTS = r"""
+DOCUMENT_LINKS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -34,6 +34,8 @@ SELECT doc_id, n_shingles,
 FROM sizes
 """
 
+SIMILAR_DOCUMENTS = f"SELECT * EXCLUDE (n_links) FROM ({DOCUMENT_LINKS})"
+
 URL_VERDICTS = r"""
 WITH rules (rule_host, rule_path, verdict) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
@@ -75,7 +77,8 @@ WITH payloads AS (
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to,
+    NULL::VARCHAR AS error
 FROM payloads
 """
 

@@ -1,39 +1,49 @@
 """Exact top-k search with vector-approximation files (Weber, Schek and Blott, 1998).
 
-The index deals the vectors into blocks, and notes for each component only the cell of a small grid
-that it lies in. The cells bound a query's score from both sides. Vectors whose best case is below
-the k-th best worst case are never read; the others are read in the order of their bounds, until
-the next bound is below the k-th score found. Blocks of queries meet blocks of the index in tasks of
-bounded size, so neither side is broadcast or collected.
+The index deals the vectors into blocks. Apart from them, it notes for each component only the cell
+of a small grid that it lies in. The cells bound a query's score from both sides.
+
+1. Batches of queries meet stripes of cells, in tasks of bounded size. No exact vector takes part.
+2. Each query gets one floor, its k-th highest worst case overall. Only the vectors whose best case
+   reaches that stay candidates.
+3. The candidates' exact vectors are fetched, best bound first and ever more at a time, until a
+   query's next bound is below its k-th score.
+
+Neither side is collected, and neither is broadcast.
 """
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
-from tidepanel.scaling.tasks import portable
+from tidepanel.llm import approximations
+from tidepanel.llm.approximations import CANDIDATE, EUCLIDEAN, INNER_PRODUCT
+from tidepanel.llm.vectors import is_searchable
+from tidepanel.scaling.joins import attach
+from tidepanel.scaling.limits import shuffle_partitions
+from tidepanel.scaling.tasks import portable, small_frame
 from tidepanel.scaling.workspace import pin
 
-INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
+_QUERY, _ADDRESS = ["batch", "query"], ["block", "slot"]
+_BLOCKS_PER_STRIPE = 16
+
 
-# The binary columns are NumPy arrays in their own file format, which records type and shape.
-_INDEX = "block long, ids binary, marks binary, cells binary, vectors binary"
-_QUERIES = "batch long, query_ids binary, queries binary"
-_QUERIES_PER_SCAN = 64
-# Bounds are widened by this share of their size, which is far more than rounding can move them.
-_SLACK = 1e-12
+class VectorIndex(NamedTuple):
+    """Two plain tables: `cells` has a row per block, and `vectors` one per block and slot."""
 
+    cells: DataFrame
+    vectors: DataFrame
 
-def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> DataFrame:
-    """The approximation file of `vectors` (vec_id, embedding): a pinned row for each block.
+
+def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> VectorIndex:
+    """The pinned approximation file of `vectors` (vec_id, embedding).
 
     Each block has its own grid, with `2 ** bits` equally filled cells in every dimension. Rows with
     a null id, a null vector, or a null or non-finite component are left out. Repeated rows count
@@ -43,22 +53,16 @@ def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> Da
         raise ValueError("A cell number has 1 to 8 bits")
 
     def approximate(block: pa.Table) -> pa.Table:
-        ids, exact = _ids_and_matrix(block)
-        marks = np.quantile(exact, np.linspace(0, 1, 2**bits + 1), axis=0, method="nearest")
-        cells = np.empty(exact.shape, np.uint8)
-        for dimension, column in enumerate(exact.T):
-            cells[:, dimension] = marks[1:-1, dimension].searchsorted(column)
-        marks = marks.astype(np.float64)
-        row = _as_row(ids=ids, marks=marks, cells=cells, vectors=_narrowed(exact))
-        return row.add_column(0, "block", block["block"][:1])
+        return approximations.approximate(block, bits)
 
-    blocks = _in_blocks(vectors, block_rows).groupBy("block")
-    index = pin(blocks.applyInArrow(portable(approximate), _INDEX))
-    return index.withMetadata("vectors", {"component": _component_type(vectors)})
+    exact = _in_blocks(vectors, block_rows)
+    schema = "block long, ids binary, marks binary, cells binary"
+    cells = exact.groupBy("block").applyInArrow(portable(approximate), schema)
+    return VectorIndex(pin(cells), exact)
 
 
 def search(
-    index: DataFrame,
+    index: VectorIndex,
     queries: DataFrame,
     k: int,
     metric: str = INNER_PRODUCT,
@@ -69,51 +73,45 @@ def search(
     """The `k` best indexed vectors, or all if fewer, for each of `queries` (vec_id, embedding).
 
     Returns query_id, `rank` from 1, vec_id and `score`: the inner product, or the squared distance
-    negated, so that higher is better. If both sides hold integers, scores are exact bigints, which
-    they must fit; otherwise they are doubles. Ties go to the smaller vec_id. Queries are screened
-    like the rows of `build_index`. The index is shuffled once for every `batch_rows` queries, which
-    has no effect on the result.
+    negated, so that higher is better. Scores are exact bigints if both sides hold integers, and
+    otherwise doubles; the search fails with an `OverflowError` rather than rank one that does not
+    fit. Ties go to the smaller vec_id. Queries are screened like the rows of `build_index`, and an
+    empty side gives no row. The cells are shuffled once for every `batch_rows` queries, which has
+    no effect on the result.
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"Need k >= 1, and {INNER_PRODUCT} or {EUCLIDEAN} as the metric")
 
-    def pack(batch: pa.Table) -> pa.Table:
-        ids, matrix = _ids_and_matrix(batch)
-        row = _as_row(query_ids=ids, queries=_narrowed(matrix))
-        return row.add_column(0, "batch", batch["block"][:1])
+    def scan(tile: tuple[pa.Scalar, ...], blocks: pa.Table, batch: pa.Table) -> pa.Table:
+        found = approximations.scan(blocks, batch, k, metric, exclude_own_id)
+        return found.append_column("batch", pa.repeat(tile[0], len(found)))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in range(len(batch)):
-                (tile,) = batch.slice(number, 1).to_pylist()
-                yield _search_tile(tile, k, metric, exclude_own_id)
+    def score(requests: pa.Table, fetched: pa.Table) -> pa.Table:
+        return approximations.score(requests, fetched, k, metric, exclude_own_id)
 
-    batches = pin(
-        _in_blocks(queries, batch_rows).groupBy("block").applyInArrow(portable(pack), _QUERIES)
-    )
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = _in_blocks(queries, batch_rows)
+    schema = from_arrow_schema(CANDIDATE).add("batch", "long")
+    pending = _above_floors(_tiles(index.cells, asked).applyInArrow(portable(scan), schema), k)
+    asked = asked.toDF(*_QUERY, "query_id", "vector")
 
-    def for_each(frame: DataFrame, other: DataFrame, number: str) -> DataFrame:
-        (last,) = other.agg(F.max(number)).first()
-        numbers = F.sequence(F.lit(0).cast("long"), F.lit(last or 0))
-        return frame.withColumn(number, F.explode(numbers)).repartition(tasks, "block", "batch")
-
-    kinds = {index.schema["vectors"].metadata["component"], _component_type(queries)}
+    kinds = {_component_type(index.vectors), _component_type(queries)}
     score_type = "long" if kinds == {"long"} else "double"
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        for_each(index, batches, "batch")
-        .join(for_each(batches, index, "block").hint("merge"), ["block", "batch"])
-        .mapInArrow(portable(scan), f"query_id long, vec_id long, score {score_type}")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
-
-
-def is_searchable(vector: Column) -> Column:
-    """Whether a vector is present, with finite components only."""
-    finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
-    return F.coalesce(finite, F.lit(False))
+    schema = f"batch long, query long, query_id long, vec_id long, score {score_type}"
+    rank = F.row_number().over(Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id"))
+    best, read = small_frame(queries.sparkSession, [], f"{schema}, rank int"), 2 * k
+    while not pending.isEmpty():
+        due = pending.where(F.col("place") <= read)
+        scored = _requests(due, asked).cogroup(_by_tile(_fetched(index.vectors, due)))
+        known = best.drop("rank").union(scored.applyInArrow(portable(score), schema))
+        best = pin(known.withColumn("rank", rank).where(F.col("rank") <= k))
+        pending = pin(
+            pending.where(F.col("place") > read)
+            .join(best.where(F.col("rank") == k).select(*_QUERY, "score"), _QUERY, "left")
+            .where(F.col("score").isNull() | (F.col("bound") >= F.col("score")))
+            .drop("score")
+        )
+        read *= 4
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _component_type(vectors: DataFrame) -> str:
@@ -122,99 +120,68 @@ def _component_type(vectors: DataFrame) -> str:
 
 
 def _in_blocks(vectors: DataFrame, block_rows: int) -> DataFrame:
+    """The distinct usable rows as block, slot, vec_id and embedding. Slots follow the ids."""
     usable = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{_component_type(vectors)}>")
     ).where(F.col("vec_id").isNotNull() & is_searchable(F.col("embedding")))
     blocks = max(1, math.ceil(vectors.count() / block_rows))
-    return usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("vec_id", "embedding")) - 1
+    return pin(
+        usable.distinct()
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        .select("block", slot.cast("long").alias("slot"), "vec_id", "embedding")
+    )
+
 
+def _tiles(cells: DataFrame, asked: DataFrame) -> PandasCogroupedOps:
+    """Each stripe of blocks beside each batch of queries. Few batches get more, thinner stripes."""
+    packed = asked.groupBy("block").applyInArrow(
+        portable(approximations.pack), "block long, ids binary, queries binary"
+    )
+    batches = 1 + (asked.agg(F.max("block")).first()[0] or 0)
+    blocks, tasks = cells.count(), shuffle_partitions(cells.sparkSession)
+    stripes = max(1, math.ceil(blocks / _BLOCKS_PER_STRIPE), min(blocks, tasks // batches))
 
-def _ids_and_matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct rows in the order of their ids."""
-    block = block.sort_by("vec_id")
-    ids, lists = block["vec_id"].to_numpy(), block["embedding"].combine_chunks()
-    lengths, components = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-    matrix = np.zeros((len(ids), max(lengths.max(), 1)), components.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
-    is_new = np.append(True, (ids[1:] != ids[:-1]) | (matrix[1:] != matrix[:-1]).any(axis=1))
-    return ids[is_new], matrix[is_new]
+    def for_each(rows: DataFrame, name: str, count: int) -> GroupedData:
+        numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+        return _by_tile(rows.withColumn(name, numbers), "stripe")
 
+    striped = for_each(cells.withColumn("stripe", F.col("block") % stripes), "batch", batches)
+    return striped.cogroup(for_each(packed.withColumnRenamed("block", "batch"), "stripe", stripes))
 
-def _narrowed(matrix: np.ndarray) -> np.ndarray:
-    """The matrix in the smallest type that holds all its components exactly."""
-    kinds = (np.int8, np.int16, np.int32) if matrix.dtype.kind == "i" else (np.float16, np.float32)
-    with np.errstate(over="ignore"):
-        return next((own for own in map(matrix.astype, kinds) if (own == matrix).all()), matrix)
 
+def _above_floors(scanned: DataFrame, k: int) -> DataFrame:
+    """The candidates that reach their query's floor, each with its `place` by falling bound."""
+    bound, is_candidate = F.col("bound"), F.col("slots") > 0
+    falling = Window.partitionBy(*_QUERY).orderBy(bound.desc(), *_ADDRESS)
+    floors_above = F.count_if(~is_candidate).over(
+        Window.partitionBy(*_QUERY).orderBy(bound.desc(), is_candidate.desc())
+    )
+    return pin(
+        scanned.withColumn("floors_above", floors_above)
+        .where(is_candidate & (F.col("floors_above") < k))
+        .select(*scanned.columns, F.row_number().over(falling).alias("place"))
+    )
 
-def _as_row(**arrays: np.ndarray) -> pa.Table:
-    files = {name: io.BytesIO() for name in arrays}
-    for name, array in arrays.items():
-        np.save(files[name], array)
-    return pa.table({name: [file.getvalue()] for name, file in files.items()})
 
+def _requests(due: DataFrame, asked: DataFrame) -> GroupedData:
+    listed = F.collect_list(F.when(F.col("slots") == 1, F.col("slot"))).alias("slots")
+    return _by_tile(due.groupBy(*_QUERY, "block").agg(listed).join(asked, _QUERY))
 
-def _search_tile(tile: dict, k: int, metric: str, exclude_own_id: bool) -> pa.RecordBatch:
-    """The best `k` of one index block for each query of one batch."""
-    names = ["ids", "query_ids", "queries", "marks", "cells", "vectors"]
-    ids, query_ids, *matrices = (np.load(io.BytesIO(tile[name])) for name in names)
-    width = max(matrix.shape[1] for matrix in matrices)
-    queries, marks, cells, exact = (
-        np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]) for matrix in matrices
+
+def _fetched(vectors: DataFrame, due: DataFrame) -> DataFrame:
+    """The exact vectors of some candidates, once for each batch that wants them."""
+    runs = due.select("batch", *_ADDRESS, "slots").distinct()
+    wanted = pin(
+        runs.withColumn("slot", F.explode(F.expr("sequence(slot, slot + slots - 1)")))
+        .groupBy(*_ADDRESS)
+        .agg(F.collect_set("batch").alias("batches"))
     )
-    # With 64-bit queries all arithmetic has 64 bits, however narrowly the vectors are stored.
-    queries = queries.astype(np.result_type(queries, np.int64))
-
-    found = []
-    bounds = _score_bounds(queries, marks, cells, metric)
-    for query_id, query, (worst, best) in zip(query_ids, queries, bounds):
-        allowed = ids != query_id if exclude_own_id else np.ones(len(ids), np.bool_)
-        candidates = np.flatnonzero(allowed & (best >= _kth_highest(worst[allowed], k)))
-        rows, scores = _read_until_certain(query, exact, candidates, best, k, metric)
-        found.append((np.full(len(rows), query_id), ids[rows], scores))
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _score_bounds(
-    queries: np.ndarray, marks: np.ndarray, cells: np.ndarray, metric: str
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the lowest and the highest score that each vector's cells allow."""
-    dimensions = np.arange(cells.shape[1])
-    centres = ((marks[1:] + marks[:-1]) / 2)[cells, dimensions]
-    radii = ((marks[1:] - marks[:-1]) / 2 + _SLACK * np.abs(marks).max(axis=0))[cells, dimensions]
-    if metric == EUCLIDEAN:
-        squares, reach = (centres**2).sum(axis=1), np.linalg.norm(radii, axis=1)
-    for first in range(0, len(queries), _QUERIES_PER_SCAN):
-        some = queries[first : first + _QUERIES_PER_SCAN].astype(np.float64)
-        products = some @ centres.T
-        if metric == INNER_PRODUCT:
-            spread = np.abs(some) @ radii.T
-            yield from zip(products - spread, products + spread)
-        else:
-            both = (some**2).sum(axis=1)[:, None] + squares
-            nearest = np.sqrt(np.maximum(both * (1 - _SLACK) - 2 * products, 0)) - reach
-            farthest = np.sqrt(both * (1 + _SLACK) - 2 * products) + reach
-            yield from zip(-(farthest**2), -(np.maximum(nearest, 0) ** 2))
-
-
-def _read_until_certain(
-    query: np.ndarray,
-    exact: np.ndarray,
-    candidates: np.ndarray,
-    best: np.ndarray,
-    k: int,
-    metric: str,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Score the candidates, most promising first and ever more at a time, while one could win."""
-    order = candidates[np.argsort(-best[candidates], kind="stable")]
-    scores = np.empty(0, np.result_type(query, exact))
-    while len(scores) < len(order) and best[order[len(scores)]] >= _kth_highest(scores, k):
-        read = exact[order[len(scores) : 2 * len(scores) + k]]
-        terms = read * query if metric == INNER_PRODUCT else -((read - query) ** 2)
-        scores = np.append(scores, terms.sum(axis=1))
-    winners = np.lexsort([order[: len(scores)], -scores])[:k]
-    return order[winners], scores[winners]
-
-
-def _kth_highest(scores: np.ndarray, k: int) -> float:
-    return np.partition(scores, -k)[-k] if len(scores) >= k else -math.inf
+    found = attach(vectors, wanted, _ADDRESS, spread_by=["vec_id"])
+    columns = [*_ADDRESS, "vec_id", "embedding"]
+    return found.select(F.explode("batches"), *columns).toDF("batch", *columns)
+
+
+def _by_tile(rows: DataFrame, part: str = "block") -> GroupedData:
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks, "batch", part).groupBy("batch", part)

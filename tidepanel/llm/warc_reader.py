@@ -47,6 +47,8 @@ _IS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http", re.IGNORECASE
 # Records at most a gap apart are fetched together, in reads of about the second size.
 _GAP_BYTES, _READ_BYTES = 2**16, 4 * 2**20
 _BATCH_BYTES = 4 * 2**20
+_HEADER_BYTES, _RECORD_BYTES = 2**20, 2**30
+_BLANK_LINE = b"\r\n\r\n"
 
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,19 +234,35 @@ def _fetched(file: pa.NativeFile, run: list[dict]) -> Iterator[dict]:
 
 
 def _parsed(data: bytes) -> dict:
-    if data.startswith(b"\x1f\x8b"):
-        data = b"".join(inflate([data]))
-    headers, _, rest = data.partition(b"\r\n\r\n")
-    length = _CONTENT_LENGTH.search(headers)
-    if not headers.startswith(b"WARC/") or not length or int(length[1]) > len(rest):
+    """One record. No more of it is inflated than its headers declare."""
+    pieces = inflate([data]) if data.startswith(b"\x1f\x8b") else iter([data])
+    headers, _, rest = _read_beyond(pieces, _HEADER_BYTES).partition(_BLANK_LINE)
+    declared = _CONTENT_LENGTH.search(headers)
+    if not headers.startswith(b"WARC/") or not declared:
         raise DamagedArchive("no complete WARC record")
-    record = {"headers": headers.decode(errors="replace"), "payload": rest[: int(length[1])]}
+    if (length := int(declared[1])) > _RECORD_BYTES:
+        raise DamagedArchive("the record is too large for one row")
+    rest += _read_beyond(pieces, length + len(_BLANK_LINE) - len(rest))
+    if len(rest) < length:
+        raise DamagedArchive("no complete WARC record")
+    if not _BLANK_LINE.startswith(rest[length:]):
+        raise DamagedArchive("data beyond the record's declared end")
+    record = {"headers": headers.decode(errors="replace"), "payload": rest[:length]}
     if _IS_HTTP.search(headers):
-        http_headers, _, record["payload"] = record["payload"].partition(b"\r\n\r\n")
+        http_headers, _, record["payload"] = record["payload"].partition(_BLANK_LINE)
         record["http_headers"] = http_headers.decode("latin-1")
     return record
 
 
+def _read_beyond(pieces: Iterator[bytes], size: int) -> bytes:
+    """The next pieces, until they hold more than `size` bytes or have run out."""
+    held = []
+    while size >= 0 and (piece := next(pieces, None)) is not None:
+        held.append(piece)
+        size -= len(piece)
+    return b"".join(held)
+
+
 def _spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal out small rows that each stand for much reading; Spark would merge their partitions."""
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
