@@ -107,3 +107,14 @@ def test_an_empty_table(spark):
 def test_the_sample_is_packed_tightly(spark, sample_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in sample_rows(sample_dir, "documents")]
     assert check_packing(packed_sequences(spark, sample_dir).collect(), docs, 1024) > 0.98
+
+
+def test_pools_lose_little_fill_against_a_single_one(spark):
+    chance = random.Random(4)
+    lengths = [int(chance.lognormvariate(5, 1)) for _ in range(12_000)]
+    docs = [(n, f"{n} " * length, None, f"s{n % 40}") for n, length in enumerate(lengths)]
+    pooled, single = (
+        check_packing(pack_documents(frame(spark, docs), **options).collect(), docs, 1024)
+        for options in ({}, {"pool_size": len(docs)})
+    )
+    assert single - pooled < 0.005

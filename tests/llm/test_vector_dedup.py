@@ -123,7 +123,8 @@ def test_crowds_larger_than_a_shard_are_counted_exactly_without_pairs(spark, tin
         turned(chance, loose.repeat(600, axis=0), chance.uniform(0.987, 0.999, (600, 1))),
         turned(chance, np.vstack([twin, turned(chance, twin, 0.99)]).repeat(200, axis=0), 0.99999),
     ]
-    rows = numbered(chance, *clouds, clouds[1][:3].repeat(20, axis=0), chance.normal(size=(300, 32)))
+    copies = clouds[1][:3].repeat(20, axis=0)
+    rows = numbered(chance, *clouds, copies, chance.normal(size=(300, 32)))
     assert links_of(link_vectors(frame(spark, rows, VECTORS), settings=SMALL)) == brute_force(rows)
     assert max(table.count() for table in pinned) < 5 * len(rows)
 

@@ -48,7 +48,12 @@ def pack_documents(
     `tokens` is a document's length, by default its words; one end-of-document token is added, so a
     null or empty text is placed too. `cluster` tells which documents are duplicates, by default
     those with equal texts. A null source or cluster conflicts with nothing. Repeated rows are
-    each placed. Ties go to the smaller doc_id and the older sequence. Other columns are ignored.
+    each placed. Ties go to the smaller doc_id and the older sequence. Other columns are ignored,
+    and an empty table gives no row.
+
+    `pool_size` affects the result. The rows are dealt by hash into pools of about that many, and
+    the tightest sequence is sought only within a pool, so smaller pools fill a little less. Filling
+    also suffers if one source holds most documents; raise `per_source` then.
 
     Returns a row per piece: doc_id, source, `piece` (from 0), `token_start` in the document,
     `n_tokens`, `sequence_id` (unique, not gapless) and `position` in the sequence.

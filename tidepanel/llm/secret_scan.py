@@ -76,7 +76,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     A finding has `start` and `end` in code points, `byte_start` and `byte_end`, `kind`, `verdict`,
     `n_owners` and `n_repositories`. The matches of one kind are leftmost and do not overlap.
     Findings are sorted by start, then in the order of the detectors. A null or empty text has none,
-    repeated rows add no holder, and other columns are ignored.
+    and one of any length is scanned whole. Repeated rows add no holder, other columns are ignored,
+    and an empty table gives no row.
     """
     rows = docs.select("doc_id", _row_key())
     return _with_findings(rows, docs, ownership).select("doc_id", "findings")

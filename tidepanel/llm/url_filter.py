@@ -43,7 +43,8 @@ def judge_urls(
 
     A rule with a null path fits every path; one without a host, or with a verdict other than
     `allow` and `block`, is ignored. Repeated rows are each judged, and other columns are ignored.
-    `prefix_bytes`, from 1 to 7, has no effect on the result.
+    URLs of any length are judged whole. No page gives no row, and no rule gives every page the
+    default. `prefix_bytes`, from 1 to 7, has no effect on the result.
     """
     url = F.col("url")
     addresses = pages.select(

@@ -45,7 +45,8 @@ def write_packages(
 
     Of pages with equal payloads of at least `revisit_bytes`, the one with the largest page_id is
     the response, and the others are revisits of it. A null html is an empty payload, and a null url
-    becomes a URN. Repeated rows are each written, and other columns are ignored.
+    becomes a URN. Long pages are written whole, repeated rows are each written, other columns are
+    ignored, and an empty table gives no package.
 
     Returns the URI of each `package`, with `n_records`. A package appears only when it is complete,
     and a repeated task writes the same ones again, so a lost executor doubles no record.
