@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
-the stage before it kept. All but the last return the columns that they were given.
+the stage before it kept. All but the last return the columns that they were given, whatever
+their names. Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -23,27 +24,47 @@ from tidepanel.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter, or are unlike every language that the labels teach."""
+    """Drop texts that have no letter, or are unlike every language that the labels teach.
+
+    Null and empty texts go. A row with a null label is judged like any other, repeated rows share
+    one fate, and if there is no label at all, every text with a letter stays.
+    """
     return drop_rejected(docs, fit_identifier(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of documents linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the smallest doc_id of documents linked by a similarity of 0.8 on five-word shingles.
+
+    A similarity of exactly 0.8 links, and of repeated rows one stays. Rows without a word or a
+    doc_id link with nothing, and all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the benchmark, and drop documents that consist mostly of them."""
+    """Cut out passages of the benchmark, and drop documents that consist mostly of them.
+
+    A document of exactly half such words stays. Null and empty texts pass unchanged, as everything
+    does if the benchmark is empty, and repeated rows are each cut alike.
+    """
     return _edited(docs, partial(remove_leaks, items=read_table(spark, sf_dir, "benchmark")))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential that is not a widely copied example. No document is dropped."""
+    """Mask every credential that is not a widely copied example. No document is dropped.
+
+    Owners are counted after deduplication, so an example that spread only in copies of one document
+    is masked too. Null and empty texts pass unchanged, and repeated rows count as one holder.
+    """
     return _edited(docs, redact_secrets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 1,024 words, one row for each piece."""
+    """Place every document in sequences of 1,024 words, one row for each piece.
+
+    A longer text is split, and a null or empty one is its end token alone. Repeated rows are each
+    placed, a null source conflicts with nothing, and ties go to the smaller doc_id.
+    """
     return pack_documents(docs, capacity=1024)
 
 
