@@ -58,6 +58,23 @@ def test_a_lone_secret_of_the_least_length_is_found_anywhere(spark):
     assert [len(row.findings) for row in result] == [1] * len(texts)
 
 
+def test_ownership_counts_equal_brute_force(spark):
+    chance = random.Random(6)
+    secrets = [hashlib.sha1(b"%d" % n).hexdigest() for n in range(40)]
+    popularity = [1 / rank for rank in range(1, 41)]
+    docs = [
+        (n, " and ".join(chance.choices(secrets, popularity, k=2)), None, f"owner{n % 4}")
+        for n in range(90)
+    ]
+    for doc_id, findings in scan_secrets(frame(spark, docs + docs[:20])).collect():
+        assert len(findings) == 2
+        for one in findings:
+            holders = [doc for doc in docs if docs[doc_id][1][one.start : one.end] in doc[1]]
+            owners = {doc[3] for doc in holders}
+            assert (one.n_owners, one.n_repositories) == (len(owners), len(holders))
+            assert (one.verdict == "example") == (len(owners) >= 3 and len(holders) >= 5)
+
+
 def held_secrets():
     docs = [(n, f"😀 token = '{HEX}' ok", None, f"owner{n % 4}") for n in range(60)]
     docs += [(n, f"é {OTHER_HEX} ok", None, "one owner") for n in range(60, 70)]
