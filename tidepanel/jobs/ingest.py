@@ -6,7 +6,7 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepanel.operators import cleaning
@@ -14,7 +14,7 @@ from tidepanel.operators.validation import faulty_cells
 from tidepanel.scaling.tasks import concurrently
 from tidepanel.scaling.workspace import pin
 from tidepanel.sinks.screened import save_screened
-from tidepanel.sinks.snapshot import save
+from tidepanel.sinks.snapshot import load, save
 from tidepanel.sources import workbooks
 
 # The tables that these jobs keep below their output folder.
@@ -44,6 +44,11 @@ def load_trades(
     )
 
 
+def quarantined_trades(spark: SparkSession, output: str) -> DataFrame:
+    """The trade sheet rows, unchanged, that the last load below `output` rejected."""
+    return load(spark, posixpath.join(output, TRADE_QUARANTINE))
+
+
 def load_rows(
     trade_rows: DataFrame,
     capital_rows: DataFrame,

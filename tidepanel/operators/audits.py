@@ -25,6 +25,21 @@ PUBLICATION_DAY = 10
 _MICROS_PER_DAY = 86_400 * 10**6
 
 
+def load_ledger(snapshot: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """What became of each source file's rows, with the first invalid date for its sender to fix."""
+    is_unidentified = F.col("stock_id").isNull() | F.col("trade_date").isNull()
+    loaded = snapshot.groupBy("src_file").agg(
+        F.count("*").alias("loaded_rows"), F.count_if(is_unidentified).alias("unidentified_rows")
+    )
+    rejected = quarantine.groupBy("src_file").agg(
+        F.count("*").alias("quarantined_rows"),
+        F.min("src_row").alias("first_quarantined_row"),
+        F.min_by("trddt", "src_row").alias("first_invalid_date"),
+    )
+    counts = ["loaded_rows", "unidentified_rows", "quarantined_rows"]
+    return loaded.join(rejected, "src_file", "full").fillna(0, counts)
+
+
 def repeated_stock_days(trades: DataFrame) -> DataFrame:
     """Stock-days with several trades: how many files and versions, and the volume in the copies."""
     days = trades.groupBy(*STOCK_DAY).count().where("count > 1").drop("count")

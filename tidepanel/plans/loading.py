@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepanel.jobs import ingest
 from tidepanel.operators.as_coded import last_change_per_month
+from tidepanel.operators.audits import load_ledger
 from tidepanel.plans.inputs import output_folder
 from tidepanel.sources import workbooks
 from tidepanel.sources.tables import read_table
@@ -51,6 +52,13 @@ def clean_trades(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingest.load_trades(rows, output_folder(spark, output))
 
 
+def trade_load_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the archived trades, and count each file's rows in the snapshot and the quarantine."""
+    output = output_folder(spark, output)
+    snapshot = clean_trades(spark, data_dir, output)
+    return load_ledger(snapshot, ingest.quarantined_trades(spark, output))
+
+
 def clean_capital(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The archived capital changes, typed and keyed by month."""
     rows = read_table(spark, data_dir, "capital_rows")
