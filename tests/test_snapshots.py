@@ -13,6 +13,7 @@ from tests.support.rows import tuples
 from tests.support.stops import stopped_at
 from tests.support.workbook import capital_workbook, trade_workbook, workbook
 from tests.support.worked_example import CHANGES, FACTORS_BY_MODE, TRADES
+from tidepanel import cli
 from tidepanel.plans import catalog
 from tidepanel.plans.deliveries import publish_delivery
 from tidepanel.scaling.tasks import small_frame
@@ -171,6 +172,14 @@ def test_only_listed_files_inside_the_folder_are_read_or_retired(spark, tmp_path
     assert copy.exists() and outside() and not part.exists()
 
 
+def test_the_command_line_names_a_results_own_files(spark, tmp_path, capsys):
+    add_user_files(tmp_path / "result")
+    save_months(spark, tmp_path, 1, 1, 2)
+    cli.main(["locate", f"{tmp_path}/result"])
+    parts = sorted(map(str, (tmp_path / "result").rglob("*.parquet")))
+    assert len(parts) == 2 and capsys.readouterr().out.splitlines() == parts
+
+
 def test_a_result_from_before_there_were_lists_is_replaced(spark, tmp_path):
     old = small_frame(spark, [(0, 1), (0, 2)], "run int, month int")
     old.write.partitionBy("month").parquet(f"{tmp_path}/result")

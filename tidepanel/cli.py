@@ -14,7 +14,7 @@ from tidepanel.jobs.ingest import InvalidDateError
 from tidepanel.plans import catalog
 from tidepanel.plans.inputs import MarketData
 from tidepanel.session import build_session
-from tidepanel.sinks.snapshot import save
+from tidepanel.sinks.snapshot import published_files, save
 from tidepanel.sinks.table import Table
 from tidepanel.sources.folders import read_folder
 from tidepanel.sources.tables import read_table
@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="store the result in this folder instead of showing it")
 
     locate = command("locate", _locate)
-    locate.add_argument("table", help="path of a table that receive or watch keeps")
+    locate.add_argument("table", help="path of a result, or of a table that receive or watch keeps")
     locate.add_argument("--superseded", action="store_true", help="those no longer in use instead")
     return parser
 
@@ -138,7 +138,11 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _locate(options: argparse.Namespace) -> None:
-    """Print the folders that hold a table's current rows."""
+    """Print the files of a result, or the folders that hold a stored table's current rows."""
     table = Table(_session(options), options.table)
-    for folder in table.superseded() if options.superseded else table.folders():
-        print(folder)
+    if options.superseded:
+        paths = table.superseded()
+    else:
+        paths = table.folders() if table.exists() else published_files(table.spark, table.path)
+    for path in paths:
+        print(path)
