@@ -119,12 +119,12 @@ def _minimax_cuts(ends: DataFrame, shards: int, stretches_per_pass: int) -> list
         capacity = bisect_left(
             range(total), True, 1, key=lambda limit: _greedy(stretches, shards, limit)[-1] == total
         )
-        earliest = _earliest_cuts(stretches, shards, capacity)
-        cuts = _even_cuts(stretches, capacity, earliest)
+        earliest, latest = (_greedy_backwards(stretches, shards, limit) for limit in (capacity, 1))
+        cuts = _even_cuts(stretches, capacity, earliest, latest)
         # The neighbours are detailed too, since the next search moves each cut a little.
         doubtful = {
             stretch
-            for cut in {*_greedy(stretches, shards, capacity), *earliest, *cuts}
+            for cut in {*_greedy(stretches, shards, capacity), *earliest, *latest, *cuts}
             if cut not in stretches[at := _stretch_at(stretches, cut)][:2]
             for stretch in stretches[max(at - 1, 0) : at + 2]
             if stretch.first < stretch.last
@@ -144,18 +144,20 @@ def _greedy(stretches: Sequence[_Stretch], shards: int, capacity: int) -> list[i
     return cuts[1:]
 
 
-def _earliest_cuts(stretches: Sequence[_Stretch], shards: int, capacity: int) -> list[int]:
-    """Where each shard must end at the earliest: the greedy cuts, taken from the far end."""
+def _greedy_backwards(stretches: Sequence[_Stretch], shards: int, capacity: int) -> list[int]:
+    """Where each shard ends if those after it are filled greedily from the far end."""
     total = stretches[-1].last
     mirrored = [_Stretch(total - last, total - first, bits) for first, last, bits in stretches]
     return [total - cut for cut in reversed([0, *_greedy(mirrored[::-1], shards - 1, capacity)])]
 
 
-def _even_cuts(stretches: Sequence[_Stretch], capacity: int, earliest: Sequence[int]) -> list[int]:
-    """End each shard as near to an equal share of the rest as the capacity allows."""
+def _even_cuts(
+    stretches: Sequence[_Stretch], capacity: int, earliest: Sequence[int], latest: Sequence[int]
+) -> list[int]:
+    """End each shard near an equal share, leaving the later ones no more than fits, nor nothing."""
     cuts, total = [0], stretches[-1].last
-    for done, least in enumerate(earliest):
-        aim = cuts[-1] + (total - cuts[-1]) / (len(earliest) - done)
+    for done, (least, most) in enumerate(zip(earliest, latest)):
+        aim = min(cuts[-1] + (total - cuts[-1]) / (len(earliest) - done), most)
         below = _farthest_cut(stretches, cuts[-1], max(int(aim) - cuts[-1], 1))
         nearest = min(below, _farthest_cut(stretches, below, 1), key=lambda cut: abs(cut - aim))
         cuts.append(min(max(nearest, least), _farthest_cut(stretches, cuts[-1], capacity)))
