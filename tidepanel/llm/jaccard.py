@@ -213,30 +213,35 @@ def _compared(
 
 
 def _signatures(texts: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """One row for each signature of each text.
+    """One narrow row for each signature of each text: doc_id, `key` and `tag`.
 
-    From its third occurrence in a slice of texts, a signature is known to be shared and gets a
-    `salt` above 0. So no key has more than two rows from a slice, however common it is.
+    From its third occurrence in a slice of texts, a signature is known to be shared and gets a salt
+    above 0. The key is the two XORed, so none has more than two rows from a slice, however common
+    the signature is. The tag holds the salt in its low 32 bits, then a bit that tells the text's
+    bands apart, and then the signatures that the band can spare.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
             sets = zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width))
-            signed = [(doc_id, *found) for doc_id, own in sets for found in scheme.sign(own)]
+            signed = [
+                (doc_id, found.spare << 33 | band << 32, found.values)
+                for doc_id, own in sets
+                for band, found in enumerate(scheme.sign(own))
+            ]
             if signed:
                 *facts, values = zip(*signed)
-                counts = [len(own) for own in values]
+                doc_ids, tags = np.repeat(facts, [len(own) for own in values], axis=1)
                 signatures = np.concatenate(values).view(np.int64)
-                yield pa.record_batch(
-                    [*(np.repeat(fact, counts) for fact in facts), _salts(signatures), signatures],
-                    ["doc_id", "band", "spare", "salt", "signature"],
-                )
+                salts = _salts(signatures)
+                columns = {"doc_id": doc_ids, "tag": tags | salts, "key": signatures ^ salts}
+                yield pa.record_batch(columns)
 
     # The sort gives a repeated task the same slices, and so the same salts.
     return (
         texts.select("doc_id", "text")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(portable(sign), "doc_id long, band long, spare long, salt long, signature long")
+        .mapInArrow(portable(sign), "doc_id long, tag long, key long")
     )
 
 
@@ -251,12 +256,13 @@ def _salts(signatures: np.ndarray) -> np.ndarray:
 
 def _suspects(signatures: DataFrame) -> DataFrame:
     """The shared signatures of each text and band that has more of them than it can spare."""
-    holders = F.count("*").over(Window.partitionBy("signature", "salt"))
+    salt, holders = F.col("tag") % 2**32, F.count("*").over(Window.partitionBy("key"))
+    band, spare = F.shiftright("tag", 32) % 2, F.shiftright("tag", 33)
     return pin(
         signatures.withColumn("holders", holders)
-        .where("holders > 1 OR salt > 0")
-        .groupBy("doc_id", "band", "spare")
-        .agg(F.collect_set("signature").alias("signatures"))
+        .where((F.col("holders") > 1) | (salt > 0))
+        .groupBy("doc_id", band.alias("band"), spare.alias("spare"))
+        .agg(F.collect_set(F.col("key").bitwiseXOR(salt)).alias("signatures"))
         .where(F.size("signatures") > F.col("spare"))
     )
 
