@@ -21,6 +21,7 @@ from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
 
 _TILE = ["root", "left_block", "right_block"]
+_CENTRE_ROWS = 128
 # The core is drawn this much tighter, which is far more than rounding can move a cosine.
 _SLACK = 1e-6
 
@@ -45,7 +46,7 @@ def count_crowd_links(members: DataFrame, threshold: float, block_rows: int) ->
 
     in_core, rim_blocks, core_blocks = map(F.col, ["in_core", "rim_blocks", "core_blocks"])
     sized = with_group_stats(
-        _with_core(members, threshold, block_rows),
+        _with_core(members, threshold),
         ["root"],
         F.ceil(F.count_if(~in_core) / block_rows).alias("rim_blocks"),
         F.ceil(F.count_if(in_core) / block_rows).alias("core_blocks"),
@@ -71,8 +72,8 @@ def count_crowd_links(members: DataFrame, threshold: float, block_rows: int) ->
     return compared.union(sized.where(in_core).selectExpr("node", "core_copies - copies"))
 
 
-def _with_core(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Add `in_core`. Any centre gives right counts, so the mean of one block of members serves."""
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """Add `in_core`. Any centre gives right counts, so the mean of a few members serves."""
 
     def mean(sample: pa.Table) -> pa.Table:
         total = directions(to_matrix(sample["embedding"])).sum(axis=0, keepdims=True)
@@ -85,7 +86,7 @@ def _with_core(members: DataFrame, threshold: float, block_rows: int) -> DataFra
 
     centres = pin(
         with_group_stats(members, ["root"], spread_by=["node"])
-        .where((F.pmod(F.hash("node"), F.col("group_rows")) < block_rows) | F.expr("node = root"))
+        .where(f"node = root OR pmod(hash(node), group_rows) < {_CENTRE_ROWS}")
         .groupBy("root")
         .applyInArrow(portable(mean), "root long, centre array<float>")
     )

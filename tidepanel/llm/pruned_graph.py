@@ -6,6 +6,7 @@ in step, so that each hop is one array operation.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -19,20 +20,24 @@ _COMPONENTS_AT_ONCE = 2**15
 
 
 def build_graph(points: np.ndarray, medoids: np.ndarray, degree: int, beam: int) -> np.ndarray:
-    """Insert the points, which must be in random order, in batches that double, and then again.
+    """Insert the points, which must be in random order, in batches that double.
 
-    The second pass connects points that arrived in one batch and could not see each other.
+    Points of one batch cannot see each other, so of two near copies one may be left with few ways
+    to it. Such points are inserted once more.
     """
-    edges = np.full((len(points), degree), NO_NODE)
-    everyone = np.arange(len(points))
-    batches = np.split(everyone, degree << np.arange((len(points) // degree).bit_length()))
-    for batch in [*batches, everyone]:
+
+    def inserted(edges: np.ndarray, batch: np.ndarray) -> np.ndarray:
         chosen = edges.copy()
         for some in _portions(batch, points):
             visited = greedy_search(points, edges, medoids, some, beam)
             chosen[some] = robust_prune(points, some, np.hstack([visited, edges[some]]), degree)
-        edges = _with_reverse_edges(points, chosen, batch)
-    return edges
+        return _with_reverse_edges(points, chosen, batch)
+
+    count = len(points)
+    batches = np.split(np.arange(count), degree << np.arange((count // degree).bit_length()))
+    edges = functools.reduce(inserted, batches, np.full((count, degree), NO_NODE))
+    ways_in = np.bincount(edges[edges != NO_NODE], minlength=count)
+    return inserted(edges, np.flatnonzero(2 * ways_in < degree))
 
 
 def range_search(

@@ -39,7 +39,6 @@ _MEDOIDS = 8
 # Searches, which run in single precision, accept this much below the threshold.
 _SLACK = 1e-4
 _AUDITED_AT_ONCE = 2048
-_DIGEST = ["digest_1", "digest_2"]
 
 
 class RecallError(RuntimeError):
@@ -95,7 +94,7 @@ def link_vectors(
 
     A vector links with nothing if `within` is null, or if it is null, empty or zero or has a null
     or non-finite component. A shorter vector is padded with zeros. Rows without a vec_id are left
-    out, and those with one vec_id count once, as the least of them that can link. Other columns are
+    out, and those with one vec_id count once, as one of them that can link. Other columns are
     ignored, and an empty table gives no row.
     """
     if not 0 < threshold <= 1:
@@ -125,20 +124,21 @@ def _nodes(vectors: DataFrame, within: Column | str) -> tuple[DataFrame, DataFra
     label = (F.col(within) if isinstance(within, str) else within).cast("string")
     embedding = F.col("embedding")
     can_link = label.isNotNull() & is_searchable(embedding) & F.exists(embedding, lambda x: x != 0)
-    items = (
-        vectors.where(F.col("vec_id").isNotNull())
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.when(can_link, F.struct(label.alias("label"), embedding))).alias("vector"))
+    halves = [F.xxhash64(F.lit(seed), label, embedding) for seed in range(2)]
+    rows = vectors.where(F.col("vec_id").isNotNull()).select(
+        F.col("vec_id").cast("long").alias("node"),
+        F.when(can_link, F.struct(*halves)).alias("digest"),
+        label.alias("label"),
+        embedding,
     )
-    digests = {name: F.xxhash64(F.lit(name), "vector") for name in _DIGEST}
-    nodes = pin(
-        items.where(F.col("vector").isNotNull())
-        .groupBy("vector")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-        .withColumns(digests)
-        .select("vector.*", "node", "copies", *_DIGEST)
+    items = pin(rows.groupBy("node").agg(F.min("digest").alias("digest")))
+    nodes = (
+        items.dropna()
+        .groupBy("digest")
+        .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
+        .join(rows.dropDuplicates(["node", "digest"]), ["node", "digest"])
     )
-    return pin(items.withColumns(digests).drop("vector")), nodes
+    return items.withColumnRenamed("node", "vec_id"), pin(nodes)
 
 
 def _search_shards(
@@ -173,7 +173,7 @@ def _search_shards(
         return _finds(shard.take(used), verified | verified.T, settings.crowd)
 
     shards = overlapping_shards(
-        nodes.drop(*_DIGEST),
+        nodes.drop("digest"),
         threshold,
         settings.shard_rows,
         settings.overlap,
@@ -261,20 +261,20 @@ def _audit(nodes: DataFrame, linked: DataFrame, threshold: float, size: int) ->
                 np.add.at(totals, probe[counts], batch["copies"].to_numpy()[row[counts]])
         yield 0, totals
 
-    true = sum_arrays(nodes.drop(*_DIGEST), count).get(0, np.zeros(len(probes)))
+    true = sum_arrays(nodes.drop("digest"), count).get(0, np.zeros(len(probes)))
     found, true = probes["n_links"].to_numpy()[true > 0], true[true > 0]
     return min(1.0, found.sum() / true.sum(), (found / true).mean()) if true.size else 1.0
 
 
 def _by_item(items: DataFrame, nodes: DataFrame, linked: DataFrame) -> DataFrame:
     classes = nodes.join(linked, "node", "left").select(
-        *_DIGEST,
+        "digest",
         F.coalesce("root", "node").alias("root"),
         (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
     )
     component = F.coalesce("root", "vec_id")
     return salted_join(
-        items, classes.where("n_links > 0"), _DIGEST, spread_by=["vec_id"], how="left"
+        items, classes.where("n_links > 0"), ["digest"], spread_by=["vec_id"], how="left"
     ).select(
         "vec_id",
         or_zero("n_links").alias("n_links"),
