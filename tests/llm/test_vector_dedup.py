@@ -129,6 +129,14 @@ def test_crowds_larger_than_a_shard_are_counted_exactly_without_pairs(spark, tin
     assert max(table.count() for table in pinned) < 5 * len(rows)
 
 
+def test_links_hidden_in_a_diffuse_cloud_are_found_after_the_audit(spark):
+    chance = np.random.default_rng(4)
+    rows = numbered(chance, turned(chance, chance.normal(size=(1, 64)).repeat(1200, axis=0), 0.983))
+    expected = brute_force(rows)
+    assert 20 < len({root for _, root in expected.values()}) < 1000
+    assert links_of(link_vectors(frame(spark, rows, VECTORS), settings=SMALL)) == expected
+
+
 def test_odd_rows(spark):
     chain = [[math.cos(0.15 * step), math.sin(0.15 * step), 0.0] for step in range(6, 16)]
     broken = [None, [], [0.0, -0.0], *([1.0, bad] for bad in (None, math.nan, math.inf))]

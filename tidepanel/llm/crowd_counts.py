@@ -1,4 +1,4 @@
-"""Exact link counts within large groups of similar vectors, without listing their pairs.
+"""The exact links within large groups of similar vectors, without listing their pairs.
 
 The members within half the threshold angle of a group's centre are its *core*: by the triangle
 inequality they all link with each other. Only the others are compared, in tiles of bounded size.
@@ -20,37 +20,40 @@ from tidepanel.scaling.limits import shuffle_partitions
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
 
-_TILE = ["root", "left_block", "right_block"]
+_TILE = ["crowd", "left_block", "right_block"]
 _CENTRE_ROWS = 128
 # The core is drawn this much tighter, which is far more than rounding can move a cosine.
 _SLACK = 1e-6
 
 
 def count_crowd_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Rows of `node` and `n_links`, which add up to the `copies` of all its partners in its group.
+    """Rows of `node`, `n_links` and `root`, given the pinned crowd, node, copies and embedding.
 
-    `members` is pinned and has root, node, copies and embedding.
+    A node's `n_links` add up to the copies of all its partners in its crowd. Links lead from it to
+    each `root`, and these rows connect all that the links do.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
         left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in _TILE[1:])
-        linked = cosines(to_matrix(left["embedding"]), to_matrix(right["embedding"])) >= threshold
-        sides = [(left, linked, right), (right, linked.T, left)]
-        if tile["left_block"][0] == tile["right_block"][0]:
-            np.fill_diagonal(linked, False)
-            del sides[1]
-        return pa.concat_tables(
-            pa.table({"node": own["node"], "n_links": links @ other["copies"].to_numpy()})
-            for own, links, other in sides
-        )
+        across = cosines(to_matrix(left["embedding"]), to_matrix(right["embedding"])) >= threshold
+        both = left if len(left) == len(right) == len(tile) else pa.concat_tables([left, right])
+        linked, first_right = np.zeros((len(both), len(both)), np.bool_), len(both) - len(right)
+        linked[: len(left), first_right:] = across
+        linked[first_right:, : len(left)] |= across.T
+        np.fill_diagonal(linked, False)
+        n_links = np.einsum("ij,j->i", linked, both["copies"].to_numpy())
+        roots = both["node"].take(first_connected(linked))
+        found = pa.table({"node": both["node"], "n_links": n_links, "root": roots})
+        return found.filter(n_links > 0)
 
     in_core, rim_blocks, core_blocks = map(F.col, ["in_core", "rim_blocks", "core_blocks"])
     sized = with_group_stats(
         _with_core(members, threshold),
-        ["root"],
+        ["crowd"],
         F.ceil(F.count_if(~in_core) / block_rows).alias("rim_blocks"),
         F.ceil(F.count_if(in_core) / block_rows).alias("core_blocks"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("core_root"),
         spread_by=["node"],
     )
     draw = F.pmod(F.xxhash64("node"), F.when(in_core, core_blocks).otherwise(rim_blocks))
@@ -61,15 +64,27 @@ def count_crowd_links(members: DataFrame, threshold: float, block_rows: int) ->
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(
-            *("root", "block", "node", "copies", "embedding"),
+            *("crowd", "block", "node", "copies", "embedding"),
             F.least("block", "other").alias("left_block"),
             F.greatest("block", "other").alias("right_block"),
         )
         .repartition(shuffle_partitions(members.sparkSession), *_TILE)
         .groupBy(*_TILE)
-        .applyInArrow(portable(compare), "node long, n_links long")
+        .applyInArrow(portable(compare), "node long, n_links long, root long")
     )
-    return compared.union(sized.where(in_core).selectExpr("node", "core_copies - copies"))
+    core = sized.where(in_core).selectExpr("node", "core_copies - copies", "core_root")
+    return compared.union(core)
+
+
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    roots, unseen = np.arange(len(linked)), linked.any(axis=1)
+    for start in np.flatnonzero(unseen):
+        reached = [start] if unseen[start] else []
+        while len(reached):
+            roots[reached], unseen[reached] = start, False
+            reached = np.flatnonzero(linked[reached].any(axis=0) & unseen)
+    return roots
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
@@ -77,7 +92,7 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
 
     def mean(sample: pa.Table) -> pa.Table:
         total = directions(to_matrix(sample["embedding"])).sum(axis=0, keepdims=True)
-        return pa.table({"root": sample["root"][:1], "centre": to_lists(directions(total))})
+        return pa.table({"crowd": sample["crowd"][:1], "centre": to_lists(directions(total))})
 
     def closeness(embeddings: pa.Array, centres: pa.Array) -> pa.Array:
         points, centres = directions(to_matrix(embeddings)), to_matrix(centres).astype(np.float64)
@@ -85,14 +100,14 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
         return pa.array((points[:, :width] * centres[:, :width]).sum(axis=1))
 
     centres = pin(
-        with_group_stats(members, ["root"], spread_by=["node"])
-        .where(f"node = root OR pmod(hash(node), group_rows) < {_CENTRE_ROWS}")
-        .groupBy("root")
-        .applyInArrow(portable(mean), "root long, centre array<float>")
+        with_group_stats(members, ["crowd"], spread_by=["node"])
+        .where(f"node = crowd OR pmod(hash(node), group_rows) < {_CENTRE_ROWS}")
+        .groupBy("crowd")
+        .applyInArrow(portable(mean), "crowd long, centre array<float>")
     )
     cosine = F.arrow_udf(portable(closeness), "double")("embedding", "centre")
     return pin(
-        attach(members, centres, ["root"], spread_by=["node"])
+        attach(members, centres, ["crowd"], spread_by=["node"])
         .withColumn("in_core", cosine >= math.sqrt((1 + threshold) / 2) + _SLACK)
         .drop("centre")
     )

@@ -6,12 +6,14 @@
 4. In each of its shards, every node is searched for from the medoids, along the united lists, with
    a beam that widens while it keeps finding. Every find is verified in double precision.
 5. A group with a node of very many links is a *crowd*. Its pairs are never listed: the searches
-   only connect it, and its links are then counted exactly.
-6. Recall is audited against brute force. While it is too low, new shards add their links.
+   only gather it, and its links are then verified and counted exactly.
+6. Recall is audited against brute force. While it is too low, new shards add their links, and
+   crowds are gathered at a wider angle, since it is dense surroundings that hide links.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,12 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tidepanel.functions.stats import or_zero
 from tidepanel.llm.cluster_shards import SHARD, medoids, overlapping_shards, shuffled
-from tidepanel.llm.crowd_counts import count_crowd_links
+from tidepanel.llm.crowd_counts import count_crowd_links, first_connected
 from tidepanel.llm.expressions import boxed
 from tidepanel.llm.pruned_graph import NO_NODE, build_graph, range_search
 from tidepanel.llm.vectors import cosines, directions, is_searchable, to_matrix
@@ -102,10 +104,10 @@ def link_vectors(
     with releasing_shuffles(vectors.sparkSession):
         items, nodes = _nodes(vectors, within)
         finds = None
-        for seed in range(settings.passes):
-            more = _search_shards(nodes, threshold, settings, seed)
+        for attempt in range(settings.passes):
+            more = _search_shards(nodes, threshold, settings, attempt)
             finds = more if finds is None else finds.union(more)
-            linked = _linked_nodes(nodes, finds, threshold, settings)
+            linked = _linked_nodes(nodes, finds, threshold, settings, widened=attempt > 0)
             recall = _audit(nodes, linked, threshold, settings.audit_probes)
             if recall >= settings.min_recall:
                 return VectorLinks(_by_item(items, nodes, linked), recall)
@@ -142,12 +144,13 @@ def _nodes(vectors: DataFrame, within: Column | str) -> tuple[DataFrame, DataFra
 
 
 def _search_shards(
-    nodes: DataFrame, threshold: float, settings: GraphSettings, seed: int
+    nodes: DataFrame, threshold: float, settings: GraphSettings, attempt: int
 ) -> DataFrame:
     """The links of one graph as node, partner and the partner's `copies`, in both directions.
 
-    A crowd gives only rows that connect it, in which `copies` is null.
+    A crowd gives only rows that hold it together, in which `copies` is null.
     """
+    gathering = math.cos(min(math.acos(threshold) * (1 + attempt / 2), math.pi))
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shuffled(shard)
@@ -165,12 +168,14 @@ def _search_shards(
         edges = -np.sort(-to_matrix(pa.ListArray.from_arrays(lists.offsets, local), NO_NODE))
         edges = edges[:, (edges != NO_NODE).any(axis=0)]
         beams = settings.beam, max(settings.beam, 2 * settings.crowd)
-        found = range_search(points, edges, medoids(points, _MEDOIDS), threshold - _SLACK, *beams)
+        found = range_search(points, edges, medoids(points, _MEDOIDS), gathering - _SLACK, *beams)
         np.fill_diagonal(found, False)
         found = found | found.T
         used = np.flatnonzero(found.any(axis=1))
-        verified = found[np.ix_(used, used)] & (cosines(exact[used], exact[used]) >= threshold)
-        return _finds(shard.take(used), verified | verified.T, settings.crowd)
+        near = found[np.ix_(used, used)]
+        linked = near & (cosines(exact[used], exact[used]) >= threshold)
+        linked = linked | linked.T
+        return _finds(shard.take(used), near if attempt else linked, linked, settings.crowd)
 
     shards = overlapping_shards(
         nodes.drop("digest"),
@@ -178,10 +183,10 @@ def _search_shards(
         settings.shard_rows,
         settings.overlap,
         settings.sample_rows,
-        seed,
+        seed=attempt,
     )
 
-    def by_shard(rows: DataFrame):
+    def by_shard(rows: DataFrame) -> GroupedData:
         return rows.repartition(shuffle_partitions(nodes.sparkSession), *SHARD).groupBy(*SHARD)
 
     all_lists = F.collect_list("edges").over(Window.partitionBy("node"))
@@ -194,15 +199,11 @@ def _search_shards(
     return pin(searched.applyInArrow(portable(search), "node long, partner long, copies long"))
 
 
-def _finds(members: pa.Table, linked: np.ndarray, crowd: int) -> pa.Table:
+def _finds(members: pa.Table, near: np.ndarray, linked: np.ndarray, crowd: int) -> pa.Table:
     ids, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-    ones, others = np.nonzero(linked)
-    roots = np.arange(len(ids))
-    while (roots[ones] != roots[others]).any():
-        np.minimum.at(roots, roots[ones], roots[others])
-        roots = roots[roots]
-    crowded = np.isin(roots, roots[linked.sum(axis=1) > crowd])
-    ones, others = ones[~crowded[ones]], others[~crowded[ones]]
+    roots = first_connected(near)
+    crowded = np.isin(roots, roots[near.sum(axis=1) > crowd])
+    ones, others = np.nonzero(linked & ~crowded)
     columns = {
         "node": np.append(ids[ones], ids[crowded]),
         "partner": np.append(ids[others], ids[roots[crowded]]),
@@ -212,9 +213,12 @@ def _finds(members: pa.Table, linked: np.ndarray, crowd: int) -> pa.Table:
 
 
 def _linked_nodes(
-    nodes: DataFrame, finds: DataFrame, threshold: float, settings: GraphSettings
+    nodes: DataFrame, finds: DataFrame, threshold: float, settings: GraphSettings, widened: bool
 ) -> DataFrame:
-    """The `root` and `n_links` of each node that links with another."""
+    """The `root` and `n_links` of each node that links with another.
+
+    A crowd is one component, unless it was gathered at a `widened` angle.
+    """
     roots = connected_components(finds.select("node", "partner"))
     listed = pin(
         finds.distinct()
@@ -228,14 +232,18 @@ def _linked_nodes(
         return listed.drop("crowded")
     flagged = salted_join(listed.drop("crowded"), crowds, ["root"], spread_by=["node"], how="left")
     members = flagged.where("crowded").select("node", "root")
-    vectors = pin(members.join(nodes.select("node", "copies", "embedding"), "node"))
+    vectors = members.toDF("node", "crowd").join(nodes.drop("label", "digest"), "node")
+    verified = count_crowd_links(pin(vectors), threshold, 2 * settings.shard_rows)
+    if widened:
+        verified = pin(verified)
+        members = connected_components(verified.select("node", "root"))
     counted = (
-        count_crowd_links(vectors, threshold, 2 * settings.shard_rows)
-        .groupBy("node")
+        verified.groupBy("node")
         .agg(F.sum("n_links").alias("n_links"))
+        .join(members, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
     )
-    quiet = flagged.where(F.col("crowded").isNull()).drop("crowded")
-    return pin(quiet.unionByName(vectors.select("node", "root").join(counted, "node")))
+    return pin(flagged.where(F.col("crowded").isNull()).drop("crowded").unionByName(counted))
 
 
 def _audit(nodes: DataFrame, linked: DataFrame, threshold: float, size: int) -> float:
