@@ -30,12 +30,17 @@ def attach(
 
     A summary that measures small is broadcast. Otherwise this is `salted_join`.
     """
-    (size,) = summary.agg(or_zero(F.sum(_row_bytes(summary)))).first()
-    if size <= broadcast_bytes(detail.sparkSession):
+    if fits_broadcast(summary):
         return detail.join(F.broadcast(summary), list(keys), how)
     return salted_join(detail, summary, keys, spread_by=spread_by, how=how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a pinned table measures small enough to be sent to every executor."""
+    (size,) = table.agg(or_zero(F.sum(_row_bytes(table)))).first()
+    return size <= broadcast_bytes(table.sparkSession)
+
+
 def salted_join(
     detail: DataFrame,
     summary: DataFrame,
