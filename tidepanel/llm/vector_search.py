@@ -42,7 +42,7 @@ class VectorIndex(NamedTuple):
     vectors: DataFrame
 
 
-def build_index(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> VectorIndex:
+def build_index(vectors: DataFrame, bits: int = 8, block_rows: int = 8192) -> VectorIndex:
     """The pinned approximation file of `vectors` (vec_id, embedding).
 
     Each block has its own grid, with `2 ** bits` equally filled cells in every dimension. Rows with
