@@ -122,6 +122,16 @@ def test_shuffled_joins_do_not_read_the_texts_more_often(spark, tmp_path, tiny_t
     assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5, 6]
 
 
+def test_few_copies_are_signed_rather_than_all_texts_shuffled(spark, tiny_tasks, plans_run):
+    chance = random.Random(7)
+    texts = [prose(chance, 80) for _ in range(60)]
+    rows = list(enumerate([*texts, texts[0], texts[0], texts[1], f"{texts[1]} more"]))
+    result = jaccard_components(frame(spark, rows))
+    (signing,) = [plan for plan in plans_run(result).split("== Physical") if " sign(" in plan]
+    assert "Join" not in signing
+    assert unordered(result.collect()) == unordered(brute_force(rows, 5, 0.8))
+
+
 def test_an_empty_table(spark):
     assert jaccard_components(frame(spark, [])).collect() == []
 

@@ -30,7 +30,7 @@ from tidepanel.llm.prefix_filter import prefix_seats
 from tidepanel.llm.set_comparison import compare_sets, meeting_sizes
 from tidepanel.llm.words import map_texts, slices
 from tidepanel.scaling.components import connected_components
-from tidepanel.scaling.joins import attach, salted_join, with_group_stats
+from tidepanel.scaling.joins import attach, fits_broadcast, salted_join, with_group_stats
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin, releasing_shuffles
 
@@ -39,6 +39,7 @@ BLOCK_SHINGLES = 2**20
 _HOSTS = 256
 # Up to this many blocks on one side of a meeting, comparing costs less than filtering.
 _FEW_BLOCKS = 2
+_FEW_COPIES = 0.1
 
 
 def jaccard_components(
@@ -119,8 +120,7 @@ def _linked_documents(
     with releasing_shuffles(texts.sparkSession):
         copies = _exact_copies(texts.where(F.col("text").rlike(WORD)))
         later = copies.where("doc_id != node").select("doc_id", "node")
-        originals = _beside(texts, later, "left").where(F.col("node").isNull())
-        suspects = _suspects(_signatures(originals, width, scheme))
+        suspects = _original_suspects(texts, later, width, scheme)
         wanted = suspects.select("doc_id").distinct().join(copies, "doc_id", "left")
         sets = _sets(_beside(texts, pin(wanted.select("doc_id", "copies").fillna(1))), width)
         classes = _classes(_with_teams(suspects), sets, least, block_shingles, count_links)
@@ -158,6 +158,20 @@ def _exact_copies(texts: DataFrame) -> DataFrame:
     )
 
 
+def _original_suspects(
+    texts: DataFrame, later_copies: DataFrame, width: int, scheme: PartEnum
+) -> DataFrame:
+    """The suspects among the texts that are not later copies.
+
+    If leaving those out first would shuffle all texts for the sake of a few, they are signed too.
+    """
+    if fits_broadcast(later_copies) or later_copies.count() > _FEW_COPIES * texts.count():
+        originals = _beside(texts, later_copies, "left").where(F.col("node").isNull())
+        return _suspects(_signatures(originals, width, scheme))
+    everyone = _suspects(_signatures(texts, width, scheme))
+    return pin(everyone.join(later_copies, "doc_id", "left_anti"))
+
+
 def _classes(
     postings: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int, count_links: bool
 ) -> DataFrame:
