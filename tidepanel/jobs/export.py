@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import enum
 import posixpath
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +49,17 @@ def export_rows(
 ) -> DataFrame:
     """Export the factors of raw sheet rows, and return what the CSV holds.
 
-    Rows with an invalid date go to quarantine, or fail the job if it is `strict`. As-coded mode
-    goes over the daily rows several times, so it parses them once, into the trade snapshot.
+    Rows with an invalid date go to quarantine, or fail the job if it is `strict`. Either mode reads
+    the raw trade rows once: as-coded mode, which goes over the daily rows several times, into the
+    trade snapshot, and corrected mode straight into the panel.
     """
-    prepare = ingest.load_rows if Mode(mode) is Mode.AS_CODED else ingest.screen_rows
-    cleaned, changes = prepare(trade_rows, capital_rows, output, strict)
-    return _export(factors(identified(cleaned), changes, mode), output, missing_as_zero)
+    if Mode(mode) is Mode.AS_CODED:
+        cleaned, changes = ingest.load_rows(trade_rows, capital_rows, output, strict)
+        table = factors(identified(cleaned), changes, mode)
+    else:
+        panel = ingest.load_panel(trade_rows, capital_rows, output, strict)
+        table = liquidity.liquidity_factors(panel)
+    return _export(table, output, missing_as_zero)
 
 
 def export_workbooks(
@@ -70,10 +76,14 @@ def export_workbooks(
 
     `capital_file` is the path of the one capital workbook to read; by default all are read. With
     `extra_columns`, the snapshot keeps the trade workbooks' further columns.
+
+    The snapshot and the CSV are both written before either is replaced, so a run that fails while
+    it computes leaves the matching pair of the run before.
     """
     delivery = ingest.read_delivery(files, output, prefix, capital_file, extra_columns)
-    cleaned, changes = delivery.loaded(output, strict, extra_columns)
-    return _export(factors(identified(cleaned), pin(changes), mode), output, missing_as_zero)
+    with ExitStack() as release:
+        cleaned, changes = delivery.loaded(output, strict, extra_columns, release)
+        return _export(factors(identified(cleaned), pin(changes), mode), output, missing_as_zero)
 
 
 def export_folder(

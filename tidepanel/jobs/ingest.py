@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepanel.operators import cleaning
+from tidepanel.operators.screened_panel import screened_panel
 from tidepanel.operators.validation import faulty_cells
 from tidepanel.scaling.tasks import concurrently
 from tidepanel.scaling.workspace import pin
-from tidepanel.sinks.screened import save_screened
+from tidepanel.sinks.screened import save_screened, staged_screened
 from tidepanel.sinks.snapshot import load, save
 from tidepanel.sources import workbooks
 
@@ -30,18 +32,26 @@ class InvalidDateError(ValueError):
 
 
 def load_trades(
-    rows: DataFrame, output: str, strict: bool = False, keep: Sequence[str] = ()
+    rows: DataFrame,
+    output: str,
+    strict: bool = False,
+    keep: Sequence[str] = (),
+    release: ExitStack | None = None,
 ) -> DataFrame:
     """Clean trade sheet rows in one scan, replace the snapshot with them, and return the snapshot.
 
     Rows with an invalid date go to quarantine. With `strict` they fail the load instead, before
-    the snapshot changes. `keep` names further columns to pass through.
+    the snapshot changes. `keep` names further columns to pass through. Given a `release`, the
+    snapshot is replaced only when that closes without an error, and the result is valid until then.
     """
-    return save_screened(
-        cleaning.screened_trades(rows, keep),
-        posixpath.join(output, TRADE_SNAPSHOT),
-        lambda rejected: _quarantine(rejected, "trddt", output, TRADE_QUARANTINE, strict),
-    )
+
+    def quarantine(rejected: DataFrame) -> None:
+        _quarantine(rejected, "trddt", output, TRADE_QUARANTINE, strict)
+
+    screened, path = cleaning.screened_trades(rows, keep), posixpath.join(output, TRADE_SNAPSHOT)
+    if release is None:
+        return save_screened(screened, path, quarantine)
+    return release.enter_context(staged_screened(screened, path, quarantine))
 
 
 def quarantined_trades(spark: SparkSession, output: str) -> DataFrame:
@@ -55,14 +65,15 @@ def load_rows(
     output: str,
     strict: bool = False,
     keep: Sequence[str] = (),
+    release: ExitStack | None = None,
 ) -> list[DataFrame]:
     """`load_trades` and `screen_capital`. If `strict` fails either, the snapshot stays."""
     if strict:
         changes = screen_capital(capital_rows, output, strict)
-        return [load_trades(trade_rows, output, strict, keep), changes]
+        return [load_trades(trade_rows, output, strict, keep, release), changes]
     return concurrently(
         trade_rows.sparkSession,
-        lambda: load_trades(trade_rows, output, keep=keep),
+        lambda: load_trades(trade_rows, output, keep=keep, release=release),
         lambda: screen_capital(capital_rows, output),
     )
 
@@ -90,6 +101,22 @@ def screen_rows(
     )
 
 
+def load_panel(
+    trade_rows: DataFrame, capital_rows: DataFrame, output: str, strict: bool = False
+) -> DataFrame:
+    """The monthly panel of what `screen_rows` accepts, with one scan of the trade rows for both."""
+
+    def from_trades() -> DataFrame:
+        panel, rejected = screened_panel(trade_rows, cleaning.clean_capital(capital_rows))
+        _quarantine(rejected, "trddt", output, TRADE_QUARANTINE, strict)
+        return panel
+
+    panel, _ = concurrently(
+        trade_rows.sparkSession, from_trades, lambda: screen_capital(capital_rows, output, strict)
+    )
+    return panel
+
+
 def open_workbooks(
     files: DataFrame,
     wanted: Column,
@@ -116,7 +143,13 @@ class Delivery:
         capital_rows = workbooks.sheet_rows(self.capital_sheets, workbooks.CAPITAL_LAYOUT)
         return screen_rows(trade_rows, capital_rows, output, strict)
 
-    def loaded(self, output: str, strict: bool = False, extras: bool = False) -> list[DataFrame]:
+    def loaded(
+        self,
+        output: str,
+        strict: bool = False,
+        extras: bool = False,
+        release: ExitStack | None = None,
+    ) -> list[DataFrame]:
         """The trade snapshot and the changes; see `load_rows`.
 
         If the delivery was read with its `extras`, the snapshot can keep them: `extra_columns`
@@ -130,7 +163,8 @@ class Delivery:
             names = F.lit(workbooks.extra_headers(self.trade_sheets)).cast("array<string>")
             values = F.transform(names, lambda name: F.coalesce(F.col("extras")[name], F.lit("0")))
             kept = {"extra_columns": names, "extra_values": values}
-        return load_rows(trade_rows.withColumns(kept), capital_rows, output, strict, list(kept))
+        trade_rows = trade_rows.withColumns(kept)
+        return load_rows(trade_rows, capital_rows, output, strict, list(kept), release)
 
 
 def read_delivery(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,20 @@ def save_screened(
 
     The structs of the other rows are given to `on_rejected` first, which must be done with them
     when it returns. If it raises, nothing is published.
+    """
+    spark = rows.sparkSession
+    with staged_screened(rows, path, on_rejected) as staged:
+        reader = spark.read.format("parquet").schema(staged.schema)
+    return load(spark, path, reader)
+
+
+@contextmanager
+def staged_screened(
+    rows: DataFrame, path: str, on_rejected: Callable[[DataFrame], object]
+) -> Iterator[DataFrame]:
+    """`save_screened` that publishes when the block ends without an error.
+
+    The block gets the written rows, and must be done with them by then.
 
     Both outcomes of one write share a schema. So that the published files have no further column,
     a rejected struct is written as JSON in the first text column, of which `rows` needs one.
@@ -49,5 +64,6 @@ def save_screened(
             carried = spark.read.schema(accepted.schema).parquet(folder)
         structs = F.from_json(carrier, rows.schema["rejected"].dataType)
         on_rejected(carried.select(structs.alias("rejected")).select("rejected.*"))
+        folder = literal_path(posixpath.join(draft.path, _ACCEPTED))
+        yield spark.read.schema(accepted.schema).parquet(folder)
         draft.publish(_ACCEPTED)
-    return load(spark, path, spark.read.format("parquet").schema(accepted.schema))
