@@ -14,14 +14,20 @@ from tidepanel.jobs.ingest import InvalidDateError
 from tidepanel.plans import catalog
 from tidepanel.plans.inputs import MarketData
 from tidepanel.session import build_session
-from tidepanel.sinks.snapshot import published_files, save
+from tidepanel.sinks.snapshot import published_files, save, superseded_runs
 from tidepanel.sinks.table import Table
 from tidepanel.sources.folders import read_folder
 from tidepanel.sources.tables import read_table
 from tidepanel.sources.workbooks import TRADE_PREFIX
 from tidepanel.streaming.watch import FolderWatch
 
-_INPUT_ERRORS = (DeliveryOrderError, FileNotFoundError, InvalidDateError, MissingColumnsError)
+_INPUT_ERRORS = (
+    DeliveryOrderError,
+    FileExistsError,
+    FileNotFoundError,
+    InvalidDateError,
+    MissingColumnsError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -140,9 +146,11 @@ def _query(options: argparse.Namespace) -> None:
 def _locate(options: argparse.Namespace) -> None:
     """Print the files of a result, or the folders that hold a stored table's current rows."""
     table = Table(_session(options), options.table)
-    if options.superseded:
-        paths = table.superseded()
+    if table.exists():
+        paths = table.superseded() if options.superseded else table.folders()
     else:
-        paths = table.folders() if table.exists() else published_files(table.spark, table.path)
+        # This fails while the result is incomplete, when an earlier run may be its only whole copy.
+        current = published_files(table.spark, table.path)
+        paths = superseded_runs(table.spark, table.path) if options.superseded else current
     for path in paths:
         print(path)
