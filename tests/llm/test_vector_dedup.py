@@ -75,6 +75,42 @@ def test_pruning_skips_a_candidate_behind_a_kept_one():
     assert kept.tolist() == [[1, 3, NO_NODE]]
 
 
+@pytest.mark.parametrize("width", [1, 5, 40])
+def test_pruning_equals_the_rule_applied_point_by_point(width):
+    chance = np.random.default_rng(width)
+    points = directions(chance.normal(size=(60, 4))).astype(np.float64)
+    candidates = chance.integers(NO_NODE, 60, size=(60, width))
+    candidates[0] = NO_NODE
+
+    def pruned(owner):
+        kept, away = [], np.linalg.norm(points - points[owner], axis=1)
+        for other in sorted(set(candidates[owner]) - {owner, NO_NODE}, key=away.__getitem__):
+            if all(1.2 * np.linalg.norm(points[k] - points[other]) > away[other] for k in kept):
+                kept.append(other)
+        return [*kept, *[NO_NODE] * 6][:6]
+
+    assert robust_prune(points, np.arange(60), candidates, 6).tolist() == [*map(pruned, range(60))]
+
+
+@pytest.mark.parametrize("beam", [1, 4, 200])
+def test_walks_in_step_equal_single_walks(beam):
+    points = directions(np.random.default_rng(beam).normal(size=(120, 8))).astype(np.float64)
+    starts = medoids(points, 3)
+    edges = build_graph(points, starts, 5, 4)
+
+    def walk(target):
+        seen, path, closeness = set(starts), [], points @ points[target]
+        while True:
+            best = sorted(seen, key=closeness.__getitem__, reverse=True)[:beam]
+            if not (waiting := [point for point in best if point not in path]):
+                return path
+            path.append(waiting[0])
+            seen |= set(edges[waiting[0]]) - {NO_NODE}
+
+    visited = greedy_search(points, edges, starts, np.arange(120), beam)
+    assert [row[row != NO_NODE].tolist() for row in visited] == [*map(walk, range(120))]
+
+
 def test_short_walks_from_the_medoids_reach_nearly_every_point():
     points = directions(np.random.default_rng(1).normal(size=(1000, 32)))
     starts, everyone = medoids(points, 8), np.arange(1000)

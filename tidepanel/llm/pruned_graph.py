@@ -67,27 +67,30 @@ def greedy_search(
 
     A walk ends when the `beam` closest points that it has seen are all expanded.
     """
-    seen = np.zeros((len(targets), len(points) + 1), np.bool_)
+    # One flat row of marks for each walk, which begins with a place for the padding.
+    stride = len(points) + 1
+    seen = np.zeros(len(targets) * stride, np.bool_)
     walks = np.arange(len(targets))
-    nodes, closeness = np.empty((len(walks), 0), int), np.empty((len(walks), 0), np.float32)
-    waiting, arriving = np.empty((len(walks), 0), np.bool_), np.tile(medoids, (len(walks), 1))
-    steps = []
+    # The beam: the closeness of its points, and those of them that are `waiting` to be expanded.
+    waiting, closeness = np.empty((len(walks), 0), int), np.empty((len(walks), 0), np.float32)
+    arriving, steps = np.tile(medoids, (len(walks), 1)), []
     while walks.size:
-        arriving = np.where(seen[walks[:, None], arriving], NO_NODE, arriving)
-        seen[walks[:, None], arriving] = True
-        closeness = np.hstack([closeness, _similarities(points, targets[walks], arriving)])
-        best = np.arange(len(walks))[:, None], np.argsort(-closeness, axis=1)[:, :beam]
-        nodes = np.hstack([nodes, arriving])[best]
-        waiting = np.hstack([waiting, arriving != NO_NODE])[best]
-        going = waiting.any(axis=1)
-        walks, nodes, closeness, waiting = (
-            state[going] for state in (walks, nodes, closeness[best], waiting)
-        )
-        closest = np.arange(len(walks)), waiting.argmax(axis=1)
-        waiting[closest] = False
-        arriving = edges[nodes[closest]]
+        marks = arriving + (walks * stride + 1)[:, None]
+        np.putmask(arriving, seen.take(marks), NO_NODE)
+        seen[marks] = True
+        fresh = _similarities(points, targets.take(walks), arriving)
+        closeness = np.concatenate([closeness, fresh], axis=1)
+        best = (-closeness).argsort(axis=1)[:, :beam] + _row_starts(closeness)[:, None]
+        waiting = np.concatenate([waiting, arriving], axis=1).take(best)
+        closest = (waiting != NO_NODE).argmax(axis=1) + _row_starts(waiting)
+        expanded = waiting.take(closest)
+        waiting.put(closest, NO_NODE)
         steps.append(np.full(len(targets), NO_NODE))
-        steps[-1][walks] = nodes[closest]
+        steps[-1][walks] = expanded
+
+        going = np.flatnonzero(expanded != NO_NODE)
+        walks, waiting, best = (state.take(going, axis=0) for state in (walks, waiting, best))
+        closeness, arriving = closeness.take(best), edges.take(expanded.take(going), axis=0)
     return np.column_stack(steps)
 
 
@@ -97,13 +100,21 @@ def robust_prune(
     """Up to `degree` of each owner's candidates, nearest first, without those behind a kept one."""
     candidates = np.where(candidates == owners[:, None], NO_NODE, candidates)
     gaps = 1 - _similarities(points, owners, candidates)
-    around = points[candidates]
-    between = _ALPHA**2 * (1 - around @ around.transpose(0, 2, 1))
-    rows, kept = np.arange(len(owners)), np.empty((len(owners), degree), int)
-    for slot in range(degree):
-        nearest = rows, gaps.argmin(axis=1)
-        kept[:, slot] = np.where(np.isfinite(gaps[nearest]), candidates[nearest], NO_NODE)
-        gaps[(between[nearest] <= gaps) | (candidates == kept[:, slot, None])] = np.inf
+    order = gaps.argsort(axis=1, kind="stable") + _row_starts(gaps)[:, None]
+    order = order[:, : np.isfinite(gaps).sum(axis=1).max(initial=1)]
+    candidates, gaps = candidates.take(order), gaps.take(order)
+
+    # Whether each candidate, if kept, lets each other one stay. The copy keeps NumPy from choosing
+    # its symmetric product, which is much slower on matrices this small.
+    around = points.take(candidates, axis=0)
+    spares = around @ around.transpose(0, 2, 1).copy() < 1 - gaps[:, None, :] / _ALPHA**2
+    spares = spares.reshape(candidates.size, -1)
+    starts, is_open = _row_starts(candidates), candidates != NO_NODE
+    kept = np.full((len(owners), degree), NO_NODE)
+    for slot in range(min(degree, candidates.shape[1])):
+        nearest = is_open.argmax(axis=1) + starts
+        kept[:, slot] = np.where(is_open.take(nearest), candidates.take(nearest), NO_NODE)
+        is_open &= spares.take(nearest, axis=0) & (candidates != kept[:, slot, None])
     return kept
 
 
@@ -113,13 +124,15 @@ def _with_reverse_edges(points: np.ndarray, edges: np.ndarray, inserted: np.ndar
     offers = np.zeros((len(points) + 1, len(points) + 1), np.bool_)
     offers[edges[inserted], inserted[:, None]] = True
     offers[np.arange(len(points))[:, None], edges] = True
-    owners, others = np.nonzero(offers[:-1, :-1])
+    offers[NO_NODE], offers[:, NO_NODE] = False, False
+    owners, others = np.divmod(np.flatnonzero(offers), len(offers))
     counts = np.bincount(owners, minlength=len(points))
     lists = np.full((len(points), max(degree, counts.max())), NO_NODE)
     lists[np.arange(lists.shape[1]) < counts[:, None]] = others
 
     overflowing = np.flatnonzero(counts > degree)
-    widths = 2 ** np.ceil(np.log2(counts[overflowing])).astype(int)
+    # Lists of similar length are pruned together, so that little of the work is on padding.
+    widths = degree + 4 ** np.ceil(np.log2(counts[overflowing] - degree + 1) / 2).astype(int)
     for width in np.unique(widths):
         for some in _portions(overflowing[widths == width], points):
             lists[some, :degree] = robust_prune(points, some, lists[some, :width], degree)
@@ -128,11 +141,16 @@ def _with_reverse_edges(points: np.ndarray, edges: np.ndarray, inserted: np.ndar
 
 def _similarities(points: np.ndarray, owners: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The cosine of each owner with each point in its row of `others`; -inf for the padding."""
-    found = (points[others] @ points[owners, :, None])[:, :, 0]
-    found[others == NO_NODE] = -np.inf
+    found = (points.take(others, axis=0) @ points.take(owners, axis=0)[:, :, None])[:, :, 0]
+    np.putmask(found, others == NO_NODE, -np.inf)
     return found
 
 
+def _row_starts(matrix: np.ndarray) -> np.ndarray:
+    """Where each row begins in the flat matrix. Flat indexes are much faster than pairs."""
+    return np.arange(len(matrix)) * matrix.shape[1]
+
+
 def _portions(nodes: np.ndarray, points: np.ndarray) -> list[np.ndarray]:
     step = math.ceil(_COMPONENTS_AT_ONCE / points.shape[1])
     return [nodes[first : first + step] for first in range(0, len(nodes), step)]

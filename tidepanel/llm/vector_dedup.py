@@ -29,7 +29,7 @@ from tidepanel.llm.cluster_shards import SHARD, medoids, overlapping_shards, shu
 from tidepanel.llm.crowd_counts import count_crowd_links, first_connected
 from tidepanel.llm.expressions import boxed
 from tidepanel.llm.pruned_graph import NO_NODE, build_graph, range_search
-from tidepanel.llm.vectors import cosines, directions, is_searchable, to_matrix
+from tidepanel.llm.vectors import cosines, directions, to_matrix
 from tidepanel.llm.words import running_total
 from tidepanel.scaling.components import connected_components
 from tidepanel.scaling.joins import salted_join
@@ -125,7 +125,7 @@ def _nodes(vectors: DataFrame, within: Column | str) -> tuple[DataFrame, DataFra
     """Each vec_id with the digest of its vector, and the distinct vectors that can link."""
     label = (F.col(within) if isinstance(within, str) else within).cast("string")
     embedding = F.col("embedding")
-    can_link = label.isNotNull() & is_searchable(embedding) & F.exists(embedding, lambda x: x != 0)
+    can_link = label.isNotNull() & _has_direction(embedding)
     halves = [F.xxhash64(F.lit(seed), label, embedding) for seed in range(2)]
     rows = vectors.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("node"),
@@ -143,6 +143,13 @@ def _nodes(vectors: DataFrame, within: Column | str) -> tuple[DataFrame, DataFra
     return items.withColumnRenamed("node", "vec_id"), pin(nodes)
 
 
+def _has_direction(vector: Column) -> Column:
+    """Whether all components are finite and one is not zero. Lambdas would not be compiled."""
+    largest = F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
+    # The search for an absent value gives null if a component is null. NaN is the largest number.
+    return (largest > 0) & (largest < math.inf) & F.array_contains(vector, math.inf).isNotNull()
+
+
 def _search_shards(
     nodes: DataFrame, threshold: float, settings: GraphSettings, attempt: int
 ) -> DataFrame:
