@@ -101,7 +101,7 @@ def test_url_verdicts(run):
 
 def test_document_secrets(run):
     def expected(doc_id, text):
-        spans = test_secret_scan.base_spans(text)
+        spans = test_secret_scan.base_spans(text, whole_matches=True)
         counts = Counter(kind for kind, _, _ in spans)
         digest = sha256(":".join(map(str, span)) for span in spans)
         return doc_id, counts["assign"], counts["access"], counts["hex"], digest

@@ -21,9 +21,9 @@ HEX, OTHER_HEX = (hashlib.sha1(seed).hexdigest() for seed in (b"one", b"two"))
 OPAQUE = "zq_Xy7Lm2Pw9Rt4Vb6Nk1Jh3"
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (pattern, group, least)) in enumerate(KINDS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -138,9 +138,24 @@ def test_the_sample_is_scanned_without_python(spark, sample_dir, plans_run):
     rows = {row.doc_id: row for row in result.collect()}
     assert any(row.n_live for row in rows.values())
     for doc in sample_rows(sample_dir, "documents"):
-        row, spans = rows.pop(doc["doc_id"]), base_spans(doc["text"])
+        row, spans = rows.pop(doc["doc_id"]), base_spans(doc["text"], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
     assert not rows
+
+
+def test_listed_spans_are_whole_matches_in_order_of_their_start(spark, tmp_path):
+    expected = {
+        "😀 Token = 'a.b/c1'": "assign:2:17",
+        f"secret={HEX}": "assign:0:47,hex:7:47",
+        "AKIA" + "Z" * 16 + "TOKEN=a.b/c1": "access:0:25,assign:20:32",
+        f"{OPAQUE} passwd:a.b/c1": "owned:0:24,assign:25:38",
+        "token=short": "",
+    }
+    frame(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(document_secrets(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == list(expected.values())
+    base = [spans.removeprefix("owned:0:24,").encode() for spans in expected.values()]
+    assert [row.base_sha256 for row in found] == [hashlib.sha256(one).hexdigest() for one in base]
