@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,16 @@ from tidepanel.functions.stats import or_zero
 from tidepanel.operators.industries import with_industry
 from tidepanel.operators.panel import last_month
 from tidepanel.scaling.components import connected_components
-from tidepanel.scaling.joins import with_group_stats
+from tidepanel.scaling.joins import attach, with_group_stats
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
 
 TILE_LINKS = "stock_id string, links long, anchor string"
 
-_DAYS_PER_PRODUCT = 2048
+# One stock's day numbers, and its returns on those days.
+Series = tuple[np.ndarray, np.ndarray]
+
+_SERIES_PER_PRODUCT, _DAYS_PER_PRODUCT = 384, 2048
 # A series is constant on the shared dates if its variance is rounding noise of this relative size.
 _NOISE = 1e-12
 
@@ -55,17 +59,22 @@ def comoving_groups(
     all stocks joined by chains of links, and is named after the smallest of their codes.
     """
 
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("stock_id")
-        return summarise_links(tile, *tile_links(tile, rule))
-
     def find_links(series: DataFrame) -> DataFrame:
-        tiles = in_tiles(series, ["industry_code"], block_size)
-        return tiles.applyInArrow(portable(compare), TILE_LINKS)
+        return exact_links(series, "industry_code", rule, block_size)
 
     return groups_of_links(bars, changes, periods, rule, find_links)
 
 
+def exact_links(series: DataFrame, key: str, rule: LinkRule, block_size: int) -> DataFrame:
+    """The `TILE_LINKS` of all links between stocks with an equal `key`."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return summarise_links(tile, *tile_links(tile, unpacked(tile["returns"]), rule))
+
+    tiles = in_tiles(series.select("stock_id", key, "returns"), [key], block_size)
+    return tiles.applyInArrow(portable(compare), TILE_LINKS)
+
+
 def groups_of_links(
     bars: DataFrame,
     changes: DataFrame,
@@ -75,9 +84,10 @@ def groups_of_links(
 ) -> DataFrame:
     """The groups, given a way from (stock_id, industry_code, returns) to their `TILE_LINKS`."""
     series = pin(_return_series(bars))
-    classified = with_industry(series.withColumn("yearmon", last_month(series, changes)), periods)
-    eligible = F.col("industry_code").isNotNull() & (F.size("returns") >= rule.min_dates)
-    found = pin(find_links(classified.where(eligible)["stock_id", "industry_code", "returns"]))
+    eligible = series.where(F.size("returns") >= rule.min_dates).drop("yearmon")
+    stocks = eligible.select("stock_id", last_month(series, changes).alias("yearmon"))
+    industries = pin(with_industry(stocks, periods).select("stock_id", "industry_code").dropna())
+    found = pin(find_links(attach(eligible, industries, ["stock_id"], spread_by=["stock_id"])))
 
     links = found.groupBy("stock_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("stock_id", "anchor")).toDF("stock_id", "root")
@@ -115,41 +125,87 @@ def in_tiles(series: DataFrame, keys: Sequence[str], block_size: int) -> Grouped
     )
 
 
-def tile_links(tile: pa.Table, rule: LinkRule) -> tuple[np.ndarray, np.ndarray]:
-    """The two rows of each link in a tile."""
+def unpacked(returns: pa.ChunkedArray) -> list[Series]:
+    """The series of a column of `returns`, without a copy of them."""
+    series = []
+    for chunk in returns.chunks:
+        day, value = (field.to_numpy() for field in chunk.flatten().flatten())
+        bounds = pairwise([0, *np.cumsum(chunk.value_lengths().to_numpy())])
+        series += [(day[start:end], value[start:end]) for start, end in bounds]
+    return series
+
+
+def tile_links(
+    tile: pa.Table, series: Sequence[Series], rule: LinkRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two rows of each link in a tile, whose rows have these `series`."""
     block = tile["block"].to_numpy()
     left = np.flatnonzero(block == tile["low"][0].as_py())
     right = np.flatnonzero(block == tile["high"][0].as_py())
-    rows, columns = np.nonzero(linked(tile["returns"].combine_chunks(), left, right, rule))
+    rows, columns = np.nonzero(linked(series, left, right, rule))
     a, b = left[rows], right[columns]
     return (a[a < b], b[a < b]) if tile["low"][0] == tile["high"][0] else (a, b)
 
 
 def summarise_links(tile: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.Table:
     """Each linked stock's number of links, and the first stock of the tile that they lead to."""
-    links = np.bincount(np.concatenate([a, b]), minlength=len(tile))
-    anchors = tile["stock_id"].take(_first_connected(a, b, len(tile)))
-    summary = pa.table({"stock_id": tile["stock_id"], "links": links, "anchor": anchors})
-    return summary.filter(links > 0)
+    by_code = pa.table({"code": tile["stock_id"], "row": np.arange(len(tile))}).sort_by("code")
+    codes, place = by_code["code"], np.argsort(by_code["row"].to_numpy()).astype(np.int32)
+    a, b = place[a], place[b]
+    links = np.bincount(a, minlength=len(tile)) + np.bincount(b, minlength=len(tile))
+    anchors = codes.take(_first_connected(a, b, len(tile)))
+    return pa.table({"stock_id": codes, "links": links, "anchor": anchors}).filter(links > 0)
 
 
-def linked(series: pa.ListArray, left: np.ndarray, right: np.ndarray, rule: LinkRule) -> np.ndarray:
+def linked(
+    series: Sequence[Series], left: np.ndarray, right: np.ndarray, rule: LinkRule
+) -> np.ndarray:
     """Which of the `left` series are linked to which of the `right` ones."""
-    owner = series.value_parent_indices().to_numpy()
-    day, value = (field.to_numpy() for field in series.flatten().flatten())
-    days, column = np.unique(day, return_inverse=True)
+    found = np.zeros((len(left), len(right)), bool)
     # Correlations ignore a shift, and sums of squares near zero lose the fewest digits.
-    medians = [np.median(own) for own in np.split(value, np.flatnonzero(np.diff(owner)) + 1)]
-    value = value - np.array(medians)[owner]
+    medians = [np.median(value) for _, value in series]
+
+    def centred(rows: np.ndarray) -> list[Series]:
+        return [(series[row][0], series[row][1] - medians[row]) for row in rows]
+
+    for rows in _runs(len(left), _SERIES_PER_PRODUCT):
+        some = centred(left[rows])
+        for columns in _runs(len(right), _SERIES_PER_PRODUCT):
+            found[rows, columns] = _correlated(some, centred(right[columns]), rule)
+    return found
+
+
+def _runs(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
+
+
+def _on_days(series: Sequence[Series], days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices with a row per series and a column per sorted day: has a return, and which."""
+    day, value = map(np.concatenate, zip(*series))
+    # All other days fall into one spare column.
+    column = np.full(days[-1] - days[0] + 2, len(days))
+    column[days - days[0]] = np.arange(len(days))
+    cell = np.repeat(np.arange(len(series)) * (len(days) + 1), [len(own) for own, _ in series])
+    cell += column[np.clip(day - days[0], -1, len(column) - 1)]
+    kind = np.promote_types(value.dtype, np.float32)
+    has, returns = np.zeros((2, len(series), len(days) + 1), kind)
+    has.ravel()[cell], returns.ravel()[cell] = 1, value
+    return has[:, :-1], returns[:, :-1]
+
+
+def _days(series: Sequence[Series]) -> np.ndarray:
+    """The days on which any of the series has a return, found without a sort."""
+    day = np.concatenate([own for own, _ in series])
+    first = day.min(initial=0)
+    return first + np.flatnonzero(np.bincount(day - first))
+
 
+def _correlated(left: Sequence[Series], right: Sequence[Series], rule: LinkRule) -> np.ndarray:
+    days = np.intersect1d(_days(left), _days(right), assume_unique=True)
     n, sx, sy, xx, yy, xy = np.zeros((6, len(left), len(right)))
-    for start in range(0, len(days), _DAYS_PER_PRODUCT):
-        width = min(_DAYS_PER_PRODUCT, len(days) - start)
-        inside = (column >= start) & (column < start + width)
-        has, returns = np.zeros((2, len(series), width))
-        has[owner[inside], column[inside] - start] = 1
-        returns[owner[inside], column[inside] - start] = value[inside]
-        x, has_x, y, has_y = returns[left], has[left], returns[right].T, has[right].T
+    for some in _runs(len(days), _DAYS_PER_PRODUCT):
+        has_x, x = _on_days(left, days[some])
+        has_y, y = (matrix.T for matrix in _on_days(right, days[some]))
         n += has_x @ has_y
         sx += x @ has_y
         sy += has_x @ y

@@ -1,19 +1,20 @@
 """Comoving groups for industries too large to compare every pair, with few links missed.
 
 Each return series is hashed by the sides of random hyperplanes on which it lies (Charikar, 2002),
-in many independent tables. Only stocks that share a bucket are compared, and those exactly, so
-every link found is true. A link counts in the first table that brings its stocks together. With as
-many bits as keep a bucket within one block, the work grows with about the power 1.4 of an
-industry's size instead of its square.
+in many independent tables, and only stocks that share a bucket are compared. What travels to the
+buckets is a sketch of two bytes a return. Stocks whose sketches come close to a link are chained
+into clusters, and the full series are compared within those, exactly, so every link found is true.
 
 Theory says how many tables find a link between complete series, but stocks that share only some of
 their dates collide less often. So a bounded number of probe stocks is compared with its whole
-industry, and the industry gets enough tables to find nearly all of the probes' links as well.
+industry, and the industry gets enough tables to find nearly all of the probes' links as well. Of
+all such plans it takes the cheapest, which for a small industry is a single bucket.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 from tidepanel.research.comovement import (
     TILE_LINKS,
     LinkRule,
+    Series,
+    exact_links,
     groups_of_links,
     in_tiles,
     linked,
     summarise_links,
     tile_links,
+    unpacked,
 )
+from tidepanel.scaling.components import connected_components
 from tidepanel.scaling.joins import attach, with_group_stats
 from tidepanel.scaling.tasks import portable
 from tidepanel.scaling.workspace import pin
@@ -36,6 +41,12 @@ from tidepanel.scaling.workspace import pin
 _TABLES, _BITS = 256, 15
 _LEAST_BITS = 2
 _SERIES_PER_PRODUCT, _DAYS_PER_PRODUCT = 1024, 256
+# So many sketches take less room than one full series.
+_SKETCHES_PER_SERIES = 4
+# Far more than rounding to half precision takes off a correlation.
+_SKETCH_MARGIN = 0.01
+# The most that half precision holds, in units of a series' typical return.
+_SKETCH_LIMIT = 65_504
 
 
 def approximate_groups(
@@ -51,33 +62,72 @@ def approximate_groups(
 
     About `probes` stocks of each industry are used to measure that share.
     """
+    sketches_per_block = _SKETCHES_PER_SERIES * block_size
+    loose = replace(rule, min_correlation=rule.min_correlation - _SKETCH_MARGIN)
 
     def find_links(series: DataFrame) -> DataFrame:
         sized = with_group_stats(series, ["industry_code"], spread_by=["stock_id"])
-        hashes = F.arrow_udf(portable(_hashes), "array<short>")("returns")
-        hashed = pin(sized.withColumn("hashes", hashes))
-        plans = pin(_plans(_probe_counts(hashed, rule, probes, block_size), rule, recall))
-        bucket = F.expr("hashes[table] & (shiftleft(1, bits) - 1)")
+        digests = {
+            "hashes": F.arrow_udf(portable(_hashes), "array<short>")("returns"),
+            "sketch": F.arrow_udf(portable(_sketches), "binary")("returns"),
+        }
+        hashed = pin(sized.withColumns(digests).drop("returns"))
+        counts = _probe_counts(hashed, rule, probes, block_size)
+        plans = pin(_plans(counts, rule, recall, block_size))
+        bucket = F.expr("hashes[table] & (shiftleft(1, bits) - 1)").alias("bucket")
         in_buckets = (
-            attach(hashed.drop("group_rows"), plans, ["industry_code"], spread_by=["stock_id"])
+            attach(hashed, plans, ["industry_code"], spread_by=["stock_id"])
             .withColumn("table", F.explode(F.sequence(F.lit(0), F.col("tables") - 1)))
-            .withColumn("bucket", bucket)
+            .select("stock_id", "industry_code", "table", bucket, "sketch")
         )
-        tiles = in_tiles(in_buckets, ["industry_code", "table", "bucket"], block_size)
-        return tiles.applyInArrow(portable(compare), TILE_LINKS)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("stock_id")
-        a, b = tile_links(tile, rule)
-        earlier = _buckets(tile, tile["bits"][0].as_py())[: tile["table"][0].as_py()]
-        for buckets in earlier:
-            apart = buckets[a] != buckets[b]
-            a, b = a[apart], b[apart]
-        return summarise_links(tile, a, b)
+        tiles = in_tiles(in_buckets, ["industry_code", "table", "bucket"], sketches_per_block)
+        clusters = _clusters(tiles.applyInArrow(portable(screen), TILE_LINKS))
+        candidates = attach(series, clusters, ["stock_id"], spread_by=["stock_id"])
+        return exact_links(candidates, "cluster", rule, block_size)
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return summarise_links(tile, *tile_links(tile, _sketched(tile["sketch"]), loose))
 
     return groups_of_links(bars, changes, periods, rule, find_links)
 
 
+def _clusters(likely: DataFrame) -> DataFrame:
+    """Each stock of some `TILE_LINKS`, with the `cluster` that they chain it into; pinned."""
+    members = connected_components(likely.select("stock_id", "anchor"))
+    roots = members.select(F.col("root").alias("node"), "root").distinct()
+    return pin(members.union(roots).toDF("stock_id", "cluster"))
+
+
+def _sketches(returns: pa.Array) -> pa.Array:
+    """Each series as its first day, its span, a bit per day, and its values in half precision.
+
+    The values are shifted and scaled to suit that precision, which changes no correlation.
+    """
+
+    def sketch(day: np.ndarray, value: np.ndarray) -> bytes:
+        first = day.min()
+        has = np.bincount(day - first) > 0
+        value = value[np.argsort(day)] - np.median(value)
+        typical = np.median(np.abs(value[value != 0])) if value.any() else 1
+        scaled = np.clip(value / typical, -_SKETCH_LIMIT, _SKETCH_LIMIT)
+        parts = np.array([first, len(has)], "<i4"), np.packbits(has), scaled.astype("<f2")
+        return b"".join(part.tobytes() for part in parts)
+
+    return pa.array([sketch(*one) for one in unpacked(pa.chunked_array([returns]))], pa.binary())
+
+
+def _sketched(sketches: pa.ChunkedArray) -> list[Series]:
+    """The series that some `_sketches` stand for."""
+
+    def series(sketch: bytes) -> Series:
+        first, span = np.frombuffer(sketch, "<i4", 2)
+        bits = np.frombuffer(sketch, np.uint8, math.ceil(span / 8), offset=8)
+        day = first + np.flatnonzero(np.unpackbits(bits)).astype(np.int32)
+        return day, np.frombuffer(sketch, "<f2", offset=8 + len(bits)).astype(np.float32)
+
+    return [series(sketch.as_py()) for sketch in sketches]
+
+
 def _hashes(series: pa.Array) -> pa.Array:
     """Each series' bucket in every table. A day's hyperplane weights depend on its date alone."""
     found = [np.empty((0, _TABLES), np.int16)]
@@ -106,32 +156,40 @@ def _buckets(tile: pa.Table, bits: int) -> np.ndarray:
 
 
 def _probe_counts(hashed: DataFrame, rule: LinkRule, probes: int, block_size: int) -> DataFrame:
-    """How many of the probes' `links` are `missed` with each number of `bits` and `tables`."""
+    """How many of the probes' `links` are `missed` with each number of `bits` and `tables`.
+
+    `met` is how often the probes' `pairs`, linked or not, share a bucket in those tables.
+    """
 
     def count(tile: pa.Table) -> pa.Table:
         is_probe = tile["is_probe"].to_numpy()
         left, right = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-        rows, columns = np.nonzero(linked(tile["returns"].combine_chunks(), left, right, rule))
+        rows, columns = np.nonzero(linked(_sketched(tile["sketch"]), left, right, rule))
         stocks = tile["stock_id"].combine_chunks().dictionary_encode().indices.to_numpy()
         pairs = np.array([left[rows], right[columns]])
         pairs = pairs[:, stocks[pairs[0]] != stocks[pairs[1]]]
         blocks = math.ceil(tile["group_rows"][0].as_py() / block_size)
         most_bits = min(_LEAST_BITS + (blocks - 1).bit_length(), _BITS)
 
-        missed = np.zeros((most_bits + 1, _TABLES), np.int64)
-        for bits, own in enumerate(missed):
+        missed, met = np.zeros((2, most_bits + 1, _TABLES), np.int64)
+        for bits in range(most_bits + 1):
             apart = pairs
             for table, buckets in enumerate(_buckets(tile, bits)):
                 apart = apart[:, buckets[apart[0]] != buckets[apart[1]]]
-                own[table] = apart.shape[1]
+                missed[bits, table] = apart.shape[1]
+                members = np.bincount(buckets[right], minlength=2**bits)
+                met[bits, table] = members[buckets[left]].sum()
         bits, table = np.indices(missed.shape, np.int32).reshape(2, -1)
         return pa.table(
             {
                 "industry_code": pa.repeat(tile["industry_code"][0], missed.size),
+                "group_rows": pa.repeat(tile["group_rows"][0], missed.size),
                 "bits": bits,
                 "tables": table + 1,
                 "links": np.full(missed.size, pairs.shape[1]),
                 "missed": missed.ravel(),
+                "pairs": np.full(missed.size, len(left) * len(right)),
+                "met": met.cumsum(axis=1).ravel(),
             }
         )
 
@@ -140,25 +198,33 @@ def _probe_counts(hashed: DataFrame, rule: LinkRule, probes: int, block_size: in
     members = hashed.withColumn("block", F.pmod(F.xxhash64("stock_id"), blocks))
     chosen = hashed.where(F.pmod(F.hash("stock_id"), size) < probes)
     visiting = chosen.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    schema = "industry_code string, bits int, tables int, links long, missed long"
+    schema = (
+        "industry_code string, group_rows long, bits int, tables int,"
+        " links long, missed long, pairs long, met long"
+    )
     return (
         members.withColumn("is_probe", F.lit(False))
         .unionByName(visiting.withColumn("is_probe", F.lit(True)))
         .groupBy("industry_code", "block")
         .applyInArrow(portable(count), schema)
-        .groupBy("industry_code", "bits", "tables")
-        .agg(F.sum("links").alias("links"), F.sum("missed").alias("missed"))
+        .groupBy("industry_code", "group_rows", "bits", "tables")
+        .agg(*[F.sum(name).alias(name) for name in ("links", "missed", "pairs", "met")])
     )
 
 
-def _plans(counts: DataFrame, rule: LinkRule, recall: float) -> DataFrame:
-    """Each industry's most `bits`, then fewest `tables`, that satisfy both theory and the probes.
+def _plans(counts: DataFrame, rule: LinkRule, recall: float, block_size: int) -> DataFrame:
+    """Each industry's cheapest `bits` and `tables` that satisfy both theory and the probes.
 
-    There always is one, since a single table without any bit finds every link.
+    There always is a plan, since a single table without any bit finds every link. A stock costs its
+    comparisons, and as much as a block of them each time that it is sent to a tile.
     """
     same_side = 1 - math.acos(rule.min_correlation) / math.pi
     missed_in_theory = F.pow(1 - F.pow(F.lit(same_side), "bits"), "tables")
-    plan = F.max_by(F.struct("bits", "tables"), F.struct("bits", -F.col("tables")))
+    meetings = F.coalesce(F.try_divide("met", "pairs"), F.col("tables") / F.pow(2.0, "bits"))
+    comparisons = F.col("group_rows") * meetings
+    moves = F.greatest("tables", comparisons / (_SKETCHES_PER_SERIES * block_size))
+    cost = comparisons + block_size * moves
+    plan = F.min_by(F.struct("bits", "tables"), F.struct(cost, "bits", "tables"))
     return (
         counts.where(missed_in_theory <= 1 - recall)
         .where(F.col("missed") <= (1 - recall) * F.col("links"))
