@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tidepanel.rowsPerTask"
+ROWS_PER_PARTITION = "spark.tidepanel.rowsPerPartition"
 BROADCAST_BYTES = "spark.tidepanel.broadcastBytes"
 
 
@@ -13,6 +14,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def rows_per_partition(spark: SparkSession) -> int:
+    """About how many rows, of any keys, one task sorts or one file of an export holds."""
+    return int(spark.conf.get(ROWS_PER_PARTITION, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepanel.columns import FACTORS, STOCK_MONTH
+from tidepanel.scaling.limits import rows_per_partition
 from tidepanel.sinks.snapshot import load, publish
 
 # Column titles of the export. Spark cannot write a byte-order mark, so the first title carries it.
@@ -30,7 +31,8 @@ def write_factor_csv(factors: DataFrame, path: str) -> None:
     """Replace the export at `path`.
 
     Every part file starts with the byte-order mark and the header. Taken in name order, the parts
-    are sorted by stock and then month.
+    are sorted by stock and then month. A code may hold a line break, so no reader can split a part;
+    their rows are limited instead.
     """
     # The last sort key lets a stock-month with very many rows span several part files.
     ordered = (
@@ -38,8 +40,8 @@ def write_factor_csv(factors: DataFrame, path: str) -> None:
         .orderBy(*STOCK_MONTH, "_spread")
         .select(*STOCK_MONTH, *FACTORS)
     )
-    titled = ordered.toDF(*_TITLES)
-    publish(factors.sparkSession, titled.write.format("csv").options(**_OPTIONS), path)
+    spark, writer = factors.sparkSession, ordered.toDF(*_TITLES).write.format("csv")
+    publish(spark, writer.options(**_OPTIONS, maxRecordsPerFile=rows_per_partition(spark)), path)
 
 
 def read_factor_csv(spark: SparkSession, path: str) -> DataFrame:
