@@ -1,6 +1,6 @@
 """Measures by stock and day.
 
-Trades are combined map-side into one bar per stock-day before anything is sorted by stock, so a
+Trades are combined into one bar per stock-day before a stock's rows are brought together, so a
 window never holds more than one stock's 73,049 possible days.
 """
 
@@ -13,6 +13,7 @@ from tidepanel.columns import POSITION, STOCK_DAY
 from tidepanel.functions.cells import MONEY_TOTAL
 from tidepanel.functions.stats import growth, or_zero, positive
 from tidepanel.operators.panel import last_price
+from tidepanel.scaling.partitions import partition_count
 from tidepanel.scaling.workspace import pin
 
 
@@ -22,8 +23,14 @@ def stock_days(day: str = "trade_date") -> WindowSpec:
 
 
 def daily_bars(trades: DataFrame) -> DataFrame:
-    """One bar per stock-day, with its return since the stock's previous closing price."""
-    bars = trades.groupBy(*STOCK_DAY).agg(
+    """One bar per stock-day, with its return since the stock's previous closing price.
+
+    Most stock-days have a single trade, so combining them map-side would sort a scan's whole split
+    and save little. They are combined after the shuffle, in partitions of a bounded size.
+    """
+    partitions = partition_count(trades)
+    by_day = trades.repartition(partitions, *STOCK_DAY).groupBy(*STOCK_DAY)
+    bars = by_day.agg(
         F.count("*").alias("trade_count"),
         F.sum("volume").alias("volume"),
         F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
@@ -31,7 +38,8 @@ def daily_bars(trades: DataFrame) -> DataFrame:
     )
     earlier = stock_days().rowsBetween(Window.unboundedPreceding, -1)
     previous_close = F.last("close_price", ignorenulls=True).over(earlier)
-    return bars.withColumn("daily_return", growth(F.col("close_price"), previous_close))
+    by_stock = bars.repartition(partitions, "stock_id")
+    return by_stock.withColumn("daily_return", growth(F.col("close_price"), previous_close))
 
 
 def share_count_history(changes: DataFrame) -> DataFrame:

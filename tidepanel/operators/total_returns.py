@@ -10,6 +10,7 @@ from tidepanel.functions.months import month_index, yearmon, yearmon_at
 from tidepanel.functions.stats import growth, is_finite, or_zero
 from tidepanel.operators.panel import stock_months, with_trade_month
 from tidepanel.scaling.joins import attach
+from tidepanel.scaling.partitions import partition_count
 
 _ACTION = ["action_id", "stkcd", "ex_date", "cash_per_share", "share_factor"]
 
@@ -40,16 +41,20 @@ def adjusted_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
     multiplied by the factor. The payouts are merged into each stock's timeline, so all windows
     share one shuffle and hold at most two rows per calendar day.
     """
-    close = F.col("close_price")
+    close, partitions = F.col("close_price"), partition_count(bars)
+    # Both sides are dealt as `daily_bars` deals its rows, so the union moves no bar again.
     timeline = (
         bars.where(close.isNotNull())
         .select(*STOCK_DAY, close)
-        .unionByName(payouts(actions), allowMissingColumns=True)
+        .repartition(partitions, "stock_id")
+        .unionByName(payouts(actions).repartition(partitions, "stock_id"), allowMissingColumns=True)
     )
     # A payout, which has no price, comes before the bar of its day.
     in_order = Window.partitionBy("stock_id").orderBy("trade_date", close)
     earlier = Window.unboundedPreceding, -1
     in_period = Window.partitionBy("stock_id", "period").orderBy("trade_date", close)
+    # The same order as `in_order`, but one that the rows are already in after `in_period`.
+    by_period = Window.partitionBy("stock_id").orderBy("period", "trade_date", close)
     holding = F.coalesce(F.product("factor").over(in_period.rowsBetween(*earlier)), F.lit(1.0))
     earned = or_zero(F.sum(F.col("holding") * F.col("cash")).over(in_period))
     worth, previous = F.col("worth"), F.col("previous")
@@ -59,12 +64,12 @@ def adjusted_prices(bars: DataFrame, actions: DataFrame) -> DataFrame:
         .withColumn("holding", holding)
         .withColumn("worth", F.col("holding") * close + earned)
         .where(close.isNotNull())
-        .withColumn("previous", F.lag(close).over(in_order))
+        .withColumn("previous", F.lag(close).over(by_period))
         .select(
             *STOCK_DAY,
             close,
             growth(worth, previous).alias("total_return"),
-            (close * F.product(bonus).over(in_order)).alias("adjusted_price"),
+            (close * F.product(bonus).over(by_period)).alias("adjusted_price"),
         )
     )
 
