@@ -11,7 +11,6 @@ from tidepanel.columns import POSITION
 from tidepanel.operators.panel import with_trade_month
 from tidepanel.operators.versions import REPORT, daily_reports, version_history
 from tidepanel.scaling.joins import attach
-from tidepanel.scaling.tasks import concurrently
 from tidepanel.scaling.workspace import pin
 from tidepanel.sinks.table import Table
 
@@ -32,26 +31,23 @@ class HistoryStore:
         if self.reports.exists() and self.history.exists():
             return
         reports = _reports(trades.withColumnRenamed("loaded_at", "arrived_at"), archived=True)
-        concurrently(
-            trades.sparkSession,
-            lambda: self.reports.overwrite(reports),
-            lambda: self.history.overwrite(_history(reports)),
-        )
+        self.reports.overwrite(reports, arranged=True)
+        self.history.overwrite(_history(self.reports.read()), arranged=True)
 
     def apply(self, trades: DataFrame, files: DataFrame) -> DataFrame:
         """Add the trades of delivered `files`, as of their `modified_at`. Returns the history."""
         arrivals = files.selectExpr("file_path AS src_file", "modified_at AS arrived_at")
         arrived = attach(trades, pin(arrivals), ["src_file"], spread_by=POSITION)
-        reports = _reports(arrived, archived=False)
+        reports = pin(_reports(arrived, archived=False))
         self.reports.upsert(reports, [*REPORT, "archived"])
         months = self.reports.partitions_of(reports)
-        self.history.replace(_history(self.reports.read(months)), months)
+        self.history.replace(_history(self.reports.read(months)), months, arranged=True)
         return self.history.read().drop("yearmon")
 
 
 def _reports(trades: DataFrame, archived: bool) -> DataFrame:
-    return pin(with_trade_month(daily_reports(trades)).withColumn("archived", F.lit(archived)))
+    return with_trade_month(daily_reports(trades)).withColumn("archived", F.lit(archived))
 
 
 def _history(reports: DataFrame) -> DataFrame:
-    return pin(with_trade_month(version_history(reports)))
+    return with_trade_month(version_history(reports))

@@ -1,6 +1,7 @@
 """Every version of each stock-day, so that what was known at any past moment can be looked up.
 
 All rows with one arrival time form a delivery, which wholly supersedes the stock-days it holds.
+Reports and versions come out partitioned by ranges of dates, ready to be stored by month.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepanel.columns import POSITION, STOCK_DAY
+from tidepanel.columns import POSITION, STOCK_DAY, TRADE_VALUES
 from tidepanel.functions.cells import MONEY_TOTAL
+from tidepanel.scaling.partitions import partition_count
 
 REPORT = [*STOCK_DAY, "arrived_at", "src_file"]
 
@@ -24,7 +26,8 @@ def daily_reports(trades: DataFrame) -> DataFrame:
     `src_row` is the row of the file's last positive price.
     """
     priced_row = F.when(F.col("price") > 0, F.col("src_row"))
-    return trades.groupBy(*REPORT).agg(
+    by_report = _in_date_ranges(trades, *REPORT, *TRADE_VALUES, "src_row").groupBy(*REPORT)
+    return by_report.agg(
         F.count("*").alias("trade_count"),
         F.sum("volume").alias("volume"),
         F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
@@ -42,7 +45,7 @@ def version_history(reports: DataFrame) -> DataFrame:
     by_arrival = Window.partitionBy(*STOCK_DAY).orderBy("arrived_at")
     figures = F.struct(*_FIGURES)
     return (
-        reports.repartition(*STOCK_DAY)
+        _in_date_ranges(reports, *REPORT, *_FIGURES, "src_row")
         .groupBy(*STOCK_DAY, "arrived_at")
         .agg(
             F.sum("trade_count").alias("trade_count"),
@@ -66,3 +69,8 @@ def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The version of each stock-day that held at a moment."""
     still_known = F.col("known_to").isNull() | (F.col("known_to") > moment)
     return history.where((F.col("known_from") <= moment) & still_known)
+
+
+def _in_date_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partitions of a bounded size, each with whole stock-days of neighbouring dates."""
+    return rows.select(*columns).repartitionByRange(partition_count(rows), "trade_date", "stock_id")

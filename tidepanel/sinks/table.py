@@ -46,6 +46,8 @@ class Table:
 
     Each write may carry `notes`, such as the last batch of a stream, that are published together
     with its rows. Rows for a partitioned table are counted first, so pin those that are costly.
+    Rows that are `arranged`, with only a few partitions in each task, are written where they lie,
+    without that count and without a shuffle.
 
     Files are sorted by `sort_by`, so that a filter on those columns skips most of their pages. With
     `keep_versions`, what this object itself wrote is removed that many writes after it was
@@ -98,19 +100,21 @@ class Table:
         version = self._existing()
         return self._load(version, self._paths(version, partitions))
 
-    def overwrite(self, rows: DataFrame, **notes: Any) -> None:
+    def overwrite(self, rows: DataFrame, *, arranged: bool = False, **notes: Any) -> None:
         """Make `rows` the whole table."""
-        self._publish(rows, self._current(), {}, notes)
+        self._publish(rows, self._current(), {}, notes, arranged)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         version = self._current()
         self._publish(rows, version, version.folders, notes)
 
-    def replace(self, rows: DataFrame, partitions: Collection[int], **notes: Any) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection[int], *, arranged: bool = False, **notes: Any
+    ) -> None:
         """Make `rows` the content of `partitions`; the files of the others are not touched."""
         version = self._current()
         kept = {key: names for key, names in version.folders.items() if int(key) not in partitions}
-        self._publish(rows, version, kept, notes)
+        self._publish(rows, version, kept, notes, arranged)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delete: Column | None = None, **notes: Any
@@ -188,11 +192,16 @@ class Table:
         return set().union(*(names for names in alike.values() if len(names) >= _FOLDERS_PER_MERGE))
 
     def _publish(
-        self, rows: DataFrame, previous: _Version, kept: dict[str, list[str]], notes: dict[str, Any]
+        self,
+        rows: DataFrame,
+        previous: _Version,
+        kept: dict[str, list[str]],
+        notes: dict[str, Any],
+        arranged: bool = False,
     ) -> None:
         number = previous.number + 1
         folders = dict(kept)
-        written = self._write(rows, f"write={number:06d}-{uuid.uuid4().hex[:8]}")
+        written = self._write(rows, f"write={number:06d}-{uuid.uuid4().hex[:8]}", arranged)
         for key, name in written.items():
             folders[key] = [*folders.get(key, []), name]
         version = _Version(number, rows.schema.jsonValue(), folders, {**previous.notes, **notes})
@@ -210,21 +219,23 @@ class Table:
                 self._folder.remove(name)
                 del self._last_used[name]
 
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, name: str, arranged: bool) -> dict[str, str]:
         """Write `rows` below the new subfolder `name`; returns the folder of each partition."""
-        partitioning, folders = [], {_UNPARTITIONED: name}
-        if self.partition_by:
+        partitioning = [self.partition_by] if self.partition_by else []
+        if partitioning and not arranged:
             sizes = partition_sizes(rows, self.partition_by)
             if not sizes:
                 return {}
-            rows, partitioning = by_file(rows, self.partition_by, sizes), [self.partition_by]
-            folders = {str(value): f"{name}/{self.partition_by}={value}" for value in sizes}
+            rows = by_file(rows, self.partition_by, sizes)
         writer = rows.write
         if self._sort_by:
             ordered = rows.sortWithinPartitions(*partitioning, *self._sort_by)
             writer = ordered.write.options(**_SMALL_PAGES)
         writer.partitionBy(partitioning).parquet(posixpath.join(self.path, name))
-        return folders
+        if not partitioning:
+            return {_UNPARTITIONED: name}
+        folders = self._folder.find(f"{name}/{self.partition_by}=*")
+        return {folder.rpartition("=")[2]: folder for folder in folders}
 
 
 def _tops(folders: Iterable[str]) -> set[str]:
