@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import abc
 import posixpath
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepanel.scaling.workspace import session_setting
 from tidepanel.sinks.keyed_table import KeyedTable
 from tidepanel.sinks.table import Table
 
 _KEPT_VERSIONS = 5
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_MAX_SPLIT_BYTES = 16 * 2**20
 
 
 class StreamJob(abc.ABC):
@@ -46,8 +50,13 @@ class StreamJob(abc.ABC):
         )
 
     def catch_up(self) -> DataFrame:
-        """Process what has arrived so far, and return the result table."""
-        self.start().awaitTermination()
+        """Process what has arrived so far, and return the result table.
+
+        A backlog comes as one large batch, whose scan tasks sort or hash all the rows that they
+        read. So it is read in small splits.
+        """
+        with session_setting(self.spark, _SPLIT_SETTING, _small_split(self.spark)):
+            self.start().awaitTermination()
         return self.result.read()
 
     def table(
@@ -74,3 +83,11 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     if last_batch(table) < batch_id:
         table.append(rows, batch_id=batch_id)
         table.merge_small_folders()
+
+
+def _small_split(spark: SparkSession) -> str:
+    """The session's own split size, unless it is larger than `_MAX_SPLIT_BYTES`."""
+    own = spark.conf.get(_SPLIT_SETTING)
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", own.lower()).groups()
+    size = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return own if size <= _MAX_SPLIT_BYTES else str(_MAX_SPLIT_BYTES)
