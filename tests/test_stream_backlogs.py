@@ -6,11 +6,13 @@ import pytest
 from tests.support import rows
 from tests.support.tasks import stages_run
 from tidepanel.plans import catalog
-from tidepanel.scaling.workspace import session_setting
+from tidepanel.scaling.workspace import pin, session_setting
+from tidepanel.streaming.ingest import DistinctTrades
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 STREAMS = [
     "stream_liquidity_factors",
+    "stream_distinct_trades",
 ]
 
 
@@ -29,3 +31,14 @@ def test_a_backlog_is_read_a_few_files_at_a_time(spark, tmp_path, name):
     assert next(stage for stage in stages if stage.rows_scanned >= 400).tasks >= 10
     assert result.select("stock_id").distinct().count() == 40
     assert spark.conf.get(SPLIT) == own_split
+
+
+def test_copies_are_dropped_in_as_many_tasks_as_read_them(spark, tmp_path):
+    sheet = rows.trade_sheet([(stock % 50, "2020-01-02", 5, 1, 5) for stock in range(100)])
+    job = DistinctTrades(spark.createDataFrame(sheet), str(tmp_path))
+    batch = pin(job._updates.repartition(11))
+    uncoalesced = session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+    with uncoalesced, stages_run(spark) as stages:
+        job.apply(batch, 0)
+    assert next(stage for stage in stages if stage.rows_fetched).tasks == 11
+    assert job.result.read().count() == 50

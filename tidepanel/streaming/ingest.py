@@ -11,8 +11,9 @@ from tidepanel.functions.stats import or_zero
 from tidepanel.operators import cleaning
 from tidepanel.operators.panel import with_trade_month
 from tidepanel.scaling.joins import prefilter
+from tidepanel.scaling.limits import shuffle_partitions
 from tidepanel.scaling.tasks import concurrently
-from tidepanel.scaling.workspace import pin
+from tidepanel.scaling.workspace import pin, session_setting
 from tidepanel.sources import workbooks
 from tidepanel.streaming.job import StreamJob, append_once
 
@@ -56,7 +57,7 @@ class DistinctTrades(StreamJob):
         self.result = self.table("distinct_trades", "yearmon", sort_by=["trade_date", "stock_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = pin(batch.distinct())
+        unseen = _distinct(batch)
         if self.result.exists():
             stored = self.result.read(self.result.partitions_of(unseen))
             stored = stored.where(prefilter(unseen, "trade_date") & prefilter(unseen, "stock_id"))
@@ -64,6 +65,13 @@ class DistinctTrades(StreamJob):
         append_once(self.result, unseen, batch_id)
 
 
+def _distinct(batch: DataFrame) -> DataFrame:
+    """The batch's different rows, pinned, from a shuffle that is as wide as the batch's scan."""
+    partitions = max(batch.rdd.getNumPartitions(), shuffle_partitions(batch.sparkSession))
+    with session_setting(batch.sparkSession, "spark.sql.shuffle.partitions", str(partitions)):
+        return pin(batch.distinct())
+
+
 def _ledger(sheets: DataFrame, cleaned: DataFrame) -> DataFrame:
     files = workbooks.sheet_report(sheets).select(
         F.col("file_path").alias("src_file"), (F.col("status") != "unreadable").alias("readable")
