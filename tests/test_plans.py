@@ -5,7 +5,9 @@ from unittest import mock
 
 import pytest
 
+from tests.support.tasks import write_daily_market
 from tidepanel.jobs import export
+from tidepanel.operators import audits
 from tidepanel.operators.panel import monthly_totals
 from tidepanel.plans import catalog
 from tidepanel.plans.inputs import MarketData
@@ -69,3 +71,12 @@ def test_the_as_coded_factors_come_from_the_typed_snapshot(spark, awkward_dir, t
         catalog.queries()["liquidity_factors_as_coded"](spark, awkward_dir, str(tmp_path))
     files = factors.call_args.args[0].inputFiles()
     assert files and all("/clean_trades/" in file for file in files)
+
+
+def test_the_modes_are_compared_without_sorting_daily_rows(spark, tmp_path, plan_of):
+    data = MarketData(spark, write_daily_market(tmp_path, stocks=2, days=40))
+    with mock.patch.object(audits, "pin", wraps=audits.pin) as pin:
+        audits.mode_differences(data.trades, data.changes)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(pin.call_args.args[0]), re.MULTILINE)
+    before_the_shuffle = steps[: steps.index("Exchange")]
+    assert before_the_shuffle[-1] == "HashAggregate" and "Sort" not in before_the_shuffle

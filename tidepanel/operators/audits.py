@@ -10,8 +10,8 @@ from tidepanel.functions.stats import is_close, is_infinite, or_zero, quotient
 from tidepanel.operators import as_coded, liquidity
 from tidepanel.operators.panel import (
     fill_months,
-    last_price,
     monthly_facts,
+    monthly_totals,
     panel_from_totals,
     unpriced_totals,
     with_trade_month,
@@ -128,9 +128,7 @@ def month_calendar(trades: DataFrame, changes: DataFrame) -> DataFrame:
 
 def mode_differences(trades: DataFrame, changes: DataFrame) -> DataFrame:
     """Per month, the stocks that only one mode reports, and how `turn` compares for the rest."""
-    dolvol = as_coded.trade_dolvol()
-    extremes = F.min(dolvol).alias("lowest"), F.max(dolvol).alias("highest")
-    totals = pin(unpriced_totals(trades, last_price().alias("close_price"), *extremes))
+    totals = pin(monthly_totals(trades, range_of=as_coded.trade_dolvol()))
     # The flag never falls as dolvol rises, so a cell's extreme trades tell if any row is active.
     flags = [as_coded.activity_flag(or_zero(extreme)) for extreme in ("lowest", "highest")]
     coded = (

@@ -80,13 +80,16 @@ def unpriced_totals(trades: DataFrame, *extra: Column) -> DataFrame:
     return trade_statistics(with_trade_month(trades), *extra)
 
 
-def monthly_totals(trades: DataFrame) -> DataFrame:
+def monthly_totals(trades: DataFrame, range_of: Column | None = None) -> DataFrame:
     """`unpriced_totals` with the `last_price` as `close_price`.
 
+    With `range_of`, a value of each trade, the totals also have its `lowest` and `highest`.
+
     A file name in the aggregate would make Spark sort all daily rows. So they are hashed into a
     row per file first, where day and row fit one number, and only those few rows are sorted.
     """
     priced_day = F.when(F.col("price") > 0, F.dayofmonth("trade_date").cast("long"))
+    extremes = {} if range_of is None else {"lowest": F.min, "highest": F.max}
     by_file = (
         with_trade_month(trades)
         .groupBy(*STOCK_MONTH, "src_file")
@@ -94,6 +97,7 @@ def monthly_totals(trades: DataFrame) -> DataFrame:
             F.max(priced_day).alias("day"),
             F.max_by("price", priced_day * _ROWS_PER_FILE + F.col("src_row")).alias("price"),
             *_sums(),
+            *[extreme(range_of).alias(name) for name, extreme in extremes.items()],
         )
     )
 
@@ -103,9 +107,10 @@ def monthly_totals(trades: DataFrame) -> DataFrame:
         parts = [F.sum(F.col(field.name)[part]).alias(part) for part in field.dataType.names]
         return F.struct(*parts).alias(field.name)
 
-    sums = by_file.drop(*STOCK_MONTH, "src_file", "day", "price").schema
+    sums = by_file.drop(*STOCK_MONTH, "src_file", "day", "price", *extremes).schema
     close = F.max_by("price", F.struct("day", "src_file")).alias("close_price")
-    return _from_sums(by_file.groupBy(*STOCK_MONTH).agg(*map(added_up, sums), close))
+    ends = [extreme(name).alias(name) for name, extreme in extremes.items()]
+    return _from_sums(by_file.groupBy(*STOCK_MONTH).agg(*map(added_up, sums), close, *ends))
 
 
 def monthly_facts(totals: DataFrame, changes: DataFrame) -> DataFrame:
