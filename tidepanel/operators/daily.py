@@ -1,7 +1,7 @@
 """Measures by stock and day.
 
-Trades are combined into one bar per stock-day before a stock's rows are brought together, so a
-window never holds more than one stock's 73,049 possible days.
+Trades are combined into one bar per stock-day before any window, so a window never holds more
+than one stock's 73,049 possible days.
 """
 
 from __future__ import annotations
@@ -13,9 +13,15 @@ from tidepanel.columns import POSITION, STOCK_DAY
 from tidepanel.functions.cells import MONEY_TOTAL
 from tidepanel.functions.stats import growth, or_zero, positive
 from tidepanel.operators.panel import last_price
+from tidepanel.scaling.joins import prefilter
+from tidepanel.scaling.limits import rows_per_partition
 from tidepanel.scaling.partitions import partition_count
 from tidepanel.scaling.workspace import pin
 
+# A stock is busy if its trades alone would fill more than this share of a partition.
+_BUSY_SHARE = 0.2
+_PROBES_PER_BUSY_STOCK = 100
+
 
 def stock_days(day: str = "trade_date") -> WindowSpec:
     """One stock's daily rows in time order."""
@@ -25,21 +31,40 @@ def stock_days(day: str = "trade_date") -> WindowSpec:
 def daily_bars(trades: DataFrame) -> DataFrame:
     """One bar per stock-day, with its return since the stock's previous closing price.
 
-    Most stock-days have a single trade, so combining them map-side would sort a scan's whole split
-    and save little. They are combined after the shuffle, in partitions of a bounded size.
+    Most stock-days have a single trade, so combining them early saves little. Trades go straight
+    to their stock's partition, of a bounded size, where one sort serves both bars and returns.
+    Only a busy stock's trades are first combined by day, spread over all tasks.
     """
-    partitions = partition_count(trades)
-    by_day = trades.repartition(partitions, *STOCK_DAY).groupBy(*STOCK_DAY)
-    bars = by_day.agg(
-        F.count("*").alias("trade_count"),
+    partitions, is_busy = partition_count(trades), _is_busy(trades)
+    counted = trades.select(
+        *STOCK_DAY, F.lit(1).alias("trade_count"), "volume", "amount", "price", *POSITION
+    )
+    combined = _by_day(counted.where(is_busy).repartition(partitions, *STOCK_DAY))
+    parts = counted.where(~is_busy).unionByName(
+        combined.withColumnRenamed("close_price", "price"), allowMissingColumns=True
+    )
+    bars = _by_day(parts.repartition(partitions, "stock_id"))
+    earlier = stock_days().rowsBetween(Window.unboundedPreceding, -1)
+    previous_close = F.last("close_price", ignorenulls=True).over(earlier)
+    return bars.withColumn("daily_return", growth(F.col("close_price"), previous_close))
+
+
+def _by_day(counted: DataFrame) -> DataFrame:
+    return counted.groupBy(*STOCK_DAY).agg(
+        or_zero(F.sum("trade_count")).alias("trade_count"),
         F.sum("volume").alias("volume"),
         F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
         last_price().alias("close_price"),
     )
-    earlier = stock_days().rowsBetween(Window.unboundedPreceding, -1)
-    previous_close = F.last("close_price", ignorenulls=True).over(earlier)
-    by_stock = bars.repartition(partitions, "stock_id")
-    return by_stock.withColumn("daily_return", growth(F.col("close_price"), previous_close))
+
+
+def _is_busy(trades: DataFrame) -> Column:
+    """Whether a trade's stock is busy. This is judged from probes, and affects only the balance."""
+    limit = _BUSY_SHARE * rows_per_partition(trades.sparkSession)
+    one_in = max(1, int(limit / _PROBES_PER_BUSY_STOCK))
+    probes = trades.where(F.pmod(F.hash("stock_id", *POSITION), F.lit(one_in)) == 0)
+    busy = probes.groupBy("stock_id").count().where(F.col("count") * one_in > limit)
+    return F.coalesce(prefilter(busy, "stock_id"), F.lit(True))
 
 
 def share_count_history(changes: DataFrame) -> DataFrame:
