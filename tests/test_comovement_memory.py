@@ -1,9 +1,12 @@
 """What comparing two full blocks of made-up returns takes in one task."""
 
 import tracemalloc
+from unittest import mock
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tidepanel.research import comovement
 from tidepanel.research.comovement import LinkRule, linked
 
 
@@ -20,3 +23,21 @@ def test_two_full_blocks_are_compared_exactly_in_little_memory():
         tracemalloc.stop()
     assert found.any() and (found == (np.corrcoef(returns)[:1024, 1024:] >= 0.7)).all()
     assert peak < 40 * 2**20
+
+
+def test_longer_histories_make_more_tiles_and_lose_no_link(spark):
+    def largest_tile(days):
+        observation = "named_struct('day', day, 'daily_return', sin(day * (1 + id div 2) / 20))"
+        series = spark.range(64).selectExpr(
+            "string(id) AS stock_id",
+            "'A01' AS industry_code",
+            f"transform(sequence(1, {days}), day -> {observation}) AS returns",
+        )
+        with mock.patch.object(comovement, "in_tiles", wraps=comovement.in_tiles) as in_tiles:
+            found = comovement.exact_links(series, "industry_code", LinkRule(), block_size=64)
+        links = sorted((int(row.stock_id), row.links, int(row.anchor)) for row in found.collect())
+        assert links == [(stock, 1, stock - stock % 2) for stock in range(64)]
+        tiles = comovement.in_tiles(*in_tiles.call_args.args)
+        return max(row[-1] for row in tiles.agg(F.sum(F.size("returns"))).collect())
+
+    assert largest_tile(16_000) < 2 * largest_tile(2_000)

@@ -34,6 +34,8 @@ TILE_LINKS = "stock_id string, links long, anchor string"
 Series = tuple[np.ndarray, np.ndarray]
 
 _SERIES_PER_PRODUCT, _DAYS_PER_PRODUCT = 384, 2048
+# So many returns fill one stock's place in a block, so that longer histories make no larger tiles.
+_RETURNS_PER_PLACE = 1024
 # A series is constant on the shared dates if its variance is rounding noise of this relative size.
 _NOISE = 1e-12
 
@@ -71,7 +73,8 @@ def exact_links(series: DataFrame, key: str, rule: LinkRule, block_size: int) ->
     def compare(tile: pa.Table) -> pa.Table:
         return summarise_links(tile, *tile_links(tile, unpacked(tile["returns"]), rule))
 
-    tiles = in_tiles(series.select("stock_id", key, "returns"), [key], block_size)
+    places = F.size("returns") / _RETURNS_PER_PLACE
+    tiles = in_tiles(series.select("stock_id", key, "returns"), [key], block_size, places)
     return tiles.applyInArrow(portable(compare), TILE_LINKS)
 
 
@@ -113,11 +116,17 @@ def _return_series(bars: DataFrame) -> DataFrame:
     )
 
 
-def in_tiles(series: DataFrame, keys: Sequence[str], block_size: int) -> GroupedData:
-    """A group for every two blocks of the stocks with equal `keys`, and for every block alone."""
-    blocks = F.ceil(F.col("group_rows") / block_size)
+def in_tiles(
+    series: DataFrame, keys: Sequence[str], block_size: int, places: Column | int = 1
+) -> GroupedData:
+    """A group for every two blocks of the stocks with equal `keys`, and for every block alone.
+
+    A block has about `block_size` stocks, or fewer if they take more than so many `places`.
+    """
+    taken = F.sum(F.lit(places)).alias("group_places")
+    blocks = F.ceil(F.greatest("group_rows", "group_places") / block_size)
     return (
-        with_group_stats(series, keys, spread_by=["stock_id"])
+        with_group_stats(series, keys, taken, spread_by=["stock_id"])
         .withColumn("block", F.pmod(F.xxhash64("stock_id"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
